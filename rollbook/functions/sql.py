@@ -4,7 +4,9 @@ Rules that are repeated for some fifty columns, or nested many levels deep, are
 Spark parses such an expression in one call, where the Column API needs one call per node.
 """
 
-from pyspark.sql.types import DataType, IntegralType
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql.types import DataType, IntegralType, StringType
 
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -14,11 +16,22 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """A SQL array of string literals, which may be empty."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)"
+
+
 def identifier(name: str) -> str:
     """A column or field name, quoted so that dots and spaces are part of it."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def as_texts(columns: Mapping[str, DataType]) -> str:
+    """Text and number columns as one array, in which equal values have equal text. Adding 0 folds -0.0."""
+    texts = (name if isinstance(kind, StringType) else f"string({name} + 0)" for name, kind in columns.items())
+    return f"array({', '.join(texts)})"
+
+
 def parse_number(text: str, target: DataType) -> str:
     """The decimal number that a text holds, or null for any other text and on overflow.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A non-ASCII byte that was widened to a signed 16-bit character lands on U+FF00 plus the byte.
-_WIDENED = "ﾀ-￿"
+_WIDENED = r"\uFF80-\uFFFF"
 
 
 def split_lines(text: Column) -> Column:
@@ -21,11 +21,10 @@ def fold(text: Column) -> Column:
 
 def mask(text: Column, visible: int = 4) -> Column:
     """Star out ASCII letters and digits but the last `visible`, or all if there are no more than that."""
-    symbol, other = "[A-Za-z0-9]", "[^A-Za-z0-9]"
-    leading = f"{symbol}(?=(?:{other}*+{symbol}){{{visible}}})"
-    return F.when(text.rlike(leading), F.regexp_replace(text, leading, "*")).otherwise(
-        F.regexp_replace(text, symbol, "*")
-    )
+    symbols = string.ascii_letters + string.digits
+    next_symbol = "[^A-Za-z0-9]*+[A-Za-z0-9]"
+    shown = F.length(F.regexp_extract(F.reverse(text), rf"\A(?:{next_symbol}){{{visible}}}(?={next_symbol})", 0))
+    return F.concat(F.translate(F.left(text, F.length(text) - shown), symbols, "*" * len(symbols)), F.right(text, shown))
 
 
 def redact_json_key(text: Column, key: str) -> Column:

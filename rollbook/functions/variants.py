@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql.types import DataType
 
-from rollbook.functions.sql import literal, parse_number
+from rollbook.functions.sql import literal, parse_number, text_array
 
 # Levels that `leaves` spells out. Deeper values are rare and take a slower loop.
 _UNROLLED_LEVELS = 5
@@ -30,7 +30,7 @@ def has_paths(value: str, paths: Sequence[str]) -> str:
 def absent_paths(value: str, paths: Sequence[str]) -> str:
     """The paths that are not present, in the given order."""
     checks = ", ".join(f"IF({at(value, path)} IS NULL, {literal(path)}, NULL)" for path in paths)
-    return f"IF({has_paths(value, paths)}, CAST(array() AS array<string>), array_compact(array({checks})))"
+    return f"IF({has_paths(value, paths)}, {text_array([])}, array_compact(array({checks})))"
 
 
 def is_object(value: str) -> str:

@@ -4,43 +4,44 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The s
 edges, and their number grows with the logarithm of a chain's length rather than with the length.
 """
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.groups import SMALL_GROUP_ROWS, over_groups
 from rollbook.sources.scratch import Scratch
 
+# A small graph costs nothing but Spark's overhead, so this many pairs of steps share one plan.
+_PAIRS_PER_SMALL_PLAN = 3
+
 
 def connected_components(edges: DataFrame, scratch: Scratch, small: int = SMALL_GROUP_ROWS) -> DataFrame:
     """For edges given as two node columns: (node, root), where root is the least node of the component.
 
-    Roots themselves and nodes without edges are not listed. Nodes with more than `small` neighbours
-    are never gathered in one task.
+    Roots themselves and nodes without edges are not listed. The neighbours of a hub are never
+    gathered in one task unless the whole graph is `small`.
     """
     ends = edges.columns
-    moves = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"), F.lit(True).alias("moved"))
-    steps = itertools.cycle([_large_star, _small_star])
-    idle_steps = 0
+    edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"), F.lit(True).alias("moved"))
     while True:
-        distinct = moves.where("high <> low").groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges = scratch.hold(distinct)
+        edges = scratch.hold(edges.where("high <> low").groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
         count, moved = edges.selectExpr("count(*)", "bool_or(moved)").first()
-        idle_steps = 0 if moved else idle_steps + 1
-        if idle_steps == 2 or count == 0:
+        if not moved:
             return edges.selectExpr("high AS node", "low AS root")
-        moves = next(steps)(edges, count, small)
+        if 2 * count <= small:
+            for _ in range(_PAIRS_PER_SMALL_PLAN):
+                edges = _small_star(_large_star(edges, count, small), count, small)
+        else:
+            edges = _small_star(scratch.hold(_large_star(edges, count, small)), count, small)
 
 
 def _large_star(edges: DataFrame, count: int, small: int) -> DataFrame:
-    """Link each node's greater neighbours to the least node around it."""
+    """Link each node's greater neighbours to the least node around it. `moved` marks the edges that changed."""
     both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-    around = over_groups(both_ways, ["node"], {"least": F.min("other")}, 2 * count, small)
-    return around.where("other > node").selectExpr("other AS high", "least(least, node) AS low", "least < node AS moved")
+    around = over_groups(both_ways, ["node"], {"least": F.min("other")}, 2 * count, small).where("other > node")
+    return around.selectExpr("other AS high", "least(least, node) AS low", "least < node AS moved")
 
 
 def _small_star(edges: DataFrame, count: int, small: int) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them."""
-    around = over_groups(edges.select("high", "low"), ["high"], {"least": F.min("low")}, count, small)
-    return around.selectExpr("IF(low = least, high, low) AS high", "least AS low", "low <> least AS moved")
+    """Link each node and its lesser neighbours to the least of them, adding to the edges marked as `moved`."""
+    around = over_groups(edges, ["high"], {"least": F.min("low")}, count, small)
+    return around.selectExpr("IF(low = least, high, low) AS high", "least AS low", "moved OR low <> least AS moved")

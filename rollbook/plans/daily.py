@@ -15,6 +15,7 @@ from rollbook.plans.exchange.flat_export import export_flat
 from rollbook.plans.reports.summary import section_headers, write_summary
 from rollbook.plans.snapshots.landing import RAW_STORE, land
 from rollbook.plans.users.loading import UserLoader, users_table
+from rollbook.session import side_by_side
 from rollbook.sources.numbered_table import NumberedTable
 from rollbook.sources.scratch import Scratch
 from rollbook.sources.storage import Location
@@ -55,14 +56,18 @@ def run_daily(
     spark = responses.sparkSession
     run = _Run(spark, responses, Warehouse(spark, folder), run_date, cost)
     actions = dict(zip(STEPS, (run.land, run.export, run.load, run.report, run.archive)))
-    ran = []
-    for step in STEPS[: STEPS.index(until) + 1]:
-        marker = run.warehouse.runs / f"{run_date}/{step}"
-        if not marker.exists():
-            actions[step]()
-            marker.write_json({"run_date": str(run_date), "step": step})
-            ran.append(step)
-    return ran
+    wanted = STEPS[: STEPS.index(until) + 1]
+    pending = [step for step in wanted if not (run.warehouse.runs / f"{run_date}/{step}").exists()]
+
+    def take(*steps: str) -> None:
+        for step in steps:
+            if step in pending:
+                actions[step]()
+                (run.warehouse.runs / f"{run_date}/{step}").write_json({"run_date": str(run_date), "step": step})
+
+    take("land")
+    side_by_side(spark, lambda: take("export"), lambda: take("load", "report", "archive"))
+    return pending
 
 
 def _load_name(run_date: date) -> str:

@@ -3,21 +3,25 @@
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import variants
-from rollbook.functions.sql import literal
+from rollbook.functions.sql import literal, text_array
 from rollbook.model import DATE, INT, PASSWORD, TEXT, schema
 from rollbook.operators.documents import parse_documents, unnest_or_reject
 from rollbook.operators.flatten import MAX_COLUMNS, TooManyColumnsError
 from rollbook.plans.snapshots.quarantine import rejected_payload, write_quarantine
+from rollbook.session import side_by_side
 from rollbook.sources.flat_csv import read_csv, write_csv
 from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import read_responses
 
+# The headers of all dates in one export together.
+_MAX_HEADER_CELLS = 100 * MAX_COLUMNS
+
 
 def export_flat(
     responses: DataFrame, folder: str, quarantine: str, name: str, withheld: Sequence[str] = (PASSWORD.path,)
@@ -27,15 +31,14 @@ def export_flat(
     A date's header is all its paths but the `withheld` ones, in byte order. Unusable documents,
     elements that are no objects and records in which two leaves share a path are quarantined under `name`.
     """
-    exports = {}
-    with Scratch(responses.sparkSession, "flat") as scratch:
+    spark = responses.sparkSession
+    with Scratch(spark, "flat") as scratch:
         rows = scratch.hold(_flat_records(responses, withheld), partition="load_date")
-        write_quarantine(rows, quarantine, name)
         records = rows.where("reason IS NULL")
-        for day, header in _headers(records).items():
-            cells = records.where(F.col("load_date") == day).selectExpr(*(f"cells[{literal(path)}]" for path in header))
-            exports[day] = f"{folder}/ETL_{day}"
-            write_csv(cells.toDF(*header), exports[day])
+        headers = _headers(records)
+        exports = {day: f"{folder}/ETL_{day}" for day in headers}
+        writes = (partial(_write_date, records, day, headers[day], path) for day, path in exports.items())
+        side_by_side(spark, *writes, partial(write_quarantine, rows, quarantine, name))
     return exports
 
 
@@ -58,28 +61,37 @@ def _flat_records(responses: DataFrame, withheld: Sequence[str]) -> DataFrame:
 
 
 def _headers(records: DataFrame) -> dict[date, list[str]]:
-    """Each date's sorted paths. They are only collected once their number is known to be small."""
-    paths = records.selectExpr("load_date", "explode(map_keys(cells)) AS path").distinct()
-    too_wide = paths.groupBy("load_date").count().where(F.col("count") > MAX_COLUMNS).first()
-    if too_wide:
-        raise TooManyColumnsError(f"the records of {too_wide[0]} have {too_wide[1]} paths; at most {MAX_COLUMNS} fit")
+    """Each date's sorted paths. No more are collected than it takes to see that there are too many."""
+    paths = records.selectExpr("load_date", "explode(map_keys(cells)) AS path").distinct().take(_MAX_HEADER_CELLS + 1)
     headers = defaultdict(list)
-    for day, path in sorted(paths.collect()):
+    for day, path in sorted(paths):
         headers[day].append(path)
+    if len(paths) > _MAX_HEADER_CELLS or any(len(header) > MAX_COLUMNS for header in headers.values()):
+        raise TooManyColumnsError(f"an export takes {MAX_COLUMNS} paths per date and {_MAX_HEADER_CELLS} in all")
     return headers
 
 
+def _write_date(records: DataFrame, day: date, header: Sequence[str], path: str) -> None:
+    # Zipping with the header lines the cells up by hashing, where a lookup per column would scan the map.
+    paths = text_array(header)
+    aligned = f"map_values(map_zip_with(map_from_arrays({paths}, {paths}), cells, (path, name, cell) -> cell))"
+    rows = records.where(F.col("load_date") == day).selectExpr(f"{aligned} AS row")
+    write_csv(rows.selectExpr(*(f"row[{n}]" for n in range(len(header)))).toDF(*header), path)
+
+
 def describe_exports(spark: SparkSession, exports: Mapping[date, str]) -> DataFrame:
     """Read exports back and give, per date and column, its rows, filled and distinct cells and their bytes."""
-    cells = [spark.range(0).to(schema(load_date=DATE, path=TEXT, position=INT, cell=TEXT))]
-    for day, folder in exports.items():
-        header, rows = read_csv(spark, folder)
-        paths = ", ".join(map(literal, header))
+
+    def cells_of(day: date) -> DataFrame:
+        header, rows = read_csv(spark, exports[day])
         indexed = rows.select(F.posexplode("cells"))
-        cells.append(indexed.selectExpr(f"DATE '{day}'", f"array({paths})[pos]", "pos + 1", "nullif(col, '')"))
+        return indexed.selectExpr(f"DATE '{day}'", f"{text_array(header)}[pos]", "pos + 1", "nullif(col, '')")
+
+    no_cells = spark.range(0).to(schema(load_date=DATE, path=TEXT, position=INT, cell=TEXT))
+    cells = side_by_side(spark, *(partial(cells_of, day) for day in exports))
     column = ["load_date", "path", "position"]
     return (
-        reduce(DataFrame.union, cells)
+        reduce(DataFrame.union, cells, no_cells)
         .groupBy(*column, "cell")
         .count()
         .groupBy(*column)

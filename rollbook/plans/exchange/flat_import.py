@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.delimited import split_cells, split_rows
-from rollbook.functions.sql import identifier, literal, parse_number
+from rollbook.functions.sql import identifier, literal, parse_number, text_array
 from rollbook.model import PASSWORD, PUBLIC_FIELDS, TEXT, Field, columns_of, user_fields
 from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import read_input, write_by_outcome
@@ -43,7 +43,7 @@ def import_flat(files: DataFrame, path: str, fields: Sequence[Field] = PUBLIC_FI
 
 def _data_rows(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Each row's `cells` and their `surplus` over the header, and where the header has fields and passwords."""
-    paths = ", ".join(literal(field.path) for field in fields)
+    paths = text_array(field.path for field in fields)
     passwords = f"array_compact(transform(header, (name, i) -> IF(name = {literal(PASSWORD.path)}, i, NULL)))"
     return (
         files.select("file_id", "export_date", split_rows(F.col("body")).alias("lines"))
@@ -51,7 +51,7 @@ def _data_rows(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         .selectExpr(
             "* EXCEPT (header)",
             "size(header) AS width",
-            f"transform(array({paths}), path -> int(array_position(header, path)) - 1) AS places",
+            f"transform({paths}, path -> int(array_position(header, path)) - 1) AS places",
             f"{passwords} AS secrets",
         )
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (row_no, line)")

@@ -1,6 +1,7 @@
 """Getting responses and keeping them, unchanged, in a store divided by load date."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,21 @@ from rollbook.sources.tables import read_input, read_table, replace_partitions
 RAW_STORE = schema(RESPONSES, replaced=LONG)
 
 
+def fetch_responses(urls: DataFrame, load_date: date, schemes: Collection[str] = http.WEB_SCHEMES) -> DataFrame:
+    """One date's responses for a column of URLs. They are fetched by the action that lands them.
+
+    The ids are hashes, so they need no coordination. URLs that differ only after the '?' are one feed.
+    """
+    url = F.trim(urls.columns[0])
+    requests = urls.where(url != "").select(
+        F.xxhash64(url, F.lit(load_date)).alias("response_id"),
+        F.xxhash64(F.substring_index(url, "?", 1)).alias("feed_id"),
+        url.alias("source_url"),
+        F.lit(load_date).alias("load_date"),
+    )
+    return http.fetch(requests.distinct(), schemes=schemes)
+
+
 def download(requests: DataFrame, path: str, schemes: Collection[str] = http.WEB_SCHEMES) -> DataFrame:
     """Fetch every `source_url` into a new table and return it, with the other columns of `requests`."""
     responses = http.fetch(requests, schemes=schemes)

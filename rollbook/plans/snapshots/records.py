@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import variants
 from rollbook.functions.sql import literal
-from rollbook.model import DATE, PUBLIC_FIELDS, REQUIRED_PATHS, TEXT, USER_FIELDS, Field, schema, user_fields
+from rollbook.model import PUBLIC_FIELDS, REQUIRED_PATHS, TEXT, USER_FIELDS, Field, user_fields
 from rollbook.operators.documents import parse_documents, project_fields, unnest, unnest_objects
 from rollbook.plans.reports.demographics import age_band
 from rollbook.plans.snapshots.quarantine import rejected_payload, screen_records
@@ -28,22 +28,22 @@ def write_document_status(documents: DataFrame, path: str) -> DataFrame:
 
 
 def write_json_lines(responses: DataFrame, path: str) -> None:
-    """Write one line {"response_id", "pos", "record"} per record into a new folder, divided by load date."""
+    """Write a line {"response_id", "pos", "load_date", "record"} per record into a new folder, divided by date."""
     records = unnest(parse_documents(responses), "response_id", "load_date")
-    line = """concat('{"response_id":', response_id, ',"pos":', pos, ',"record":', to_json(record), '}')"""
-    records.selectExpr(line, "load_date").write.partitionBy("load_date").text(path, lineSep="\n")
+    template = '{"response_id":%s,"pos":%s,"load_date":"%s","record":%s}'
+    line = F.format_string(template, "response_id", "pos", F.col("load_date").cast(TEXT), F.to_json("record"))
+    records.select(line, "load_date").write.partitionBy("load_date").text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of `write_json_lines`, with each record as JSON text, its `kind` and its `key_count`."""
-    lines = spark.read.schema(schema(value=TEXT, load_date=DATE)).text(path, lineSep="\n")
-    parsed = lines.selectExpr("*", "parse_json(value) AS line").selectExpr("*", f"{variants.at('line', 'record')} AS r")
-    return parsed.selectExpr(
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr("value", "parse_json(value) AS line")
+    return lines.selectExpr("*", f"{variants.at('line', 'record')} AS element").selectExpr(
         "variant_get(line, '$.response_id', 'bigint') AS response_id",
         "variant_get(line, '$.pos', 'int') AS pos",
-        "load_date",
-        f"{variants.kind('r')} AS kind",
-        "array_size(map_keys(try_cast(r AS map<string, variant>))) AS key_count",
+        "variant_get(line, '$.load_date', 'date') AS load_date",
+        f"{variants.kind('element')} AS kind",
+        "array_size(map_keys(try_cast(element AS map<string, variant>))) AS key_count",
         """regexp_extract(value, '(?s)"record":(.*)}') AS record""",
     )
 

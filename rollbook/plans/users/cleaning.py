@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.sql import as_texts
 from rollbook.functions.text import has_widened_bytes, repair_widened_bytes
-from rollbook.model import PASSWORD, TEXT
+from rollbook.model import PASSWORD, PUBLIC_FIELDS, TEXT, columns_of
 from rollbook.sources.scratch import Scratch
-from rollbook.sources.tables import cluster_by, read_users
+from rollbook.sources.tables import read_users
 
 
 def write_without_copies(users: DataFrame, path: str) -> DataFrame:
     """Write the table without the rows that a rerun loaded again on the same day.
 
     Copies agree in everything but `id` and the salted password hash, and the one with the least id
-    stays. Returns the written rows with the number of `copies` that each stands for.
+    stays. They are found by a SHA-256 digest, which is a small fraction of a row to shuffle.
+    Returns (id, users_id, date_insertion, copies) for the rows that stay.
     """
-    content = [name for name in users.columns if name not in ("id", PASSWORD.column)]
-    firsts = users.groupBy(*content).agg(
-        F.min("id").alias("id"), F.min_by(PASSWORD.column, "id").alias(PASSWORD.column), F.count("*").alias("copies")
-    )
-    kept = Scratch(users.sparkSession, "copies").hold(cluster_by(firsts, "date_insertion"))
-    kept.select(*users.columns).write.parquet(path, partitionBy="date_insertion")
+    digest = F.expr(f"unhex(sha2(to_json({as_texts(columns_of(PUBLIC_FIELDS))}), 256))")
+    sets = users.groupBy("users_id", "date_insertion", digest).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    kept = Scratch(users.sparkSession, "copies").hold(sets.select("id", "users_id", "date_insertion", "copies"))
+    users.join(kept, "id", "left_semi").write.parquet(path, partitionBy="date_insertion")
     return kept
 
 

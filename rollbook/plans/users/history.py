@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import literal
+from rollbook.functions.sql import literal, text_array
 from rollbook.model import PUBLIC_FIELDS
 from rollbook.operators.groups import distinct_dates, latest_per_key
 from rollbook.sources.scratch import Scratch
@@ -71,7 +71,7 @@ def compare_days(users: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> Da
         }
     )
     differences = ", ".join(f"IF(before.{name} <=> now.{name}, NULL, {literal(name)})" for name in sorted(columns))
-    no_columns = "CAST(array() AS array<string>)"
+    no_columns = text_array([])
     events = f"""stack(3,
         came, n, 'added', {no_columns},
         goes, n + 1, 'removed', {no_columns},

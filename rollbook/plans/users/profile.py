@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import literal
-from rollbook.model import TEXT, USER_FIELDS
+from rollbook.functions.sql import as_texts, text_array
+from rollbook.model import TEXT, USER_FIELDS, columns_of
 from rollbook.sources.tables import read_input
 
 
@@ -14,18 +14,16 @@ def profile_columns(users: DataFrame) -> DataFrame:
     Stand-ins are what a load stores for unreadable input: 0, 'null' and ''. Equal values are counted
     before the shuffle, so a value that most rows share crosses it once per task.
     """
-    # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
-    texts = ", ".join(field.column if field.type == TEXT else f"string({field.column} + 0)" for field in USER_FIELDS)
-    names = ", ".join(literal(field.column) for field in USER_FIELDS)
+    names = text_array(field.column for field in USER_FIELDS)
     numeric = ", ".join(str(pos) for pos, field in enumerate(USER_FIELDS) if field.type != TEXT)
     stand_in = f"IF(pos IN ({numeric}), value IN ('0', '0.0'), value IN ('', 'null'))"
     return (
-        users.selectExpr("date_insertion", f"posexplode(array({texts})) AS (pos, value)")
+        users.selectExpr("date_insertion", f"posexplode({as_texts(columns_of(USER_FIELDS))}) AS (pos, value)")
         .groupBy("date_insertion", "pos", "value")
         .count()
         .groupBy("date_insertion", "pos")
         .agg(
-            F.expr(f"array({names})[pos] AS column_name"),
+            F.expr(f"{names}[pos] AS column_name"),
             F.expr("sum(count) AS total"),
             F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
             F.expr(f"sum(IF({stand_in}, count, 0)) AS stand_ins"),

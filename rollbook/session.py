@@ -1,9 +1,13 @@
 """Session settings that suit the jobs. Every job also runs on a session built elsewhere."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_CONCURRENT_ACTIONS = 4
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,3 +24,13 @@ def build_session(name: str = "rollbook", settings: Mapping[str, str] | None = N
 def task_count(spark: SparkSession) -> int:
     """How many pieces to cut work into where Spark cannot size the pieces by bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions at once, so that one fills the cores another leaves idle.
+
+    Returns their results in order. A failure is raised only after all of them have ended.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -23,6 +23,10 @@ class Load:
     first_id: int
     last_id: int
 
+    @property
+    def rows(self) -> int:
+        return self.last_id - self.first_id + 1
+
 
 class NumberedTable:
     """Appends that take effect exactly once, for one writer at a time.
@@ -86,7 +90,7 @@ class NumberedTable:
         """The ids for a load, and whether an earlier attempt had reserved them."""
         latest = self._marker("latest")
         if latest and not self.finished(latest.name):
-            if latest != Load(name, latest.first_id, latest.first_id + count - 1):
+            if (latest.name, latest.rows) != (name, count):
                 raise UnfinishedLoadError(f"load {latest.name!r} into {self.path} must be repeated first")
             return latest, True
         last_id = latest.last_id if latest else self._stored().agg(F.max("id")).first()[0] or 0

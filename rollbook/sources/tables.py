@@ -86,4 +86,4 @@ def merge_partitions(
     touched = [row[0] for row in updates.select(partition).distinct().collect()]
     if touched:
         stored = read_table(updates.sparkSession, path, updates.schema).where(F.col(partition).isin(touched))
-        replace_partitions(cluster_by(merge(stored, updates), partition), path, partition)
+        replace_partitions(merge(stored, updates), path, partition)

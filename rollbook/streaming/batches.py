@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rollbook.session import task_count
 from rollbook.sources.storage import Location
 
+# Unless this is set, Spark starts a task for every single file of a batch just to look up its size.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in a folder or its partitions, as a stream with a declared schema."""
@@ -29,7 +33,10 @@ def start_batches(
     A replayed batch has the same name. The name includes the query's id, so that the batches of a
     new checkpoint, which count from zero again, are not taken for replays.
     """
-    metadata = Location(stream.sparkSession, f"{checkpoint}/metadata")
+    spark = stream.sparkSession
+    metadata = Location(spark, f"{checkpoint}/metadata")
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, task_count(spark))
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         handle(rows, f"stream-{metadata.read_json()['id']}-{number}")

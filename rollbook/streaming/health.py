@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.model import DATE, LONG, TIME, schema
 from rollbook.operators.documents import parse_documents
 from rollbook.sources.scratch import Scratch
-from rollbook.sources.tables import merge_partitions, read_table
+from rollbook.sources.tables import cluster_by, merge_partitions, read_table
 from rollbook.streaming.batches import start_batches
 
 HOURLY_HEALTH = schema(window_start=TIME, responses=LONG, usable=LONG, broken=LONG, records=LONG, late=LONG, day=DATE)
@@ -37,7 +37,7 @@ def start_monitoring(responses: DataFrame, path: str, checkpoint: str, every: st
     """
 
     def replace_hours(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return stored.join(updates, "window_start", "left_anti").unionByName(updates)
+        return cluster_by(stored.join(updates, "window_start", "left_anti").unionByName(updates), "day")
 
     def publish(hours: DataFrame, _: str) -> None:
         with Scratch(responses.sparkSession, "hours") as scratch:
