@@ -8,15 +8,45 @@ from pyspark.sql import SparkSession
 
 from rollbook.functions.passwords import DEFAULT_COST
 from rollbook.model import RESPONSES
+from rollbook.plans.archive import parsing
 from rollbook.plans.archive.archiving import archive_files
 from rollbook.plans.daily import STEPS, Warehouse, run_daily
+from rollbook.plans.reports import audits, breakdowns, estimates, tallies
 from rollbook.plans.reports.summary import write_summary
+from rollbook.plans.snapshots import completeness, shapes
 from rollbook.plans.snapshots.landing import fetch_responses
+from rollbook.plans.users import history, identities, models, profile
 from rollbook.plans.users.loading import OnReject, UserLoader
 from rollbook.session import build_session
+from rollbook.sources.database import DatabaseTable
 from rollbook.sources.http import WEB_SCHEMES
 from rollbook.sources.scratch import Scratch
-from rollbook.sources.text_files import read_report_files, read_snapshot_files
+from rollbook.sources.text_files import read_report_files, read_snapshot_files, read_snapshot_lines
+
+# What `analyse` can compute: the warehouse table that it reads, and the job that takes that table.
+ANALYSES = {
+    "reports-by-date": ("users", tallies.reports_by_date),
+    "cube": ("users", breakdowns.count_cube),
+    "top-cities": ("users", breakdowns.largest_cities),
+    "excluded-genders": ("users", audits.count_unexpected_genders),
+    "hidden-systems": ("users", audits.count_hidden_terms),
+    "ages": ("users", audits.compare_ages),
+    "percentiles": ("users", estimates.estimate_percentiles),
+    "frequent-agents": ("users", estimates.dominant_agents),
+    "profile": ("users", profile.profile_columns),
+    "history": ("users", history.user_versions),
+    "changes": ("users", history.compare_days),
+    "people": ("users", identities.group_people),
+    "weights": ("users", models.predict_weights),
+    "segments": ("users", models.assign_segments),
+    "rejections": ("raw", completeness.count_rejections),
+    "missed-days": ("raw", completeness.find_missed_days),
+    "coverage": ("raw", completeness.measure_coverage),
+    "missing-pages": ("raw", completeness.find_page_gaps),
+    "paths": ("raw", shapes.describe_paths),
+    "drift": ("raw", shapes.find_drift),
+    "archived-reports": ("archive", parsing.check_reports),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -38,7 +68,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> str:
     warehouse = Warehouse(spark, options.warehouse)
     loader = UserLoader(warehouse.users, warehouse.quarantine, options.cost, OnReject(options.on_reject))
     write = loader.replace_dates if options.replace_dates else loader.append
-    load = write(read_snapshot_files(spark, options.folder), options.name)
+    read = read_snapshot_lines if options.json_lines else read_snapshot_files
+    load = write(read(spark, options.folder), options.name)
     return f"load {load.name} holds {load.rows} users"
 
 
@@ -55,6 +86,24 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"load {load.name} holds {load.rows} lines"
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> str:
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.adopt(*(DatabaseTable(options.url, name).read(spark) for name in ("users", "summary")))
+    return f"adopted {warehouse.users.read().count()} users and {warehouse.archive.read().count()} lines"
+
+
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> str:
+    warehouse = Warehouse(spark, options.warehouse)
+    table, job = ANALYSES[options.analysis]
+    read = {"users": warehouse.users.read, "archive": warehouse.archive.read, "raw": warehouse.read_raw}[table]
+    result = job(read())
+    if not options.output:
+        result.show(truncate=False)
+        return "pass --output to write all rows"
+    result.write.parquet(options.output)
+    return f"wrote {options.output}"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollbook", description="Load user snapshots and report on them.")
     commands = parser.add_subparsers(required=True)
@@ -62,8 +111,11 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="load a folder of data_<date>.json files into the users table")
     report = commands.add_parser("report", help="write summary_<date>.csv for the users table as it stands")
     archive = commands.add_parser("archive", help="append a folder of summary_<date>.csv files to the archive")
+    adopt = commands.add_parser("adopt", help="start a warehouse from the tables users and summary of a database")
+    analyse = commands.add_parser("analyse", help="run one of the analyses on the warehouse")
 
-    for command, run in ((daily, _daily), (load, _load), (report, _report), (archive, _archive)):
+    runs = {daily: _daily, load: _load, report: _report, archive: _archive, adopt: _adopt, analyse: _analyse}
+    for command, run in runs.items():
         command.set_defaults(run=run)
         command.add_argument("--warehouse", required=True, help="the folder that holds all outputs")
     for command in (daily, load):
@@ -79,7 +131,11 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--date", type=date.fromisoformat, default=today, help="the load date (default: today in UTC)")
     daily.add_argument("--until", choices=STEPS, default=STEPS[-1], help="the last step to run")
     daily.add_argument("--schemes", nargs="+", default=WEB_SCHEMES, help="the URL schemes to allow")
+    load.add_argument("--json-lines", action="store_true", help="read data_<date>.jsonl, one document per line")
     load.add_argument("--replace-dates", action="store_true", help="replace the stored rows of the files' dates")
     load.add_argument("--on-reject", choices=[mode.value for mode in OnReject], default=OnReject.SKIP_RECORD.value)
     report.add_argument("--date", type=date.fromisoformat, help="the date in the name (default: the latest load's)")
+    adopt.add_argument("url", help="the database's JDBC URL; its JDBC library must be on Spark's class path")
+    analyse.add_argument("analysis", choices=ANALYSES)
+    analyse.add_argument("--output", help="a new folder for the result as Parquet (default: print the first rows)")
     return parser

@@ -52,5 +52,5 @@ def parse_number(text: str, target: DataType) -> str:
 
 
 def exact_sum(value: str) -> str:
-    """The sum of moderate doubles to twelve places, with the same result in whatever order they come."""
-    return f"double(sum(CAST({value} AS decimal(28, 12))))"
+    """The sum of doubles below 10^10 to eighteen places, with the same result in whatever order they come."""
+    return f"double(sum(CAST({value} AS decimal(28, 18))))"

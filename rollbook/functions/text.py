@@ -24,7 +24,8 @@ def mask(text: Column, visible: int = 4) -> Column:
     symbols = string.ascii_letters + string.digits
     next_symbol = "[^A-Za-z0-9]*+[A-Za-z0-9]"
     shown = F.length(F.regexp_extract(F.reverse(text), rf"\A(?:{next_symbol}){{{visible}}}(?={next_symbol})", 0))
-    return F.concat(F.translate(F.left(text, F.length(text) - shown), symbols, "*" * len(symbols)), F.right(text, shown))
+    hidden = F.left(text, F.length(text) - shown)
+    return F.concat(F.translate(hidden, symbols, "*" * len(symbols)), F.right(text, shown))
 
 
 def redact_json_key(text: Column, key: str) -> Column:

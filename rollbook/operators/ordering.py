@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.session import task_count
@@ -22,15 +22,17 @@ def number_rows(
     """Add the column `name`, which counts the rows in `order` from `start`, without gaps.
 
     The rows are sorted into ranges and written once, which fixes each row's place in its range even
-    if executors are lost later. Only the size of each range is collected.
+    if executors are lost later. Only the size of each range is collected. Rows that tie are numbered
+    in the order of their partitions, which lets a long run of copies span several ranges.
     """
     scratch = scratch or Scratch(rows.sparkSession, "numbering")
-    placed = scratch.hold(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    ordered = rows.orderBy(*order, F.spark_partition_id())
+    placed = scratch.hold(ordered.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
     firsts = itertools.accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
-    shifts = [first - (n << _PLACE_BITS) for n, first in enumerate(firsts)]
-    return placed.withColumn(name, F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), range_no) + placed[name])
+    shifts = json.dumps([first - (n << _PLACE_BITS) for n, first in enumerate(firsts)])
+    return placed.withColumn(name, placed[name] + F.get(F.from_json(F.lit(shifts), "array<bigint>"), range_no))
 
 
 def max_before(rows: DataFrame, keys: Sequence[str], order: str, values: Mapping[str, Column]) -> DataFrame:
@@ -43,7 +45,7 @@ def max_before(rows: DataFrame, keys: Sequence[str], order: str, values: Mapping
     blocked = _with_blocks(rows, order)
     block_keys = [*keys, "_block"]
 
-    def earlier(partition: Sequence[str], by: str) -> Window:
+    def earlier(partition: Sequence[str], by: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
 
     carried = (

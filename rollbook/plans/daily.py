@@ -19,7 +19,7 @@ from rollbook.session import side_by_side
 from rollbook.sources.numbered_table import NumberedTable
 from rollbook.sources.scratch import Scratch
 from rollbook.sources.storage import Location
-from rollbook.sources.tables import read_input, read_table, read_users, replace_partitions, spread
+from rollbook.sources.tables import read_input, read_partitions, read_table, read_users, replace_partitions, spread
 
 STEPS = ("land", "export", "load", "report", "archive")
 REPORT_LINES = schema(line_no=LONG, section=INT, line=TEXT, run_date=DATE)
@@ -29,6 +29,7 @@ class Warehouse:
     """The outputs of the daily job, all below one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = folder
         self.raw = f"{folder}/raw"
         self.flat = f"{folder}/flat"
@@ -39,6 +40,10 @@ class Warehouse:
         self.archive = archive_table(spark, f"{folder}/archive")
         self.runs = Location(spark, f"{folder}/_runs")
 
+    def read_raw(self) -> DataFrame:
+        """The landed responses of all dates."""
+        return read_table(self.spark, self.raw, RAW_STORE)
+
     def adopt(self, users: DataFrame, archive: DataFrame) -> None:
         """Start a new warehouse with the rows of an existing users table and archive."""
         self.users.create_from(users)
@@ -98,18 +103,18 @@ class _Run:
             replace_partitions(lines.withColumn("run_date", F.lit(self.day)), self.warehouse.report_lines, "run_date")
 
     def archive(self) -> None:
-        lines = read_table(self.spark, self.warehouse.report_lines, REPORT_LINES).where(F.col("run_date") == self.day)
+        lines = read_partitions(self.spark, self.warehouse.report_lines, REPORT_LINES, "run_date", [self.day])
         rows = lines.selectExpr("line_no AS id", "line AS registers", "run_date AS date_insert", "line_no")
-        self.warehouse.archive.append(rows.to(self.warehouse.archive.schema), _load_name(self.day))
+        self.warehouse.archive.append(rows, _load_name(self.day))
 
     def _landed(self) -> DataFrame:
-        documents = read_table(self.spark, self.warehouse.raw, RAW_STORE).where(F.col("load_date") == self.day)
+        documents = read_partitions(self.spark, self.warehouse.raw, RAW_STORE, "load_date", [self.day])
         return spread(documents, f"{self.warehouse.raw}/load_date={self.day}", "response_id")
 
 
 def describe_runs(spark: SparkSession, warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
     """What the runs of the given dates left in the warehouse, one row for each."""
-    documents = read_table(spark, warehouse.raw, RAW_STORE).where(F.col("load_date").isin(list(dates)))
+    documents = read_partitions(spark, warehouse.raw, RAW_STORE, "load_date", dates)
     users = _rows_of_runs(warehouse.users, dates).selectExpr("date_insertion AS load_date", "id")
     lines = _rows_of_runs(warehouse.archive, dates).selectExpr("date_insert AS load_date", "registers", "line_no")
     return (

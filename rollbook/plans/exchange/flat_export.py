@@ -14,23 +14,36 @@ from rollbook.model import DATE, INT, PASSWORD, TEXT, schema
 from rollbook.operators.documents import parse_documents, unnest_or_reject
 from rollbook.operators.flatten import MAX_COLUMNS, TooManyColumnsError
 from rollbook.plans.snapshots.quarantine import rejected_payload, write_quarantine
+from rollbook.plans.snapshots.shapes import compare_with_first_record
 from rollbook.session import side_by_side
 from rollbook.sources.flat_csv import read_csv, write_csv
 from rollbook.sources.scratch import Scratch
-from rollbook.sources.tables import read_responses
+from rollbook.sources.tables import conform, read_responses
 
 # The headers of all dates in one export together.
 _MAX_HEADER_CELLS = 100 * MAX_COLUMNS
 
 
+class UnknownColumnError(ValueError):
+    """A record has a path that the first record of its document lacks, and the export was told to be strict."""
+
+
 def export_flat(
-    responses: DataFrame, folder: str, quarantine: str, name: str, withheld: Sequence[str] = (PASSWORD.path,)
+    responses: DataFrame,
+    folder: str,
+    quarantine: str,
+    name: str,
+    withheld: Sequence[str] = (PASSWORD.path,),
+    strict: bool = False,
 ) -> dict[date, str]:
     """Write each load date's records to `ETL_<date>`, in place of an earlier export, and return the folders.
 
     A date's header is all its paths but the `withheld` ones, in byte order. Unusable documents,
-    elements that are no objects and records in which two leaves share a path are quarantined under `name`.
+    elements that are no objects and records in which two leaves share a path are quarantined under
+    `name`. A `strict` export writes nothing unless each document's first record has all of its paths.
     """
+    if strict and (misfit := compare_with_first_record(responses).where("NOT fits").first()):
+        raise UnknownColumnError(f"the first record of response {misfit.response_id} lacks {misfit.unknown_paths[0]!r}")
     spark = responses.sparkSession
     with Scratch(spark, "flat") as scratch:
         rows = scratch.hold(_flat_records(responses, withheld), partition="load_date")
@@ -87,7 +100,7 @@ def describe_exports(spark: SparkSession, exports: Mapping[date, str]) -> DataFr
         indexed = rows.select(F.posexplode("cells"))
         return indexed.selectExpr(f"DATE '{day}'", f"{text_array(header)}[pos]", "pos + 1", "nullif(col, '')")
 
-    no_cells = spark.range(0).to(schema(load_date=DATE, path=TEXT, position=INT, cell=TEXT))
+    no_cells = conform(spark.range(0), schema(load_date=DATE, path=TEXT, position=INT, cell=TEXT))
     cells = side_by_side(spark, *(partial(cells_of, day) for day in exports))
     column = ["load_date", "path", "position"]
     return (

@@ -35,7 +35,8 @@ class ReportCounts:
 
     def merge(self, records: DataFrame) -> None:
         """Add delivered records, one load date at a time. Redeliveries and merged dates add nothing."""
-        people = as_user_columns(records.where("person IS NOT NULL"), _COUNTED_FIELDS)
+        merged = F.col("load_date").cast(TEXT).isin(self._table.loads())
+        people = as_user_columns(records.where(~merged & F.isnotnull("person")), _COUNTED_FIELDS)
         labelled = people.withColumns(self._dimensions).select("record_id", "load_date", *self._dimensions).distinct()
         with Scratch(records.sparkSession, "daily-counts") as scratch:
             daily = scratch.hold(labelled.groupBy("load_date", *self._dimensions).count(), partition="load_date")

@@ -9,6 +9,7 @@ SELECT
     coalesce(list_filter(
         ['Windows NT', 'Windows', 'Macintosh', 'Linux', 'Android', 'iPhone', 'iPad'],
         lambda term: contains(
-            translate(users_useragent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), lower(term)))[1], 'Other') AS os,
+            translate(users_useragent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            lower(term)))[1], 'Other') AS os,
     coalesce(users_gender IN ('male', 'female', 'other'), false) AS gender_counted
 FROM stored_users

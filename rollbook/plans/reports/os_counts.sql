@@ -4,7 +4,8 @@ FROM (
     SELECT coalesce(list_filter(
         ['Windows NT', 'Windows', 'Macintosh', 'Linux', 'Android', 'iPhone', 'iPad'],
         lambda term: contains(
-            translate(users_useragent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), lower(term)))[1], 'Other') AS SO
+            translate(users_useragent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            lower(term)))[1], 'Other') AS SO
     FROM stored_users
 )
 GROUP BY SO

@@ -17,7 +17,8 @@ WITH counted AS (
         coalesce(list_filter(
             ['Windows NT', 'Windows', 'Macintosh', 'Linux', 'Android', 'iPhone', 'iPad'],
             lambda term: contains(
-                translate(users_useragent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), lower(term)))[1], 'Other') AS os
+                translate(users_useragent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                lower(term)))[1], 'Other') AS os
     FROM counted
 )
 SELECT age_range, users_gender AS gender, users_address_city AS city, os, count(*) AS total, count(record_id) AS added

@@ -73,7 +73,7 @@ def write_summary(
     """
     run_date = run_date or users.agg(F.max("date_insertion")).first()[0] or date.today()
     lines = summary_lines(users, rules, scratch)
-    write_text_file(lines, "line_no", "line", f"{folder}/summary_{run_date}.csv")
+    write_text_file(lines, "line_no", "line", folder, f"summary_{run_date}.csv")
     return lines
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.sql import as_texts
 from rollbook.functions.text import has_widened_bytes, repair_widened_bytes
-from rollbook.model import PASSWORD, PUBLIC_FIELDS, TEXT, columns_of
+from rollbook.model import PUBLIC_FIELDS, TEXT, columns_of
 from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import read_users
 
@@ -18,8 +18,9 @@ def write_without_copies(users: DataFrame, path: str) -> DataFrame:
     Returns (id, users_id, date_insertion, copies) for the rows that stay.
     """
     digest = F.expr(f"unhex(sha2(to_json({as_texts(columns_of(PUBLIC_FIELDS))}), 256))")
-    sets = users.groupBy("users_id", "date_insertion", digest).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    kept = Scratch(users.sparkSession, "copies").hold(sets.select("id", "users_id", "date_insertion", "copies"))
+    sets = users.groupBy("users_id", "date_insertion", digest)
+    firsts = sets.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    kept = Scratch(users.sparkSession, "copies").hold(firsts.select("id", "users_id", "date_insertion", "copies"))
     users.join(kept, "id", "left_semi").write.parquet(path, partitionBy="date_insertion")
     return kept
 

@@ -8,7 +8,7 @@ from rollbook.operators.groups import latest_per_key
 from rollbook.plans.users.deliveries import as_user_columns
 from rollbook.plans.users.history import VALUE_COLUMNS, latest_user_rows
 from rollbook.sources.scratch import Scratch
-from rollbook.sources.tables import merge_partitions, read_input, read_table, read_users
+from rollbook.sources.tables import conform, merge_partitions, read_input, read_table, read_users
 
 # Every leaf but the password. `record_id` and the times are null in rows taken from the users table.
 CURRENT_USERS = schema(
@@ -46,7 +46,7 @@ class CurrentUsers:
         rows = latest_user_rows(users, VALUE_COLUMNS).withColumns(
             {"as_of": F.col("date_insertion"), "action": F.lit("kept"), "bucket": _bucket()}
         )
-        rows.to(CURRENT_USERS).write.parquet(self.path, partitionBy="bucket")
+        conform(rows, CURRENT_USERS).write.parquet(self.path, partitionBy="bucket")
 
     def merge(self, records: DataFrame) -> None:
         """Insert or update users from delivered records. Those without an id or a person are ignored."""
@@ -54,7 +54,7 @@ class CurrentUsers:
         updates = people.withColumns(
             {"as_of": F.col("load_date"), "first_fetched_at": F.col("fetched_at"), "bucket": _bucket()}
         )
-        merge_partitions(updates.to(CURRENT_USERS), self.path, "bucket", _newest)
+        merge_partitions(conform(updates, CURRENT_USERS), self.path, "bucket", _newest)
 
 
 def _bucket() -> Column:

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.sources.storage import Location
-from rollbook.sources.tables import read_table, replace_partitions
+from rollbook.sources.tables import append_rows, conform, read_partitions, read_table, replace_partitions
 
 
 class UnfinishedLoadError(RuntimeError):
@@ -17,11 +18,12 @@ class UnfinishedLoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class Load:
-    """A named write and the ids it took. Without rows, `last_id` is `first_id` minus one."""
+    """A named write with its ids and ISO dates. Without rows, `last_id` is `first_id` minus one."""
 
     name: str
     first_id: int
     last_id: int
+    dates: list[str]
 
     @property
     def rows(self) -> int:
@@ -41,27 +43,27 @@ class NumberedTable:
         self.path = path
         self.schema = schema
         self.date_column = date_column
-        self._markers = Location(spark, f"{path}/_loads")
+        self._latest_marker = Location(spark, f"{path}/_loads/latest.json")
 
     def read(self) -> DataFrame:
         """The rows of all finished loads."""
-        rows, latest = self._stored(), self._marker("latest")
-        if latest and not self.finished(latest.name):
-            return rows.where(F.col("id") < latest.first_id)
-        return rows
+        rows, unfinished = read_table(self.spark, self.path, self.schema), self._unfinished()
+        return rows.where(F.col("id") < unfinished.first_id) if unfinished else rows
 
     def rows_of(self, *loads: Load) -> DataFrame:
-        """The rows that the given loads added. Parquet's statistics skip the data of other loads."""
+        """The rows that the given loads added, read from their dates only."""
+        dates = sorted({day for load in loads for day in load.dates})
         ranges = (f"id >= {load.first_id} AND id <= {load.last_id}" for load in loads)
-        return self._stored().where(" OR ".join(["false", *ranges]))
+        rows = read_partitions(self.spark, self.path, self.schema, self.date_column, dates)
+        return rows.where(" OR ".join(["false", *ranges]))
 
     def finished(self, name: str) -> Load | None:
         """The load of that name, if it ran to its end."""
-        return self._marker(f"finished/{name}")
+        return _read_load(self._finished_marker(name))
 
     def create_from(self, rows: DataFrame) -> None:
         """Start a table that does not exist yet with rows that keep the ids they have."""
-        rows.write.parquet(self.path, partitionBy=self.date_column)
+        conform(rows, self.schema).write.parquet(self.path, partitionBy=self.date_column)
 
     def append(self, rows: DataFrame, name: str) -> Load:
         """Add rows whose `id` counts from 1, shifting the ids to follow the table's greatest."""
@@ -69,7 +71,7 @@ class NumberedTable:
         def write(shifted: DataFrame, load: Load, resumed: bool) -> None:
             if resumed:
                 shifted = shifted.join(self.rows_of(load).select("id"), "id", "left_anti")
-            shifted.write.parquet(self.path, "append", self.date_column)
+            append_rows(shifted, self.path, self.date_column)
 
         return self._load(rows, name, write)
 
@@ -80,27 +82,36 @@ class NumberedTable:
     def _load(self, rows: DataFrame, name: str, write: Callable[[DataFrame, Load, bool], None]) -> Load:
         if load := self.finished(name):
             return load
-        load, resumed = self._reserve_ids(name, rows.count())
-        shifted = rows.withColumn("id", F.col("id") + (load.first_id - 1)).select(*self.schema.names)
-        write(shifted, load, resumed)
-        (self._markers / f"finished/{name}").write_json(asdict(load))
+        load, resumed = self._reserve_ids(rows, name)
+        shifted = rows.withColumn("id", F.col("id") + (load.first_id - 1))
+        write(conform(shifted, self.schema), load, resumed)
+        self._finished_marker(name).write_json(asdict(load))
         return load
 
-    def _reserve_ids(self, name: str, count: int) -> tuple[Load, bool]:
+    def _reserve_ids(self, rows: DataFrame, name: str) -> tuple[Load, bool]:
         """The ids for a load, and whether an earlier attempt had reserved them."""
-        latest = self._marker("latest")
-        if latest and not self.finished(latest.name):
-            if (latest.name, latest.rows) != (name, count):
-                raise UnfinishedLoadError(f"load {latest.name!r} into {self.path} must be repeated first")
-            return latest, True
-        last_id = latest.last_id if latest else self._stored().agg(F.max("id")).first()[0] or 0
-        load = Load(name, last_id + 1, last_id + count)
-        (self._markers / "latest").write_json(asdict(load))
-        return load, False
-
-    def _marker(self, name: str) -> Load | None:
-        values = (self._markers / name).read_json()
-        return Load(**values) if values else None
-
-    def _stored(self) -> DataFrame:
-        return read_table(self.spark, self.path, self.schema)
+        sizes = dict(rows.groupBy(self.date_column).count().collect())
+        unfinished = self._unfinished()
+        first_id = unfinished.first_id if unfinished else self._last_id() + 1
+        load = Load(name, first_id, first_id + sum(sizes.values()) - 1, sorted(map(str, sizes)))
+        if not unfinished:
+            self._latest_marker.write_json(asdict(load))
+        elif load != unfinished:
+            raise UnfinishedLoadError(f"load {unfinished.name!r} into {self.path} must be repeated first")
+        return load, unfinished is not None
+
+    def _last_id(self) -> int:
+        latest = _read_load(self._latest_marker)
+        return latest.last_id if latest else self.read().agg(F.max("id")).first()[0] or 0
+
+    def _unfinished(self) -> Load | None:
+        latest = _read_load(self._latest_marker)
+        return latest if latest and not self._finished_marker(latest.name).exists() else None
+
+    def _finished_marker(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/_loads/finished/{quote(name, safe='')}.json")
+
+
+def _read_load(marker: Location) -> Load | None:
+    values = marker.read_json()
+    return Load(**values) if values else None

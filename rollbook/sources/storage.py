@@ -24,9 +24,12 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder; 0 if there is neither."""
-        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+    def usage(self) -> tuple[int, int]:
+        """The number of files here or below here, and their bytes."""
+        if not self.exists():
+            return 0, 0
+        summary = self._system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder."""

@@ -1,12 +1,14 @@
 """Parquet tables: the input tables of a data folder, and partitioned outputs."""
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rollbook import model
+from rollbook.functions.sql import identifier
 from rollbook.sources.storage import Location
 
 _SPLIT_BYTES = 128 * 1024 * 1024
@@ -40,19 +42,38 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Deal the rows read from `path` out by a unique key if there is less than one split per core.
+    """Deal the rows read from `path` out by a unique key if its files are too few and small for all cores.
 
     Meant for scans that are followed by much work per row. Larger inputs are not shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if Location(spark, path).size() < cores * _SPLIT_BYTES else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = Location(rows.sparkSession, path).usage()
+    return rows.repartition(cores, key) if 0 < files < cores and size < cores * _SPLIT_BYTES else rows
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table that a job writes, in the schema's column order. It is empty until the first write."""
     paths = [path] if Location(spark, path).exists() else []
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    return spark.read.schema(schema).parquet(*paths).select(*map(identifier, schema.names))
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, partition: str, values: Iterable[date | int | str]
+) -> DataFrame:
+    """Like `read_table` for some dates or numbers only. The files of other partitions are not even listed."""
+    folders = [folder for value in values if Location(spark, folder := f"{path}/{partition}={value}").exists()]
+    reader = spark.read.schema(schema)
+    return (reader.option("basePath", path) if folders else reader).parquet(*folders).select(*schema.names)
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns in its order, spelling and types, with nulls for those that the rows lack."""
+    present = {name.lower(): identifier(name) for name in rows.columns}
+
+    def column(field: StructField) -> str:
+        return f"CAST({present.get(field.name.lower(), 'NULL')} AS {field.dataType.simpleString()})"
+
+    return rows.selectExpr(*(f"{column(field)} AS {identifier(field.name)}" for field in schema))
 
 
 def cluster_by(rows: DataFrame, partition: str) -> DataFrame:
@@ -60,6 +81,16 @@ def cluster_by(rows: DataFrame, partition: str) -> DataFrame:
     return rows.hint("rebalance", partition)
 
 
+def append_rows(rows: DataFrame, path: str, partition: str) -> None:
+    """Add rows to a table.
+
+    Each write gets a working folder of its own. In the usual shared one, its commit would also take
+    in the files of tasks that had finished when an earlier application was killed.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    rows.write.option("mapreduce.job.application.attempt.id", attempt).parquet(path, "append", partition)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """Replace the partitions that occur in the rows and leave all others as they are."""
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition)
@@ -85,5 +116,5 @@ def merge_partitions(
     """
     touched = [row[0] for row in updates.select(partition).distinct().collect()]
     if touched:
-        stored = read_table(updates.sparkSession, path, updates.schema).where(F.col(partition).isin(touched))
+        stored = read_partitions(updates.sparkSession, path, updates.schema, partition, touched)
         replace_partitions(merge(stored, updates), path, partition)

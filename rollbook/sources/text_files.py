@@ -1,10 +1,9 @@
 """Dated text files, named `<prefix>_<date>.<suffix>` or `<prefix>_<date>_<id>.<suffix>`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.sources.scratch import Scratch
-from rollbook.sources.storage import Location
+from rollbook.sources.storage import Location, NewFolder
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _DATE_AND_ID = r"_([0-9]{4}-[0-9]{2}-[0-9]{2})(?:_(-?[0-9]+))?\.[a-z]+\z"
@@ -25,29 +24,42 @@ def read_report_files(spark: SparkSession, folder: str, streaming: bool = False)
     return _read_dated_files(spark, folder, "summary_*.csv", streaming).toDF("file_id", "report_date", "body")
 
 
+def read_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `data_*.jsonl` files below a folder, one document per line, as (response_id, load_date, body).
+
+    Unlike a file of one document, such a file can be of any size, because Spark can split it.
+    """
+    lines = spark.read.text(folder, pathGlobFilter="data_*.jsonl", recursiveFileLookup=True)
+    named = lines.where("trim(value) <> ''").selectExpr("_metadata.file_path AS path", "value AS body")
+    return named.select(F.xxhash64("path", "body").alias("response_id"), _date_in_path().alias("load_date"), "body")
+
+
 def _read_dated_files(spark: SparkSession, folder: str, pattern: str, streaming: bool) -> DataFrame:
     """One row per file, except that Spark passes over files of zero bytes.
 
-    A file without an id in its name gets the hash of its path; one without a date fails the job.
+    A file without an id in its name gets the hash of its path.
     """
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
+    file_id = F.coalesce(F.regexp_extract("path", _DATE_AND_ID, 2).try_cast("bigint"), F.xxhash64("path"))
+    return files.select(file_id, _date_in_path(), F.make_valid_utf8(F.col("content").cast("string")))
+
+
+def _date_in_path() -> Column:
     undated = F.raise_error(F.concat(F.lit("no date in the name of "), "path"))
-    return files.select(
-        F.coalesce(F.regexp_extract("path", _DATE_AND_ID, 2).try_cast("bigint"), F.xxhash64("path")),
-        F.coalesce(F.regexp_extract("path", _DATE_AND_ID, 1).try_cast("date"), undated),
-        F.make_valid_utf8(F.col("content").cast("string")),
-    )
+    return F.coalesce(F.regexp_extract("path", _DATE_AND_ID, 1).try_cast("date"), undated)
 
 
-def write_text_file(lines: DataFrame, order: str, text: str, path: str) -> None:
+def write_text_file(lines: DataFrame, order: str, text: str, folder: str, name: str) -> None:
     """Write the column `text` as one UTF-8 file, sorted by `order`, in place of an earlier one.
 
-    The tasks sort and write consecutive parts in parallel, and the parts are then joined as bytes.
+    The tasks sort and write consecutive parts. A single part is renamed; several are joined as bytes.
     """
-    spark = lines.sparkSession
-    with Scratch(spark, "text") as parts:
-        lines.orderBy(order).select(text).write.text(parts.path, lineSep="\n")
-        names = [name for name in parts.names() if name.startswith("part-")]
-        names.sort(key=lambda name: int(name.split("-")[1]))
-        Location(spark, path).join_files([parts / name for name in names])
+    target = Location(lines.sparkSession, f"{folder}/{name}")
+    with NewFolder(lines.sparkSession, folder, "_parts") as work:
+        lines.orderBy(order).select(text).write.text(work.path, lineSep="\n")
+        names = sorted((n for n in work.names() if n.startswith("part-")), key=lambda n: int(n.split("-")[1]))
+        if len(names) == 1:
+            (work / names[0]).move_to(target)
+        else:
+            target.join_files([work / part for part in names])

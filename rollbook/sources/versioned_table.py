@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.sources.storage import Location
-from rollbook.sources.tables import read_table
+from rollbook.sources.tables import conform, read_table
 
 
 class VersionedTable:
@@ -33,7 +33,7 @@ class VersionedTable:
         """Make the rows the current version, and note that they include `load`."""
         loads = [*(name for name in self.loads() if name != load), load]
         folder = f"{len(loads):06d}-{uuid.uuid4().hex}"
-        rows.to(self.schema).write.parquet(f"{self.path}/{folder}")
+        conform(rows, self.schema).write.parquet(f"{self.path}/{folder}")
         self._marker.write_json({"folder": folder, "loads": loads})
 
     def _current(self) -> dict:

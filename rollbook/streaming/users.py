@@ -8,7 +8,7 @@ from rollbook.model import PASSWORD
 from rollbook.operators.groups import distinct_dates
 from rollbook.plans.users.current import CurrentUsers
 from rollbook.plans.users.loading import UserLoader
-from rollbook.sources.tables import cluster_by, read_table
+from rollbook.sources.tables import append_rows, cluster_by, read_partitions
 from rollbook.streaming.batches import start_batches
 from rollbook.streaming.reports import LiveReports
 
@@ -37,10 +37,10 @@ def start_deduplicating(records: DataFrame, path: str, checkpoint: str, every: s
     """
 
     def append_new(batch: DataFrame, _: str) -> None:
-        stored = read_table(batch.sparkSession, path, batch.schema)
-        seen = stored.where(F.col("load_date").isin(distinct_dates(batch, "load_date"))).select("record_id")
-        new = batch.dropDuplicates(["record_id"]).join(seen, "record_id", "left_anti")
-        cluster_by(new, "load_date").write.parquet(path, "append", "load_date")
+        dates = distinct_dates(batch, "load_date")
+        stored = read_partitions(batch.sparkSession, path, batch.schema, "load_date", dates)
+        new = batch.dropDuplicates(["record_id"]).join(stored.select("record_id"), "record_id", "left_anti")
+        append_rows(cluster_by(new, "load_date"), path, "load_date")
 
     public = records.withColumn("person", F.col("person").dropFields(PASSWORD.path))
     return start_batches(public, checkpoint, append_new, every)

@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rollbook import model
 
@@ -27,7 +28,8 @@ TEXTS = [
 ]
 NUMBERS = [
     *[0, -1, 30.9, -30.9, 2**31, 2**53 + 1, 2**63, True, False, None, [1], {"amount": 1}, "29", " 29 ", "+7", "-.5"],
-    *["5.", "1e2", "1e999", "30.99999999999999999999", "", "70,5", "NaN", "Infinity", "12d", "0x1F", "true", "٣", "7\n"],
+    *["5.", "1e2", "1e999", "30.99999999999999999999"],
+    *["", "70,5", "NaN", "Infinity", "12d", "0x1F", "true", "٣", "7\n"],
 ]
 AGENTS = [None, "", "WINDOWS nt 10", "Windows  NT", "Android; Linux", "iPad iPhone", "LİNUX", "ıPhone", "x\nMacintosh"]
 GENDERS = ["male", "female", "female", "male", "Male", " female ", "OTHER", "male\t", "", "null", None, "a,b"]
@@ -40,7 +42,7 @@ def day(number):
 def frame(spark, rows, schema):
     """A DataFrame from dicts or tuples. Keys that a dict lacks are null."""
     if isinstance(schema, str):
-        schema = model.StructType.fromDDL(schema)
+        schema = StructType.fromDDL(schema)
     dicts = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(schema)), schema)
 
@@ -148,7 +150,7 @@ def _odd_responses():
         document(*shapes),
         document(None, record()),
         document(*(record(id=n, age=n, height=n, weight=n, gender=n) for n in NUMBERS)),
-        document(*(record(email=t, password=t, gender=t[:20], address={"city": t[:20], "coordinates": 0}) for t in TEXTS)),
+        document(*(record(email=t, password=t, gender=t, address={"city": t, "coordinates": 0}) for t in TEXTS)),
         json.dumps({"users": [record(password=None, gender="other")]}, indent=2, ensure_ascii=False),
         *[None, "", " \n", "<html></html>", "null", "7", "{}", '{"Users":[1]}', '[{"users":[1]}]', document()],
         *['{"users":null}', '{"users":{"a":1}}', '{"users":"[1]"}', document(record())[:-9]],
@@ -198,7 +200,7 @@ def _odd_users(chance):
     ]
     rows[0]["users_useragent"] = rows[0]["users_bank_cardnumber"] = TEXTS[-1]
     same_day = [{**row, "id": row["id"] - 1, "users_password": None} for row in rows[:12]]
-    other_day = [{**row, "id": row["id"] + 2**50, "date_insertion": day(on)} for row in rows[12:22] for on in (1,)]
+    other_day = [{**row, "id": row["id"] + 2**50, "date_insertion": day(1)} for row in rows[12:22]]
     next_day = [{**row, "id": row["id"] + 1, "date_insertion": day(2)} for row in other_day]
     return rows + same_day + other_day + next_day
 
@@ -255,4 +257,5 @@ def _odd_reports():
     )
     torn = "registers\n1,2\n-1\n1234567890123\nSO,Total\n5\nLinux,x\nLinux,1 \ncity,male,female,other\n1,2,3\n4\n"
     torn += "AgeRange,users_gender,Total\n00-10,4\n registers\nSO,Total\nLinux,٣"
-    return [whole, whole[13:], whole.replace("3", "7", 1), whole, torn, "", "\n", "registers", "registers\n0", whole[:40]]
+    headless, wrong_total = whole[13:], whole.replace("3", "7", 1)
+    return [whole, headless, wrong_total, whole, torn, "", "\n", "registers", "registers\n0", whole[:40]]

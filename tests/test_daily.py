@@ -1,5 +1,7 @@
 """The daily job, its recovery from failures, and the command line."""
 
+from decimal import Decimal
+
 import pytest
 
 from rollbook import cli
@@ -7,6 +9,7 @@ from rollbook.functions.passwords import TRIAL_COST
 from rollbook.model import ARCHIVE, RESPONSES, USERS
 from rollbook.plans.daily import Warehouse, daily_run, run_daily
 from rollbook.plans.snapshots.quarantine import read_quarantine
+from rollbook.sources.database import DatabaseTable, embedded_database
 from rollbook.sources.scratch import shared_folder
 from rollbook.sources.storage import Location
 from tests.support import by_hand
@@ -54,11 +57,16 @@ def test_a_run_that_dies_before_each_of_its_markers_ends_as_if_undisturbed(spark
     assert Location(spark, shared_folder(spark)).names() == scratch_before
 
 
-def test_command_line(spark, tmp_path, capsys):
-    def run(command):
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    def run_command(command):
         cli.main([*command.split(), "--warehouse", f"{tmp_path}/out"])
         return capsys.readouterr().out.strip()
 
+    return run_command
+
+
+def test_command_line(spark, tmp_path, run):
     page = tmp_path / "pages/data_2025-02-27.json"
     page.parent.mkdir()
     page.write_text(document(record(firstName="Zoë"), record()))
@@ -71,4 +79,23 @@ def test_command_line(spark, tmp_path, capsys):
     assert run(f"archive {tmp_path}/out/reports --name again") == "load again holds 17 lines"
     warehouse = Warehouse(spark, f"{tmp_path}/out")
     assert_rows(warehouse.users.read().select("id", "users_firstname"), [(3, "Zoë"), (4, None)])
-    assert warehouse.archive.read().count() == 34
+    run(f"analyse archived-reports --output {tmp_path}/checked")
+    assert_rows(spark.read.parquet(f"{tmp_path}/checked").select("report_id", "consistent"), [(1, True), (18, True)])
+    assert "malformed" in run("analyse rejections")
+
+
+def test_a_warehouse_starts_from_a_database_and_continues_its_ids(spark, tmp_path, run):
+    url = embedded_database(spark)
+    users = "id int, users_firstName string, users_height decimal(5, 2), date_insertion string"
+    DatabaseTable(url, "users").append(frame(spark, [(7, "Ann", Decimal("170.50"), "2025-02-27")], users))
+    DatabaseTable(url, "summary").append(frame(spark, [], ARCHIVE))
+    assert run(f"adopt {url}") == "adopted 1 users and 0 lines"
+
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "pages/data_2025-02-28.jsonl").write_text(f"{document(record(height=150))}\n\n" * 2)
+    assert run(f"load {tmp_path}/pages --json-lines --name lines --cost 4") == "load lines holds 2 users"
+    stored = Warehouse(spark, f"{tmp_path}/out").users.read()
+    assert_rows(
+        stored.select("id", "users_firstname", "users_height", "date_insertion"),
+        [(7, "Ann", 170.5, day(0)), (8, None, 150.0, day(1)), (9, None, 150.0, day(1))],
+    )

@@ -60,6 +60,17 @@ def test_an_export_that_is_too_wide_fails_clearly(spark, tmp_path):
         flat_export.export_flat(responses, f"{tmp_path}/flat", f"{tmp_path}/rejects", "export")
 
 
+def test_a_strict_export_takes_gaps_but_no_new_paths(spark, tmp_path):
+    def export(*records):
+        responses = frame(spark, [response(1, document(*records))], RESPONSES)
+        return flat_export.export_flat(responses, f"{tmp_path}/flat", f"{tmp_path}/rejects", "export", strict=True)
+
+    with pytest.raises(flat_export.UnknownColumnError, match="'c'"):
+        export({"a": 1, "b": 2}, {"a": 3, "c": 4})
+    assert not (tmp_path / "flat").exists()
+    assert list(export({"a": 1, "b": 2}, {"a": 3})) == [day(0)]
+
+
 def test_import(spark, data_dir):
     fields = user_fields("id", "age", "weight", "gender", "email", "address.address", "address.city", "userAgent")
     expected = []

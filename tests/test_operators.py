@@ -33,6 +33,13 @@ def test_numbering_is_dense_and_ordered(skewed):
     assert_rows(numbered, [(*row, n) for n, row in enumerate(expected, 2**40)])
 
 
+def test_numbering_splits_rows_that_tie(spark, skewed):
+    with Scratch(spark, "test") as scratch:
+        numbered = number_rows(skewed.select("key"), ["key"], "n", scratch=scratch)
+        assert_rows(numbered, [(key, n) for n, key in enumerate(sorted(row.key for row in skewed.collect()), 1)])
+        assert max(size for _, size in numbered.groupBy(F.input_file_name()).count().collect()) < 600
+
+
 def test_running_maximum_equals_a_window_and_splits_the_hot_key(skewed):
     sparse = F.expr("IF(id % 700 = 4, value, NULL)")
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)

@@ -91,11 +91,11 @@ def test_summary_file_keeps_its_order_when_written_in_parts(spark, odd_dir, tmp_
 
 
 def test_other_rules(people):
-    rules = ReportRules(("female", "n.a."), ((0, 17, "minor"),), "rest", ("Android", "curl/8.", "(\\E"), "unknown")
+    rules = ReportRules(("female", "n.a."), ((0, 17, "minor"),), "rest", ("Android", "curl/8.", "(\\E"), "none")
     labelled = demographics.with_labels(people, rules).where("id IN (2, 4, 8, 9)")
     assert_rows(
         labelled.select("age_range", "os", "gender_counted"),
-        [("minor", "Android", True), ("rest", "Android", False), ("rest", "unknown", False), ("rest", "curl/8.", False)],
+        [("minor", "Android", True), ("rest", "Android", False), ("rest", "none", False), ("rest", "curl/8.", False)],
     )
     cells = tallies.all_reports(people, rules).where("report = 'gender'")
     assert_rows(cells.select("gender", "total"), [("female", 3), ("n.a.", 0)])

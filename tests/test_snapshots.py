@@ -192,7 +192,8 @@ def test_page_coverage_and_gaps(spark, data_dir):
             continue
         announced = max(total for _, total in pages)
         missing = set(range(announced)).difference(*(covered for covered, _ in pages))
-        coverage.append((*key, len(pages), announced, announced - len(missing), len(missing), min(missing, default=None)))
+        first_missing = min(missing, default=None)
+        coverage.append((*key, len(pages), announced, announced - len(missing), len(missing), first_missing))
         starts, ends = (sorted(n for n in missing if n + step not in missing) for step in (-1, 1))
         gaps += [(*key, start, end - start + 1) for start, end in zip(starts, ends)]
     assert_rows(completeness.page_coverage(spark, data_dir), coverage)

@@ -68,7 +68,8 @@ def test_reporting(spark, odd_dir, tmp_path, deliver):
 def test_a_running_stream_follows_appends_to_the_users_table(spark, tmp_path):
     users, reports = users_table(spark, f"{tmp_path}/users"), LiveReports(spark, f"{tmp_path}/reports")
     users.create_from(frame(spark, [user(1)], USERS))
-    query = start_reporting(watch_table(spark, users.path, USERS), reports, f"{tmp_path}/checkpoint", "100 milliseconds")
+    appended = watch_table(spark, users.path, USERS)
+    query = start_reporting(appended, reports, f"{tmp_path}/checkpoint", "100 milliseconds")
     try:
         query.processAllAvailable()
         users.append(frame(spark, [user(1, on=1), user(2, on=1)], USERS), "next")
