@@ -41,8 +41,11 @@ def parse_number(text: str, target: DataType) -> str:
     kind = target.simpleString()
     if isinstance(target, IntegralType):
         whole = f"substring_index(trim({text}), '.', 1)"
+        # An extreme exponent must not reach the decimal cast, which would spell out all its digits.
+        size = f"abs(try_cast({text} AS double))"
+        scaled = f"CASE WHEN {size} < 1 THEN 0 WHEN {size} < 1e19 THEN try_cast({text} AS decimal(38, 18)) END"
         value = f"""CASE
-            WHEN {text} RLIKE '[eE]' THEN try_cast(try_cast({text} AS double) AS {kind})
+            WHEN {text} RLIKE '[eE]' THEN try_cast({scaled} AS {kind})
             WHEN {whole} IN ('', '+', '-') THEN CAST(0 AS {kind})
             ELSE try_cast({whole} AS {kind}) END"""
     else:

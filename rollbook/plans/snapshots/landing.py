@@ -10,7 +10,7 @@ from rollbook.model import LONG, RESPONSES, schema
 from rollbook.operators.groups import latest_per_key
 from rollbook.sources import http
 from rollbook.sources.scratch import Scratch
-from rollbook.sources.tables import read_input, read_table, replace_partitions
+from rollbook.sources.tables import read_input, read_table, replace_partitions, write_table
 
 RAW_STORE = schema(RESPONSES, replaced=LONG)
 
@@ -32,9 +32,7 @@ def fetch_responses(urls: DataFrame, load_date: date, schemes: Collection[str] =
 
 def download(requests: DataFrame, path: str, schemes: Collection[str] = http.WEB_SCHEMES) -> DataFrame:
     """Fetch every `source_url` into a new table and return it, with the other columns of `requests`."""
-    responses = http.fetch(requests, schemes=schemes)
-    responses.write.parquet(path)
-    return read_table(requests.sparkSession, path, responses.schema)
+    return write_table(http.fetch(requests, schemes=schemes), path)
 
 
 def land(responses: DataFrame, path: str) -> None:

@@ -7,8 +7,10 @@ from rollbook.model import DATE, INT, LONG, PUBLIC_FIELDS, TEXT, TIME, columns_o
 from rollbook.operators.groups import latest_per_key
 from rollbook.plans.users.deliveries import as_user_columns
 from rollbook.plans.users.history import VALUE_COLUMNS, latest_user_rows
+from rollbook.session import task_count
 from rollbook.sources.scratch import Scratch
-from rollbook.sources.tables import conform, merge_partitions, read_input, read_table, read_users
+from rollbook.sources.storage import Location
+from rollbook.sources.tables import append_rows, conform, merge_partitions, read_input, read_table, read_users
 
 # Every leaf but the password. `record_id` and the times are null in rows taken from the users table.
 CURRENT_USERS = schema(
@@ -22,20 +24,19 @@ CURRENT_USERS = schema(
 )
 MAIN_COLUMNS = ("users_email", "users_age", "users_gender", "users_address_city", "users_role")
 
-# Part of the table's layout. It does not limit parallelism, as a bucket may have any number of files.
-_BUCKETS = 16
-
 
 class CurrentUsers:
     """The newest record wins whenever it arrives, so merging in any order, or twice, gives the same values.
 
-    Users are hashed into buckets and a merge rewrites those it touches: a few for a correction, all
-    for a day's snapshot. `action` tells whether a row was 'kept' from the start, 'inserted' or 'updated'.
+    `action` tells whether a row was 'kept' from the start, 'inserted' or 'updated'. Users are hashed
+    into buckets and a merge rewrites those it touches: a few for a correction, all for a day's
+    snapshot. The first write fixes the number of `buckets`, by default at one per shuffle partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path
+        self._initial_buckets = buckets or task_count(spark)
 
     def read(self) -> DataFrame:
         """One row per user."""
@@ -43,23 +44,27 @@ class CurrentUsers:
 
     def create_from(self, users: DataFrame) -> None:
         """Start a table that does not exist yet with each user's latest row in the users table."""
+        if not self.read().isEmpty():
+            raise FileExistsError(f"{self.path} holds users already")
         rows = latest_user_rows(users, VALUE_COLUMNS).withColumns(
-            {"as_of": F.col("date_insertion"), "action": F.lit("kept"), "bucket": _bucket()}
+            {"as_of": F.col("date_insertion"), "action": F.lit("kept"), "bucket": self._bucket()}
         )
-        conform(rows, CURRENT_USERS).write.parquet(self.path, partitionBy="bucket")
+        append_rows(conform(rows, CURRENT_USERS), self.path, "bucket")
 
     def merge(self, records: DataFrame) -> None:
         """Insert or update users from delivered records. Those without an id or a person are ignored."""
         people = as_user_columns(records.where("users_id IS NOT NULL AND person IS NOT NULL"))
         updates = people.withColumns(
-            {"as_of": F.col("load_date"), "first_fetched_at": F.col("fetched_at"), "bucket": _bucket()}
+            {"as_of": F.col("load_date"), "first_fetched_at": F.col("fetched_at"), "bucket": self._bucket()}
         )
         merge_partitions(conform(updates, CURRENT_USERS), self.path, "bucket", _newest)
 
-
-def _bucket() -> Column:
-    """Spark shuffles by the same hash, so a task that has grouped by user writes to few buckets."""
-    return F.expr(f"pmod(hash(users_id), {_BUCKETS})")
+    def _bucket(self) -> Column:
+        """Spark shuffles by the same hash, so a task that has grouped by user writes to few buckets."""
+        layout = Location(self.spark, f"{self.path}/_layout.json")
+        if not layout.exists():
+            layout.write_json({"buckets": self._initial_buckets})
+        return F.pmod(F.hash("users_id"), F.lit(layout.read_json()["buckets"]))
 
 
 def _newest(stored: DataFrame, updates: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from rollbook.operators.flatten import spread_arrays, spread_structs
 from rollbook.operators.ordering import number_rows
 from rollbook.session import task_count
 from rollbook.sources.scratch import Scratch
-from rollbook.sources.tables import read_input, read_table, read_users
+from rollbook.sources.tables import read_input, read_users, write_table
 
 _DELIVERY_COLUMNS = ("record_id", "users_id", "load_date", "fetched_at")
 
@@ -42,8 +42,7 @@ def write_hashed(records: DataFrame, path: str, cost: int = DEFAULT_COST) -> Dat
     hashed = distinct.withColumns(
         {"password_status": status, "person": F.col("person").withField(PASSWORD.path, bcrypt_hash(password, cost))}
     )
-    hashed.write.parquet(path)
-    return read_table(records.sparkSession, path, hashed.schema)
+    return write_table(hashed, path)
 
 
 def flatten_structs(spark: SparkSession, data_dir: str, separator: str = "_") -> DataFrame:
@@ -54,7 +53,7 @@ def flatten_structs(spark: SparkSession, data_dir: str, separator: str = "_") ->
 def flatten_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records' lists as indexed columns. As their number varies, return them as `header` and `cells`."""
     lists = read_input(spark, data_dir, "user_records").select("record_id", "tag_list", "device_list")
-    wide = Scratch(spark, "wide-lists").hold(spread_arrays(lists))
+    wide = write_table(spread_arrays(lists), Scratch(spark, "wide-lists").path)
     header = wide.columns[1:]
     return wide.select(
         "record_id",

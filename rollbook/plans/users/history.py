@@ -12,7 +12,7 @@ from rollbook.functions.sql import literal, text_array
 from rollbook.model import PUBLIC_FIELDS
 from rollbook.operators.groups import distinct_dates, latest_per_key
 from rollbook.sources.scratch import Scratch
-from rollbook.sources.tables import read_users
+from rollbook.sources.tables import read_users, write_table
 
 TRACKED_COLUMNS = ("users_email", "users_address_city", "users_company_name", "users_company_title", "users_role")
 # Every leaf but the id and the password, whose hash differs in every load.
@@ -87,7 +87,7 @@ def compare_days(users: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> Da
 
 def user_history(spark: SparkSession, data_dir: str, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
     """Condense the daily snapshots into a table with one row per user version, and return it."""
-    return Scratch(spark, "history").hold(user_versions(read_users(spark, data_dir), tracked))
+    return write_table(user_versions(read_users(spark, data_dir), tracked), Scratch(spark, "history").path)
 
 
 def daily_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """CSV folders whose cells survive a write and a read unchanged, apart from null becoming empty."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Spark's defaults would trim cells, escape quotes with a backslash and drop NULs inside quotes.
 _DIALECT = {
@@ -15,7 +14,9 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write the rows as the folder's only content. Every part file starts with the header."""
-    rows.write.options(**_DIALECT).csv(path, "overwrite", header=True)
+    # A lone null would make an empty line, which is no row at all.
+    null = '""' if len(rows.columns) == 1 else ""
+    rows.write.options(**_DIALECT).csv(path, "overwrite", header=True, nullValue=null)
 
 
 def read_csv(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
@@ -26,4 +27,4 @@ def read_csv(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     first_row = spark.read.options(**_DIALECT).csv(path, multiLine=True)
     header = [name or "" for name in first_row.first()]
     rows = spark.read.options(**_DIALECT).csv(path, first_row.schema, multiLine=True, header=True, mode="FAILFAST")
-    return header, rows.select(F.array(*rows.columns).alias("cells"))
+    return header, rows.selectExpr("transform(array(*), cell -> coalesce(cell, '')) AS cells")

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.storage import NewFolder
+from rollbook.sources.tables import write_table
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +33,4 @@ class Scratch(NewFolder):
 
     def hold(self, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """Compute the rows once and return them as a table that can be read any number of times."""
-        path = f"{self.path}/held-{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return write_table(rows, f"{self.path}/held-{uuid.uuid4().hex}", partition)

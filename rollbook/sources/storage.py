@@ -24,6 +24,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Like `exists` for a path that is a glob pattern."""
+        return bool(self._system.globStatus(self._path))
+
     def usage(self) -> tuple[int, int]:
         """The number of files here or below here, and their bytes."""
         if not self.exists():

@@ -61,9 +61,10 @@ def read_partitions(
     spark: SparkSession, path: str, schema: StructType, partition: str, values: Iterable[date | int | str]
 ) -> DataFrame:
     """Like `read_table` for some dates or numbers only. The files of other partitions are not even listed."""
-    folders = [folder for value in values if Location(spark, folder := f"{path}/{partition}={value}").exists()]
-    reader = spark.read.schema(schema)
-    return (reader.option("basePath", path) if folders else reader).parquet(*folders).select(*schema.names)
+    folders = f"{path}/{partition}={{{','.join(map(str, values))}}}"
+    if not Location(spark, folders).matches_anything():
+        return spark.read.schema(schema).parquet()
+    return spark.read.schema(schema).option("basePath", path).parquet(folders).select(*map(identifier, schema.names))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -81,6 +82,12 @@ def cluster_by(rows: DataFrame, partition: str) -> DataFrame:
     return rows.hint("rebalance", partition)
 
 
+def write_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+    """Write a table that does not exist yet, and return its rows as read from there."""
+    rows.write.parquet(path, partitionBy=partition)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def append_rows(rows: DataFrame, path: str, partition: str) -> None:
     """Add rows to a table.
 
@@ -103,8 +110,7 @@ def write_by_outcome(rows: DataFrame, path: str, accepted: str) -> DataFrame:
     `outcome=quarantined`.
     """
     judged = rows.selectExpr("*", f"IF({accepted}, 'accepted', 'quarantined') AS outcome")
-    judged.write.parquet(path, partitionBy="outcome")
-    return read_table(rows.sparkSession, path, judged.schema)
+    return write_table(judged, path, "outcome")
 
 
 def merge_partitions(

@@ -18,10 +18,14 @@ class LiveReports:
         self.rules = rules
         self._tallies = VersionedTable(spark, path, tally_schema(rules))
 
+    def published(self) -> bool:
+        """Whether any batch has been counted yet."""
+        return bool(self._tallies.loads())
+
     def read(self) -> DataFrame:
         """One row (report, label, gender, total) per number in the reports."""
         tallies = self._tallies.read()
-        return report_cells(tallies if self._tallies.loads() else grand_tallies(tallies, self.rules), self.rules)
+        return report_cells(tallies if self.published() else grand_tallies(tallies, self.rules), self.rules)
 
     def add(self, users: DataFrame, name: str) -> None:
         """Count further rows on top of what is published, once per `name`."""

@@ -16,10 +16,14 @@ from rollbook.streaming.reports import LiveReports
 def start_loading(
     responses: DataFrame, loader: UserLoader, reports: LiveReports, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Load responses as they land, and add each batch's new users to the five reports."""
+    """Load responses as they land and refresh the five reports over all loads so far.
+
+    The first batch counts the whole table. Each later one only adds its own users.
+    """
 
     def load(batch: DataFrame, name: str) -> None:
-        reports.add(loader.table.rows_of(loader.append(batch, name)), name)
+        added = loader.append(batch, name)
+        reports.add(loader.table.rows_of(added) if reports.published() else loader.table.read(), name)
 
     return start_batches(responses, checkpoint, load, every)
 

@@ -1,6 +1,8 @@
 """The jobs' rules in plain Python, one row at a time, to check the Spark versions against."""
 
+import csv
 import ctypes
+import io
 import json
 import math
 import re
@@ -66,9 +68,11 @@ def number(value, target):
             return None
     elif value is ABSENT or kind(value) != "number":
         return None
+    if not math.isfinite(float(value)):
+        return None
     if target == DOUBLE:
-        return float(value) if math.isfinite(float(value)) else None
-    whole, limit = int(Decimal(value)), 2**31 if target == INT else 2**63
+        return float(value)
+    whole, limit = int(Decimal(value)) if float(value) else 0, 2**31 if target == INT else 2**63
     return whole if -limit <= whole < limit else None
 
 
@@ -149,6 +153,32 @@ def summary(users):
     return [(n, ",".join(map(cell, row))) for n, rows in enumerate(sections, 1) for row in [*rows, []]]
 
 
+def repaired(value):
+    def decode(run):
+        try:
+            return bytes(ord(character) & 0xFF for character in run[0]).decode()
+        except UnicodeDecodeError:
+            return run[0]
+
+    return re.sub(r"[\uFF80-\uFFFF]+", decode, value) if isinstance(value, str) else value
+
+
+def masked(value):
+    if value is None:
+        return None
+    symbols = [n for n, character in enumerate(value) if character.isascii() and character.isalnum()]
+    hidden = set(symbols[:-4] or symbols)
+    return "".join("*" if n in hidden else character for n, character in enumerate(value))
+
+
+def csv_rows(content):
+    return [row for row in csv.reader(io.StringIO(content, newline="")) if row]
+
+
+def lines(content):
+    return [line.removesuffix("\n") for line in io.StringIO(content, newline=None)]
+
+
 def verifies(password, hashed):
     """Whether the system's bcrypt reproduces the hash from the password and the hash's own salt."""
     crypt = ctypes.CDLL("libcrypt.so.1").crypt

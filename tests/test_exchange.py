@@ -1,7 +1,5 @@
 """Flat CSV in both directions, and the masked export."""
 
-import csv
-import io
 from collections import defaultdict
 
 import pytest
@@ -17,10 +15,6 @@ from tests.support.compare import assert_rows, parquet_text, table
 from tests.support.made_up import PASSWORD, day, document, frame, response
 
 
-def csv_rows(text):
-    return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
-
-
 def exported_records(data_dir):
     """Per date, the header and the rows that its export must hold."""
     days = defaultdict(list)
@@ -46,7 +40,7 @@ def test_another_csv_reader_gets_every_cell_back(spark, odd_dir, tmp_path):
     for _ in range(2):
         flat_export.export_flat(read_responses(spark, odd_dir), f"{tmp_path}/flat", f"{tmp_path}/rejects", "export")
     for loaded, (header, rows) in exported_records(odd_dir).items():
-        parts = [csv_rows(file.read_bytes().decode()) for file in tmp_path.glob(f"flat/ETL_{loaded}/*.csv")]
+        parts = [by_hand.csv_rows(file.read_bytes().decode()) for file in tmp_path.glob(f"flat/ETL_{loaded}/*.csv")]
         assert all(part[0] == header for part in parts)
         assert sorted(row for part in parts for row in part[1:]) == sorted(rows)
     skipped = read_quarantine(spark, f"{tmp_path}/rejects").where("pos IS NOT NULL").groupBy("reason").count()
@@ -75,7 +69,7 @@ def test_import(spark, data_dir):
     fields = user_fields("id", "age", "weight", "gender", "email", "address.address", "address.city", "userAgent")
     expected = []
     for file in table(data_dir, "flat_files"):
-        header, *rows = csv_rows(file["body"]) or [[]]
+        header, *rows = by_hand.csv_rows(file["body"]) or [[]]
         for row_no, row in enumerate(rows, 1):
             if len(row) == len(header):
                 cells = [row[header.index(field.path)] if field.path in header else "" for field in fields]
@@ -97,17 +91,9 @@ def test_import_from_files_survives_broken_quoting(spark, tmp_path):
     assert_rows(users.select("export_date", "users_id", "users_email"), [(day(0), 1, '5" disk'), (day(0), 2, "b")])
 
 
-def masked(text):
-    if text is None:
-        return None
-    symbols = [n for n, character in enumerate(text) if character.isascii() and character.isalnum()]
-    hidden = set(symbols[:-4] or symbols)
-    return "".join("*" if n in hidden else character for n, character in enumerate(text))
-
-
 def test_masked_columns(spark, data_dir):
     rows = table(data_dir, "stored_users")
-    expected = [(row["id"], *(masked(row[name]) for name in sharing.MASKED_COLUMNS)) for row in rows]
+    expected = [(row["id"], *(by_hand.masked(row[name]) for name in sharing.MASKED_COLUMNS)) for row in rows]
     assert_rows(sharing.export_masked_users(spark, data_dir), expected)
 
 

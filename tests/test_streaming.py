@@ -43,6 +43,7 @@ def deliver(spark, tmp_path):
 
 def test_loading(spark, tmp_path, deliver):
     loader = UserLoader(users_table(spark, f"{tmp_path}/users"), f"{tmp_path}/rejects", TRIAL_COST)
+    loader.table.create_from(frame(spark, [user(0, users_id=9)], USERS))
     reports = LiveReports(spark, f"{tmp_path}/reports")
     deliver(
         RESPONSES,
@@ -52,7 +53,8 @@ def test_loading(spark, tmp_path, deliver):
         [response(3, document(record(id=1)))],
     )
     users = loader.table.read()
-    assert_rows(users.select("id", "users_id", "date_insertion"), [(1, 1, day(1)), (2, 2, day(1)), (3, 1, day(0))])
+    expected = [(0, 9, day(0)), (1, 1, day(1)), (2, 2, day(1)), (3, 1, day(0))]
+    assert_rows(users.select("id", "users_id", "date_insertion"), expected)
     assert_rows(read_quarantine(spark, loader.quarantine).select("response_id", "pos"), [(5, 1), (4, None)])
     assert_rows(reports.read(), all_reports(users).collect())
 

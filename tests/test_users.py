@@ -1,7 +1,6 @@
 """Cleaning, comparing, linking and profiling stored users, and flattening delivered records."""
 
 import random
-import re
 from collections import Counter, defaultdict
 
 from rollbook.model import DELIVERIES, TEXT, USER_FIELDS, USERS
@@ -60,9 +59,9 @@ def test_merging_again_changes_nothing(spark, odd_dir, tmp_path):
     assert "users_password" not in current.read().columns and PASSWORD not in parquet_text(tmp_path)
 
 
-def test_a_small_merge_rewrites_only_its_bucket(spark, tmp_path):
-    current = CurrentUsers(spark, f"{tmp_path}/current")
-    current.create_from(frame(spark, [user(n, n) for n in range(50)], USERS))
+def test_a_small_merge_rewrites_only_its_bucket_of_the_original_layout(spark, tmp_path):
+    CurrentUsers(spark, f"{tmp_path}/current", 7).create_from(frame(spark, [user(n, n) for n in range(50)], USERS))
+    current = CurrentUsers(spark, f"{tmp_path}/current", 1000)
     files = set(tmp_path.rglob("*.parquet"))
     current.merge(frame(spark, [delivery(1, users_id=3, role="admin")], DELIVERIES))
     assert len({file.parent for file in files ^ set(tmp_path.rglob("*.parquet"))}) == 1
@@ -77,24 +76,14 @@ def test_the_cleaned_table_keeps_whole_rows_and_has_no_copies_left(spark, odd_di
     assert_rows(again.select("id", "copies"), [(row_id, 1) for row_id in kept])
 
 
-def repaired(value):
-    def decode(run):
-        try:
-            return bytes(ord(character) & 0xFF for character in run[0]).decode()
-        except UnicodeDecodeError:
-            return run[0]
-
-    return re.sub(r"[\uFF80-\uFFFF]+", decode, value) if isinstance(value, str) else value
-
-
 def test_repaired_cells(spark, data_dir):
     cells = [(row["id"], *cell) for row in table(data_dir, "stored_users") for cell in row.items()]
-    expected = [(*cell, repaired(cell[2])) for cell in cells if not same(repaired(cell[2]), cell[2])]
+    expected = [(*cell, by_hand.repaired(cell[2])) for cell in cells if not same(by_hand.repaired(cell[2]), cell[2])]
     assert_rows(cleaning.repair_text_encoding(spark, data_dir), expected)
 
 
 def test_the_repaired_table_has_all_rows_and_columns(spark, odd_dir):
-    expected = [list(map(repaired, row.values())) for row in table(odd_dir, "stored_users")]
+    expected = [list(map(by_hand.repaired, row.values())) for row in table(odd_dir, "stored_users")]
     assert_rows(cleaning.repair_text(read_users(spark, odd_dir)), expected)
 
 
