@@ -57,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> str:
     if options.urls:
-        responses = fetch_responses(spark.read.text(options.urls), options.date, options.schemes)
+        responses = fetch_responses(spark.read.text(options.urls), options.date, options.schemes, options.tasks)
     else:
         responses = spark.read.schema(RESPONSES).parquet(options.responses)
     ran = run_daily(responses, options.warehouse, options.date, options.cost, options.until)
@@ -131,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--date", type=date.fromisoformat, default=today, help="the load date (default: today in UTC)")
     daily.add_argument("--until", choices=STEPS, default=STEPS[-1], help="the last step to run")
     daily.add_argument("--schemes", nargs="+", default=WEB_SCHEMES, help="the URL schemes to allow")
+    daily.add_argument("--tasks", type=int, help="how many tasks fetch (default: one per shuffle partition)")
     load.add_argument("--json-lines", action="store_true", help="read data_<date>.jsonl, one document per line")
     load.add_argument("--replace-dates", action="store_true", help="replace the stored rows of the files' dates")
     load.add_argument("--on-reject", choices=[mode.value for mode in OnReject], default=OnReject.SKIP_RECORD.value)

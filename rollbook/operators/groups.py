@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.sql import identifier
+
 # A group up to this size is no burden for a task.
 SMALL_GROUP_ROWS = 50_000
 # A key is hot above this fraction of all rows, so fewer than this many keys can be.
@@ -33,14 +35,14 @@ def join_groups(
 ) -> DataFrame:
     """Join `total` rows to one row per key, whose column `size` says how many rows have that key.
 
-    Rows of hot keys stay where they are and meet their group in a broadcast of at most 10,000 rows.
-    The others are joined as usual. The keys must not be null.
+    Rows of hot keys stay where they are and meet their group in a broadcast. The others are joined
+    as usual. The keys must not be null.
     """
     keys = list(keys)
-    if total <= small:
+    hot = _find_hot_keys(groups, keys, size, total, small)
+    if hot is None:
         return rows.join(groups, keys)
-    hot = F.broadcast(groups.where(F.col(size) > max(small, total // _MAX_HOT_KEYS)))
-    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(groups, keys))
+    return rows.where(~hot).join(groups, keys).unionByName(rows.where(hot).join(F.broadcast(groups.where(hot)), keys))
 
 
 def over_groups(
@@ -48,9 +50,23 @@ def over_groups(
 ) -> DataFrame:
     """Give each of at most `total` rows the aggregates of its group, as a window over `keys` would.
 
-    A window is only used if no group can be large. The keys must not be null.
+    Hot keys are kept out of that window: their rows stay where they are and get their aggregates
+    by broadcast. The keys must not be null.
     """
+    keys = list(keys)
+    windowed = {name: value.over(Window.partitionBy(*keys)) for name, value in totals.items()}
+    hot = _find_hot_keys(rows.groupBy(*keys).count(), keys, "count", total, small)
+    if hot is None:
+        return rows.withColumns(windowed)
+    hot_groups = rows.where(hot).groupBy(*keys).agg(*(value.alias(name) for name, value in totals.items()))
+    return rows.where(~hot).withColumns(windowed).unionByName(rows.where(hot).join(F.broadcast(hot_groups), keys))
+
+
+def _find_hot_keys(groups: DataFrame, keys: Sequence[str], size: str, total: int, small: int) -> Column | None:
+    """A condition that holds for the hot keys, of which there are at most 10,000, or None without any."""
     if total <= small:
-        return rows.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in totals.items()})
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *(v.alias(name) for name, v in totals.items()))
-    return join_groups(rows, groups, keys, "_size", total, small).drop("_size")
+        return None
+    digest = f"xxhash64({', '.join(map(identifier, keys))})"
+    found = groups.where(F.col(size) > max(small, total // _MAX_HOT_KEYS)).selectExpr(digest).collect()
+    values = ", ".join(f"{value}L" for (value,) in found)
+    return F.expr(f"{digest} IN ({values})") if found else None

@@ -29,7 +29,7 @@ def number_rows(
     ordered = rows.orderBy(*order, F.spark_partition_id())
     placed = scratch.hold(ordered.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(range_no).count().collect())
+    sizes = dict(placed.groupBy(range_no).count().collect()) if len(placed.inputFiles()) > 1 else {}
     firsts = itertools.accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
     shifts = json.dumps([first - (n << _PLACE_BITS) for n, first in enumerate(firsts)])
     return placed.withColumn(name, placed[name] + F.get(F.from_json(F.lit(shifts), "array<bigint>"), range_no))

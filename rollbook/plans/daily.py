@@ -1,6 +1,6 @@
 """The daily job: land the responses, export flat CSV, load users, write the report and archive it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -38,7 +38,6 @@ class Warehouse:
         self.report_lines = f"{folder}/report_lines"
         self.users = users_table(spark, f"{folder}/users")
         self.archive = archive_table(spark, f"{folder}/archive")
-        self.runs = Location(spark, f"{folder}/_runs")
 
     def read_raw(self) -> DataFrame:
         """The landed responses of all dates."""
@@ -58,20 +57,17 @@ def run_daily(
     Each step reads only what earlier steps wrote, can be repeated, and leaves a marker when it is
     done. Calling this again therefore resumes after a failure and does nothing after a success.
     """
-    spark = responses.sparkSession
-    run = _Run(spark, responses, Warehouse(spark, folder), run_date, cost)
-    actions = dict(zip(STEPS, (run.land, run.export, run.load, run.report, run.archive)))
-    wanted = STEPS[: STEPS.index(until) + 1]
-    pending = [step for step in wanted if not (run.warehouse.runs / f"{run_date}/{step}").exists()]
+    run = _Run(responses, Warehouse(responses.sparkSession, folder), run_date, cost)
+    pending = [step for step in STEPS[: STEPS.index(until) + 1] if not run.marker(step).exists()]
 
-    def take(*steps: str) -> None:
+    def take(*steps: Callable[[], None]) -> None:
         for step in steps:
-            if step in pending:
-                actions[step]()
-                (run.warehouse.runs / f"{run_date}/{step}").write_json({"run_date": str(run_date), "step": step})
+            if step.__name__ in pending:
+                step()
+                run.marker(step.__name__).write_json("done")
 
-    take("land")
-    side_by_side(spark, lambda: take("export"), lambda: take("load", "report", "archive"))
+    take(run.land)
+    side_by_side(run.spark, lambda: take(run.export), lambda: take(run.load, run.report, run.archive))
     return pending
 
 
@@ -81,12 +77,20 @@ def _load_name(run_date: date) -> str:
 
 @dataclass(frozen=True)
 class _Run:
-    spark: SparkSession
+    """One date's run, with a method for each of the `STEPS`."""
+
     responses: DataFrame
     warehouse: Warehouse
     day: date
     cost: int
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
+
+    def marker(self, step: str) -> Location:
+        return Location(self.spark, f"{self.warehouse.folder}/_runs/{self.day}/{step}")
+
     def land(self) -> None:
         land(self.responses.where(F.col("load_date") == self.day), self.warehouse.raw)
 
@@ -112,9 +116,9 @@ class _Run:
         return spread(documents, f"{self.warehouse.raw}/load_date={self.day}", "response_id")
 
 
-def describe_runs(spark: SparkSession, warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
+def describe_runs(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
     """What the runs of the given dates left in the warehouse, one row for each."""
-    documents = read_partitions(spark, warehouse.raw, RAW_STORE, "load_date", dates)
+    documents = read_partitions(warehouse.spark, warehouse.raw, RAW_STORE, "load_date", dates)
     users = _rows_of_runs(warehouse.users, dates).selectExpr("date_insertion AS load_date", "id")
     lines = _rows_of_runs(warehouse.archive, dates).selectExpr("date_insert AS load_date", "registers", "line_no")
     return (
@@ -166,4 +170,4 @@ def daily_run_restart(spark: SparkSession, data_dir: str, cost: int = TRIAL_COST
         run_daily(responses, warehouse.folder, dates[0], cost, until="load")
     for day in dates + dates[-1:]:
         run_daily(responses, warehouse.folder, day, cost)
-    return describe_runs(spark, warehouse, dates)
+    return describe_runs(warehouse, dates)

@@ -1,6 +1,6 @@
 """The five standard reports, one at a time. They count rows of all loads, not people."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.labels import band_label, first_term
@@ -63,9 +63,10 @@ def count_by_city(users: DataFrame, rules: ReportRules = STANDARD_RULES) -> Data
 
 def count_by_system(users: DataFrame, rules: ReportRules = STANDARD_RULES) -> DataFrame:
     """One row per operating system that occurs, numbered from the most common."""
-    counts = users.groupBy(operating_system(rules).alias("SO")).agg(F.count("*").alias("Total"))
-    # The window sees at most one row per rule.
-    return counts.withColumn("position", F.row_number().over(Window.orderBy(F.desc("Total"), "SO")).cast("long"))
+    counts = users.groupBy(operating_system(rules).alias("SO")).count()
+    # There is at most one count per rule, so they are ranked inside a single row.
+    ranked = counts.selectExpr("posexplode(sort_array(collect_list(struct(-count AS fewer, SO, count))))")
+    return ranked.selectExpr("col.SO", "col.count AS Total", "pos + 1L AS position")
 
 
 def total_count(spark: SparkSession, data_dir: str) -> DataFrame:

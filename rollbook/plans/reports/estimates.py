@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -60,9 +60,9 @@ def dominant_agents(users: DataFrame, share: float = 0.005, rules: ReportRules =
     agents = users.select(agent).where(agent.isNotNull())
     (candidates,) = agents.freqItems(["users_useragent"], 0.9 * share).first()
     counts = agents.groupBy(F.when(agent.isin(candidates), agent).alias("users_useragent")).count()
-    # The window sees one row per candidate and one for all other agents.
-    shares = counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy()))
-    return shares.where(agent.isNotNull() & (F.col("share") >= share)).select(
+    # There is one count per candidate and one for all other agents, so they fit in a single row.
+    compared = counts.selectExpr("sum(count) AS rows", "inline(collect_list(struct(users_useragent, count)))")
+    return compared.where(agent.isNotNull() & (F.col("count") / F.col("rows") >= share)).select(
         agent, operating_system(rules).alias("os"), F.col("count").alias("approx_total")
     )
 

@@ -15,7 +15,9 @@ from rollbook.sources.tables import read_input, read_table, replace_partitions,
 RAW_STORE = schema(RESPONSES, replaced=LONG)
 
 
-def fetch_responses(urls: DataFrame, load_date: date, schemes: Collection[str] = http.WEB_SCHEMES) -> DataFrame:
+def fetch_responses(
+    urls: DataFrame, load_date: date, schemes: Collection[str] = http.WEB_SCHEMES, tasks: int | None = None
+) -> DataFrame:
     """One date's responses for a column of URLs. They are fetched by the action that lands them.
 
     The ids are hashes, so they need no coordination. URLs that differ only after the '?' are one feed.
@@ -27,12 +29,12 @@ def fetch_responses(urls: DataFrame, load_date: date, schemes: Collection[str] =
         url.alias("source_url"),
         F.lit(load_date).alias("load_date"),
     )
-    return http.fetch(requests.distinct(), schemes=schemes)
+    return http.fetch(requests.distinct(), schemes, tasks)
 
 
 def download(requests: DataFrame, path: str, schemes: Collection[str] = http.WEB_SCHEMES) -> DataFrame:
     """Fetch every `source_url` into a new table and return it, with the other columns of `requests`."""
-    return write_table(http.fetch(requests, schemes=schemes), path)
+    return write_table(http.fetch(requests, schemes), path)
 
 
 def land(responses: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ from rollbook.functions import variants
 from rollbook.functions.text import redact_json_key
 from rollbook.model import DATE, INT, LONG, PASSWORD, REQUIRED_PATHS, TEXT, schema
 from rollbook.operators.documents import unnest_or_reject
-from rollbook.sources.tables import cluster_by, conform, read_table, replace_partitions
+from rollbook.sources.tables import conform, read_table, replace_partitions
 
 # `pos` is null where a whole document is unusable. `load` names the run that rejected the row.
 QUARANTINE = schema(
@@ -37,7 +37,7 @@ def rejected_payload() -> Column:
 def write_quarantine(rows: DataFrame, path: str, load: str) -> None:
     """Store the rows that have a `reason`, in place of those from an earlier attempt at the same load."""
     rejects = conform(rows.where("reason IS NOT NULL").withColumn("load", F.lit(load)), QUARANTINE)
-    replace_partitions(cluster_by(rejects, "load"), path, "load")
+    replace_partitions(rejects.hint("rebalance"), path, "load")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -16,14 +16,19 @@ from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import read_responses, write_by_outcome
 
 
-def write_document_status(documents: DataFrame, path: str) -> DataFrame:
+def write_document_status(documents: DataFrame, path: str, expected: DataFrame | None = None) -> DataFrame:
     """Check each document once, and return its `status` and number of `records` from the new table.
 
     The table's quarantined partition keeps the rejected documents with their bodies as received.
+    A download that left no file, or one of zero bytes, is only noticed if it is among the `expected`
+    (response_id, load_date); it then counts as malformed.
     """
+    keys = ["response_id", "load_date"]
     checked = parse_documents(documents).selectExpr(
-        "response_id", "load_date", "status", "array_size(records) AS records", "IF(status = 'ok', NULL, body) AS body"
+        *keys, "status", "array_size(records) AS records", "IF(status = 'ok', NULL, body) AS body"
     )
+    if expected is not None:
+        checked = checked.join(expected.select(*keys), keys, "full").fillna({"status": "malformed"})
     return write_by_outcome(checked.hint("rebalance"), path, accepted="status = 'ok'").drop("body", "outcome")
 
 

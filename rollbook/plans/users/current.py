@@ -44,8 +44,8 @@ class CurrentUsers:
 
     def create_from(self, users: DataFrame) -> None:
         """Start a table that does not exist yet with each user's latest row in the users table."""
-        if not self.read().isEmpty():
-            raise FileExistsError(f"{self.path} holds users already")
+        if Location(self.spark, self.path).exists():
+            raise FileExistsError(self.path)
         rows = latest_user_rows(users, VALUE_COLUMNS).withColumns(
             {"as_of": F.col("date_insertion"), "action": F.lit("kept"), "bucket": self._bucket()}
         )

@@ -21,18 +21,18 @@ def group_people(users: DataFrame, columns: Sequence[str] = IDENTIFIERS, small:
     agree in all columns become one node, which undoes the daily reloads. Each node is linked only to
     the least node that shares a value, so a placeholder held by millions costs one edge per holder.
     """
-    scratch = Scratch(users.sparkSession, "identities")
     folded = users.select("id", *(fold(F.col(name)).alias(name) for name in columns))
     rows = folded.selectExpr("id", *(f"coalesce(nullif({name}, 'null'), '') AS {name}" for name in columns))
-
-    nodes = scratch.hold(rows.groupBy(*columns).agg(F.min("id").alias("node"), F.count("*").alias("rows")))
-    node_count, row_count = nodes.selectExpr("count(*)", "coalesce(sum(rows), 0)").first()
-    values = nodes.select("node", F.posexplode(F.array(*columns))).where("col <> ''")
-    edges = over_groups(values, ["pos", "col"], {"least": F.min("node")}, node_count * len(columns), small)
-    roots = connected_components(edges.select("node", "least"), scratch, small)
-
-    grouped = nodes.join(roots, "node", "left").selectExpr(*columns, "rows", "coalesce(root, node) AS group_id")
-    sized = scratch.hold(over_groups(grouped, ["group_id"], {"group_rows": F.sum("rows")}, node_count, small))
+    with Scratch(users.sparkSession, "links") as scratch:
+        nodes = scratch.hold(rows.groupBy(*columns).agg(F.min("id").alias("node"), F.count("*").alias("rows")))
+        node_count, row_count = nodes.selectExpr("count(*)", "coalesce(sum(rows), 0)").first()
+        values = nodes.select("node", F.posexplode(F.array(*columns))).where("col <> ''")
+        edges = over_groups(values, ["pos", "col"], {"least": F.min("node")}, node_count * len(columns), small)
+        roots = connected_components(edges.select("node", "least"), scratch, small)
+        grouped = nodes.join(roots, "node", "left").selectExpr(*columns, "rows", "coalesce(root, node) AS group_id")
+        sized = Scratch(users.sparkSession, "people").hold(
+            over_groups(grouped, ["group_id"], {"group_rows": F.sum("rows")}, node_count, small)
+        )
     # The node without any value stands for rows that are each on their own.
     alone = f"concat({', '.join(columns)}) = ''"
     return join_groups(rows, sized, columns, "rows", row_count, small).selectExpr(

@@ -13,7 +13,7 @@ from rollbook.model import INT, LONG, PASSWORD, REQUIRED_PATHS, USER_FIELDS, USE
 from rollbook.operators.documents import parse_documents, project_fields
 from rollbook.operators.ordering import number_rows
 from rollbook.plans.snapshots.quarantine import read_quarantine, rejected_payload, screen_records, write_quarantine
-from rollbook.session import task_count
+from rollbook.session import side_by_side, task_count
 from rollbook.sources.numbered_table import Load, NumberedTable
 from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import read_responses, read_users
@@ -66,12 +66,15 @@ class UserLoader:
         with Scratch(self.table.spark, "load") as scratch:
             # Parsing and hashing run once, and no clear password is written, even to scratch.
             rows = scratch.hold(self._typed_and_hashed(responses))
-            write_quarantine(rows, self.quarantine, name)
+            users = rows.where("reason IS NULL").drop("reason", "missing", "payload")
+            numbered, _ = side_by_side(
+                self.table.spark,
+                lambda: number_rows(users, ["load_date", "response_id", "pos"], "id", scratch=scratch),
+                lambda: write_quarantine(rows, self.quarantine, name),
+            )
             if self.on_reject is OnReject.FAIL and not rows.where("reason IS NOT NULL").isEmpty():
                 raise RejectedInputError(f"load {name!r} has rejects; see {self.quarantine}")
-            users = rows.where("reason IS NULL").drop("reason", "missing", "payload")
-            users = users.withColumnRenamed("load_date", "date_insertion")
-            return write(number_rows(users, ["date_insertion", "response_id", "pos"], "id", scratch=scratch), name)
+            return write(numbered.withColumnRenamed("load_date", "date_insertion"), name)
 
     def _typed_and_hashed(self, responses: DataFrame) -> DataFrame:
         screen = _screen_documents if self.on_reject is OnReject.SKIP_DOCUMENT else screen_records

@@ -20,12 +20,17 @@ _RESPONSES_PER_CONNECTION = 8
 
 
 def fetch(
-    requests: DataFrame, connections: int = 4, timeout: float = 30.0, schemes: Collection[str] = WEB_SCHEMES
+    requests: DataFrame,
+    schemes: Collection[str] = WEB_SCHEMES,
+    tasks: int | None = None,
+    connections: int = 4,
+    timeout: float = 30.0,
 ) -> DataFrame:
     """Send one plain GET per `source_url` and add `fetched_at`, `body` and `error` to the rows.
 
     A URL that cannot be read gets a null body and does not stop the others. Each task keeps up to
-    `connections` requests open. Every action fetches again, so write the result and read it from there.
+    `connections` requests open, so limit the `tasks` if the endpoints cannot bear the whole cluster.
+    Every action fetches again: write the result and read it from there.
     """
     added = pa.schema([("fetched_at", pa.timestamp("us")), ("body", pa.string()), ("error", pa.string())])
 
@@ -40,7 +45,7 @@ def fetch(
                     yield pa.record_batch(group.columns + columns, group.schema.names + added.names)
 
     schema = model.schema(requests.schema, fetched_at=model.TIME, body=model.TEXT, error=model.TEXT)
-    return requests.repartition(task_count(requests.sparkSession)).mapInArrow(fetch_batches, schema)
+    return requests.repartition(tasks or task_count(requests.sparkSession)).mapInArrow(fetch_batches, schema)
 
 
 def get(url: str | None, timeout: float, schemes: Collection[str]) -> dict:

@@ -96,10 +96,15 @@ class NewFolder(Location):
     """A folder under a name that nobody has used. As a context manager it removes itself at the end."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        """Remove the folder, which holds nothing but what this run put there."""
+        self._system.delete(self._path, True)
 
     def __enter__(self):
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._system.delete(self._path, True)
+        self.remove()

@@ -118,7 +118,7 @@ def merge_partitions(
 ) -> None:
     """Rewrite only the partitions that `updates` touch, as `merge(stored, updates)`.
 
-    The updates are read twice and must have the table's schema.
+    The updates must have the table's schema. They are read twice, first for the names of their partitions.
     """
     touched = [row[0] for row in updates.select(partition).distinct().collect()]
     if touched:

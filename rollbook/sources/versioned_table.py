@@ -1,18 +1,19 @@
 """An aggregate table that is written anew for each load and switched over in one step."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollbook.sources.storage import Location
+from rollbook.sources.storage import Location, NewFolder
 from rollbook.sources.tables import conform, read_table
 
+_VERSIONS_KEPT = 10
+
 
 class VersionedTable:
     """Running totals must never take a load twice, so one marker names both the data and its loads.
 
-    Earlier versions stay in their folders for readers that are under way; nothing else needs them.
+    Earlier versions only serve readers that are under way. A run keeps the last ten that it wrote
+    and leaves those of other runs alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -20,6 +21,7 @@ class VersionedTable:
         self.path = path
         self.schema = schema
         self._marker = Location(spark, f"{path}/_current")
+        self._written: list[NewFolder] = []
 
     def read(self) -> DataFrame:
         """The current version, which is empty before the first one is published."""
@@ -32,9 +34,12 @@ class VersionedTable:
     def publish(self, rows: DataFrame, load: str) -> None:
         """Make the rows the current version, and note that they include `load`."""
         loads = [*(name for name in self.loads() if name != load), load]
-        folder = f"{len(loads):06d}-{uuid.uuid4().hex}"
-        conform(rows, self.schema).write.parquet(f"{self.path}/{folder}")
-        self._marker.write_json({"folder": folder, "loads": loads})
+        folder = NewFolder(self.spark, self.path, f"version-{len(loads):06d}")
+        conform(rows, self.schema).write.parquet(folder.path)
+        self._marker.write_json({"folder": folder.name, "loads": loads})
+        self._written.append(folder)
+        if len(self._written) > _VERSIONS_KEPT:
+            self._written.pop(0).remove()
 
     def _current(self) -> dict:
         return self._marker.read_json() or {"folder": "none", "loads": []}

@@ -39,10 +39,12 @@ def test_snapshot_files_are_validated_and_rejects_keep_their_body(spark, tmp_pat
     (tmp_path / "in/data_2025-02-27_1.json").write_text(json.dumps({"users": [1, 2]}, indent=2))
     (tmp_path / "in/data_2025-02-28_2.json").write_text('{"users": [')
     (tmp_path / "in/notes.txt").write_text("not a snapshot")
-    status = records.write_document_status(read_snapshot_files(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
-    assert_rows(status, [(1, day(0), "ok", 2), (2, day(1), "malformed", None)])
+    (tmp_path / "in/data_2025-02-28_3.json").touch()
+    expected = frame(spark, [response(1, None), response(3, None, on=1)], RESPONSES)
+    status = records.write_document_status(read_snapshot_files(spark, f"{tmp_path}/in"), f"{tmp_path}/out", expected)
+    assert_rows(status, [(1, day(0), "ok", 2), (2, day(1), "malformed", None), (3, day(1), "malformed", None)])
     quarantined = spark.read.parquet(f"{tmp_path}/out/outcome=quarantined")
-    assert_rows(quarantined.select("status", "body"), [("malformed", '{"users": [')])
+    assert_rows(quarantined.select("status", "body"), [("malformed", '{"users": ['), ("malformed", None)])
 
 
 def test_landing_a_date_replaces_only_that_date(spark, tmp_path):
