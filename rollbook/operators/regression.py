@@ -1,7 +1,7 @@
-"""Least squares in one pass over the data."""
+"""Ridge regression in one pass over the data."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from rollbook.functions.sql import exact_sum
 
 
-def fit_linear(training: DataFrame, features: Sequence[str], target: str) -> Column:
+def fit_linear(training: DataFrame, features: Mapping[str, float], target: str) -> Column:
     """Fit `target` to a constant and the SQL expressions in `features`, and return the prediction.
 
+    Each feature maps to its penalty, given as the number of training rows at which its weight is
+    about halved; 0 means plain least squares.
+
     One aggregate gives the sums of all products, whose number depends on the features alone. They
     are summed exactly, so the model does not depend on how the rows are divided. Predictions are
     kept within the range of the training targets, and are null without training rows.
@@ -26,6 +29,9 @@ def fit_linear(training: DataFrame, features: Sequence[str], target: str) -> Col
     gram = np.zeros((len(terms), len(terms)))
     for (i, j), value in zip(pairs, sums):
         gram[i, j] = gram[j, i] = value
-    weights = np.linalg.lstsq(gram[:-1, :-1], gram[:-1, -1], rcond=1e-10)[0].tolist()
+    rows = gram[0, 0]
+    variances = gram.diagonal()[:-1] / rows - (gram[0, :-1] / rows) ** 2
+    penalties = np.diag(variances * [0, *features.values()])
+    weights = np.linalg.lstsq(gram[:-1, :-1] + penalties, gram[:-1, -1], rcond=1e-10)[0].tolist()
     estimate = " + ".join(f"{weight!r}D * ({term})" for weight, term in zip(weights, terms))
     return F.least(F.greatest(F.expr(estimate), F.lit(low)), F.lit(high))

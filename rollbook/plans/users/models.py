@@ -14,14 +14,16 @@ _PLAUSIBLE_WEIGHT = "users_weight > 0 AND users_weight <= 500"
 
 # Centred on a typical adult and scaled to similar ranges, which keeps the least squares well conditioned.
 _AGE, _HEIGHT = "(users_age - 40) / 20", "(users_height - 170) / 20"
-_WEIGHT_FEATURES = (
-    _AGE,
-    _HEIGHT,
-    f"pow({_AGE}, 2)",
-    f"pow({_HEIGHT}, 2)",
-    "double(users_gender <=> 'male')",
-    "double(users_gender <=> 'female')",
-)
+# Curvature and gender overfit a few hundred users, so they only get their full weight on more.
+_REFINEMENT_PENALTY = 200
+_WEIGHT_FEATURES = {
+    _AGE: 0,
+    _HEIGHT: 0,
+    f"pow({_AGE}, 2)": _REFINEMENT_PENALTY,
+    f"pow({_HEIGHT}, 2)": _REFINEMENT_PENALTY,
+    "double(users_gender <=> 'male')": _REFINEMENT_PENALTY,
+    "double(users_gender <=> 'female')": _REFINEMENT_PENALTY,
+}
 
 
 def predict_weights(users: DataFrame) -> DataFrame:

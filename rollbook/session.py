@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of each column expression takes seconds on 54-column plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One daily run generates more classes than the default of 100, so every run would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

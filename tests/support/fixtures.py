@@ -17,9 +17,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             # The tests run many tiny jobs, for which the quick compiler alone is faster.
-            "spark.driver.extraJavaOptions": (
-                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from rollbook.model import USERS
+from rollbook.operators import clustering
 from rollbook.operators.clustering import cluster
 from rollbook.plans.users import models
 from rollbook.sources.tables import read_users
@@ -98,6 +99,13 @@ def test_segments_settle_on_all_points_from_a_tiny_sample(spark):
     assert_good_segments(np.column_stack([x, y]), segments, distances, 3)
 
 
+def test_a_centre_that_loses_all_its_points_is_replaced(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_best_start", lambda *_: np.array([[0.0], [500.0], [600.0]]))
+    points = frame(spark, [(x,) for x in (0.0, 1.0, 10.0, 11.0, 30.0, 31.0)], "x double")
+    segments = cluster(points, ["x"], 3).groupBy("segment", "distance").count()
+    assert_rows(segments, [(segment, 0.5, 2) for segment in range(3)])
+
+
 def test_fewer_distinct_points_than_segments(spark):
     rows = [user(n, n, age=20 + n % 2, height=170.1, weight=70.3) for n in range(6)]
     found = models.assign_segments(frame(spark, rows, USERS))
