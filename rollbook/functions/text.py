@@ -35,8 +35,8 @@ def redact_json_key(text: Column, key: str) -> Column:
 
 
 def has_widened_bytes(text: Column) -> Column:
-    """Whether the text may hold bytes that were stored as one character each."""
-    return F.rlike(text, F.lit(f"[{_WIDENED}]"))
+    """Whether the text may hold bytes that were stored as one character each. ASCII skips the search."""
+    return (F.octet_length(text) > F.length(text)) & F.rlike(text, F.lit(f"[{_WIDENED}]"))
 
 
 def repair_widened_bytes(text: Column) -> Column:

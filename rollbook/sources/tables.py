@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from rollbook import model
 from rollbook.functions.sql import identifier
-from rollbook.sources.storage import Location
+from rollbook.sources.storage import Location, NewFolder
 
 _SPLIT_BYTES = 128 * 1024 * 1024
 
@@ -118,9 +118,22 @@ def merge_partitions(
 ) -> None:
     """Rewrite only the partitions that `updates` touch, as `merge(stored, updates)`.
 
-    The updates must have the table's schema. They are read twice, first for the names of their partitions.
+    The updates must have the table's schema, and are read twice. Spark swaps a partition by deleting
+    it first, so the merged rows are saved beforehand; if the swap is cut off, the next merge redoes it.
     """
-    touched = [row[0] for row in updates.select(partition).distinct().collect()]
-    if touched:
-        stored = read_partitions(updates.sparkSession, path, updates.schema, partition, touched)
-        replace_partitions(merge(stored, updates), path, partition)
+    spark = updates.sparkSession
+    swapping = Location(spark, f"{path}/_swapping.json")
+
+    def swap_in(saved: str) -> None:
+        replace_partitions(spark.read.schema(updates.schema).parquet(f"{path}/{saved}/rows"), path, partition)
+        swapping.write_json(None)
+
+    if cut_off := swapping.read_json():
+        swap_in(cut_off)
+    if touched := [row[0] for row in updates.select(partition).distinct().collect()]:
+        work = NewFolder(spark, path, "_merged")
+        stored = read_partitions(spark, path, updates.schema, partition, touched)
+        merge(stored, updates).write.parquet(f"{work.path}/rows")
+        swapping.write_json(work.name)
+        swap_in(work.name)
+        work.remove()

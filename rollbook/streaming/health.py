@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.model import DATE, LONG, TIME, schema
+from rollbook.model import LONG, TIME, schema
 from rollbook.operators.documents import parse_documents
-from rollbook.sources.scratch import Scratch
-from rollbook.sources.tables import cluster_by, merge_partitions, read_table
+from rollbook.operators.groups import latest_per_key
+from rollbook.sources.versioned_table import VersionedTable
 from rollbook.streaming.batches import start_batches
 
-HOURLY_HEALTH = schema(window_start=TIME, responses=LONG, usable=LONG, broken=LONG, records=LONG, late=LONG, day=DATE)
+HOURLY_HEALTH = schema(window_start=TIME, responses=LONG, usable=LONG, broken=LONG, records=LONG, late=LONG)
 
 
 def hourly_health(responses: DataFrame) -> DataFrame:
@@ -25,27 +25,25 @@ def hourly_health(responses: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(array_size(records)), 0) AS records"),
             F.expr("count_if(date(fetched_at) > load_date) AS late"),
         )
-        .selectExpr("window.start AS window_start", "* EXCEPT (window)", "date(window.start) AS day")
+        .selectExpr("window.start AS window_start", "* EXCEPT (window)")
     )
 
 
 def start_monitoring(responses: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep a table of `hourly_health` current. Each batch rewrites only the days whose hours changed.
+    """Keep a table of `hourly_health` current by publishing the hours that each batch changes.
 
     A response counts in its own hour however late it arrives, so there is no watermark; the state
     grows by 24 small rows a day.
     """
+    table = VersionedTable(responses.sparkSession, path, HOURLY_HEALTH)
 
-    def replace_hours(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return cluster_by(stored.join(updates, "window_start", "left_anti").unionByName(updates), "day")
-
-    def publish(hours: DataFrame, _: str) -> None:
-        with Scratch(responses.sparkSession, "hours") as scratch:
-            merge_partitions(scratch.hold(hours), path, "day", replace_hours)
+    def publish(changed: DataFrame, name: str) -> None:
+        # Counts only grow, so an hour's newer row is the one with more responses.
+        table.publish(latest_per_key(changed.unionByName(table.read()), ["window_start"], ["responses"]), name)
 
     return start_batches(hourly_health(responses), checkpoint, publish, every, "update")
 
 
 def read_health(spark: SparkSession, path: str) -> DataFrame:
     """The table that `start_monitoring` keeps."""
-    return read_table(spark, path, HOURLY_HEALTH).drop("day")
+    return VersionedTable(spark, path, HOURLY_HEALTH).read()

@@ -21,6 +21,7 @@ SCHEMAS = {
     "report_files": model.REPORT_FILES,
     "summary_lines": model.ARCHIVE,
 }
+# Made up for the tests.
 PASSWORD = "made-up-secret"
 TEXTS = [
     *["", " ", "null", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\rlf\r\n", "#hash"],

@@ -1,8 +1,11 @@
 """Cleaning, comparing, linking and profiling stored users, and flattening delivered records."""
 
 import random
+import shutil
 from collections import Counter, defaultdict
 
+import pytest
+
 from rollbook.model import DELIVERIES, TEXT, USER_FIELDS, USERS
 from rollbook.plans.users import cleaning, deliveries, history, identities, profile
 from rollbook.plans.users.current import CurrentUsers
@@ -59,6 +62,22 @@ def test_merging_again_changes_nothing(spark, odd_dir, tmp_path):
     assert "users_password" not in current.read().columns and PASSWORD not in parquet_text(tmp_path)
 
 
+def test_a_merge_that_dies_while_swapping_buckets_loses_nobody(spark, tmp_path, monkeypatch):
+    current = CurrentUsers(spark, f"{tmp_path}/current", buckets=1)
+    current.create_from(frame(spark, [user(1, 1), user(2, 2)], USERS))
+    records = frame(spark, [delivery(1, users_id=3)], DELIVERIES)
+
+    def die_after_deleting(*_):
+        shutil.rmtree(tmp_path / "current/bucket=0")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("rollbook.sources.tables.replace_partitions", die_after_deleting)
+        current.merge(records)
+    current.merge(records)
+    assert_rows(current.read().select("users_id", "action"), [(1, "kept"), (2, "kept"), (3, "inserted")])
+
+
 def test_a_small_merge_rewrites_only_its_bucket_of_the_original_layout(spark, tmp_path):
     CurrentUsers(spark, f"{tmp_path}/current", 7).create_from(frame(spark, [user(n, n) for n in range(50)], USERS))
     current = CurrentUsers(spark, f"{tmp_path}/current", 1000)
