@@ -1,16 +1,17 @@
 """The command line: `python -m rollbook <command>`. Cluster settings come from spark-submit."""
 
-import argparse
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from rollbook.functions.passwords import DEFAULT_COST
-from rollbook.model import RESPONSES
+from rollbook.model import ARCHIVE, RESPONSES
 from rollbook.plans.archive import parsing
 from rollbook.plans.archive.archiving import archive_files
-from rollbook.plans.daily import STEPS, Warehouse, run_daily
+from rollbook.plans.daily import STEPS, TABLES, Warehouse, run_daily
+from rollbook.plans.exchange.sharing import copy_to_database
 from rollbook.plans.reports import audits, breakdowns, estimates, tallies
 from rollbook.plans.reports.summary import write_summary
 from rollbook.plans.snapshots import completeness, shapes
@@ -45,85 +46,86 @@ ANALYSES = {
     "missing-pages": ("raw", completeness.find_page_gaps),
     "paths": ("raw", shapes.describe_paths),
     "drift": ("raw", shapes.find_drift),
-    "archived-reports": ("archive", parsing.check_reports),
+    "archived-reports": ("summary", parsing.check_reports),
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print what it did."""
     options = _parser().parse_args(arguments)
-    print(options.run(build_session(), options))
+    print(options.run(Warehouse(build_session(), options.warehouse), options))
 
 
-def _daily(spark: SparkSession, options: argparse.Namespace) -> str:
+def _daily(warehouse: Warehouse, options: Namespace) -> str:
+    reader = warehouse.spark.read
     if options.urls:
-        responses = fetch_responses(spark.read.text(options.urls), options.date, options.schemes, options.tasks)
+        responses = fetch_responses(reader.text(options.urls), options.date, options.schemes, options.tasks)
     else:
-        responses = spark.read.schema(RESPONSES).parquet(options.responses)
-    ran = run_daily(responses, options.warehouse, options.date, options.cost, options.until)
+        responses = reader.schema(RESPONSES).parquet(options.responses)
+    ran = run_daily(responses, warehouse.folder, options.date, options.cost, options.until, OnReject(options.on_reject))
     return f"{options.date}: ran {', '.join(ran) or 'nothing, as all steps were done'}"
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> str:
-    warehouse = Warehouse(spark, options.warehouse)
+def _load(warehouse: Warehouse, options: Namespace) -> str:
     loader = UserLoader(warehouse.users, warehouse.quarantine, options.cost, OnReject(options.on_reject))
-    write = loader.replace_dates if options.replace_dates else loader.append
     read = read_snapshot_lines if options.json_lines else read_snapshot_files
-    load = write(read(spark, options.folder), options.name)
+    write = loader.replace_dates if options.replace_dates else loader.append
+    load = write(read(warehouse.spark, options.folder), options.name)
     return f"load {load.name} holds {load.rows} users"
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> str:
-    warehouse = Warehouse(spark, options.warehouse)
-    with Scratch(spark, "report") as scratch:
+def _report(warehouse: Warehouse, options: Namespace) -> str:
+    with Scratch(warehouse.spark, "report") as scratch:
         lines = write_summary(warehouse.users.read(), warehouse.reports, options.date, scratch=scratch)
         return f"wrote {lines.count()} lines to {warehouse.reports}"
 
 
-def _archive(spark: SparkSession, options: argparse.Namespace) -> str:
-    archive = Warehouse(spark, options.warehouse).archive
-    load = archive_files(read_report_files(spark, options.folder), archive, options.name)
+def _archive(warehouse: Warehouse, options: Namespace) -> str:
+    load = archive_files(read_report_files(warehouse.spark, options.folder), warehouse.archive, options.name)
     return f"load {load.name} holds {load.rows} lines"
 
 
-def _adopt(spark: SparkSession, options: argparse.Namespace) -> str:
-    warehouse = Warehouse(spark, options.warehouse)
-    warehouse.adopt(*(DatabaseTable(options.url, name).read(spark) for name in ("users", "summary")))
+def _adopt(warehouse: Warehouse, options: Namespace) -> str:
+    warehouse.adopt(*(DatabaseTable(options.url, name).read(warehouse.spark) for name in ("users", "summary")))
     return f"adopted {warehouse.users.read().count()} users and {warehouse.archive.read().count()} lines"
 
 
-def _analyse(spark: SparkSession, options: argparse.Namespace) -> str:
-    warehouse = Warehouse(spark, options.warehouse)
+def _mirror(warehouse: Warehouse, options: Namespace) -> str:
+    copy_to_database(warehouse.users.read(), DatabaseTable(options.url, "users"))
+    DatabaseTable(options.url, "summary").append(warehouse.archive.read().select(*ARCHIVE.names))
+    return "the database has all rows"
+
+
+def _analyse(warehouse: Warehouse, options: Namespace) -> str:
     table, job = ANALYSES[options.analysis]
-    read = {"users": warehouse.users.read, "archive": warehouse.archive.read, "raw": warehouse.read_raw}[table]
-    result = job(read())
-    if not options.output:
+    return _deliver(job(warehouse.table(table)), options.output)
+
+
+def _sql(warehouse: Warehouse, options: Namespace) -> str:
+    for name in TABLES:
+        warehouse.table(name).createOrReplaceTempView(name)
+    return _deliver(warehouse.spark.sql(options.statement), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> str:
+    if not output:
         result.show(truncate=False)
         return "pass --output to write all rows"
-    result.write.parquet(options.output)
-    return f"wrote {options.output}"
+    result.write.parquet(output)
+    return f"wrote {output}"
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rollbook", description="Load user snapshots and report on them.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="rollbook", description="Load user snapshots and report on them.")
     commands = parser.add_subparsers(required=True)
-    daily = commands.add_parser("daily", help="land, export, load, report and archive one day")
-    load = commands.add_parser("load", help="load a folder of data_<date>.json files into the users table")
-    report = commands.add_parser("report", help="write summary_<date>.csv for the users table as it stands")
-    archive = commands.add_parser("archive", help="append a folder of summary_<date>.csv files to the archive")
-    adopt = commands.add_parser("adopt", help="start a warehouse from the tables users and summary of a database")
-    analyse = commands.add_parser("analyse", help="run one of the analyses on the warehouse")
-
-    runs = {daily: _daily, load: _load, report: _report, archive: _archive, adopt: _adopt, analyse: _analyse}
-    for command, run in runs.items():
-        command.set_defaults(run=run)
-        command.add_argument("--warehouse", required=True, help="the folder that holds all outputs")
-    for command in (daily, load):
-        command.add_argument("--cost", type=int, default=DEFAULT_COST, help="the bcrypt cost (default: %(default)s)")
-    for command in (load, archive):
-        command.add_argument("folder", help="where the files are")
-        command.add_argument("--name", required=True, help="names this load; a name is only ever loaded once")
 
+    def command(name: str, run: Callable[[Warehouse, Namespace], str], purpose: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.set_defaults(run=run)
+        added.add_argument("--warehouse", required=True, help="the folder that holds all outputs")
+        return added
+
+    daily = command("daily", _daily, "land, export, load, report and archive one day")
     source = daily.add_mutually_exclusive_group(required=True)
     source.add_argument("--urls", help="a text file with one URL to fetch per line")
     source.add_argument("--responses", help="a Parquet table of responses that were fetched already")
@@ -132,11 +134,36 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--until", choices=STEPS, default=STEPS[-1], help="the last step to run")
     daily.add_argument("--schemes", nargs="+", default=WEB_SCHEMES, help="the URL schemes to allow")
     daily.add_argument("--tasks", type=int, help="how many tasks fetch (default: one per shuffle partition)")
+
+    load = command("load", _load, "load a folder of data_<date>.json files into the users table")
     load.add_argument("--json-lines", action="store_true", help="read data_<date>.jsonl, one document per line")
     load.add_argument("--replace-dates", action="store_true", help="replace the stored rows of the files' dates")
-    load.add_argument("--on-reject", choices=[mode.value for mode in OnReject], default=OnReject.SKIP_RECORD.value)
+
+    report = command("report", _report, "write summary_<date>.csv for the users table as it stands")
     report.add_argument("--date", type=date.fromisoformat, help="the date in the name (default: the latest load's)")
-    adopt.add_argument("url", help="the database's JDBC URL; its JDBC library must be on Spark's class path")
+
+    archive = command("archive", _archive, "append a folder of summary_<date>.csv files to the archive")
+    adopt = command("adopt", _adopt, "start a warehouse from the tables users and summary of a database")
+    mirror = command("mirror", _mirror, "append the rows that a database's tables users and summary lack")
+
+    analyse = command("analyse", _analyse, "run one of the analyses on the warehouse")
     analyse.add_argument("analysis", choices=ANALYSES)
-    analyse.add_argument("--output", help="a new folder for the result as Parquet (default: print the first rows)")
+    sql = command("sql", _sql, f"run Spark SQL on the tables {', '.join(TABLES)}")
+    sql.add_argument("statement")
+
+    for hashing in (daily, load):
+        hashing.add_argument("--cost", type=int, default=DEFAULT_COST, help="the bcrypt cost (default: %(default)s)")
+        hashing.add_argument(
+            "--on-reject",
+            choices=[mode.value for mode in OnReject],
+            default=OnReject.SKIP_RECORD.value,
+            help="what an incomplete record costs (default: %(default)s)",
+        )
+    for appending in (load, archive):
+        appending.add_argument("folder", help="where the files are")
+        appending.add_argument("--name", required=True, help="names this load; a name is only ever loaded once")
+    for connecting in (adopt, mirror):
+        connecting.add_argument("url", help="the database's JDBC URL; its JDBC library must be on Spark's class path")
+    for answering in (analyse, sql):
+        answering.add_argument("--output", help="a new folder for the result as Parquet (default: print some rows)")
     return parser

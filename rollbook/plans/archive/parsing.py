@@ -62,20 +62,20 @@ def _place_lines(archive: DataFrame, rules: ReportRules) -> DataFrame:
     return placed.where("report_id IS NOT NULL")
 
 
-def write_parsed(archive: DataFrame, path: str) -> DataFrame:
+def write_parsed(archive: DataFrame, path: str, rules: ReportRules = STANDARD_RULES) -> DataFrame:
     """Write the archive's data lines to a new table, quarantining those that do not parse, and return the others."""
-    lines = parse_lines(archive).where("NOT is_header").drop("is_header")
+    lines = parse_lines(archive, rules).where("NOT is_header").drop("is_header")
     table = write_by_outcome(lines, path, accepted="counts IS NOT NULL")
     return table.where("outcome = 'accepted'").drop("line", "outcome")
 
 
-def check_reports(archive: DataFrame) -> DataFrame:
+def check_reports(archive: DataFrame, rules: ReportRules = STANDARD_RULES) -> DataFrame:
     """One row per archived report with the sum of each section, and whether it is whole and adds up.
 
     The age and system sections count every row. The gender and city sections both count only the
     expected genders.
     """
-    lines = parse_lines(archive).selectExpr("*", "aggregate(counts, 0L, (sum, count) -> sum + count) AS amount")
+    lines = parse_lines(archive, rules).selectExpr("*", "aggregate(counts, 0L, (sum, count) -> sum + count) AS amount")
     sums = (f"coalesce(sum(amount) FILTER (WHERE section = '{s}'), 0) AS {name}" for s, name in _SECTION_SUMS.items())
     once_each = " AND ".join(f"count_if(is_header AND section = '{section}') = 1" for section in _SECTION_SUMS)
     reports = lines.groupBy("report_id", "date_insert").agg(

@@ -14,7 +14,9 @@ from rollbook.plans.archive.archiving import archive_table
 from rollbook.plans.exchange.flat_export import export_flat
 from rollbook.plans.reports.summary import section_headers, write_summary
 from rollbook.plans.snapshots.landing import RAW_STORE, land
-from rollbook.plans.users.loading import UserLoader, users_table
+from rollbook.plans.snapshots.quarantine import read_quarantine
+from rollbook.plans.users.loading import OnReject, UserLoader, users_table
+from rollbook.rules import STANDARD_RULES, ReportRules
 from rollbook.session import side_by_side
 from rollbook.sources.numbered_table import NumberedTable
 from rollbook.sources.scratch import Scratch
@@ -22,6 +24,8 @@ from rollbook.sources.storage import Location
 from rollbook.sources.tables import read_input, read_partitions, read_table, read_users, replace_partitions, spread
 
 STEPS = ("land", "export", "load", "report", "archive")
+# The names under which a warehouse's tables are queried. The archive of report lines is "summary".
+TABLES = ("raw", "quarantine", "users", "summary")
 REPORT_LINES = schema(line_no=LONG, section=INT, line=TEXT, run_date=DATE)
 
 
@@ -39,9 +43,15 @@ class Warehouse:
         self.users = users_table(spark, f"{folder}/users")
         self.archive = archive_table(spark, f"{folder}/archive")
 
-    def read_raw(self) -> DataFrame:
-        """The landed responses of all dates."""
-        return read_table(self.spark, self.raw, RAW_STORE)
+    def table(self, name: str) -> DataFrame:
+        """One of the `TABLES`, with the rows of finished loads only."""
+        readers = {
+            "raw": lambda: read_table(self.spark, self.raw, RAW_STORE),
+            "quarantine": lambda: read_quarantine(self.spark, self.quarantine),
+            "users": self.users.read,
+            "summary": self.archive.read,
+        }
+        return readers[name]()
 
     def adopt(self, users: DataFrame, archive: DataFrame) -> None:
         """Start a new warehouse with the rows of an existing users table and archive."""
@@ -50,14 +60,20 @@ class Warehouse:
 
 
 def run_daily(
-    responses: DataFrame, folder: str, run_date: date, cost: int = DEFAULT_COST, until: str = STEPS[-1]
+    responses: DataFrame,
+    folder: str,
+    run_date: date,
+    cost: int = DEFAULT_COST,
+    until: str = STEPS[-1],
+    on_reject: OnReject = OnReject.SKIP_RECORD,
+    rules: ReportRules = STANDARD_RULES,
 ) -> list[str]:
     """Run the job for the responses of one load date, up to the step `until`; return the steps that ran.
 
     Each step reads only what earlier steps wrote, can be repeated, and leaves a marker when it is
     done. Calling this again therefore resumes after a failure and does nothing after a success.
     """
-    run = _Run(responses, Warehouse(responses.sparkSession, folder), run_date, cost)
+    run = _Run(responses, Warehouse(responses.sparkSession, folder), run_date, cost, on_reject, rules)
     pending = [step for step in STEPS[: STEPS.index(until) + 1] if not run.marker(step).exists()]
 
     def take(*steps: Callable[[], None]) -> None:
@@ -83,6 +99,8 @@ class _Run:
     warehouse: Warehouse
     day: date
     cost: int
+    on_reject: OnReject
+    rules: ReportRules
 
     @property
     def spark(self) -> SparkSession:
@@ -98,12 +116,12 @@ class _Run:
         export_flat(self._landed(), self.warehouse.flat, self.warehouse.quarantine, f"export-{self.day}")
 
     def load(self) -> None:
-        loader = UserLoader(self.warehouse.users, self.warehouse.quarantine, self.cost)
+        loader = UserLoader(self.warehouse.users, self.warehouse.quarantine, self.cost, self.on_reject)
         loader.append(self._landed(), _load_name(self.day))
 
     def report(self) -> None:
         with Scratch(self.spark, "report") as scratch:
-            lines = write_summary(self.warehouse.users.read(), self.warehouse.reports, self.day, scratch=scratch)
+            lines = write_summary(self.warehouse.users.read(), self.warehouse.reports, self.day, self.rules, scratch)
             replace_partitions(lines.withColumn("run_date", F.lit(self.day)), self.warehouse.report_lines, "run_date")
 
     def archive(self) -> None:

@@ -1,5 +1,6 @@
 """The daily job, its recovery from failures, and the command line."""
 
+import shlex
 from decimal import Decimal
 
 import pytest
@@ -9,6 +10,8 @@ from rollbook.functions.passwords import TRIAL_COST
 from rollbook.model import ARCHIVE, RESPONSES, USERS
 from rollbook.plans.daily import Warehouse, daily_run, run_daily
 from rollbook.plans.snapshots.quarantine import read_quarantine
+from rollbook.plans.users.loading import OnReject, RejectedInputError
+from rollbook.rules import ReportRules
 from rollbook.sources.database import DatabaseTable, embedded_database
 from rollbook.sources.scratch import shared_folder
 from rollbook.sources.storage import Location
@@ -57,10 +60,19 @@ def test_a_run_that_dies_before_each_of_its_markers_ends_as_if_undisturbed(spark
     assert Location(spark, shared_folder(spark)).names() == scratch_before
 
 
+def test_a_refused_load_is_not_reported_on_until_it_is_let_through(spark, tmp_path):
+    responses = frame(spark, [response(1, document(record(), {}))], RESPONSES)
+    with pytest.raises(RejectedInputError):
+        run_daily(responses, str(tmp_path), day(0), TRIAL_COST, on_reject=OnReject.FAIL)
+    assert not (tmp_path / "reports").exists()
+    run_daily(responses, str(tmp_path), day(0), TRIAL_COST, rules=ReportRules(system_fallback="Unknown"))
+    assert "Unknown,1\n" in (tmp_path / f"reports/summary_{day(0)}.csv").read_text()
+
+
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     def run_command(command):
-        cli.main([*command.split(), "--warehouse", f"{tmp_path}/out"])
+        cli.main([*shlex.split(command), "--warehouse", f"{tmp_path}/out"])
         return capsys.readouterr().out.strip()
 
     return run_command
@@ -82,6 +94,12 @@ def test_command_line(spark, tmp_path, run):
     run(f"analyse archived-reports --output {tmp_path}/checked")
     assert_rows(spark.read.parquet(f"{tmp_path}/checked").select("report_id", "consistent"), [(1, True), (18, True)])
     assert "malformed" in run("analyse rejections")
+    assert "Zoë" in run("sql 'SELECT users_firstName FROM users WHERE id IN (SELECT id FROM summary)'")
+
+    url = embedded_database(spark)
+    run(f"mirror {url}")
+    assert_rows(DatabaseTable(url, "users").read(spark), warehouse.users.read().collect())
+    assert DatabaseTable(url, "summary").read(spark).count() == 34
 
 
 def test_a_warehouse_starts_from_a_database_and_continues_its_ids(spark, tmp_path, run):
