@@ -11,7 +11,6 @@ from rollbook.model import ARCHIVE, RESPONSES
 from rollbook.plans.archive import parsing
 from rollbook.plans.archive.archiving import archive_files
 from rollbook.plans.daily import STEPS, TABLES, Warehouse, run_daily
-from rollbook.plans.exchange.sharing import copy_to_database
 from rollbook.plans.reports import audits, breakdowns, estimates, tallies
 from rollbook.plans.reports.summary import write_summary
 from rollbook.plans.snapshots import completeness, shapes
@@ -62,7 +61,8 @@ def _daily(warehouse: Warehouse, options: Namespace) -> str:
         responses = fetch_responses(reader.text(options.urls), options.date, options.schemes, options.tasks)
     else:
         responses = reader.schema(RESPONSES).parquet(options.responses)
-    ran = run_daily(responses, warehouse.folder, options.date, options.cost, options.until, OnReject(options.on_reject))
+    choices = {"until": options.until, "on_reject": OnReject(options.on_reject), "reland": options.reland}
+    ran = run_daily(responses, warehouse.folder, options.date, options.cost, **choices)
     return f"{options.date}: ran {', '.join(ran) or 'nothing, as all steps were done'}"
 
 
@@ -91,8 +91,15 @@ def _adopt(warehouse: Warehouse, options: Namespace) -> str:
 
 
 def _mirror(warehouse: Warehouse, options: Namespace) -> str:
-    copy_to_database(warehouse.users.read(), DatabaseTable(options.url, "users"))
-    DatabaseTable(options.url, "summary").append(warehouse.archive.read().select(*ARCHIVE.names))
+    copies = [
+        (DatabaseTable(options.url, "users"), warehouse.users.read()),
+        (DatabaseTable(options.url, "summary"), warehouse.archive.read().select(*ARCHIVE.names)),
+    ]
+    for table, rows in copies:
+        if table.has_other_rows(rows):
+            raise SystemExit(f"the table {table.name} has rows that the warehouse has not; mirror into a new database")
+    for table, rows in copies:
+        table.append(rows)
     return "the database has all rows"
 
 
@@ -132,6 +139,7 @@ def _parser() -> ArgumentParser:
     today = datetime.now(timezone.utc).date()
     daily.add_argument("--date", type=date.fromisoformat, default=today, help="the load date (default: today in UTC)")
     daily.add_argument("--until", choices=STEPS, default=STEPS[-1], help="the last step to run")
+    daily.add_argument("--reland", action="store_true", help="fetch and land again, if no user is stored yet")
     daily.add_argument("--schemes", nargs="+", default=WEB_SCHEMES, help="the URL schemes to allow")
     daily.add_argument("--tasks", type=int, help="how many tasks fetch (default: one per shuffle partition)")
 

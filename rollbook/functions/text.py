@@ -29,9 +29,12 @@ def mask(text: Column, visible: int = 4) -> Column:
 
 
 def redact_json_key(text: Column, key: str) -> Column:
-    """Blank the scalar values of a key in JSON text, even if the text is cut off or malformed."""
-    scalar = r'"(?:[^"\\]++|\\.?)*+"?|[^\s,{}\[\]]++'
-    return F.regexp_replace(text, rf'(?s)("\Q{key}\E"\s*+:\s*+)(?:{scalar})', '$1"[redacted]"')
+    """Blank the values of a key in JSON text, even if the text is cut off or malformed.
+
+    A pattern cannot tell where a container ends, so such a value takes the rest of the text with it.
+    """
+    value = r'"(?:[^"\\]++|\\.?)*+"?|[{\[].*|[^\s,}\]]++'
+    return F.regexp_replace(text, rf'(?s)("\Q{key}\E"\s*+:\s*+)(?:{value})', '$1"[redacted]"')
 
 
 def has_widened_bytes(text: Column) -> Column:

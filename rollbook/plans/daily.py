@@ -20,7 +20,7 @@ from rollbook.rules import STANDARD_RULES, ReportRules
 from rollbook.session import side_by_side
 from rollbook.sources.numbered_table import NumberedTable
 from rollbook.sources.scratch import Scratch
-from rollbook.sources.storage import Location
+from rollbook.sources.storage import Location, NewFolder
 from rollbook.sources.tables import read_input, read_partitions, read_table, read_users, replace_partitions, spread
 
 STEPS = ("land", "export", "load", "report", "archive")
@@ -29,6 +29,10 @@ TABLES = ("raw", "quarantine", "users", "summary")
 REPORT_LINES = schema(line_no=LONG, section=INT, line=TEXT, run_date=DATE)
 
 
+class LandingError(RuntimeError):
+    """A run has no responses to land, or it is too late to land them again."""
+
+
 class Warehouse:
     """The outputs of the daily job, all below one folder."""
 
@@ -44,7 +48,7 @@ class Warehouse:
         self.archive = archive_table(spark, f"{folder}/archive")
 
     def table(self, name: str) -> DataFrame:
-        """One of the `TABLES`, with the rows of finished loads only."""
+        """One of the `TABLES`. Exports and loads each quarantine their own rejects; `load` tells whose they are."""
         readers = {
             "raw": lambda: read_table(self.spark, self.raw, RAW_STORE),
             "quarantine": lambda: read_quarantine(self.spark, self.quarantine),
@@ -54,9 +58,15 @@ class Warehouse:
         return readers[name]()
 
     def adopt(self, users: DataFrame, archive: DataFrame) -> None:
-        """Start a new warehouse with the rows of an existing users table and archive."""
-        self.users.create_from(users)
-        self.archive.create_from(archive)
+        """Start a new warehouse with an existing users table and archive. Neither appears unless both were copied."""
+        targets = [Location(self.spark, table.path) for table in (self.users, self.archive)]
+        if any(target.exists() for target in targets):
+            raise FileExistsError(f"{self.folder} has tables already")
+        with NewFolder(self.spark, self.folder, "adopting") as work:
+            copy = Warehouse(self.spark, work.path)
+            side_by_side(self.spark, lambda: copy.users.create_from(users), lambda: copy.archive.create_from(archive))
+            for table, target in zip((copy.users, copy.archive), targets):
+                Location(self.spark, table.path).move_to(target)
 
 
 def run_daily(
@@ -67,14 +77,18 @@ def run_daily(
     until: str = STEPS[-1],
     on_reject: OnReject = OnReject.SKIP_RECORD,
     rules: ReportRules = STANDARD_RULES,
+    reland: bool = False,
 ) -> list[str]:
     """Run the job for the responses of one load date, up to the step `until`; return the steps that ran.
 
     Each step reads only what earlier steps wrote, can be repeated, and leaves a marker when it is
     done. Calling this again therefore resumes after a failure and does nothing after a success.
+    `reland` starts over with the given responses instead, as long as no user of the run is stored.
     """
     run = _Run(responses, Warehouse(responses.sparkSession, folder), run_date, cost, on_reject, rules)
-    pending = [step for step in STEPS[: STEPS.index(until) + 1] if not run.marker(step).exists()]
+    if reland:
+        run.start_over()
+    pending = [step for step in STEPS[: STEPS.index(until) + 1] if run.marker(step).read_json() != "done"]
 
     def take(*steps: Callable[[], None]) -> None:
         for step in steps:
@@ -109,8 +123,16 @@ class _Run:
     def marker(self, step: str) -> Location:
         return Location(self.spark, f"{self.warehouse.folder}/_runs/{self.day}/{step}")
 
+    def start_over(self) -> None:
+        if self.warehouse.users.started(_load_name(self.day)):
+            raise LandingError(f"the run of {self.day} has stored users already; replace that date with a new load")
+        for step in ("export", "land"):
+            self.marker(step).write_json("withdrawn")
+
     def land(self) -> None:
         land(self.responses.where(F.col("load_date") == self.day), self.warehouse.raw)
+        if not Location(self.spark, self._raw_folder).exists():
+            raise LandingError(f"there are no responses for {self.day} yet")
 
     def export(self) -> None:
         export_flat(self._landed(), self.warehouse.flat, self.warehouse.quarantine, f"export-{self.day}")
@@ -131,7 +153,11 @@ class _Run:
 
     def _landed(self) -> DataFrame:
         documents = read_partitions(self.spark, self.warehouse.raw, RAW_STORE, "load_date", [self.day])
-        return spread(documents, f"{self.warehouse.raw}/load_date={self.day}", "response_id")
+        return spread(documents, self._raw_folder, "response_id")
+
+    @property
+    def _raw_folder(self) -> str:
+        return f"{self.warehouse.raw}/load_date={self.day}"
 
 
 def describe_runs(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:

@@ -38,9 +38,10 @@ def export_flat(
 ) -> dict[date, str]:
     """Write each load date's records to `ETL_<date>`, in place of an earlier export, and return the folders.
 
-    A date's header is all its paths but the `withheld` ones, in byte order. Unusable documents,
-    elements that are no objects and records in which two leaves share a path are quarantined under
-    `name`. A `strict` export writes nothing unless each document's first record has all of its paths.
+    A date's header is all its paths in byte order, except those at or below the `withheld` ones.
+    Unusable documents, elements that are no objects and records in which two leaves share a path are
+    quarantined under `name`. A `strict` export writes nothing unless each document's first record
+    has all of its paths.
     """
     if strict and (misfit := compare_with_first_record(responses).where("NOT fits").first()):
         raise UnknownColumnError(f"the first record of response {misfit.response_id} lacks {misfit.unknown_paths[0]!r}")
@@ -61,7 +62,8 @@ def _flat_records(responses: DataFrame, withheld: Sequence[str]) -> DataFrame:
         WHEN reason IS NOT NULL THEN reason
         WHEN leaves IS NULL THEN 'not_object'
         WHEN size(array_distinct(leaves.path)) < size(leaves) THEN 'path_collision' END"""
-    exported = " AND ".join(["true", *(f"l.path <> {literal(path)}" for path in withheld)])
+    outside = (f"l.path <> {literal(path)} AND NOT startswith(l.path, {literal(path + '.')})" for path in withheld)
+    exported = " AND ".join(["true", *outside])
     texts = f"transform(filter(leaves, l -> {exported}), l -> struct(l.path, {variants.scalar_text('l.value')}))"
     return (
         unnest_or_reject(parse_documents(responses), "response_id", "load_date")

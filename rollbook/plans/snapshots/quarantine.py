@@ -1,6 +1,7 @@
 """Rejected documents and records, kept with their reasons so that nothing is dropped unseen."""
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from rollbook.functions import variants
 from rollbook.functions.text import redact_json_key
 from rollbook.model import DATE, INT, LONG, PASSWORD, REQUIRED_PATHS, TEXT, schema
 from rollbook.operators.documents import unnest_or_reject
-from rollbook.sources.tables import conform, read_table, replace_partitions
+from rollbook.sources.tables import conform, read_table
 
 # `pos` is null where a whole document is unusable. `load` names the run that rejected the row.
 QUARANTINE = schema(
@@ -36,8 +37,8 @@ def rejected_payload() -> Column:
 
 def write_quarantine(rows: DataFrame, path: str, load: str) -> None:
     """Store the rows that have a `reason`, in place of those from an earlier attempt at the same load."""
-    rejects = conform(rows.where("reason IS NOT NULL").withColumn("load", F.lit(load)), QUARANTINE)
-    replace_partitions(rejects.hint("rebalance"), path, "load")
+    rejects = conform(rows.where("reason IS NOT NULL"), QUARANTINE).drop("load")
+    rejects.hint("rebalance").write.parquet(f"{path}/load={quote(load, safe='')}", "overwrite")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -61,6 +61,11 @@ class NumberedTable:
         """The load of that name, if it ran to its end."""
         return _read_load(self._finished_marker(name))
 
+    def started(self, name: str) -> bool:
+        """Whether the load of that name has taken ids, finished or not."""
+        load = self.finished(name) or self._unfinished()
+        return load is not None and load.name == name
+
     def create_from(self, rows: DataFrame) -> None:
         """Start a table that does not exist yet with rows that keep the ids they have."""
         conform(rows, self.schema).write.parquet(self.path, partitionBy=self.date_column)

@@ -141,7 +141,8 @@ def _odd_responses():
         record(**{"hair.color": "Red", "hair": {"color": 5}}),
         record(**{"Email": "A", "email": "a", "año de alta": 1, "": {"": 0}, "`": "'", "a\nb,\"c": 1, "${x}": 2}),
         record(hair=None, bank="none", crypto=[], address={"coordinates": None}, gender={"a": 1}, phone=["1"]),
-        record(address=None),
+        record(password=[PASSWORD], passwordHint="kept"),
+        record(address=None, password={"clear": PASSWORD}),
         record(company={"address": {}}),
         {"ID": 1, "password": PASSWORD},
         *[None, 7, "removed", [], [record()], True],

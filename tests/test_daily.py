@@ -4,11 +4,13 @@ import shlex
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from rollbook import cli
 from rollbook.functions.passwords import TRIAL_COST
 from rollbook.model import ARCHIVE, RESPONSES, USERS
-from rollbook.plans.daily import Warehouse, daily_run, run_daily
+from rollbook.plans.daily import STEPS, LandingError, Warehouse, daily_run, run_daily
 from rollbook.plans.snapshots.quarantine import read_quarantine
 from rollbook.plans.users.loading import OnReject, RejectedInputError
 from rollbook.rules import ReportRules
@@ -60,13 +62,31 @@ def test_a_run_that_dies_before_each_of_its_markers_ends_as_if_undisturbed(spark
     assert Location(spark, shared_folder(spark)).names() == scratch_before
 
 
-def test_a_refused_load_is_not_reported_on_until_it_is_let_through(spark, tmp_path):
-    responses = frame(spark, [response(1, document(record(), {}))], RESPONSES)
+def test_a_run_that_came_too_early_or_was_refused_can_be_made_good(spark, tmp_path):
+    def run_on(*responses, **choices):
+        responses = frame(spark, responses, RESPONSES)
+        return run_daily(responses, str(tmp_path), day(0), TRIAL_COST, on_reject=OnReject.FAIL, **choices)
+
+    with pytest.raises(LandingError, match="no responses"):
+        run_on()
     with pytest.raises(RejectedInputError):
-        run_daily(responses, str(tmp_path), day(0), TRIAL_COST, on_reject=OnReject.FAIL)
+        run_on(response(1, None))
     assert not (tmp_path / "reports").exists()
-    run_daily(responses, str(tmp_path), day(0), TRIAL_COST, rules=ReportRules(system_fallback="Unknown"))
+    good = response(1, document(record()))
+    assert run_on(good, reland=True, rules=ReportRules(system_fallback="Unknown")) == list(STEPS)
     assert "Unknown,1\n" in (tmp_path / f"reports/summary_{day(0)}.csv").read_text()
+    with pytest.raises(LandingError, match="stored users already"):
+        run_on(good, reland=True)
+
+
+def test_adopting_can_be_retried_but_not_repeated(spark, tmp_path):
+    warehouse, users = Warehouse(spark, str(tmp_path)), frame(spark, [user(1)], USERS)
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        warehouse.adopt(users, frame(spark, [(1, "no date")], "id long, date_insert string"))
+    warehouse.adopt(users, frame(spark, [], ARCHIVE))
+    with pytest.raises(FileExistsError):
+        warehouse.adopt(users, frame(spark, [], ARCHIVE))
+    assert warehouse.users.read().count() == 1
 
 
 @pytest.fixture
@@ -97,14 +117,18 @@ def test_command_line(spark, tmp_path, run):
     assert "Zoë" in run("sql 'SELECT users_firstName FROM users WHERE id IN (SELECT id FROM summary)'")
 
     url = embedded_database(spark)
-    run(f"mirror {url}")
+    for _ in range(2):
+        run(f"mirror {url}")
     assert_rows(DatabaseTable(url, "users").read(spark), warehouse.users.read().collect())
     assert DatabaseTable(url, "summary").read(spark).count() == 34
+    run(f"load {page.parent} --name once-more --replace-dates --cost 4")
+    with pytest.raises(SystemExit, match="users has rows"):
+        run(f"mirror {url}")
 
 
 def test_a_warehouse_starts_from_a_database_and_continues_its_ids(spark, tmp_path, run):
     url = embedded_database(spark)
-    users = "id int, users_firstName string, users_height decimal(5, 2), date_insertion string"
+    users = "ID int, users_firstName string, users_height decimal(5, 2), date_insertion string"
     DatabaseTable(url, "users").append(frame(spark, [(7, "Ann", Decimal("170.50"), "2025-02-27")], users))
     DatabaseTable(url, "summary").append(frame(spark, [], ARCHIVE))
     assert run(f"adopt {url}") == "adopted 1 users and 0 lines"

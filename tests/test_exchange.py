@@ -21,7 +21,7 @@ def exported_records(data_dir):
     for r, _, item in by_hand.objects(table(data_dir, "api_responses")):
         leaves = by_hand.leaves(item)
         if len(dict(leaves)) == len(leaves):
-            days[r["load_date"]].append({path: by_hand.text(value) for path, value in leaves if path != "password"})
+            days[r["load_date"]].append({p: by_hand.text(v) for p, v in leaves if p.split(".")[0] != "password"})
     headers = {loaded: sorted(set().union(*cells)) for loaded, cells in days.items()}
     return {d: (header, [[c.get(p, "") for p in header] for c in days[d]]) for d, header in headers.items() if header}
 

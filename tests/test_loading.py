@@ -69,7 +69,8 @@ def test_a_load_that_tolerates_nothing_fails_before_it_writes(spark, tmp_path):
     with pytest.raises(RejectedInputError):
         strict.append(frame(spark, [response(1, document(record(), {}))], RESPONSES), "first")
     assert strict.table.read().isEmpty()
-    assert strict.append(frame(spark, [response(1, document(record()))], RESPONSES), "second").last_id == 1
+    assert strict.append(frame(spark, [response(1, document(record()))], RESPONSES), "first").last_id == 1
+    assert read_quarantine(spark, strict.quarantine).isEmpty()
 
 
 def test_hashed_deliveries(spark, data_dir):

@@ -72,6 +72,19 @@ def test_held_out_error_is_no_worse_than_a_plain_fit(spark, sample_dir):
     assert error([predicted[row["users_id"]] for row in test]) <= 1.1 * error(plain_fit)
 
 
+def test_weights_that_were_stored_as_zero_null_or_nan_are_recovered(spark):
+    random = np.random.default_rng(4)
+    rows, truth = [], {}
+    for n in range(3000):
+        age, height, gender = int(random.integers(18, 80)), random.normal(170, 10), [None, "male", "female", "?"][n % 4]
+        truth[n] = 0.3 * age + 0.7 * height - 60 + 6 * (gender == "male")
+        stored = {0: 0.0, 1: None, 2: np.nan}.get(n % 31, truth[n] + random.normal(0, 2))
+        rows.append(user(n, n, age=age, height=height, gender=gender, weight=stored))
+    unseen = models.predict_weights(frame(spark, rows, USERS)).where("split <> 'train'").collect()
+    assert {row.split for row in unseen} == {"missing", "test"}
+    assert np.sqrt(np.mean([(row.predicted_weight - truth[row.users_id]) ** 2 for row in unseen])) < 0.5
+
+
 def test_held_out_rows_are_not_learned_from(spark):
     def predictions(*rows):
         return models.predict_weights(frame(spark, rows, USERS)).select("predicted_weight")
