@@ -31,10 +31,12 @@ def mask(text: Column, visible: int = 4) -> Column:
 def redact_json_key(text: Column, key: str) -> Column:
     """Blank the values of a key in JSON text, even if the text is cut off or malformed.
 
-    A pattern cannot tell where a container ends, so such a value takes the rest of the text with it.
+    A pattern cannot tell where a container ends, or a value in JSON that was encoded twice, so
+    these take the rest of the text with them.
     """
     value = r'"(?:[^"\\]++|\\.?)*+"?|[{\[].*|[^\s,}\]]++'
-    return F.regexp_replace(text, rf'(?s)("\Q{key}\E"\s*+:\s*+)(?:{value})', '$1"[redacted]"')
+    plain, encoded_twice = rf'("\Q{key}\E"\s*+:\s*+)(?:{value})', rf'("\Q{key}\E\\++").*'
+    return F.regexp_replace(text, f"(?s){plain}|{encoded_twice}", '$1$2"[redacted]"')
 
 
 def has_widened_bytes(text: Column) -> Column:

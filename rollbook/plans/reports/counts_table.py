@@ -34,7 +34,10 @@ class ReportCounts:
         self._add(counts, "start")
 
     def merge(self, records: DataFrame) -> None:
-        """Add delivered records, one load date at a time. Redeliveries and merged dates add nothing."""
+        """Add delivered records, one load date at a time and each record once.
+
+        A date that was merged before adds nothing, so merge it only when all its records have come.
+        """
         merged = F.col("load_date").cast(TEXT).isin(self._table.loads())
         people = as_user_columns(records.where(~merged & F.isnotnull("person")), _COUNTED_FIELDS)
         labelled = people.withColumns(self._dimensions).select("record_id", "load_date", *self._dimensions).distinct()

@@ -44,7 +44,7 @@ class CurrentUsers:
 
     def create_from(self, users: DataFrame) -> None:
         """Start a table that does not exist yet with each user's latest row in the users table."""
-        if Location(self.spark, self.path).exists():
+        if Location(self.spark, f"{self.path}/bucket=*").matches_anything():
             raise FileExistsError(self.path)
         rows = latest_user_rows(users, VALUE_COLUMNS).withColumns(
             {"as_of": F.col("date_insertion"), "action": F.lit("kept"), "bucket": self._bucket()}

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from rollbook.sources.storage import Location, NewFolder
 
+# By default a stream passes over files that are a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _DATE_AND_ID = r"_([0-9]{4}-[0-9]{2}-[0-9]{2})(?:_(-?[0-9]+))?\.[a-z]+\z"
 
@@ -39,8 +42,8 @@ def _read_dated_files(spark: SparkSession, folder: str, pattern: str, streaming:
 
     A file without an id in its name gets the hash of its path.
     """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
+    reader = spark.readStream.options(**FILES_OF_ANY_AGE) if streaming else spark.read
+    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter=pattern, recursiveFileLookup=True)
     file_id = F.coalesce(F.regexp_extract("path", _DATE_AND_ID, 2).try_cast("bigint"), F.xxhash64("path"))
     return files.select(file_id, _date_in_path(), F.make_valid_utf8(F.col("content").cast("string")))
 

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rollbook.model import DATE
 from rollbook.session import task_count
 from rollbook.sources.storage import Location
+from rollbook.sources.text_files import FILES_OF_ANY_AGE
 
 # Unless this is set, Spark starts a task for every single file of a batch just to look up its size.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear in a folder or its partitions, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files that appear in a folder or its date partitions, as a stream with a declared schema."""
+    # Spark delivers partition columns last, also if the folder was still empty when the stream began.
+    dates_last = StructType(sorted(schema, key=lambda field: field.dataType == DATE))
+    reader = spark.readStream.schema(dates_last).options(**FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder).select(*schema.names)

@@ -18,18 +18,18 @@ class LiveReports:
         self.rules = rules
         self._tallies = VersionedTable(spark, path, tally_schema(rules))
 
-    def published(self) -> bool:
-        """Whether any batch has been counted yet."""
-        return bool(self._tallies.loads())
+    def includes(self, name: str) -> bool:
+        """Whether something was published under this name."""
+        return name in self._tallies.loads()
 
     def read(self) -> DataFrame:
         """One row (report, label, gender, total) per number in the reports."""
         tallies = self._tallies.read()
-        return report_cells(tallies if self.published() else grand_tallies(tallies, self.rules), self.rules)
+        return report_cells(tallies if self._tallies.loads() else grand_tallies(tallies, self.rules), self.rules)
 
     def add(self, users: DataFrame, name: str) -> None:
         """Count further rows on top of what is published, once per `name`."""
-        if name not in self._tallies.loads():
+        if not self.includes(name):
             self.publish(self._tallies.read().unionByName(row_tallies(users, self.rules)), name)
 
     def publish(self, tallies: DataFrame, name: str) -> None:
@@ -43,6 +43,7 @@ def start_reporting(
     """Count rows as they are appended to the users table, and publish the reports after each batch.
 
     Every row counts however late it is, so there is no watermark. The state is one row per tally.
+    A stream cannot see rows go: after replacing dates in the table, start it with a new checkpoint.
     """
     tallies = add_up(row_tallies(users, reports.rules), reports.rules)
     return start_batches(tallies, checkpoint, reports.publish, every, "complete")

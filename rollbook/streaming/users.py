@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.model import PASSWORD
 from rollbook.operators.groups import distinct_dates
+from rollbook.plans.reports.tallies import row_tallies
 from rollbook.plans.users.current import CurrentUsers
 from rollbook.plans.users.loading import UserLoader
 from rollbook.sources.tables import append_rows, cluster_by, read_partitions
@@ -18,12 +19,17 @@ def start_loading(
 ) -> StreamingQuery:
     """Load responses as they land and refresh the five reports over all loads so far.
 
-    The first batch counts the whole table. Each later one only adds its own users.
+    A batch only adds its own users if the reports stood at the id before them. Otherwise, at the start
+    or after another job has written to the table, it counts the whole table.
     """
 
     def load(batch: DataFrame, name: str) -> None:
         added = loader.append(batch, name)
-        reports.add(loader.table.rows_of(added) if reports.published() else loader.table.read(), name)
+        before, after = f"up-to-id-{added.first_id - 1}", f"up-to-id-{added.last_id}"
+        if reports.includes(before):
+            reports.add(loader.table.rows_of(added), after)
+        else:
+            reports.publish(row_tallies(loader.table.read(), reports.rules), after)
 
     return start_batches(responses, checkpoint, load, every)
 

@@ -145,7 +145,7 @@ def _odd_responses():
         record(address=None, password={"clear": PASSWORD}),
         record(company={"address": {}}),
         {"ID": 1, "password": PASSWORD},
-        *[None, 7, "removed", [], [record()], True],
+        *[None, 7, "removed", [], [record()], True, json.dumps(record())],
     ]
     bodies = [
         document({}),

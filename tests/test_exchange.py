@@ -44,7 +44,7 @@ def test_another_csv_reader_gets_every_cell_back(spark, odd_dir, tmp_path):
         assert all(part[0] == header for part in parts)
         assert sorted(row for part in parts for row in part[1:]) == sorted(rows)
     skipped = read_quarantine(spark, f"{tmp_path}/rejects").where("pos IS NOT NULL").groupBy("reason").count()
-    assert_rows(skipped, [("not_object", 7), ("path_collision", 1)])
+    assert_rows(skipped, [("not_object", 8), ("path_collision", 1)])
     assert PASSWORD not in parquet_text(tmp_path)
 
 

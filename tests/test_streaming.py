@@ -1,5 +1,7 @@
 """Each stream is stopped after every delivery, resumed, and made to replay every batch."""
 
+import os
+import time
 from datetime import datetime
 
 import pytest
@@ -8,6 +10,7 @@ from rollbook.functions.passwords import TRIAL_COST
 from rollbook.model import DELIVERIES, RESPONSES, USERS
 from rollbook.plans.archive.archiving import archive_table
 from rollbook.plans.reports.tallies import all_reports
+from rollbook.plans.snapshots import landing
 from rollbook.plans.snapshots.quarantine import read_quarantine
 from rollbook.plans.users.current import CurrentUsers
 from rollbook.plans.users.loading import UserLoader, users_table
@@ -36,6 +39,8 @@ def deliver(spark, tmp_path):
     def deliver_waves(schema, start, *waves):
         for n, rows in enumerate(waves):
             write_file(tmp_path / f"in/{n}.parquet", rows, schema)
+            # Each file looks a month older than the one before, as if it had been moved in from a backup.
+            os.utime(tmp_path / f"in/{n}.parquet", (0, time.time() - n * 30 * 86_400))
             run_twice(lambda path: start(watch_table(spark, f"{tmp_path}/in", schema), path), tmp_path / "checkpoint")
 
     return deliver_waves
@@ -59,6 +64,22 @@ def test_loading(spark, tmp_path, deliver):
     assert_rows(reports.read(), all_reports(users).collect())
 
 
+def test_loading_counts_what_other_jobs_wrote_between_its_batches(spark, tmp_path):
+    loader = UserLoader(users_table(spark, f"{tmp_path}/users"), f"{tmp_path}/rejects", TRIAL_COST)
+    reports = LiveReports(spark, f"{tmp_path}/reports")
+
+    def land(name):
+        write_file(tmp_path / f"in/{name}.parquet", [response(1, document(record()))], RESPONSES)
+        landed = watch_table(spark, f"{tmp_path}/in", RESPONSES)
+        start_loading(landed, loader, reports, f"{tmp_path}/checkpoint").awaitTermination()
+
+    land("first")
+    loader.table.replace_dates(frame(spark, [user(1, gender="other"), user(2)], USERS), "backfill")
+    land("second")
+    assert loader.table.read().count() == 3
+    assert_rows(reports.read(), all_reports(loader.table.read()).collect())
+
+
 def test_reporting(spark, odd_dir, tmp_path, deliver):
     reports = LiveReports(spark, f"{tmp_path}/reports")
     assert_rows(reports.read().select("report", "total"), [("total", 0), *[("gender", 0)] * 3])
@@ -127,6 +148,19 @@ def test_monitoring(spark, tmp_path, deliver):
     )
 
 
+def test_monitoring_a_raw_store_that_is_still_empty(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    stream = watch_table(spark, f"{tmp_path}/raw", RESPONSES)
+    query = start_monitoring(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        landing.land(frame(spark, [response(1, document(1))], RESPONSES), f"{tmp_path}/raw")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(read_health(spark, f"{tmp_path}/out"), [(datetime(2025, 2, 27, 8), 1, 1, 0, 1, 0)])
+
+
 def test_archiving(spark, tmp_path):
     archive = archive_table(spark, f"{tmp_path}/archive")
 
