@@ -39,7 +39,7 @@ def join_groups(
     as usual. The keys must not be null.
     """
     keys = list(keys)
-    hot = _find_hot_keys(groups, keys, size, total, small)
+    hot = find_hot_keys(groups, keys, size, total, small)
     if hot is None:
         return rows.join(groups, keys)
     return rows.where(~hot).join(groups, keys).unionByName(rows.where(hot).join(F.broadcast(groups.where(hot)), keys))
@@ -55,14 +55,14 @@ def over_groups(
     """
     keys = list(keys)
     windowed = {name: value.over(Window.partitionBy(*keys)) for name, value in totals.items()}
-    hot = _find_hot_keys(rows.groupBy(*keys).count(), keys, "count", total, small)
+    hot = find_hot_keys(rows.groupBy(*keys).count(), keys, "count", total, small)
     if hot is None:
         return rows.withColumns(windowed)
     hot_groups = rows.where(hot).groupBy(*keys).agg(*(value.alias(name) for name, value in totals.items()))
     return rows.where(~hot).withColumns(windowed).unionByName(rows.where(hot).join(F.broadcast(hot_groups), keys))
 
 
-def _find_hot_keys(groups: DataFrame, keys: Sequence[str], size: str, total: int, small: int) -> Column | None:
+def find_hot_keys(groups: DataFrame, keys: Sequence[str], size: str, total: int, small: int) -> Column | None:
     """A condition that holds for the hot keys, of which there are at most 10,000, or None without any."""
     if total <= small:
         return None

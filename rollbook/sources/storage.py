@@ -21,9 +21,16 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def absolute(self) -> str:
+        """The path with its scheme and from the root of its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def matches_anything(self) -> bool:
         """Like `exists` for a path that is a glob pattern."""
         return bool(self._system.globStatus(self._path))
