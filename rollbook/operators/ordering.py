@@ -27,7 +27,19 @@ def number_rows(
     """
     scratch = scratch or Scratch(rows.sparkSession, "numbering")
     ordered = rows.orderBy(*order, F.spark_partition_id())
-    placed = scratch.hold(ordered.withColumn(name, F.monotonically_increasing_id()))
+    return close_gaps(scratch.hold(ordered.withColumn(name, F.monotonically_increasing_id())), name, start)
+
+
+def place_in_partition() -> Column:
+    """Counts the rows of each partition from 0."""
+    return F.monotonically_increasing_id() % (1 << _PLACE_BITS)
+
+
+def close_gaps(placed: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Turn a stored column of `monotonically_increasing_id` into numbers that count from `start`.
+
+    Rows may have been filtered out since, but only from the end of each partition.
+    """
     range_no = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect()) if len(placed.inputFiles()) > 1 else {}
     firsts = itertools.accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)

@@ -48,9 +48,10 @@ class ReportCounts:
                 self._add(counts.selectExpr(*self._dimensions, "count AS total", "count AS added"), str(day))
 
     def _add(self, counts: DataFrame, load: str) -> None:
-        if load not in self._table.loads():
+        if load not in (loads := self._table.loads()):
             groups = self.read().unionByName(counts).groupBy(*self._dimensions)
-            self._table.publish(groups.agg(F.sum("total").alias("total"), F.sum("added").alias("added")), load)
+            sums = groups.agg(F.sum("total").alias("total"), F.sum("added").alias("added"))
+            self._table.publish(sums, [*loads, load])
 
 
 def refresh_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:

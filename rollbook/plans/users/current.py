@@ -1,26 +1,22 @@
 """A table with one current row per user, which delivered records are merged into."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.model import DATE, INT, LONG, PUBLIC_FIELDS, TEXT, TIME, columns_of, schema
+from rollbook.model import DATE, LONG, PUBLIC_FIELDS, TEXT, TIME, columns_of, schema
 from rollbook.operators.groups import latest_per_key
 from rollbook.plans.users.deliveries import as_user_columns
 from rollbook.plans.users.history import VALUE_COLUMNS, latest_user_rows
-from rollbook.session import task_count
 from rollbook.sources.scratch import Scratch
-from rollbook.sources.storage import Location
-from rollbook.sources.tables import append_rows, conform, merge_partitions, read_input, read_table, read_users
+from rollbook.sources.tables import conform, read_input, read_users
+from rollbook.sources.versioned_table import VersionedTable
 
 # Every leaf but the password. `record_id` and the times are null in rows taken from the users table.
 CURRENT_USERS = schema(
-    **columns_of(PUBLIC_FIELDS),
-    as_of=DATE,
-    action=TEXT,
-    record_id=LONG,
-    fetched_at=TIME,
-    first_fetched_at=TIME,
-    bucket=INT,
+    **columns_of(PUBLIC_FIELDS), as_of=DATE, action=TEXT, record_id=LONG, fetched_at=TIME, first_fetched_at=TIME
 )
 MAIN_COLUMNS = ("users_email", "users_age", "users_gender", "users_address_city", "users_role")
 
@@ -28,56 +24,55 @@ MAIN_COLUMNS = ("users_email", "users_age", "users_gender", "users_address_city"
 class CurrentUsers:
     """The newest record wins whenever it arrives, so merging in any order, or twice, gives the same values.
 
-    `action` tells whether a row was 'kept' from the start, 'inserted' or 'updated'. Users are hashed
-    into buckets and a merge rewrites those it touches: a few for a correction, all for a day's
-    snapshot. The first write fixes the number of `buckets`, by default at one per shuffle partition.
+    `action` tells whether a row was 'kept' from the start, 'inserted' or 'updated'. A merge writes just
+    its own winners, as a new layer, and reading picks each user's newest row among the layers. Beyond
+    `max_layers` the newest are folded together, and an older one only once they have outgrown it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.spark = spark
-        self.path = path
-        self._initial_buckets = buckets or task_count(spark)
+    def __init__(self, spark: SparkSession, path: str, max_layers: int = 12):
+        self._table = VersionedTable(spark, path, CURRENT_USERS)
+        self._max_layers = max_layers
 
     def read(self) -> DataFrame:
         """One row per user."""
-        return read_table(self.spark, self.path, CURRENT_USERS).drop("bucket")
+        layers = self._table.layers()
+        return (_newest(layers) if len(layers) > 1 else self._table.read()).fillna({"action": "inserted"})
 
     def create_from(self, users: DataFrame) -> None:
         """Start a table that does not exist yet with each user's latest row in the users table."""
-        if Location(self.spark, f"{self.path}/bucket=*").matches_anything():
-            raise FileExistsError(self.path)
-        rows = latest_user_rows(users, VALUE_COLUMNS).withColumns(
-            {"as_of": F.col("date_insertion"), "action": F.lit("kept"), "bucket": self._bucket()}
-        )
-        append_rows(conform(rows, CURRENT_USERS), self.path, "bucket")
+        if self._table.layer_bytes():
+            raise FileExistsError(self._table.path)
+        latest = latest_user_rows(users, VALUE_COLUMNS)
+        self._table.publish(latest.withColumns({"as_of": F.col("date_insertion"), "action": F.lit("kept")}))
 
     def merge(self, records: DataFrame) -> None:
         """Insert or update users from delivered records. Those without an id or a person are ignored."""
         people = as_user_columns(records.where("users_id IS NOT NULL AND person IS NOT NULL"))
-        updates = people.withColumns(
-            {"as_of": F.col("load_date"), "first_fetched_at": F.col("fetched_at"), "bucket": self._bucket()}
-        )
-        merge_partitions(conform(updates, CURRENT_USERS), self.path, "bucket", _newest)
+        updates = people.withColumns({"as_of": F.col("load_date"), "first_fetched_at": F.col("fetched_at")})
+        self._table.publish(_newest([conform(updates, CURRENT_USERS)]), keep_layers=len(self._table.layer_bytes()))
+        sizes = self._table.layer_bytes()
+        if len(sizes) > self._max_layers:
+            outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+            self.compact(next(outgrown, len(sizes) - 2))
 
-    def _bucket(self) -> Column:
-        """Spark shuffles by the same hash, so a task that has grouped by user writes to few buckets."""
-        layout = Location(self.spark, f"{self.path}/_layout.json")
-        if not layout.exists():
-            layout.write_json({"buckets": self._initial_buckets})
-        return F.pmod(F.hash("users_id"), F.lit(layout.read_json()["buckets"]))
+    def compact(self, keep_layers: int = 0) -> None:
+        """Fold all but the oldest `keep_layers` into one. A table of one layer is read without a shuffle."""
+        if len(layers := self._table.layers()[keep_layers:]) > 1:
+            self._table.publish(_newest(layers), keep_layers=keep_layers)
 
 
-def _newest(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Only stored rows have an action, so ordering by it last lets them win over their own redelivery."""
+def _newest(layers: Sequence[DataFrame]) -> DataFrame:
+    """Each user's winning row. Of equal records the older layer's wins, so a redelivery is no update."""
+    aged = (layer.withColumn("age", F.lit(age)) for age, layer in enumerate(reversed(layers)))
     winners = latest_per_key(
-        stored.unionByName(updates),
+        reduce(DataFrame.union, aged),
         keys=["users_id"],
-        order=["as_of", "fetched_at", "record_id", "action"],
+        order=["as_of", "fetched_at", "record_id", "age"],
         earliest=F.min("first_fetched_at"),
-        known=F.count("action") > 0,
+        oldest=F.max("age"),
     )
-    action = F.expr("coalesce(action, IF(known, 'updated', 'inserted'))")
-    return winners.withColumns({"action": action, "first_fetched_at": F.col("earliest")}).drop("earliest", "known")
+    action = F.expr("IF(age < oldest, 'updated', action)")
+    return winners.withColumns({"action": action, "first_fetched_at": F.col("earliest")}).drop("age", "earliest", "oldest")
 
 
 def upsert_current_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """A Parquet table, divided by date, whose `id` continues without gaps from load to load."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
+from datetime import date
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.sources.storage import Location
-from rollbook.sources.tables import append_rows, conform, read_partitions, read_table, replace_partitions
+from rollbook.sources.tables import append_rows, conform, read_partitions, read_table, replace_partitions, rewrite_dates
 
 
 class UnfinishedLoadError(RuntimeError):
@@ -18,18 +19,27 @@ class UnfinishedLoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class Load:
-    """A named write with its ids and ISO dates. Without rows, `last_id` is `first_id` minus one."""
+    """A named write with its ids and ISO dates. Without rows, `last_id` is `first_id` minus one.
+
+    If it only added rows to the table as another load had left it, `appended_to` names that load.
+    """
 
     name: str
     first_id: int
     last_id: int
     dates: list[str]
+    appended_to: str | None = None
 
     @property
     def rows(self) -> int:
         return self.last_id - self.first_id + 1
 
 
+def added_by(*loads: Load) -> Column:
+    """Whether a row's id is one that the loads handed out."""
+    return F.expr(" OR ".join(["false", *(f"id >= {load.first_id} AND id <= {load.last_id}" for load in loads)]))
+
+
 class NumberedTable:
     """Appends that take effect exactly once, for one writer at a time.
 
@@ -53,18 +63,20 @@ class NumberedTable:
     def rows_of(self, *loads: Load) -> DataFrame:
         """The rows that the given loads added, read from their dates only."""
         dates = sorted({day for load in loads for day in load.dates})
-        ranges = (f"id >= {load.first_id} AND id <= {load.last_id}" for load in loads)
-        rows = read_partitions(self.spark, self.path, self.schema, self.date_column, dates)
-        return rows.where(" OR ".join(["false", *ranges]))
+        return read_partitions(self.spark, self.path, self.schema, self.date_column, dates).where(added_by(*loads))
+
+    def latest(self) -> Load | None:
+        """The last load, unless there is none or it is unfinished."""
+        return None if self._unfinished() else _read_load(self._latest_marker)
 
     def finished(self, name: str) -> Load | None:
         """The load of that name, if it ran to its end."""
         return _read_load(self._finished_marker(name))
 
-    def started(self, name: str) -> bool:
-        """Whether the load of that name has taken ids, finished or not."""
+    def started(self, name: str) -> Load | None:
+        """The load of that name, if it has taken its ids, finished or not."""
         load = self.finished(name) or self._unfinished()
-        return load is not None and load.name == name
+        return load if load and load.name == name else None
 
     def create_from(self, rows: DataFrame) -> None:
         """Start a table that does not exist yet with rows that keep the ids they have."""
@@ -78,36 +90,49 @@ class NumberedTable:
                 shifted = shifted.join(self.rows_of(load).select("id"), "id", "left_anti")
             append_rows(shifted, self.path, self.date_column)
 
-        return self._load(rows, name, write)
+        return self._load(rows, name, write, appends=True)
 
     def replace_dates(self, rows: DataFrame, name: str) -> Load:
         """Like `append`, but the rows take the place of all stored rows of their dates. No id is reused."""
         return self._load(rows, name, lambda shifted, *_: replace_partitions(shifted, self.path, self.date_column))
 
-    def _load(self, rows: DataFrame, name: str, write: Callable[[DataFrame, Load, bool], None]) -> Load:
+    def replace_rows(
+        self, rows: DataFrame, name: str, dates: Iterable[date], survivors: Callable[[DataFrame], DataFrame]
+    ) -> Load:
+        """Like `append`, but of the stored rows of `dates` and of the rows' own dates only the `survivors` stay."""
+
+        def write(shifted: DataFrame, load: Load, _: bool) -> None:
+            def change(stored: DataFrame) -> DataFrame:
+                return survivors(stored.where(~added_by(load))).unionByName(shifted)
+
+            rewrite_dates(self.spark, self.path, self.schema, self.date_column, [*dates, *load.dates], change)
+
+        return self._load(rows, name, write)
+
+    def _load(
+        self, rows: DataFrame, name: str, write: Callable[[DataFrame, Load, bool], None], appends: bool = False
+    ) -> Load:
         if load := self.finished(name):
             return load
-        load, resumed = self._reserve_ids(rows, name)
+        load, resumed = self._reserve_ids(rows, name, appends)
         shifted = rows.withColumn("id", F.col("id") + (load.first_id - 1))
         write(conform(shifted, self.schema), load, resumed)
         self._finished_marker(name).write_json(asdict(load))
         return load
 
-    def _reserve_ids(self, rows: DataFrame, name: str) -> tuple[Load, bool]:
+    def _reserve_ids(self, rows: DataFrame, name: str, appends: bool) -> tuple[Load, bool]:
         """The ids for a load, and whether an earlier attempt had reserved them."""
         sizes = dict(rows.groupBy(self.date_column).count().collect())
-        unfinished = self._unfinished()
-        first_id = unfinished.first_id if unfinished else self._last_id() + 1
-        load = Load(name, first_id, first_id + sum(sizes.values()) - 1, sorted(map(str, sizes)))
-        if not unfinished:
-            self._latest_marker.write_json(asdict(load))
-        elif load != unfinished:
-            raise UnfinishedLoadError(f"load {unfinished.name!r} into {self.path} must be repeated first")
-        return load, unfinished is not None
-
-    def _last_id(self) -> int:
+        count, dates = sum(sizes.values()), sorted(map(str, sizes))
+        if unfinished := self._unfinished():
+            if (name, count, dates) != (unfinished.name, unfinished.rows, unfinished.dates):
+                raise UnfinishedLoadError(f"load {unfinished.name!r} into {self.path} must be repeated first")
+            return unfinished, True
         latest = _read_load(self._latest_marker)
-        return latest.last_id if latest else self.read().agg(F.max("id")).first()[0] or 0
+        last_id = latest.last_id if latest else self.read().agg(F.max("id")).first()[0] or 0
+        load = Load(name, last_id + 1, last_id + count, dates, latest.name if latest and appends else None)
+        self._latest_marker.write_json(asdict(load))
+        return load, False
 
     def _unfinished(self) -> Load | None:
         latest = _read_load(self._latest_marker)

@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.storage import NewFolder
 from rollbook.sources.tables import write_table
 
+_LOCAL_FOLDER_SETTING = "spark.rollbook.localScratchDir"
+# A property of the current thread, which the threads that a job starts inherit.
+_SCOPE_PROPERTY = "rollbook.scratchScope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`. Only a local session may go without and gets a temporary one."""
@@ -17,19 +23,36 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
-    return context.getCheckpointDir()
+    if not spark.conf.get(_LOCAL_FOLDER_SETTING, None):
+        spark.conf.set(_LOCAL_FOLDER_SETTING, tempfile.mkdtemp(prefix="rollbook-"))
+    return spark.conf.get(_LOCAL_FOLDER_SETTING)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, every scratch folder that was made inside it.
+
+    DataFrames that jobs return may read from those folders, so use them up within the block.
+    """
+    outer = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    with Scratch(spark, "scope") as folder:
+        spark.sparkContext.setLocalProperty(_SCOPE_PROPERTY, folder.path)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 class Scratch(NewFolder):
     """A new folder inside the shared one.
 
     A job that writes its results elsewhere uses it in a `with` block, which removes it. Where a
-    returned DataFrame still reads from it, it is left to the shared folder's retention policy.
+    returned DataFrame still reads from it, it lasts until the end of the caller's `scratch_scope`.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, shared_folder(spark), f"rollbook-{purpose}")
+        parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
+        super().__init__(spark, parent, f"rollbook-{purpose}")
 
     def hold(self, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """Compute the rows once and return them as a table that can be read any number of times."""

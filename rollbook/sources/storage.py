@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -35,12 +35,15 @@ class Location:
         """Like `exists` for a path that is a glob pattern."""
         return bool(self._system.globStatus(self._path))
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files here or below here, and their bytes."""
-        if not self.exists():
-            return 0, 0
-        summary = self._system.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+    def file_sizes(self) -> Iterator[int]:
+        """The bytes of each file here or below here. A folder is listed only when the walk gets to it."""
+        waiting = [self._path] if self.exists() else []
+        while waiting:
+            for status in self._system.listStatus(waiting.pop()):
+                if status.isDirectory():
+                    waiting.append(status.getPath())
+                else:
+                    yield status.getLen()
 
     def names(self) -> list[str]:
         """The sorted names in this folder."""

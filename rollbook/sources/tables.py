@@ -3,6 +3,7 @@
 import secrets
 from collections.abc import Callable, Iterable
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -47,8 +48,8 @@ def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
     Meant for scans that are followed by much work per row. Larger inputs are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files, size = Location(rows.sparkSession, path).usage()
-    return rows.repartition(cores, key) if 0 < files < cores and size < cores * _SPLIT_BYTES else rows
+    sizes = list(islice(Location(rows.sparkSession, path).file_sizes(), cores))
+    return rows.repartition(cores, key) if 0 < len(sizes) < cores and sum(sizes) < cores * _SPLIT_BYTES else rows
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -113,27 +114,33 @@ def write_by_outcome(rows: DataFrame, path: str, accepted: str) -> DataFrame:
     return write_table(judged, path, "outcome")
 
 
-def merge_partitions(
-    updates: DataFrame, path: str, partition: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+def rewrite_dates(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    partition: str,
+    dates: Iterable[date | str],
+    change: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Rewrite only the partitions that `updates` touch, as `merge(stored, updates)`.
+    """Replace the rows of some dates with `change(rows)`, which may leave a date without any.
 
-    The updates must have the table's schema, and are read twice. Spark swaps a partition by deleting
-    it first, so the merged rows are saved beforehand; if the swap is cut off, the next merge redoes it.
+    Spark swaps a partition by deleting it first, so the new rows are saved beforehand; if the swap is
+    cut off, the next rewrite redoes it.
     """
-    spark = updates.sparkSession
     swapping = Location(spark, f"{path}/_swapping.json")
 
-    def swap_in(saved: str) -> None:
-        replace_partitions(spark.read.schema(updates.schema).parquet(f"{path}/{saved}/rows"), path, partition)
+    def swap_in(saved: str, dates: list[str]) -> None:
+        rows = Location(spark, f"{path}/{saved}/rows")
+        replace_partitions(read_table(spark, rows.path, schema), path, partition)
+        for emptied in (f"{partition}={day}" for day in dates if not (rows / f"{partition}={day}").exists()):
+            conform(spark.range(0), schema).drop(partition).write.parquet(f"{path}/{emptied}", "overwrite")
         swapping.write_json(None)
 
     if cut_off := swapping.read_json():
-        swap_in(cut_off)
-    if touched := [row[0] for row in updates.select(partition).distinct().collect()]:
-        work = NewFolder(spark, path, "_merged")
-        stored = read_partitions(spark, path, updates.schema, partition, touched)
-        merge(stored, updates).write.parquet(f"{work.path}/rows")
-        swapping.write_json(work.name)
-        swap_in(work.name)
+        swap_in(**cut_off)
+    if dates := sorted(set(map(str, dates))):
+        work = NewFolder(spark, path, "_rewritten")
+        write_table(change(read_partitions(spark, path, schema, partition, dates)), f"{work.path}/rows", partition)
+        swapping.write_json({"saved": work.name, "dates": dates})
+        swap_in(work.name, dates)
         work.remove()

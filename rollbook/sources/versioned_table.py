@@ -1,19 +1,22 @@
-"""An aggregate table that is written anew for each load and switched over in one step."""
+"""A table made of folders that never change, with one small marker that names the current ones."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.sources.storage import Location, NewFolder
-from rollbook.sources.tables import conform, read_table
+from rollbook.sources.tables import conform
 
-_VERSIONS_KEPT = 10
+_RETIRED_KEPT = 9
 
 
 class VersionedTable:
-    """Running totals must never take a load twice, so one marker names both the data and its loads.
+    """Each version is a stack of layers, and the marker switches to it in one step.
 
-    Earlier versions only serve readers that are under way. A run keeps the last ten that it wrote
-    and leaves those of other runs alone.
+    Running totals must never take a load twice, so the same marker names the loads that they include.
+    Replaced layers only serve readers that are under way. A run removes those that it wrote itself,
+    but for the last few, and leaves those of other runs alone; `retired` lists them for housekeeping.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -24,22 +27,41 @@ class VersionedTable:
         self._written: list[NewFolder] = []
 
     def read(self) -> DataFrame:
-        """The current version, which is empty before the first one is published."""
-        return read_table(self.spark, f"{self.path}/{self._current()['folder']}", self.schema)
+        """The rows of all current layers, of which there are none before the first is published."""
+        return self._read(self._current()["layers"])
+
+    def layers(self) -> list[DataFrame]:
+        """The current layers, oldest first."""
+        return [self._read([layer]) for layer in self._current()["layers"]]
+
+    def layer_bytes(self) -> list[int]:
+        """The size of each current layer."""
+        return [layer["bytes"] for layer in self._current()["layers"]]
 
     def loads(self) -> list[str]:
-        """The names of the loads that the current version includes, oldest first."""
+        """The names that the current version was published with."""
         return self._current()["loads"]
 
-    def publish(self, rows: DataFrame, load: str) -> None:
-        """Make the rows the current version, and note that they include `load`."""
-        loads = [*(name for name in self.loads() if name != load), load]
-        folder = NewFolder(self.spark, self.path, f"version-{len(loads):06d}")
+    def publish(self, rows: DataFrame, loads: Sequence[str] = (), keep_layers: int = 0) -> None:
+        """Put the rows on top of the oldest `keep_layers` layers, in place of all others."""
+        folder = NewFolder(self.spark, self.path, "layer")
         conform(rows, self.schema).write.parquet(folder.path)
-        self._marker.write_json({"folder": folder.name, "loads": loads})
+        layers = [*self._current()["layers"][:keep_layers], {"folder": folder.name, "bytes": sum(folder.file_sizes())}]
+        self._marker.write_json({"layers": layers, "loads": list(loads)})
         self._written.append(folder)
-        if len(self._written) > _VERSIONS_KEPT:
-            self._written.pop(0).remove()
+        replaced = [own for own in self._written if all(own.name != layer["folder"] for layer in layers)]
+        for own in replaced[:-_RETIRED_KEPT]:
+            self._written.remove(own)
+            own.remove()
+
+    def retired(self) -> list[str]:
+        """The folders that the current version does not use. While a job writes, its new layer is among them."""
+        current = {layer["folder"] for layer in self._current()["layers"]}
+        names = Location(self.spark, self.path).names() if current else []
+        return [f"{self.path}/{name}" for name in names if name.startswith("layer-") and name not in current]
+
+    def _read(self, layers: Sequence[dict]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{layer['folder']}" for layer in layers))
 
     def _current(self) -> dict:
-        return self._marker.read_json() or {"folder": "none", "loads": []}
+        return self._marker.read_json() or {"layers": [], "loads": []}

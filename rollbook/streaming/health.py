@@ -37,9 +37,9 @@ def start_monitoring(responses: DataFrame, path: str, checkpoint: str, every: st
     """
     table = VersionedTable(responses.sparkSession, path, HOURLY_HEALTH)
 
-    def publish(changed: DataFrame, name: str) -> None:
+    def publish(changed: DataFrame, _: str) -> None:
         # Counts only grow, so an hour's newer row is the one with more responses.
-        table.publish(latest_per_key(changed.unionByName(table.read()), ["window_start"], ["responses"]), name)
+        table.publish(latest_per_key(changed.unionByName(table.read()), ["window_start"], ["responses"]))
 
     return start_batches(hourly_health(responses), checkpoint, publish, every, "update")
 

@@ -1,42 +1,15 @@
 """Streams that keep the five reports and their archive up to date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.plans.archive.archiving import archive_files
-from rollbook.plans.reports.tallies import add_up, grand_tallies, report_cells, row_tallies, tally_schema
-from rollbook.rules import STANDARD_RULES, ReportRules
+from rollbook.plans.reports.live import LiveReports
+from rollbook.plans.reports.tallies import add_up, row_tallies
 from rollbook.sources.numbered_table import NumberedTable
-from rollbook.sources.versioned_table import VersionedTable
 from rollbook.streaming.batches import start_batches
 
 
-class LiveReports:
-    """The published state of the five reports. Readers always see all five as of the same batch."""
-
-    def __init__(self, spark: SparkSession, path: str, rules: ReportRules = STANDARD_RULES):
-        self.rules = rules
-        self._tallies = VersionedTable(spark, path, tally_schema(rules))
-
-    def includes(self, name: str) -> bool:
-        """Whether something was published under this name."""
-        return name in self._tallies.loads()
-
-    def read(self) -> DataFrame:
-        """One row (report, label, gender, total) per number in the reports."""
-        tallies = self._tallies.read()
-        return report_cells(tallies if self._tallies.loads() else grand_tallies(tallies, self.rules), self.rules)
-
-    def add(self, users: DataFrame, name: str) -> None:
-        """Count further rows on top of what is published, once per `name`."""
-        if not self.includes(name):
-            self.publish(self._tallies.read().unionByName(row_tallies(users, self.rules)), name)
-
-    def publish(self, tallies: DataFrame, name: str) -> None:
-        """Publish the sum of these tallies in place of the earlier ones."""
-        self._tallies.publish(grand_tallies(tallies, self.rules), name)
-
-
 def start_reporting(
     users: DataFrame, reports: LiveReports, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:

@@ -5,31 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.model import PASSWORD
-from rollbook.operators.groups import distinct_dates
-from rollbook.plans.reports.tallies import row_tallies
+from rollbook.plans.reports.live import LiveReports
 from rollbook.plans.users.current import CurrentUsers
 from rollbook.plans.users.loading import UserLoader
 from rollbook.sources.tables import append_rows, cluster_by, read_partitions
 from rollbook.streaming.batches import start_batches
-from rollbook.streaming.reports import LiveReports
+
+# So many ids make a hash table of some tens of megabytes.
+_BROADCAST_IDS = 2_000_000
 
 
 def start_loading(
     responses: DataFrame, loader: UserLoader, reports: LiveReports, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Load responses as they land and refresh the five reports over all loads so far.
-
-    A batch only adds its own users if the reports stood at the id before them. Otherwise, at the start
-    or after another job has written to the table, it counts the whole table.
-    """
+    """Load responses as they land and refresh the five reports over all loads so far."""
 
     def load(batch: DataFrame, name: str) -> None:
-        added = loader.append(batch, name)
-        before, after = f"up-to-id-{added.first_id - 1}", f"up-to-id-{added.last_id}"
-        if reports.includes(before):
-            reports.add(loader.table.rows_of(added), after)
-        else:
-            reports.publish(row_tallies(loader.table.read(), reports.rules), after)
+        loader.append(batch, name)
+        reports.refresh(loader.table)
 
     return start_batches(responses, checkpoint, load, every)
 
@@ -43,14 +36,27 @@ def start_deduplicating(records: DataFrame, path: str, checkpoint: str, every: s
     """Append each `record_id` once, without its password, to a table divided by load date.
 
     A repeat may come at any time, so no watermark could ever clear a state store. But it repeats its
-    load date too, so a batch is simply checked against the ids that the table has for those dates.
+    load date too, so the table itself can tell what was delivered; see `first_deliveries`.
     """
 
     def append_new(batch: DataFrame, _: str) -> None:
-        dates = distinct_dates(batch, "load_date")
-        stored = read_partitions(batch.sparkSession, path, batch.schema, "load_date", dates)
-        new = batch.dropDuplicates(["record_id"]).join(stored.select("record_id"), "record_id", "left_anti")
-        append_rows(cluster_by(new, "load_date"), path, "load_date")
+        append_rows(cluster_by(first_deliveries(batch, path), "load_date"), path, "load_date")
 
     public = records.withColumn("person", F.col("person").dropFields(PASSWORD.path))
     return start_batches(public, checkpoint, append_new, every)
+
+
+def first_deliveries(batch: DataFrame, path: str) -> DataFrame:
+    """One row for each `record_id` of the batch that the table at `path` lacks.
+
+    Only the batch's dates and range of ids are read from the table. Its ids are sent to those scans, so
+    no stored id is shuffled unless the batch is itself too large for that.
+    """
+    count, low, high, dates = batch.selectExpr(
+        "count(*)", "min(record_id)", "max(record_id)", "collect_set(load_date)"
+    ).first()
+    stored = read_partitions(batch.sparkSession, path, batch.schema, "load_date", dates).select("record_id")
+    known = stored.where(F.col("record_id").between(low, high))
+    if count <= _BROADCAST_IDS:
+        known = F.broadcast(known.join(F.broadcast(batch.select("record_id")), "record_id", "left_semi"))
+    return batch.join(known, "record_id", "left_anti").dropDuplicates(["record_id"])

@@ -8,7 +8,6 @@ import duckdb
 import pyarrow.parquet as pq
 
 import rollbook
-from tests.support.made_up import SCHEMAS
 
 
 def table(data_dir, name):
@@ -26,8 +25,8 @@ def assert_rows(frame, expected):
 def run_sql(statement, data_dir):
     """The column names and rows that DuckDB gives over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
         result = database.sql(statement)
         return result.columns, result.fetchall()
 

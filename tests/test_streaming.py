@@ -9,6 +9,7 @@ import pytest
 from rollbook.functions.passwords import TRIAL_COST
 from rollbook.model import DELIVERIES, RESPONSES, USERS
 from rollbook.plans.archive.archiving import archive_table
+from rollbook.plans.reports.live import LiveReports
 from rollbook.plans.reports.tallies import all_reports
 from rollbook.plans.snapshots import landing
 from rollbook.plans.snapshots.quarantine import read_quarantine
@@ -18,7 +19,7 @@ from rollbook.sources.tables import read_users
 from rollbook.sources.text_files import read_report_files
 from rollbook.streaming.batches import watch_table
 from rollbook.streaming.health import read_health, start_monitoring
-from rollbook.streaming.reports import LiveReports, start_archiving, start_reporting
+from rollbook.streaming.reports import start_archiving, start_reporting
 from rollbook.streaming.users import start_deduplicating, start_loading, start_merging
 from tests.support.compare import assert_rows, parquet_text, table
 from tests.support.made_up import PASSWORD, day, delivery, document, frame, record, response, user, write_file

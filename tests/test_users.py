@@ -1,7 +1,6 @@
 """Cleaning, comparing, linking and profiling stored users, and flattening delivered records."""
 
 import random
-import shutil
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,6 +8,7 @@ import pytest
 from rollbook.model import DELIVERIES, TEXT, USER_FIELDS, USERS
 from rollbook.plans.users import cleaning, deliveries, history, identities, profile
 from rollbook.plans.users.current import CurrentUsers
+from rollbook.sources.storage import Location
 from rollbook.sources.tables import read_input, read_table, read_users
 from tests.support import by_hand
 from tests.support.compare import as_if_large, assert_rows, parquet_text, table
@@ -62,29 +62,34 @@ def test_merging_again_changes_nothing(spark, odd_dir, tmp_path):
     assert "users_password" not in current.read().columns and PASSWORD not in parquet_text(tmp_path)
 
 
-def test_a_merge_that_dies_while_swapping_buckets_loses_nobody(spark, tmp_path, monkeypatch):
-    current = CurrentUsers(spark, f"{tmp_path}/current", buckets=1)
+def test_a_merge_that_dies_before_its_switch_shows_nothing_and_loses_nobody(spark, tmp_path, monkeypatch):
+    current = CurrentUsers(spark, f"{tmp_path}/current")
     current.create_from(frame(spark, [user(1, 1), user(2, 2)], USERS))
     records = frame(spark, [delivery(1, users_id=3)], DELIVERIES)
 
-    def die_after_deleting(*_):
-        shutil.rmtree(tmp_path / "current/bucket=0")
+    def die(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr("rollbook.sources.tables.replace_partitions", die_after_deleting)
+        patch.setattr(Location, "write_json", die)
         current.merge(records)
+    assert current.read().count() == 2
     current.merge(records)
     assert_rows(current.read().select("users_id", "action"), [(1, "kept"), (2, "kept"), (3, "inserted")])
 
 
-def test_a_small_merge_rewrites_only_its_bucket_of_the_original_layout(spark, tmp_path):
-    CurrentUsers(spark, f"{tmp_path}/current", 7).create_from(frame(spark, [user(n, n) for n in range(50)], USERS))
-    current = CurrentUsers(spark, f"{tmp_path}/current", 1000)
-    files = set(tmp_path.rglob("*.parquet"))
-    current.merge(frame(spark, [delivery(1, users_id=3, role="admin")], DELIVERIES))
-    assert len({file.parent for file in files ^ set(tmp_path.rglob("*.parquet"))}) == 1
-    assert_rows(current.read().groupBy("action", "users_role").count(), [("kept", None, 49), ("updated", "admin", 1)])
+def test_small_merges_and_their_compaction_never_rewrite_the_bulk_of_the_table(spark, tmp_path):
+    current = CurrentUsers(spark, str(tmp_path), max_layers=2)
+    current.create_from(frame(spark, [user(n, n, email=str(n**9)) for n in range(20_000)], USERS))
+    bulk = set(tmp_path.rglob("*.parquet"))
+    for n, users_id in enumerate([3, -1, -2, -1]):
+        current.merge(frame(spark, [delivery(n, users_id, role=f"role {n}")], DELIVERIES))
+    added = set(tmp_path.rglob("*.parquet")) - bulk
+    assert all(file.exists() for file in bulk) and spark.read.parquet(*map(str, added)).count() < 20
+    expected = [("kept", None, 19_999), ("updated", "role 0", 1), ("inserted", "role 2", 1), ("updated", "role 3", 1)]
+    assert_rows(current.read().groupBy("action", "users_role").count(), expected)
+    current.compact()
+    assert_rows(current.read().groupBy("action", "users_role").count(), expected)
 
 
 def test_the_cleaned_table_keeps_whole_rows_and_has_no_copies_left(spark, odd_dir, tmp_path):
