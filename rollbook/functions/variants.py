@@ -1,7 +1,8 @@
 """SQL expressions over JSON held as variants. Arguments and results are SQL text.
 
 A variant tells an absent key (SQL null) from a JSON null and keeps the kind of every value, which
-a declared JSON schema cannot do. Numbers lose trailing zeros: 2.0 reads as 2.
+a declared JSON schema cannot do. As text, an integer keeps its digits and any other number is
+spelled as its nearest double: 1.50 as 1.5, 1e2 as 100.0 and 0.00001 as 1.0E-5.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,66 @@ from rollbook.functions.sql import literal, parse_number, text_array
 
 # Levels that `leaves` spells out. Deeper values are rare and take a slower loop.
 _UNROLLED_LEVELS = 5
-# Spark's JSON parser refuses anything nested deeper than this.
-_PARSER_DEPTH = 1000
+# Spark's variant functions recurse, and from some 800 levels on they would take the executor down.
+# So whatever lies deeper than this is folded into an object whose only key holds it as JSON text.
+_PARSED_LEVELS = 300
+FOLDED = "(nested too deeply)"
+# The schemas of numbers written with a point. Integers are decimals only from 19 digits on.
+_WITH_FRACTION = r"\ADECIMAL\((?!(19|[23][0-9]),0)"
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_NO_LIMIT = 2**31 - 1
+
+
+def parse_values(text: str) -> str:
+    """The elements of the JSON array in a text as variants, or null if it is not valid.
+
+    Strings and numbers may be of any length, and values of any depth; see `FOLDED`.
+    """
+    skimmed = _from_json("""concat('{"_":', refused, ',"valid":true}')""", "valid boolean", _NO_LIMIT)
+    folded = _from_json(_fold_deep_values("refused"), "array<variant>", _PARSED_LEVELS + 1)
+    second_try = f"transform(array({text}), refused -> IF({skimmed}.valid, {folded}, NULL))[0]"
+    return f"coalesce({_from_json(text, 'array<variant>', _PARSED_LEVELS)}, {second_try})"
+
+
+def _from_json(text: str, schema: str, depth: int) -> str:
+    strict = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+    limits = f"'maxStringLen', '{_NO_LIMIT}', 'maxNumLen', '{_NO_LIMIT}', 'maxNestingDepth', '{depth}'"
+    return f"from_json({text}, '{schema}', map({strict}, {limits}))"
+
+
+def _fold_deep_values(text: str) -> str:
+    """Count the brackets of valid JSON to find where it goes below the parsed levels and comes back."""
+    up_to_bracket = literal(rf'(?:"{_IN_STRING}"|[^"\[\]{{}}]++)*+[\[\]{{}}]')
+    runs = f"regexp_extract_all({text}, {up_to_bracket}, 0)"
+    piece = f"substr({text}, cut + 1, coalesce(get(seen.cuts, n + 1), seen.at) - cut)"
+    return f"""aggregate(
+        transform({runs}, run -> struct(length(run) AS size, int(right(run, 1) IN ('[', '{{')) AS opens)),
+        struct(0 AS at, 0 AS depth, array(0) AS cuts),
+        (seen, run) -> struct(
+            seen.at + run.size AS at,
+            seen.depth + 2 * run.opens - 1 AS depth,
+            IF(seen.depth + run.opens - 1 = {_PARSED_LEVELS},
+                concat(seen.cuts, array(seen.at + run.size - run.opens)), seen.cuts) AS cuts),
+        seen -> array_join(
+            transform(seen.cuts, (cut, n) -> IF(n % 2 = 0, {piece}, to_json(map('{FOLDED}', {piece})))), ''))"""
+
+
+def quote_long_integers(text: str) -> str:
+    """JSON text with its integers of more than 38 digits, which a variant would round, as strings."""
+    return _quote_numbers(text, "-?[1-9][0-9]{38,}+(?![.eE])", "[0-9]{39}", "")
+
+
+def mark_extreme_numbers(text: str, mark: str) -> str:
+    """JSON text with the numbers that a variant may round or overflow as strings that start with `mark`."""
+    number = r"(?=[-.0-9]{39}|[-.0-9]++[eE][-+]?[0-9]{3})-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+    return _quote_numbers(text, number, r"[0-9](?:[.0-9]{38}|[eE][-+]?[0-9]{3,}+\s*+[,\]}])", mark)
+
+
+def _quote_numbers(text: str, number: str, sign_of_one: str, mark: str) -> str:
+    """Texts without a `sign_of_one` are spared the slower pattern, which has to step over strings."""
+    up_to_number = rf'\G((?:"{_IN_STRING}"|[^"0-9-]++|(?!{number})[-+.eE0-9]++)*+)({number})(?!\s*+:)'
+    quoted = f"""regexp_replace({text}, {literal(up_to_number)}, '$1"{mark}$2"')"""
+    return f"IF({text} RLIKE {literal(sign_of_one)}, {quoted}, {text})"
 
 
 def at(value: str, path: str) -> str:
@@ -48,7 +107,12 @@ def kind(value: str) -> str:
 
 def scalar_text(value: str) -> str:
     """The text of a scalar that is present; 'null' for a JSON null."""
-    return f"coalesce(variant_get({value}, '$', 'string'), 'null')"
+    return f"coalesce({_spelled(value)}, 'null')"
+
+
+def _spelled(value: str) -> str:
+    as_double, as_is = f"string(variant_get({value}, '$', 'double'))", f"variant_get({value}, '$', 'string')"
+    return f"IF(schema_of_variant({value}) RLIKE {literal(_WITH_FRACTION)}, {as_double}, {as_is})"
 
 
 def text(value: str, stand_ins: bool) -> str:
@@ -56,7 +120,7 @@ def text(value: str, stand_ins: bool) -> str:
     container = f"endswith(schema_of_variant({value}), '>')"
     if stand_ins:
         return f"CASE WHEN {container} THEN '' WHEN {value} IS NOT NULL THEN {scalar_text(value)} END"
-    return f"IF({container}, NULL, variant_get({value}, '$', 'string'))"
+    return f"IF({container}, NULL, {_spelled(value)})"
 
 
 def number(value: str, target: DataType, booleans: bool = False) -> str:
@@ -73,14 +137,18 @@ def integer(value: str) -> str:
     return f"IF(schema_of_variant({value}) = 'BIGINT', variant_get({value}, '$', 'bigint'), NULL)"
 
 
-def leaves(value: str, index_as: str | None = None) -> str:
+def leaves(value: str, index_as: str | None = None, without: Sequence[str] = ()) -> str:
     """All scalars and JSON nulls of an object, at any depth, as an array of (path, value).
 
     A path joins keys and zero-based array indexes with dots; `index_as` replaces every index by a
-    fixed text. Empty containers have no leaves. The result is null if the value is no object.
+    fixed text. Empty containers have no leaves, and neither have the top-level keys in `without`.
+    The result is null if the value is no object.
     """
     index = "string(i)" if index_as is None else literal(index_as)
-    return _leaves_below(_members(value), None, index, _UNROLLED_LEVELS)
+    members = _members(value)
+    if without:
+        members = f"filter({members}, member -> NOT array_contains({text_array(without)}, member.key))"
+    return _leaves_below(members, None, index, _UNROLLED_LEVELS)
 
 
 def _members(value: str) -> str:
@@ -105,11 +173,14 @@ def _leaves_below(children: str, parent: str | None, index: str, levels: int) ->
 
 
 def _leaves_by_loop(start: str, value: str, index: str) -> str:
-    """Open one level per step. A value is never deeper than it has opening brackets."""
+    """Open or unfold one level per step. A value is never deeper than it has opening brackets."""
     bracket = literal(r"[{\[]")
-    steps = f"least(regexp_count(to_json({value}), {bracket}), {_PARSER_DEPTH})"
+    steps = f"2 * regexp_count(to_json({value}), {bracket})"
     children = _children("node.value", index)
-    opened = f"transform({children}, c -> struct(concat(node.path, '.', c.key) AS path, c.value AS value))"
+    unfolded = parse_values("concat('[', string(c.value), ']')")
+    opened = f"""transform({children}, c -> IF(c.key = '{FOLDED}',
+        struct(node.path, coalesce(get({unfolded}, 0), c.value) AS value),
+        struct(concat(node.path, '.', c.key) AS path, c.value AS value)))"""
     return f"""aggregate(
         sequence(0, {steps}),
         struct({start} AS open, slice({start}, 1, 0) AS done),

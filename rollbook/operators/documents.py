@@ -10,20 +10,24 @@ from rollbook.functions.sql import identifier, literal
 from rollbook.model import TEXT, Field
 
 
-def parse_documents(documents: DataFrame, array: str = "users", values: Sequence[str] = ()) -> DataFrame:
+def parse_documents(
+    documents: DataFrame, array: str = "users", values: Sequence[str] = (), for_text: bool = False
+) -> DataFrame:
     """Parse the JSON text in `body` and add `records`, the elements of its top-level `array`, and `status`.
 
     The status is 'ok', 'empty_array', 'not_array', 'missing_array' or 'malformed'; `records` is null
     for the last three. A key that occurs twice in one object makes a document malformed. Each
-    top-level key in `values` becomes a variant column too.
+    top-level key in `values` becomes a variant column too. Jobs that turn leaves into text pass
+    `for_text`, which reads integers that are too long for a decimal as strings and so keeps their digits.
     """
     # Spark's parser ignores whatever follows the first value. So the body is parsed inside an array,
     # followed by its own hash, which is only found in second place if the body was exactly one value.
-    sealed = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-    whole = "IF(try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(body), _sealed, NULL)"
+    text = variants.quote_long_integers("body") if for_text else "body"
+    sealed = variants.parse_values(f"concat('[', {text}, ',', xxhash64(body), ']')")
+    whole = "IF(try_cast(get(_sealed, 1) AS bigint) = xxhash64(body), _sealed[0], NULL)"
 
     def top_level(key: str, kind: str = "variant") -> str:
-        return f"try_variant_get(_whole, {literal('$[0].' + key)}, '{kind}')"
+        return f"try_variant_get(_whole, {literal('$.' + key)}, '{kind}')"
 
     status = f"""CASE
         WHEN size(records) > 0 THEN 'ok'

@@ -8,18 +8,11 @@ from pyspark.sql.types import ArrayType, StructType
 
 from rollbook.functions.sql import identifier
 
-# Spark cannot plan tables much wider than this, so the jobs fail with a clear message instead.
-MAX_COLUMNS = 10_000
-
-
-class TooManyColumnsError(ValueError):
-    """The flat form of the data would have more columns than a table can."""
-
 
 def spread_structs(rows: DataFrame, separator: str = ".") -> DataFrame:
     """One column per struct leaf, at any depth and in schema order, named by its path."""
-    paths = list(_leaf_paths(rows.schema))
-    return rows.select(*(".".join(map(identifier, path)) for path in paths)).toDF(*map(separator.join, paths))
+    paths = _leaf_paths(rows.schema)
+    return rows.selectExpr(*(f"{'.'.join(map(identifier, path))} AS {identifier(separator.join(path))}" for path in paths))
 
 
 def spread_arrays(rows: DataFrame, separator: str = ".") -> DataFrame:
@@ -31,17 +24,15 @@ def spread_arrays(rows: DataFrame, separator: str = ".") -> DataFrame:
     arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
     if not arrays:
         return rows
-    longest = rows.agg(*(F.max(F.array_size(identifier(name))) for name in arrays)).first()
-    widths = {name: width or 0 for name, width in zip(arrays, longest)}
-    if sum(widths.values()) > MAX_COLUMNS:
-        raise TooManyColumnsError(f"the arrays need more than {MAX_COLUMNS} columns: {widths}")
-    columns = {}
-    for name in rows.columns:
-        if name in widths:
-            columns |= {f"{name}{separator}{n}": F.get(identifier(name), n) for n in range(widths[name])}
-        else:
-            columns[name] = identifier(name)
-    return spread_arrays(rows.select(*columns.values()).toDF(*columns), separator)
+    widths = dict(zip(arrays, rows.agg(*(F.max(F.array_size(identifier(name))) for name in arrays)).first()))
+
+    def spread(name: str) -> list[str]:
+        if name not in widths:
+            return [identifier(name)]
+        indexes = range(widths[name] or 0)
+        return [f"get({identifier(name)}, {n}) AS {identifier(f'{name}{separator}{n}')}" for n in indexes]
+
+    return spread_arrays(rows.selectExpr(*(column for name in rows.columns for column in spread(name))), separator)
 
 
 def _leaf_paths(struct: StructType, parents: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:

@@ -1,27 +1,25 @@
 """Snapshots as flat CSV, with one column per dotted path and no declared schema."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import variants
-from rollbook.functions.sql import literal, text_array
-from rollbook.model import DATE, INT, PASSWORD, TEXT, schema
+from rollbook.functions.sql import text_array
+from rollbook.model import PASSWORD
 from rollbook.operators.documents import parse_documents, unnest_or_reject
-from rollbook.operators.flatten import MAX_COLUMNS, TooManyColumnsError
 from rollbook.plans.snapshots.quarantine import rejected_payload, write_quarantine
 from rollbook.plans.snapshots.shapes import compare_with_first_record
 from rollbook.session import side_by_side
-from rollbook.sources.flat_csv import read_csv, write_csv
+from rollbook.sources.flat_csv import cells_by_column, write_csv
 from rollbook.sources.scratch import Scratch
-from rollbook.sources.tables import conform, read_responses
-
-# The headers of all dates in one export together.
-_MAX_HEADER_CELLS = 100 * MAX_COLUMNS
+from rollbook.sources.storage import Location
+from rollbook.sources.tables import read_responses
+from rollbook.sources.text_files import read_flat_files
 
 
 class UnknownColumnError(ValueError):
@@ -38,14 +36,15 @@ def export_flat(
 ) -> dict[date, str]:
     """Write each load date's records to `ETL_<date>`, in place of an earlier export, and return the folders.
 
-    A date's header is all its paths in byte order, except those at or below the `withheld` ones.
+    Records lose their `withheld` top-level keys. A date's header is all remaining paths, in byte order.
     Unusable documents, elements that are no objects and records in which two leaves share a path are
     quarantined under `name`. A `strict` export writes nothing unless each document's first record
     has all of its paths.
     """
-    if strict and (misfit := compare_with_first_record(responses).where("NOT fits").first()):
+    if strict and (misfit := compare_with_first_record(responses, withheld).where("NOT fits").first()):
         raise UnknownColumnError(f"the first record of response {misfit.response_id} lacks {misfit.unknown_paths[0]!r}")
     spark = responses.sparkSession
+    Location(spark, folder).make_folder()
     with Scratch(spark, "flat") as scratch:
         rows = scratch.hold(_flat_records(responses, withheld), partition="load_date")
         records = rows.where("reason IS NULL")
@@ -62,12 +61,10 @@ def _flat_records(responses: DataFrame, withheld: Sequence[str]) -> DataFrame:
         WHEN reason IS NOT NULL THEN reason
         WHEN leaves IS NULL THEN 'not_object'
         WHEN size(array_distinct(leaves.path)) < size(leaves) THEN 'path_collision' END"""
-    outside = (f"l.path <> {literal(path)} AND NOT startswith(l.path, {literal(path + '.')})" for path in withheld)
-    exported = " AND ".join(["true", *outside])
-    texts = f"transform(filter(leaves, l -> {exported}), l -> struct(l.path, {variants.scalar_text('l.value')}))"
+    texts = f"transform(leaves, l -> struct(l.path, {variants.scalar_text('l.value')}))"
     return (
-        unnest_or_reject(parse_documents(responses), "response_id", "load_date")
-        .selectExpr("*", f"{variants.leaves('record')} AS leaves")
+        unnest_or_reject(parse_documents(responses, for_text=True), "response_id", "load_date")
+        .selectExpr("*", f"{variants.leaves('record', without=withheld)} AS leaves")
         .withColumn("reason", F.expr(reason))
         .withColumn("payload", rejected_payload())
         .withColumn("cells", F.expr(f"IF(reason IS NULL, map_from_entries({texts}), NULL)"))
@@ -76,13 +73,11 @@ def _flat_records(responses: DataFrame, withheld: Sequence[str]) -> DataFrame:
 
 
 def _headers(records: DataFrame) -> dict[date, list[str]]:
-    """Each date's sorted paths. No more are collected than it takes to see that there are too many."""
-    paths = records.selectExpr("load_date", "explode(map_keys(cells)) AS path").distinct().take(_MAX_HEADER_CELLS + 1)
+    """Each date's sorted paths, which make one line of its files."""
+    paths = records.selectExpr("load_date", "explode(map_keys(cells)) AS path").distinct()
     headers = defaultdict(list)
-    for day, path in sorted(paths):
+    for day, path in sorted(paths.collect()):
         headers[day].append(path)
-    if len(paths) > _MAX_HEADER_CELLS or any(len(header) > MAX_COLUMNS for header in headers.values()):
-        raise TooManyColumnsError(f"an export takes {MAX_COLUMNS} paths per date and {_MAX_HEADER_CELLS} in all")
     return headers
 
 
@@ -90,37 +85,29 @@ def _write_date(records: DataFrame, day: date, header: Sequence[str], path: str)
     # Zipping with the header lines the cells up by hashing, where a lookup per column would scan the map.
     paths = text_array(header)
     aligned = f"map_values(map_zip_with(map_from_arrays({paths}, {paths}), cells, (path, name, cell) -> cell))"
-    rows = records.where(F.col("load_date") == day).selectExpr(f"{aligned} AS row")
-    write_csv(rows.selectExpr(*(f"row[{n}]" for n in range(len(header)))).toDF(*header), path)
+    write_csv(records.where(F.col("load_date") == day).selectExpr(f"{aligned} AS cells"), header, path)
 
 
-def describe_exports(spark: SparkSession, exports: Mapping[date, str]) -> DataFrame:
+def describe_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Read exports back and give, per date and column, its rows, filled and distinct cells and their bytes."""
-
-    def cells_of(day: date) -> DataFrame:
-        header, rows = read_csv(spark, exports[day])
-        indexed = rows.select(F.posexplode("cells"))
-        return indexed.selectExpr(f"DATE '{day}'", f"{text_array(header)}[pos]", "pos + 1", "nullif(col, '')")
-
-    no_cells = conform(spark.range(0), schema(load_date=DATE, path=TEXT, position=INT, cell=TEXT))
-    cells = side_by_side(spark, *(partial(cells_of, day) for day in exports))
-    column = ["load_date", "path", "position"]
+    files = read_flat_files(spark, folder).withColumnRenamed("export_date", "load_date")
+    values = cells_by_column(files, "load_date").groupBy("load_date", "position", "heading", "cell").count()
     return (
-        reduce(DataFrame.union, cells, no_cells)
-        .groupBy(*column, "cell")
-        .count()
-        .groupBy(*column)
+        values.withColumn("rows", F.expr("IF(heading, 0, count)"))
+        .groupBy("load_date", "position")
         .agg(
-            F.expr("sum(count) AS csv_rows"),
-            F.expr("sum(IF(cell IS NULL, 0, count)) AS filled"),
-            F.expr("count(cell) AS distinct_cells"),
-            F.expr("coalesce(sum(count * octet_length(cell)), 0) AS cell_bytes"),
+            F.expr("collect_list(IF(heading, cell, NULL))[0] AS path"),
+            F.expr("sum(rows) AS csv_rows"),
+            F.expr("sum(IF(cell = '', 0, rows)) AS filled"),
+            F.expr("count_if(NOT heading AND cell <> '') AS distinct_cells"),
+            F.expr("sum(rows * octet_length(cell)) AS cell_bytes"),
         )
+        .selectExpr("load_date", "path", "* EXCEPT (load_date, path)")
     )
 
 
 def export_flat_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each day's snapshots as flat CSV without passwords, and describe the files' columns."""
     folder = Scratch(spark, "flat-export").path
-    exports = export_flat(read_responses(spark, data_dir), f"{folder}/flat", f"{folder}/quarantine", "export")
-    return describe_exports(spark, exports)
+    export_flat(read_responses(spark, data_dir), f"{folder}/flat", f"{folder}/quarantine", "export")
+    return describe_exports(spark, f"{folder}/flat")

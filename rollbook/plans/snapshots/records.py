@@ -1,5 +1,6 @@
 """Reading user records straight from the snapshots, without loading them."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,13 @@ def write_document_status(documents: DataFrame, path: str, expected: DataFrame |
 
 def write_json_lines(responses: DataFrame, path: str) -> None:
     """Write a line {"response_id", "pos", "load_date", "record"} per record into a new folder, divided by date."""
-    records = unnest(parse_documents(responses), "response_id", "load_date")
+    # Numbers that do not fit a variant pass through it as marked strings.
+    mark = uuid.uuid4().hex
+    marked = responses.withColumn("body", F.expr(variants.mark_extreme_numbers("body", mark)))
+    records = unnest(parse_documents(marked), "response_id", "load_date")
+    record = F.regexp_replace(F.to_json("record"), f'"{mark}([^"]+)"', "$1")
     template = '{"response_id":%s,"pos":%s,"load_date":"%s","record":%s}'
-    line = F.format_string(template, "response_id", "pos", F.col("load_date").cast(TEXT), F.to_json("record"))
+    line = F.format_string(template, "response_id", "pos", F.col("load_date").cast(TEXT), record)
     records.select(line, "load_date").write.partitionBy("load_date").text(path)
 
 
@@ -99,7 +104,8 @@ def unnest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_users(spark: SparkSession, data_dir: str, fields: Sequence[Field] = PUBLIC_FIELDS) -> DataFrame:
     """Give every record typed columns for analysis, with true nulls and without its password."""
-    return project_fields(unnest_objects(parse_documents(read_responses(spark, data_dir)), "response_id"), fields)
+    parsed = parse_documents(read_responses(spark, data_dir), for_text=True)
+    return project_fields(unnest_objects(parsed, "response_id"), fields)
 
 
 def coerce_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The shape of records that have no declared schema, and how it differs and changes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ _LEAF_KINDS = ("boolean", "null", "number", "string")
 
 def leaf_rows(responses: DataFrame) -> DataFrame:
     """One row (response_id, pos, path, value) per leaf of every record, without a shuffle."""
-    records = unnest(parse_documents(responses), "response_id")
+    records = unnest(parse_documents(responses, for_text=True), "response_id")
     leaves = records.selectExpr("response_id", "pos", f"inline({variants.leaves('record')})")
     return leaves.withColumn("value", F.expr(variants.scalar_text("value")))
 
@@ -70,11 +72,11 @@ def _count_shapes(responses: DataFrame) -> DataFrame:
     )
 
 
-def compare_with_first_record(responses: DataFrame) -> DataFrame:
-    """For each usable document, how its records deviate from the paths of its first one."""
+def compare_with_first_record(responses: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """For each usable document, how its records deviate from the paths of its first one, `without` some keys."""
 
     def paths(record: str) -> str:
-        return f"array_distinct(coalesce({variants.leaves(record)}.path, array()))"
+        return f"array_distinct(coalesce({variants.leaves(record, without=without)}.path, array()))"
 
     documents = parse_documents(responses).selectExpr("response_id", "records", f"{paths('get(records, 0)')} AS header")
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.passwords import DEFAULT_COST, TRIAL_COST, bcrypt_hash, is_hashable
-from rollbook.functions.sql import identifier
+from rollbook.functions.sql import identifier, text_array
 from rollbook.model import PASSWORD, PUBLIC_FIELDS, Field
 from rollbook.operators.flatten import spread_arrays, spread_structs
 from rollbook.operators.ordering import number_rows
@@ -55,11 +55,8 @@ def flatten_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = read_input(spark, data_dir, "user_records").select("record_id", "tag_list", "device_list")
     wide = write_table(spread_arrays(lists), Scratch(spark, "wide-lists").path)
     header = wide.columns[1:]
-    return wide.select(
-        "record_id",
-        F.lit(header).cast("array<string>").alias("header"),
-        F.array(*map(identifier, header)).cast("array<string>").alias("cells"),
-    )
+    cells = f"CAST(array({', '.join(map(identifier, header))}) AS array<string>)"
+    return wide.selectExpr("record_id", f"{text_array(header)} AS header", f"{cells} AS cells")
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,38 @@
-"""CSV folders whose cells survive a write and a read unchanged, apart from null becoming empty."""
+"""CSV folders of any width, whose cells survive a write and a read unchanged, apart from null becoming empty.
 
-from pyspark.sql import DataFrame, SparkSession
+A row is one array of cells. Spark's own CSV source would need a column in the plan for each of them.
+"""
 
-# Spark's defaults would trim cells, escape quotes with a backslash and drop NULs inside quotes.
-_DIALECT = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows as the folder's only content. Every part file starts with the header."""
-    # A lone null would make an empty line, which is no row at all.
-    null = '""' if len(rows.columns) == 1 else ""
-    rows.write.options(**_DIALECT).csv(path, "overwrite", header=True, nullValue=null)
+from rollbook.functions.delimited import join_cells, split_cells, split_rows
+from rollbook.functions.sql import text_array
+from rollbook.operators.ordering import place_in_partition
+from rollbook.sources.storage import Location
 
+# Quoted line breaks make a CSV file unsplittable, so parts are kept small enough to be read whole.
+CELLS_PER_PART = 1_000_000
 
-def read_csv(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The header of a folder written by `write_csv`, and its rows as one array column `cells`.
 
-    The names are kept apart from the rows because they may be empty or differ only in case.
-    """
-    first_row = spark.read.options(**_DIALECT).csv(path, multiLine=True)
-    header = [name or "" for name in first_row.first()]
-    rows = spark.read.options(**_DIALECT).csv(path, first_row.schema, multiLine=True, header=True, mode="FAILFAST")
-    return header, rows.selectExpr("transform(array(*), cell -> coalesce(cell, '')) AS cells")
+def write_csv(rows: DataFrame, header: Sequence[str], path: str, cells_per_part: int = CELLS_PER_PART) -> None:
+    """Write the array column `cells` as the folder's only content. Every part file starts with the header."""
+    rows_per_part = max(1, cells_per_part // len(header))
+    first_line = F.when(place_in_partition() % rows_per_part == 0, join_cells(F.expr(text_array(header))))
+    lines = rows.select(F.explode(F.array(join_cells(F.col("cells")))).alias("line"))
+    # The generator makes the tasks count the rows. Spark would count those of a local table before splitting it.
+    lines = lines.select(F.concat_ws("\n", first_line, "line").alias("line"))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", rows_per_part).text(path, "none", lineSep="\n")
+    folder = Location(rows.sparkSession, path)
+    for name in folder.names():
+        if name.endswith(".txt"):
+            (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.csv")
+
+
+def cells_by_column(files: DataFrame, *keep: str) -> DataFrame:
+    """One row per cell of the CSV texts in `body`: its `position` from 1, whether it is a `heading`, and the `cell`."""
+    lines = files.select(*keep, F.posexplode(split_rows(F.col("body"))).alias("row", "line"))
+    cells = lines.select(*keep, "row", F.posexplode(split_cells(F.col("line"))))
+    return cells.selectExpr(*keep, "pos + 1 AS position", "row = 0 AS heading", "col AS cell")

@@ -3,47 +3,63 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.ordering import number_rows
 from rollbook.sources.storage import Location, NewFolder
 
 # By default a stream passes over files that are a week older than the newest it has seen.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_DATE_AND_ID = r"_([0-9]{4}-[0-9]{2}-[0-9]{2})(?:_(-?[0-9]+))?\.[a-z]+\z"
+_DATE_AND_ID = r"_([0-9]{4}-[0-9]{2}-[0-9]{2})(?:_(-?[0-9]+)|/part-[^/]*)?\.[a-z]+\z"
 
 
 def read_snapshot_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The `data_*.json` files below a folder, one document each, as (response_id, load_date, body)."""
-    return _read_dated_files(spark, folder, "data_*.json", streaming).toDF("response_id", "load_date", "body")
+    return _dated(_read_files(spark, folder, "data_*.json", streaming)).toDF("response_id", "load_date", "body")
 
 
 def read_flat_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `ETL_*.csv` files below a folder as (file_id, export_date, body)."""
-    return _read_dated_files(spark, folder, "ETL_*.csv", False).toDF("file_id", "export_date", "body")
+    """The `ETL_*.csv` files and the parts in `ETL_*` folders below a folder as (file_id, export_date, body)."""
+    exports = _read_files(spark, folder, "*.csv", False).where("path RLIKE '/ETL_[^/]*(/part-[^/]*)?$'")
+    return _dated(exports).toDF("file_id", "export_date", "body")
 
 
 def read_report_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The `summary_*.csv` files below a folder as (file_id, report_date, body)."""
-    return _read_dated_files(spark, folder, "summary_*.csv", streaming).toDF("file_id", "report_date", "body")
+    return _dated(_read_files(spark, folder, "summary_*.csv", streaming)).toDF("file_id", "report_date", "body")
 
 
 def read_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `data_*.jsonl` files below a folder, one document per line, as (response_id, load_date, body).
 
-    Unlike a file of one document, such a file can be of any size, because Spark can split it.
+    Unlike a file of one document, such a file can be of any size, because Spark can split it. The ids
+    count the lines in the order of the files' names.
     """
-    lines = spark.read.text(folder, pathGlobFilter="data_*.jsonl", recursiveFileLookup=True)
-    named = lines.where("trim(value) <> ''").selectExpr("_metadata.file_path AS path", "value AS body")
-    return named.select(F.xxhash64("path", "body").alias("response_id"), _date_in_path().alias("load_date"), "body")
+    lines = _numbered_lines(spark.read.text(folder, pathGlobFilter="data_*.jsonl", recursiveFileLookup=True))
+    return lines.select("position", _date_in_path(), "value").toDF("response_id", "load_date", "body")
 
 
-def _read_dated_files(spark: SparkSession, folder: str, pattern: str, streaming: bool) -> DataFrame:
-    """One row per file, except that Spark passes over files of zero bytes.
+def read_url_list(spark: SparkSession, path: str) -> DataFrame:
+    """A text file, or a folder of them, with one URL per line, as (position, source_url)."""
+    return _numbered_lines(spark.read.text(path)).select("position", F.trim("value").alias("source_url"))
 
-    A file without an id in its name gets the hash of its path.
-    """
+
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """Each line that is not blank with its `path` and its `position`, from 1, however its file is split."""
+    placed = lines.where("trim(value) <> ''").selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS n", "value"
+    )
+    return number_rows(placed, ["path", "split", "n"], "position")
+
+
+def _read_files(spark: SparkSession, folder: str, pattern: str, streaming: bool) -> DataFrame:
+    """One row per file, except that Spark passes over files of zero bytes."""
     reader = spark.readStream.options(**FILES_OF_ANY_AGE) if streaming else spark.read
-    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
+def _dated(files: DataFrame) -> DataFrame:
+    """The id, date and text of each file. A file without an id in its name gets the hash of its path."""
     file_id = F.coalesce(F.regexp_extract("path", _DATE_AND_ID, 2).try_cast("bigint"), F.xxhash64("path"))
     return files.select(file_id, _date_in_path(), F.make_valid_utf8(F.col("content").cast("string")))
 

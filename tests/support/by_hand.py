@@ -48,10 +48,18 @@ def kind(value):
 
 def text(scalar):
     if isinstance(scalar, Decimal):
-        return format(scalar.normalize() + 0, "f")
+        return double_text(float(scalar))
     return scalar if isinstance(scalar, str) else json.dumps(scalar)
 
 
+def double_text(value):
+    """The shortest digits, with an exponent for magnitudes below 0.001 and from ten million."""
+    if math.isinf(value) or value == 0 or 1e-3 <= abs(value) < 1e7:
+        return repr(value).replace("inf", "Infinity")
+    digits, exponent = format(Decimal(repr(value)).normalize(), "E").split("E")
+    return f"{digits if '.' in digits else digits + '.0'}E{int(exponent)}"
+
+
 def leaves(value, index=str, path=()):
     """(path, scalar) for every leaf."""
     if isinstance(value, dict):

@@ -141,7 +141,7 @@ def _odd_responses():
         record(**{"hair.color": "Red", "hair": {"color": 5}}),
         record(**{"Email": "A", "email": "a", "año de alta": 1, "": {"": 0}, "`": "'", "a\nb,\"c": 1, "${x}": 2}),
         record(hair=None, bank="none", crypto=[], address={"coordinates": None}, gender={"a": 1}, phone=["1"]),
-        record(password=[PASSWORD], passwordHint="kept"),
+        record(password=[PASSWORD], passwordHint="kept", **{"password.changed": "kept", "password.0": "kept"}),
         record(address=None, password={"clear": PASSWORD}),
         record(company={"address": {}}),
         {"ID": 1, "password": PASSWORD},
@@ -162,7 +162,10 @@ def _odd_responses():
     pages = [(0, 2, 9), (1, 3, 9), (1, 1, 10), (6, 0, 9), (7, 2, 9), (12, 1, 3), ("4", 1, 99), (-1, 3, 9), (4, 1, 9.0)]
     for n, (skip, length, total) in enumerate(pages):
         rows.append(response(2**34 + n, document(*[record(id=n)] * length, skip=skip, total=total), feed=2))
+    spellings = ["1.50", "2.0", "1e2", "1e-5", "1e999", "0.00010", "12345678.5", "-" + "1234567890" * 4, str(2**64)]
+    spelled = (json.dumps(record(phone="§", email="1" * 40)).replace('"\\u00a7"', n) for n in spellings)
     return rows + [
+        response(2**35 - 1, f'{{"users":[{",".join(spelled)}]}}', feed=5),
         response(2**35, document(record(age=5, tags=["a"]), skip=1, total=2), on=2, feed=2, url="again", hours=60),
         response(2**35 + 1, document(record(age="5"), skip=1, total=2), on=2, feed=2, url="again", hours=9),
         response(2**35 + 2, document(record(), record(), skip=0, total=1), feed=3, url="tied"),

@@ -5,23 +5,22 @@ from collections import defaultdict
 import pytest
 
 from rollbook.model import RESPONSES, TEXT, USERS, user_fields
-from rollbook.operators.flatten import MAX_COLUMNS, TooManyColumnsError
 from rollbook.plans.exchange import flat_export, flat_import, sharing
 from rollbook.plans.snapshots.quarantine import read_quarantine
 from rollbook.sources.tables import read_input, read_responses, read_users
 from rollbook.sources.text_files import read_flat_files
 from tests.support import by_hand
 from tests.support.compare import assert_rows, parquet_text, table
-from tests.support.made_up import PASSWORD, day, document, frame, response
+from tests.support.made_up import PASSWORD, day, document, frame, record, response
 
 
 def exported_records(data_dir):
     """Per date, the header and the rows that its export must hold."""
     days = defaultdict(list)
     for r, _, item in by_hand.objects(table(data_dir, "api_responses")):
-        leaves = by_hand.leaves(item)
+        leaves = by_hand.leaves({key: value for key, value in item.items() if key != "password"})
         if len(dict(leaves)) == len(leaves):
-            days[r["load_date"]].append({p: by_hand.text(v) for p, v in leaves if p.split(".")[0] != "password"})
+            days[r["load_date"]].append({p: by_hand.text(v) for p, v in leaves})
     headers = {loaded: sorted(set().union(*cells)) for loaded, cells in days.items()}
     return {d: (header, [[c.get(p, "") for p in header] for c in days[d]]) for d, header in headers.items() if header}
 
@@ -48,10 +47,13 @@ def test_another_csv_reader_gets_every_cell_back(spark, odd_dir, tmp_path):
     assert PASSWORD not in parquet_text(tmp_path)
 
 
-def test_an_export_that_is_too_wide_fails_clearly(spark, tmp_path):
-    responses = frame(spark, [response(1, document({"readings": [0] * (MAX_COLUMNS + 1)}))], RESPONSES)
-    with pytest.raises(TooManyColumnsError):
-        flat_export.export_flat(responses, f"{tmp_path}/flat", f"{tmp_path}/rejects", "export")
+def test_a_very_wide_record_is_exported_and_imported_again_beside_others(spark, tmp_path):
+    body = document(record(id=1, email='a,"b"\n'), record(id=2, readings=list(range(25_000))))
+    flat_export.export_flat(frame(spark, [response(1, body)], RESPONSES), f"{tmp_path}/flat", f"{tmp_path}/rejects", "export")
+    readings = flat_export.describe_exports(spark, f"{tmp_path}/flat").where("path LIKE 'readings.%'")
+    assert_rows(readings.groupBy("csv_rows", "filled").count(), [(2, 1, 25_000)])
+    users = flat_import.import_flat(read_flat_files(spark, f"{tmp_path}/flat"), f"{tmp_path}/imported")
+    assert_rows(users.select("export_date", "users_id", "users_email"), [(day(0), 1, 'a,"b"\n'), (day(0), 2, None)])
 
 
 def test_a_strict_export_takes_gaps_but_no_new_paths(spark, tmp_path):

@@ -14,7 +14,8 @@ from rollbook.functions.sql import parse_number, text_array
 from rollbook.functions.text import fold, mask, redact_json_key, repair_widened_bytes, split_lines
 from rollbook.model import DOUBLE, INT, LONG
 from rollbook.operators.documents import parse_documents
-from rollbook.sources.flat_csv import read_csv, write_csv
+from rollbook.sources.flat_csv import cells_by_column, write_csv
+from rollbook.sources.text_files import read_flat_files
 from tests.support import by_hand
 from tests.support.compare import assert_rows
 from tests.support.made_up import frame, widened, widened_bytes
@@ -87,19 +88,21 @@ def test_csv_written_by_python_splits_into_its_cells(spark):
     check(spark, files, F.transform(split_rows(F.col("text")), split_cells), files.get)
 
 
-def test_csv_round_trip(spark, tmp_path):
-    cells = random_texts(CSV_PIECES)
-    rows = list(zip(cells[::2], cells[1::2]))
-    write_csv(frame(spark, rows, "a string, b string").toDF(" a", ' A"\n'), f"{tmp_path}/out")
-    header, read_back = read_csv(spark, f"{tmp_path}/out")
-    assert header == [" a", ' A"\n']
-    assert_rows(read_back, [(row,) for row in rows])
+def test_csv_round_trip_in_several_parts(spark, tmp_path):
+    cells, header = random_texts(CSV_PIECES), [" a", ' A"\n']
+    rows = [cells[n : n + 2] for n in range(0, len(cells), 2)]
+    write_csv(frame(spark, [(row,) for row in rows], "cells array<string>"), header, f"{tmp_path}/ETL_2025-02-27", 200)
+    parts = [by_hand.csv_rows(file.read_bytes().decode()) for file in tmp_path.glob("ETL_*/*.csv")]
+    assert all(part[0] == header and len(part) <= 101 for part in parts)
+    assert sorted(row for part in parts for row in part[1:]) == sorted(rows)
+    read_back = cells_by_column(read_flat_files(spark, str(tmp_path))).where("NOT heading").drop("heading")
+    assert_rows(read_back, [(n % 2 + 1, cell) for n, cell in enumerate(cells)])
 
 
 def test_a_single_column_keeps_its_blank_rows(spark, tmp_path):
-    write_csv(frame(spark, [(None,), ("",), (" ",), ("a",)], "a string"), f"{tmp_path}/out")
-    cells = read_csv(spark, f"{tmp_path}/out")[1].selectExpr("cells[0]")
-    assert_rows(cells, [("",), ("",), (" ",), ("a",)])
+    rows = frame(spark, [([cell],) for cell in (None, "", " ", "a")], "cells array<string>").coalesce(1)
+    write_csv(rows, [""], f"{tmp_path}/out")
+    assert [file.read_text() for file in tmp_path.glob("out/*.csv")] == ['""\n""\n""\n \na\n']
 
 
 def test_leaves(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.components import connected_components
-from rollbook.operators.flatten import MAX_COLUMNS, TooManyColumnsError, spread_arrays, spread_structs
+from rollbook.operators.flatten import spread_arrays, spread_structs
 from rollbook.operators.groups import over_groups
 from rollbook.operators.ordering import max_before, number_rows
 from rollbook.sources.scratch import Scratch
@@ -79,6 +79,7 @@ def test_flattening_any_nesting(spark):
     assert_rows(wide, [(1, 1, 2), (None, None, None)])
 
 
-def test_an_array_too_long_for_columns_fails_clearly(spark):
-    with pytest.raises(TooManyColumnsError):
-        spread_arrays(spark.sql(f"SELECT sequence(0, {MAX_COLUMNS}) AS readings"))
+def test_the_width_follows_the_longest_array(spark):
+    wide = spread_arrays(spark.sql("SELECT sequence(0, col1) AS readings FROM VALUES 10000, 0"))
+    assert wide.columns[-1] == "readings.10000"
+    assert_rows(wide, [list(range(10_001)), [0, *[None] * 10_000]])
