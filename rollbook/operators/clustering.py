@@ -1,22 +1,23 @@
-"""k-means that gives the same segments however the rows are ordered or divided.
+"""k-means over all points, with the same segments however the rows are ordered or divided.
 
-The starting centres are the best of many runs on a weighted sample of fixed size. Lloyd's steps
-then run over all points, one aggregate each, and usually settle after two or three.
+Ten starts run side by side. One aggregate draws the next k-means++ centre for all of them, and one
+aggregate takes a Lloyd step for all of them. Only centres and sums are collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exact_sum
+from rollbook.sources.scratch import Scratch
 
-SAMPLE_POINTS = 2_000
 _STARTS = 10
-_MAX_STEPS = 100
-# The segments have settled when no more than this share of the points would still move.
-_SETTLED_SHARE = 0.005
+_MAX_STEPS = 300
+# A start has converged when no more than this share of all rows would still change segment.
+_TOLERANCE = 0.001
 
 
 def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -30,92 +31,106 @@ def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumns(dict(zip(features, map(F.expr, scaled))))
 
 
-def cluster(points: DataFrame, features: Sequence[str], k: int, sample_points: int = SAMPLE_POINTS) -> DataFrame:
+@dataclass(frozen=True)
+class _Division:
+    """The segments around `centres`: their means, the variance that they explain, and the share that moved."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    explained: float
+    moved: float
+
+
+def cluster(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     """Add `segment`, from 0, and the `distance` to the mean of that segment.
 
-    There are `k` non-empty segments, or as many as there are distinct points. The points are read
-    once per step, so they should come from a table.
+    There are `k` non-empty segments, or as many as there are distinct points.
     """
     if k < 1:
         raise ValueError("there must be at least one segment")
-    sample, weights = _weighted_sample(points, features, max(sample_points, k))
-    if not len(sample):
-        return points.selectExpr("*", "0 AS segment", "0D AS distance")
-    centres = _best_start(sample, weights, min(k, len(sample)))
-    means, _ = _step(points, features, centres, centres)
+    # Decimal sums are exact, so they do not depend on the order of the rows.
+    masses = (f"CAST({name} * count AS decimal(38, 18)) AS mass{n}" for n, name in enumerate(features))
+    with Scratch(rows.sparkSession, "points") as scratch:
+        points = scratch.hold(rows.groupBy(*features).count().selectExpr("*", *masses))
+        k = min(k, points.count())
+        if not k:
+            return rows.selectExpr("*", "0 AS segment", "0D AS distance")
+        best = max(_converge(points, features, k), key=lambda division: division.explained)
+    return (
+        rows.selectExpr("*", f"{_flat(best.centres)} AS _centres", f"{_flat(best.means)} AS _means")
+        .selectExpr("*", f"{_nearest(features, '_centres', k)} AS segment")
+        .selectExpr("*", f"sqrt({_squared_distances(features, '_means', k)}[segment]) AS distance")
+        .drop("_centres", "_means")
+    )
+
+
+def _converge(points: DataFrame, features: Sequence[str], k: int) -> list[_Division]:
+    centres = {start: np.empty((0, len(features))) for start in range(_STARTS)}
+    before, converged = {}, []
     for _ in range(_MAX_STEPS):
-        if len(means) < len(centres):
-            centres = _refill(points, features, means, len(centres))
-            means, _ = _step(points, features, centres, centres)
-            continue
-        next_means, moving = _step(points, features, means, centres)
-        if moving <= _SETTLED_SHARE:
-            assigned = points.selectExpr("*", f"{_nearest(features, centres)} AS segment")
-            return assigned.selectExpr("*", f"sqrt({_squared_distances(features, means)}[segment]) AS distance")
-        centres, means = means, next_means
+        # This seeds the starts, and later replaces any centre that has lost all its points.
+        while lacking := {start: some for start, some in centres.items() if len(some) < k}:
+            centres |= _with_next_centre(points, features, lacking, k)
+            before = {start: division for start, division in before.items() if start not in lacking}
+        now = _step(points, features, centres, before)
+        converged += [before[start] for start in before if now[start].moved <= _TOLERANCE]
+        before = {start: one for start, one in now.items() if start not in before or one.moved > _TOLERANCE}
+        if not before:
+            return converged
+        centres = {start: division.means for start, division in before.items()}
     raise RuntimeError(f"the segments did not settle in {_MAX_STEPS} steps")
 
 
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> str:
-    def to(centre: list[float]) -> str:
-        return " + ".join(f"({name} - {at!r}D) * ({name} - {at!r}D)" for name, at in zip(features, centre))
+def _with_next_centre(
+    points: DataFrame, features: Sequence[str], centres: Mapping[int, np.ndarray], k: int
+) -> dict[int, np.ndarray]:
+    """Draw a point with odds of its rows times its squared distance, as the first in a race timed by hashes."""
+    # Repeating the centres up to k changes no distance, and lets all draws share their generated code.
+    starts = (f"struct({n}, {len(c)}, {_flat(np.resize(c, (k, len(features))))})" for n, c in centres.items())
+    odds = f"count * IF(drawn = 0, 1, array_min({_squared_distances(features, 'centres', k)}))"
+    uniform = f"(pmod(xxhash64(start, drawn, {', '.join(features)}), {2**52}) + 0.5D) / {2**52}"
+    race = points.selectExpr("*", f"inline(array({', '.join(starts)})) AS (start, drawn, centres)")
+    winners = race.groupBy("start").agg(F.max(F.array(F.expr(f"{odds} / -ln({uniform})"), *features)))
+    return {start: np.vstack([centres[start], point]) for start, (_, *point) in winners.collect()}
 
-    return f"array({', '.join(map(to, centres.tolist()))})"
 
+def _step(
+    points: DataFrame, features: Sequence[str], centres: Mapping[int, np.ndarray], before: Mapping[int, _Division]
+) -> dict[int, _Division]:
+    k = max(map(len, centres.values()))
+    starts = (f"struct({n}, {_flat(c)}, {_flat(before[n].centres if n in before else c)})" for n, c in centres.items())
+    moved = f"sum(IF(segment = {_nearest(features, 'earlier', k)}, 0, count))"
+    totals = ["sum(count)", moved, *(f"double(sum(mass{n}))" for n in range(len(features)))]
+    segments = (
+        points.selectExpr("*", f"inline(array({', '.join(starts)})) AS (start, centres, earlier)")
+        .selectExpr("*", f"{_nearest(features, 'centres', k)} AS segment")
+        .groupBy("start", "segment")
+        .agg(*map(F.expr, totals))
+    )
+    table = np.array(sorted(segments.collect()), dtype=float)
 
-def _nearest(features: Sequence[str], centres: np.ndarray) -> str:
-    distances = _squared_distances(features, centres)
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+    def division(start: int) -> _Division:
+        own = table[table[:, 0] == start]
+        sizes, moves, sums = own[:, 2:3], own[:, 3], own[:, 4:]
+        return _Division(centres[start], sums / sizes, np.sum(sums**2 / sizes), moves.sum() / sizes.sum())
 
+    return {start: division(start) for start in centres}
 
-def _step(
-    points: DataFrame, features: Sequence[str], centres: np.ndarray, previous: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The means of the non-empty segments around `centres`, and the share of points that changed segment."""
-    totals = ["count(*)", f"count_if(segment <> {_nearest(features, previous)})", *map(exact_sum, features)]
-    assigned = points.selectExpr(*features, f"{_nearest(features, centres)} AS segment")
-    table = np.array(sorted(assigned.groupBy("segment").agg(*map(F.expr, totals)).collect()), dtype=float)
-    sizes, moved, sums = table[:, 1], table[:, 2], table[:, 3:]
-    return sums / sizes[:, None], moved.sum() / sizes.sum()
-
-
-def _refill(points: DataFrame, features: Sequence[str], centres: np.ndarray, k: int) -> np.ndarray:
-    """Replace centres that lost all their points with the points farthest from any centre."""
-    while len(centres) < k:
-        gap = F.expr(f"array_min({_squared_distances(features, centres)})")
-        centres = np.vstack([centres, points.select(*features).orderBy(gap.desc(), *features).first()])
-    return centres
-
-
-def _weighted_sample(points: DataFrame, features: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points with weights, by priority sampling (Duffield, Lund and Thorup, 2007)."""
-    chance = (F.pmod(F.xxhash64(*features), F.lit(2**52)) + 1) / 2**52
-    ranked = points.groupBy(*features).count().withColumn("priority", F.col("count") / chance)
-    top = ranked.orderBy(F.desc("priority"), *features).take(size + 1)
-    table = np.array(top, dtype=float).reshape(len(top), len(features) + 2)
-    threshold = table[size, -1] if len(table) > size else 0.0
-    return table[:size, :-2], np.maximum(table[:size, -2], threshold)
-
-
-def _best_start(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The best of several k-means++ runs on the sample."""
-    random = np.random.default_rng(0)
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def one_run() -> np.ndarray:
-        centres, odds = sample[:0], weights
-        for _ in range(k):
-            centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-            odds = weights * gaps(centres).min(axis=1)
-        for _ in range(_MAX_STEPS):
-            members = (gaps(centres).argmin(axis=1) == np.arange(k)[:, None]) * weights
-            mass = members.sum(axis=1, keepdims=True)
-            means = np.divide(members @ sample, mass, out=centres.copy(), where=mass > 0)
-            if np.array_equal(means, centres):
-                break
-            centres = means
-        return centres
-
-    return min((one_run() for _ in range(_STARTS)), key=lambda centres: weights @ gaps(centres).min(axis=1))
+
+def _flat(centres: np.ndarray) -> str:
+    return f"array({', '.join(f'{value!r}D' for value in centres.ravel().tolist())})"
+
+
+def _squared_distances(features: Sequence[str], centres: str, k: int) -> str:
+    """`centres` is an array of the coordinates of `k` centres, one after another."""
+
+    def to(centre: int) -> str:
+        gaps = (f"({name} - {centres}[{n}])" for n, name in enumerate(features, centre * len(features)))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return f"array({', '.join(map(to, range(k)))})"
+
+
+def _nearest(features: Sequence[str], centres: str, k: int) -> str:
+    distances = _squared_distances(features, centres, k)
+    return f"int(array_position({distances}, array_min({distances})) - 1)"

@@ -1,7 +1,7 @@
-"""Ridge regression in one pass over the data."""
+"""Least squares with cross-validated refinements, in one pass over the data."""
 
 import itertools
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -9,29 +9,59 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exact_sum
 
+_FOLDS = 5
+# A refinement must cut the cross-validated squared error to this share, which chance seldom does.
+_CLEAR_GAIN = 0.95
 
-def fit_linear(training: DataFrame, features: Mapping[str, float], target: str) -> Column:
+
+def fit_linear(
+    training: DataFrame, features: Sequence[str], target: str, refinements: Sequence[Sequence[str]] = ()
+) -> Column:
     """Fit `target` to a constant and the SQL expressions in `features`, and return the prediction.
 
-    Each feature maps to its penalty, given as the number of training rows at which its weight is
-    about halved; 0 means plain least squares.
+    Each group of further terms in `refinements` is added if it clearly predicts unseen training rows
+    better. Nothing vouches for them beyond the range of the training features, so there the plain fit
+    is used. Predictions are null without training rows.
 
-    One aggregate gives the sums of all products, whose number depends on the features alone. They
-    are summed exactly, so the model does not depend on how the rows are divided. Predictions are
-    kept within the range of the training targets, and are null without training rows.
+    One aggregate gives the sums of all products per fold, whose number depends on the terms alone.
+    They are summed exactly, so the model does not depend on how the rows are divided.
     """
-    terms = ["1D", *features, target]
-    pairs = list(itertools.combinations_with_replacement(range(len(terms)), 2))
-    products = (exact_sum(f"({terms[i]}) * ({terms[j]})") for i, j in pairs)
-    low, high, *sums = training.selectExpr(f"min({target})", f"max({target})", *products).first()
-    if low is None:
+    terms = ["1D", *features, *itertools.chain(*refinements), target]
+    upper = np.triu_indices(len(terms))
+    products = (exact_sum(f"({terms[i]}) * ({terms[j]})") for i, j in zip(*upper))
+    totals = [products, (f"min({name})" for name in features), (f"max({name})" for name in features)]
+    fold = F.expr(f"pmod(xxhash64({', '.join(terms)}), {_FOLDS})")
+    folds = sorted(training.groupBy(fold).agg(*(F.expr(f"array({', '.join(some)})") for some in totals)).collect())
+    if not folds:
         return F.lit(None).cast("double")
-    gram = np.zeros((len(terms), len(terms)))
-    for (i, j), value in zip(pairs, sums):
-        gram[i, j] = gram[j, i] = value
-    rows = gram[0, 0]
-    variances = gram.diagonal()[:-1] / rows - (gram[0, :-1] / rows) ** 2
-    penalties = np.diag(variances * [0, *features.values()])
-    weights = np.linalg.lstsq(gram[:-1, :-1] + penalties, gram[:-1, -1], rcond=1e-10)[0].tolist()
-    estimate = " + ".join(f"{weight!r}D * ({term})" for weight, term in zip(weights, terms))
-    return F.least(F.greatest(F.expr(estimate), F.lit(low)), F.lit(high))
+    _, sums, lows, highs = map(np.array, zip(*folds))
+    grams = np.zeros((len(folds), len(terms), len(terms)))
+    grams[:, upper[0], upper[1]] = grams[:, upper[1], upper[0]] = sums
+
+    plain = chosen = list(range(1 + len(features)))
+    for group in refinements:
+        richer = chosen + [terms.index(term) for term in group]
+        if _unseen_error(grams, richer) < _CLEAR_GAIN * _unseen_error(grams, chosen):
+            chosen = richer
+
+    def estimate(used: list[int]) -> str:
+        weights = _solve(grams.sum(axis=0), used).tolist()
+        return " + ".join(f"{weights[n]!r}D * ({terms[n]})" for n in used)
+
+    ranges = zip(features, lows.min(axis=0).tolist(), highs.max(axis=0).tolist())
+    familiar = " AND ".join(f"{name} BETWEEN {low!r}D AND {high!r}D" for name, low, high in ranges)
+    return F.expr(f"IF({familiar}, {estimate(chosen)}, {estimate(plain)})")
+
+
+def _solve(gram: np.ndarray, used: list[int]) -> np.ndarray:
+    """A weight for every term: 0 for those not used, and -1 for the target, so that they sum to the residual."""
+    weights = np.zeros(len(gram))
+    weights[used], weights[-1] = np.linalg.lstsq(gram[np.ix_(used, used)], gram[used, -1], rcond=1e-10)[0], -1
+    return weights
+
+
+def _unseen_error(grams: np.ndarray, used: list[int]) -> float:
+    """The squared error of each fold under a fit to the others. Errors as small as rounding count alike."""
+    whole = grams.sum(axis=0)
+    fits = [_solve(whole - fold, used) for fold in grams]
+    return max(sum(weights @ fold @ weights for weights, fold in zip(fits, grams)), 1e-12 * whole[-1, -1])

@@ -14,16 +14,8 @@ _PLAUSIBLE_WEIGHT = "users_weight > 0 AND users_weight <= 500"
 
 # Centred on a typical adult and scaled to similar ranges, which keeps the least squares well conditioned.
 _AGE, _HEIGHT = "(users_age - 40) / 20", "(users_height - 170) / 20"
-# Curvature and gender overfit a few hundred users, so they only get their full weight on more.
-_REFINEMENT_PENALTY = 200
-_WEIGHT_FEATURES = {
-    _AGE: 0,
-    _HEIGHT: 0,
-    f"pow({_AGE}, 2)": _REFINEMENT_PENALTY,
-    f"pow({_HEIGHT}, 2)": _REFINEMENT_PENALTY,
-    "double(users_gender <=> 'male')": _REFINEMENT_PENALTY,
-    "double(users_gender <=> 'female')": _REFINEMENT_PENALTY,
-}
+_GENDER = ("double(users_gender <=> 'male')", "double(users_gender <=> 'female')")
+_CURVATURE = (f"pow({_AGE}, 2)", f"pow({_HEIGHT}, 2)")
 
 
 def predict_weights(users: DataFrame) -> DataFrame:
@@ -35,7 +27,7 @@ def predict_weights(users: DataFrame) -> DataFrame:
     current = latest_user_rows(users, [*_MEASURES, "users_gender"]).where(_PLAUSIBLE_BODY)
     split = f"IF({_PLAUSIBLE_WEIGHT}, IF(users_id % 5 = 0, 'test', 'train'), 'missing') AS split"
     people = Scratch(users.sparkSession, "weights").hold(current.selectExpr("*", split))
-    prediction = fit_linear(people.where("split = 'train'"), _WEIGHT_FEATURES, "users_weight")
+    prediction = fit_linear(people.where("split = 'train'"), [_AGE, _HEIGHT], "users_weight", [_GENDER, _CURVATURE])
     return people.select("users_id", "split", prediction.alias("predicted_weight"))
 
 

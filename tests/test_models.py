@@ -55,7 +55,7 @@ def assert_good_segments(points, segments, distances, k):
 def test_every_plausible_user_gets_a_split_and_a_finite_weight(spark, data_dir):
     predicted = models.estimate_missing_weights(spark, data_dir)
     expected = [(row["users_id"], split_of(row), True) for row in plausible_users(data_dir)]
-    assert_rows(predicted.selectExpr("users_id", "split", "predicted_weight BETWEEN 0 AND 500"), expected)
+    assert_rows(predicted.selectExpr("users_id", "split", "abs(predicted_weight) < double('inf')"), expected)
 
 
 def test_held_out_error_is_no_worse_than_a_plain_fit(spark, sample_dir):
@@ -85,13 +85,27 @@ def test_weights_that_were_stored_as_zero_null_or_nan_are_recovered(spark):
     assert np.sqrt(np.mean([(row.predicted_weight - truth[row.users_id]) ** 2 for row in unseen])) < 0.5
 
 
+@pytest.mark.parametrize("seed, noise", [(0, 5.0), (1, 1.0), (2, 0.001), (3, 12.0)])
+def test_the_error_bound_holds_for_users_unlike_any_in_training(spark, seed, noise):
+    random = np.random.default_rng(seed)
+    body = np.column_stack([np.ones(500), random.integers(20, 70, 500), random.normal(172, 8, 500)])
+    body[0], body[5] = (1, 4, 100), (1, 119, 240)
+    weights = body @ (-50, 0.1, 0.7) + random.uniform(-noise, noise, 500)
+    rows = [user(n, n, age=int(age), height=height, weight=weights[n]) for n, (_, age, height) in enumerate(body)]
+    predicted = np.array([row.predicted_weight for row in sorted(models.predict_weights(frame(spark, rows, USERS)).collect())])
+    test = np.arange(500) % 5 == 0
+    plain_fit = body @ np.linalg.lstsq(body[~test], weights[~test])[0]
+    assert np.linalg.norm((predicted - weights)[test]) <= 1.1 * np.linalg.norm((plain_fit - weights)[test])
+
+
 def test_held_out_rows_are_not_learned_from(spark):
     def predictions(*rows):
         return models.predict_weights(frame(spark, rows, USERS)).select("predicted_weight")
 
     held_out = user(5, 5, age=30, height=170.0, weight=400.0)
     assert_rows(predictions(held_out), [(None,)])
-    assert_rows(predictions(held_out, user(1, 1, age=20, height=150.0, weight=50.0)), [(50.0,), (50.0,)])
+    alike = predictions(held_out, user(1, 1, age=30, height=170.0, weight=50.0)).collect()
+    assert [weight for (weight,) in alike] == pytest.approx([50.0, 50.0])
 
 
 @pytest.mark.parametrize("data_dir", ["sample", "odd"], indirect=True)
@@ -104,16 +118,20 @@ def test_segments(spark, data_dir):
     assert_good_segments(points, segments, distances, min(5, len(np.unique(points, axis=0))))
 
 
-def test_segments_settle_on_all_points_from_a_tiny_sample(spark):
-    points = np.random.default_rng(3).normal(size=(600, 2))
-    points[:200] = (2.0, 2.0)
-    rows = cluster(frame(spark, points.tolist(), "x double, y double"), ["x", "y"], 3, sample_points=12).collect()
+def test_segments_are_fitted_on_all_of_many_points(spark):
+    points = np.random.default_rng(3).normal(size=(75_000, 2)) * (3, 1)
+    points[:25_000] = (2.0, 2.0)
+    # So few that a sample would miss them, and so far away that they must get a segment.
+    points[-3:] += 900
+    rows = cluster(frame(spark, points.tolist(), "x double, y double"), ["x", "y"], 3).collect()
     x, y, segments, distances = map(np.array, zip(*rows))
     assert_good_segments(np.column_stack([x, y]), segments, distances, 3)
+    assert np.bincount(segments).min() == 3
 
 
 def test_a_centre_that_loses_all_its_points_is_replaced(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "_best_start", lambda *_: np.array([[0.0], [500.0], [600.0]]))
+    draw, bad_starts = clustering._with_next_centre, [dict.fromkeys(range(10), np.array([[0.0], [500.0], [600.0]]))]
+    monkeypatch.setattr(clustering, "_with_next_centre", lambda *given: bad_starts.pop() if bad_starts else draw(*given))
     points = frame(spark, [(x,) for x in (0.0, 1.0, 10.0, 11.0, 30.0, 31.0)], "x double")
     segments = cluster(points, ["x"], 3).groupBy("segment", "distance").count()
     assert_rows(segments, [(segment, 0.5, 2) for segment in range(3)])
