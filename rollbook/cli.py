@@ -7,21 +7,30 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 
 from rollbook.functions.passwords import DEFAULT_COST
-from rollbook.model import ARCHIVE, RESPONSES
+from rollbook.model import ARCHIVE, USERS
 from rollbook.plans.archive import parsing
 from rollbook.plans.archive.archiving import archive_files
+from rollbook.plans.backfill import backfill
 from rollbook.plans.daily import STEPS, TABLES, Warehouse, run_daily
+from rollbook.plans.erasure import erase
 from rollbook.plans.reports import audits, breakdowns, estimates, tallies
 from rollbook.plans.reports.summary import write_summary
 from rollbook.plans.snapshots import completeness, shapes
-from rollbook.plans.snapshots.landing import fetch_responses
+from rollbook.plans.snapshots.landing import FETCHED, fetch_responses
 from rollbook.plans.users import history, identities, models, profile
 from rollbook.plans.users.loading import OnReject, UserLoader
 from rollbook.session import build_session
 from rollbook.sources.database import DatabaseTable
 from rollbook.sources.http import WEB_SCHEMES
-from rollbook.sources.scratch import Scratch
-from rollbook.sources.text_files import read_report_files, read_snapshot_files, read_snapshot_lines
+from rollbook.sources.scratch import scratch_scope
+from rollbook.sources.storage import Location
+from rollbook.sources.text_files import (
+    read_flat_files,
+    read_report_files,
+    read_snapshot_files,
+    read_snapshot_lines,
+    read_url_list,
+)
 
 # What `analyse` can compute: the warehouse table that it reads, and the job that takes that table.
 ANALYSES = {
@@ -52,20 +61,38 @@ ANALYSES = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print what it did."""
     options = _parser().parse_args(arguments)
-    print(options.run(Warehouse(build_session(), options.warehouse), options))
+    spark = build_session()
+    with scratch_scope(spark):
+        print(options.run(Warehouse(spark, options.warehouse), options))
+
+
+def _responses(warehouse: Warehouse, options: Namespace, after_id: int | None = None) -> DataFrame:
+    if options.responses:
+        return warehouse.spark.read.schema(FETCHED).parquet(options.responses)
+    urls = read_url_list(warehouse.spark, options.urls)
+    return fetch_responses(urls, options.date, options.schemes, options.tasks, after_id)
 
 
 def _daily(warehouse: Warehouse, options: Namespace) -> str:
-    reader = warehouse.spark.read
-    if options.urls:
-        responses = fetch_responses(reader.text(options.urls), options.date, options.schemes, options.tasks)
-    else:
-        responses = reader.schema(RESPONSES).parquet(options.responses)
-    choices = {"until": options.until, "on_reject": OnReject(options.on_reject), "reland": options.reland}
-    ran = run_daily(responses, warehouse.folder, options.date, options.cost, **choices)
+    ran = run_daily(
+        _responses(warehouse, options),
+        warehouse.folder,
+        options.date,
+        options.cost,
+        until=options.until,
+        on_reject=OnReject(options.on_reject),
+        reland=options.reland,
+        strict_header=options.strict_header,
+    )
     return f"{options.date}: ran {', '.join(ran) or 'nothing, as all steps were done'}"
 
 
+def _backfill(warehouse: Warehouse, options: Namespace) -> str:
+    (last_id,) = warehouse.landed([options.date]).selectExpr("max(response_id)").first()
+    load = backfill(_responses(warehouse, options, last_id), warehouse, options.name, options.cost)
+    return f"load {load.name} holds {load.rows} users"
+
+
 def _load(warehouse: Warehouse, options: Namespace) -> str:
     loader = UserLoader(warehouse.users, warehouse.quarantine, options.cost, OnReject(options.on_reject))
     read = read_snapshot_lines if options.json_lines else read_snapshot_files
@@ -75,9 +102,8 @@ def _load(warehouse: Warehouse, options: Namespace) -> str:
 
 
 def _report(warehouse: Warehouse, options: Namespace) -> str:
-    with Scratch(warehouse.spark, "report") as scratch:
-        lines = write_summary(warehouse.users.read(), warehouse.reports, options.date, scratch=scratch)
-        return f"wrote {lines.count()} lines to {warehouse.reports}"
+    lines = write_summary(warehouse.users.read(), warehouse.reports, options.date)
+    return f"wrote {lines.count()} lines to {warehouse.reports}"
 
 
 def _archive(warehouse: Warehouse, options: Namespace) -> str:
@@ -92,7 +118,7 @@ def _adopt(warehouse: Warehouse, options: Namespace) -> str:
 
 def _mirror(warehouse: Warehouse, options: Namespace) -> str:
     copies = [
-        (DatabaseTable(options.url, "users"), warehouse.users.read()),
+        (DatabaseTable(options.url, "users"), warehouse.users.read().select(*USERS.names)),
         (DatabaseTable(options.url, "summary"), warehouse.archive.read().select(*ARCHIVE.names)),
     ]
     for table, rows in copies:
@@ -103,6 +129,15 @@ def _mirror(warehouse: Warehouse, options: Namespace) -> str:
     return "the database has all rows"
 
 
+def _erase(warehouse: Warehouse, options: Namespace) -> str:
+    tables = {"stored_users": warehouse.table("users"), "api_responses": warehouse.table("raw")}
+    if Location(warehouse.spark, warehouse.flat).exists():
+        tables["flat_files"] = read_flat_files(warehouse.spark, warehouse.flat)
+    ids = warehouse.spark.read.csv(options.ids, "users_id long", mode="FAILFAST")
+    totals = erase(tables, ids, options.output).selectExpr("sum(erased)", "sum(unchecked)").first()
+    return f"the copies in {options.output} lack {totals[0] or 0} records; {totals[1] or 0} could not be checked"
+
+
 def _analyse(warehouse: Warehouse, options: Namespace) -> str:
     table, job = ANALYSES[options.analysis]
     return _deliver(job(warehouse.table(table)), options.output)
@@ -133,15 +168,25 @@ def _parser() -> ArgumentParser:
         return added
 
     daily = command("daily", _daily, "land, export, load, report and archive one day")
-    source = daily.add_mutually_exclusive_group(required=True)
-    source.add_argument("--urls", help="a text file with one URL to fetch per line")
-    source.add_argument("--responses", help="a Parquet table of responses that were fetched already")
-    today = datetime.now(timezone.utc).date()
-    daily.add_argument("--date", type=date.fromisoformat, default=today, help="the load date (default: today in UTC)")
     daily.add_argument("--until", choices=STEPS, default=STEPS[-1], help="the last step to run")
-    daily.add_argument("--reland", action="store_true", help="fetch and land again, if no user is stored yet")
-    daily.add_argument("--schemes", nargs="+", default=WEB_SCHEMES, help="the URL schemes to allow")
-    daily.add_argument("--tasks", type=int, help="how many tasks fetch (default: one per shuffle partition)")
+    daily.add_argument("--reland", action="store_true", help="start the day over, if it has stored no user")
+    daily.add_argument("--strict-header", action="store_true", help="fail on a path that a page's first record lacks")
+
+    late = command("backfill", _backfill, "merge late or refetched pages into days that are loaded already")
+    late.add_argument("--name", required=True, help="names this load; a name is only ever loaded once")
+
+    today = datetime.now(timezone.utc).date()
+    for fetching in (daily, late):
+        source = fetching.add_mutually_exclusive_group(required=True)
+        source.add_argument("--urls", help="a text file with one URL to fetch per line, in the order to load them")
+        source.add_argument("--responses", help="a Parquet table of responses that were fetched already")
+        fetching.add_argument("--date", type=date.fromisoformat, default=today, help="the load date (default: UTC today)")
+        fetching.add_argument("--schemes", nargs="+", default=WEB_SCHEMES, help="the URL schemes to allow")
+        fetching.add_argument("--tasks", type=int, help="how many tasks fetch (default: one per shuffle partition)")
+
+    erasing = command("erase", _erase, "copy the users, raw pages and flat files without some users' records")
+    erasing.add_argument("ids", help="a text file with one user id per line")
+    erasing.add_argument("--output", required=True, help="a new folder for the copies")
 
     load = command("load", _load, "load a folder of data_<date>.json files into the users table")
     load.add_argument("--json-lines", action="store_true", help="read data_<date>.jsonl, one document per line")
@@ -159,9 +204,10 @@ def _parser() -> ArgumentParser:
     sql = command("sql", _sql, f"run Spark SQL on the tables {', '.join(TABLES)}")
     sql.add_argument("statement")
 
-    for hashing in (daily, load):
+    for hashing in (daily, late, load):
         hashing.add_argument("--cost", type=int, default=DEFAULT_COST, help="the bcrypt cost (default: %(default)s)")
-        hashing.add_argument(
+    for screening in (daily, load):
+        screening.add_argument(
             "--on-reject",
             choices=[mode.value for mode in OnReject],
             default=OnReject.SKIP_RECORD.value,

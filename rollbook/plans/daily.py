@@ -12,14 +12,15 @@ from rollbook.model import DATE, INT, LONG, TEXT, schema
 from rollbook.operators.groups import distinct_dates
 from rollbook.plans.archive.archiving import archive_table
 from rollbook.plans.exchange.flat_export import export_flat
-from rollbook.plans.reports.summary import section_headers, write_summary
-from rollbook.plans.snapshots.landing import RAW_STORE, land
-from rollbook.plans.snapshots.quarantine import read_quarantine
-from rollbook.plans.users.loading import OnReject, UserLoader, users_table
+from rollbook.plans.reports.live import LiveReports
+from rollbook.plans.reports.summary import section_headers, write_tallies
+from rollbook.plans.snapshots.landing import FETCH_FAILED, PAGE, RAW_STORE, land, parse_responses
+from rollbook.plans.snapshots.quarantine import read_quarantine, write_quarantine
+from rollbook.plans.users.loading import OnReject, UserLoader, users_by_response, users_table
 from rollbook.rules import STANDARD_RULES, ReportRules
 from rollbook.session import side_by_side
-from rollbook.sources.numbered_table import NumberedTable
-from rollbook.sources.scratch import Scratch
+from rollbook.sources.numbered_table import NumberedTable, added_by
+from rollbook.sources.scratch import Scratch, scratch_scope
 from rollbook.sources.storage import Location, NewFolder
 from rollbook.sources.tables import read_input, read_partitions, read_table, read_users, replace_partitions, spread
 
@@ -44,7 +45,8 @@ class Warehouse:
         self.quarantine = f"{folder}/quarantine"
         self.reports = f"{folder}/reports"
         self.report_lines = f"{folder}/report_lines"
-        self.users = users_table(spark, f"{folder}/users")
+        self.tallies = f"{folder}/tallies"
+        self.users = users_table(spark, f"{folder}/users", traced=True)
         self.archive = archive_table(spark, f"{folder}/archive")
 
     def table(self, name: str) -> DataFrame:
@@ -57,6 +59,22 @@ class Warehouse:
         }
         return readers[name]()
 
+    def landed(self, dates: Sequence[date]) -> DataFrame:
+        """The raw store's pages of some dates."""
+        return read_partitions(self.spark, self.raw, RAW_STORE, "load_date", dates)
+
+    def attempts(self, day: date) -> list[str]:
+        """A name for each time that the run of a date was started over, and last for its current attempt."""
+        return self._attempts_marker(day).read_json() or [str(day)]
+
+    def add_attempt(self, day: date) -> None:
+        """Give the run of a date a new name, under which none of its steps has been done."""
+        earlier = self.attempts(day)
+        self._attempts_marker(day).write_json([*earlier, f"{day}-{len(earlier) + 1}"])
+
+    def _attempts_marker(self, day: date) -> Location:
+        return Location(self.spark, f"{self.folder}/_runs/{day}/attempts")
+
     def adopt(self, users: DataFrame, archive: DataFrame) -> None:
         """Start a new warehouse with an existing users table and archive. Neither appears unless both were copied."""
         targets = [Location(self.spark, table.path) for table in (self.users, self.archive)]
@@ -78,14 +96,17 @@ def run_daily(
     on_reject: OnReject = OnReject.SKIP_RECORD,
     rules: ReportRules = STANDARD_RULES,
     reland: bool = False,
+    strict_header: bool = False,
 ) -> list[str]:
     """Run the job for the responses of one load date, up to the step `until`; return the steps that ran.
 
     Each step reads only what earlier steps wrote, can be repeated, and leaves a marker when it is
     done. Calling this again therefore resumes after a failure and does nothing after a success.
-    `reland` starts over with the given responses instead, as long as no user of the run is stored.
+    `reland` starts over with the given responses instead, as long as the run has stored no user, as
+    after an outage. Its new report then takes the place of the archived one, and its failed fetches
+    stay in the quarantine. With `strict_header`, a path that a document's first record lacks fails the export.
     """
-    run = _Run(responses, Warehouse(responses.sparkSession, folder), run_date, cost, on_reject, rules)
+    run = _Run(responses, Warehouse(responses.sparkSession, folder), run_date, cost, on_reject, rules, strict_header)
     if reland:
         run.start_over()
     pending = [step for step in STEPS[: STEPS.index(until) + 1] if run.marker(step).read_json() != "done"]
@@ -101,8 +122,8 @@ def run_daily(
     return pending
 
 
-def _load_name(run_date: date) -> str:
-    return f"daily-{run_date}"
+def _load_name(attempt: str) -> str:
+    return f"daily-{attempt}"
 
 
 @dataclass(frozen=True)
@@ -115,45 +136,67 @@ class _Run:
     cost: int
     on_reject: OnReject
     rules: ReportRules
+    strict_header: bool
 
     @property
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
+    @property
+    def attempt(self) -> str:
+        return self.warehouse.attempts(self.day)[-1]
+
     def marker(self, step: str) -> Location:
-        return Location(self.spark, f"{self.warehouse.folder}/_runs/{self.day}/{step}")
+        return Location(self.spark, f"{self.warehouse.folder}/_runs/{self.attempt}/{step}")
 
     def start_over(self) -> None:
-        if self.warehouse.users.started(_load_name(self.day)):
-            raise LandingError(f"the run of {self.day} has stored users already; replace that date with a new load")
-        for step in ("export", "land"):
-            self.marker(step).write_json("withdrawn")
+        name = _load_name(self.attempt)
+        if (load := self.warehouse.users.started(name)) and load.rows or self._has_late_users():
+            raise LandingError(f"the run of {self.day} has stored users already; backfill its missing pages instead")
+        # An append that was cut off would block its table for the next attempt, so it is finished first.
+        for table, step in ((self.warehouse.users, self.load), (self.warehouse.archive, self.archive)):
+            if table.started(name):
+                step()
+        self.warehouse.add_attempt(self.day)
 
     def land(self) -> None:
         land(self.responses.where(F.col("load_date") == self.day), self.warehouse.raw)
         if not Location(self.spark, self._raw_folder).exists():
             raise LandingError(f"there are no responses for {self.day} yet")
+        failed = self.warehouse.landed([self.day]).where("error IS NOT NULL").withColumn("reason", F.lit(FETCH_FAILED))
+        write_quarantine(failed, self.warehouse.quarantine, f"fetch-{self.attempt}")
 
     def export(self) -> None:
-        export_flat(self._landed(), self.warehouse.flat, self.warehouse.quarantine, f"export-{self.day}")
+        folders = self.warehouse.flat, self.warehouse.quarantine
+        export_flat(self._received(), *folders, f"export-{self.day}", strict=self.strict_header)
 
     def load(self) -> None:
         loader = UserLoader(self.warehouse.users, self.warehouse.quarantine, self.cost, self.on_reject)
-        loader.append(self._landed(), _load_name(self.day))
+        loader.append(self._received(), _load_name(self.attempt))
 
     def report(self) -> None:
-        with Scratch(self.spark, "report") as scratch:
-            lines = write_summary(self.warehouse.users.read(), self.warehouse.reports, self.day, self.rules, scratch)
+        reports = LiveReports(self.spark, self.warehouse.tallies, self.rules)
+        reports.refresh(self.warehouse.users)
+        with scratch_scope(self.spark):
+            lines = write_tallies(reports.tallies(), self.warehouse.reports, self.day, self.rules)
             replace_partitions(lines.withColumn("run_date", F.lit(self.day)), self.warehouse.report_lines, "run_date")
 
     def archive(self) -> None:
+        archive = self.warehouse.archive
         lines = read_partitions(self.spark, self.warehouse.report_lines, REPORT_LINES, "run_date", [self.day])
         rows = lines.selectExpr("line_no AS id", "line AS registers", "run_date AS date_insert", "line_no")
-        self.warehouse.archive.append(rows, _load_name(self.day))
+        *earlier, name = map(_load_name, self.warehouse.attempts(self.day))
+        if outdated := list(filter(None, map(archive.finished, earlier))):
+            archive.replace_rows(rows, name, [self.day], lambda stored: stored.where(~added_by(*outdated)))
+        else:
+            archive.append(rows, name)
+
+    def _received(self) -> DataFrame:
+        return spread(self.warehouse.landed([self.day]).where("error IS NULL"), self._raw_folder, "response_id")
 
-    def _landed(self) -> DataFrame:
-        documents = read_partitions(self.spark, self.warehouse.raw, RAW_STORE, "load_date", [self.day])
-        return spread(documents, self._raw_folder, "response_id")
+    def _has_late_users(self) -> bool:
+        loaded = users_by_response(self.warehouse.users.read().where(F.col("date_insertion") == self.day))
+        return not loaded.join(self.warehouse.landed([self.day]), ["load_date", "response_id"], "left_semi").isEmpty()
 
     @property
     def _raw_folder(self) -> str:
@@ -162,31 +205,55 @@ class _Run:
 
 def describe_runs(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
     """What the runs of the given dates left in the warehouse, one row for each."""
-    documents = read_partitions(warehouse.spark, warehouse.raw, RAW_STORE, "load_date", dates)
-    users = _rows_of_runs(warehouse.users, dates).selectExpr("date_insertion AS load_date", "id")
-    lines = _rows_of_runs(warehouse.archive, dates).selectExpr("date_insert AS load_date", "registers", "line_no")
+    users = _rows_of_runs(warehouse, warehouse.users, dates).selectExpr("date_insertion AS load_date", "id")
     return (
-        documents.select("load_date", "response_id")
+        warehouse.landed(dates)
+        .select("load_date", "response_id")
         .unionByName(users, allowMissingColumns=True)
-        .unionByName(lines, allowMissingColumns=True)
         .groupBy("load_date")
         .agg(
             F.count("response_id").alias("landed"),
             F.count("id").alias("users_added"),
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),
-            F.expr("max(IF(line_no = 2, bigint(registers), NULL))").alias("registers"),
-            F.count_if(F.col("registers") == section_headers()["total"]).alias("reports_archived"),
         )
+        .join(_archived_reports(warehouse, dates), "load_date", "left")
+        .fillna({"reports_archived": 0})
+    )
+
+
+def describe_pages(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
+    """What became of each page of the given dates: its status, failed fetches and users, and its day's report."""
+    pages = parse_responses(warehouse.landed(dates)).select(*PAGE, "response_id", "status")
+    failures = warehouse.table("quarantine").where(F.col("reason") == FETCH_FAILED)
+    users = users_by_response(warehouse.users.read().where(F.col("date_insertion").isin(dates)))
+    return (
+        pages.join(failures.groupBy(PAGE).agg(F.count("*").alias("failed_fetches")), PAGE, "left")
+        .join(users.withColumnRenamed("users", "users_added"), ["load_date", "response_id"], "left")
+        .join(_archived_reports(warehouse, dates), "load_date", "left")
+        .fillna(0, ["failed_fetches", "users_added", "reports_archived"])
+        .select(*PAGE, "status", "failed_fetches", "users_added", "first_id", "last_id", "reports_archived", "registers")
+    )
+
+
+def _archived_reports(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
+    """One row per date, which makes it small enough to broadcast."""
+    lines = _rows_of_runs(warehouse, warehouse.archive, dates)
+    reports = lines.groupBy(F.col("date_insert").alias("load_date")).agg(
+        F.expr("max(IF(line_no = 2, bigint(registers), NULL))").alias("registers"),
+        F.count_if(F.col("registers") == section_headers()["total"]).alias("reports_archived"),
     )
+    return F.broadcast(reports)
 
 
-def _rows_of_runs(table: NumberedTable, dates: Sequence[date]) -> DataFrame:
-    """The rows that the runs of these dates added to a table."""
-    return table.rows_of(*filter(None, (table.finished(_load_name(day)) for day in dates)))
+def _rows_of_runs(warehouse: Warehouse, table: NumberedTable, dates: Sequence[date]) -> DataFrame:
+    """The rows that a table holds from any attempt at the runs of these dates."""
+    names = (_load_name(attempt) for day in dates for attempt in warehouse.attempts(day))
+    return table.rows_of(*filter(None, map(table.finished, names)))
 
 
-def _new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse in a scratch folder, with copies of a data folder's users table and archive."""
     warehouse = Warehouse(spark, Scratch(spark, "warehouse").path)
     warehouse.adopt(read_users(spark, data_dir), read_input(spark, data_dir, "summary_lines"))
     return warehouse
@@ -194,12 +261,12 @@ def _new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def daily_run(spark: SparkSession, data_dir: str, cost: int = TRIAL_COST) -> DataFrame:
     """Run the daily job for each load date, on copies of the tables, and return the new archive rows."""
-    warehouse = _new_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data_dir)
     responses = read_input(spark, data_dir, "api_responses")
     dates = distinct_dates(responses, "load_date")
     for day in dates:
         run_daily(responses, warehouse.folder, day, cost)
-    return _rows_of_runs(warehouse.archive, dates).drop("file_id")
+    return _rows_of_runs(warehouse, warehouse.archive, dates).drop("file_id")
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str, cost: int = TRIAL_COST) -> DataFrame:
@@ -207,7 +274,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str, cost: int = TRIAL_COST
 
     Returns what each run left in the warehouse, which must be the same as without the disturbances.
     """
-    warehouse = _new_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data_dir)
     responses = read_input(spark, data_dir, "api_responses")
     dates = distinct_dates(responses, "load_date")
     if dates:

@@ -29,8 +29,8 @@ def section_headers(rules: ReportRules = STANDARD_RULES) -> dict[str, str]:
     }
 
 
-def summary_lines(users: DataFrame, rules: ReportRules = STANDARD_RULES, scratch: Scratch | None = None) -> DataFrame:
-    """The file's lines as (line_no, section, line), from one scan of the users.
+def summary_lines(tallies: DataFrame, rules: ReportRules = STANDARD_RULES) -> DataFrame:
+    """The file's lines as (line_no, section, line), from the `grand_tallies` of a table.
 
     Systems are listed by falling count and everything else by label, in byte order with null first.
     """
@@ -54,27 +54,27 @@ def summary_lines(users: DataFrame, rules: ReportRules = STANDARD_RULES, scratch
         .when(report == "os", F.array(line("os", label, "total", rank=F.negate("total"))))
         .otherwise(fixed_lines)
     )
-    tallies = grand_tallies(row_tallies(users, rules), rules)
     unsorted = tallies.select("label", "gender", F.inline(lines).alias("section", "rank", "tie", "line"))
-    numbered = number_rows(unsorted, ["section", "rank", "label", "gender", "tie"], "line_no", scratch=scratch)
+    numbered = number_rows(unsorted, ["section", "rank", "label", "gender", "tie"], "line_no")
     return numbered.select("line_no", "section", "line")
 
 
+def write_tallies(tallies: DataFrame, folder: str, run_date: date, rules: ReportRules = STANDARD_RULES) -> DataFrame:
+    """Write `summary_<run_date>.csv` in place of an earlier one and return its lines."""
+    lines = summary_lines(tallies, rules)
+    write_text_file(lines, "line_no", "line", folder, f"summary_{run_date}.csv")
+    return lines
+
+
 def write_summary(
-    users: DataFrame,
-    folder: str,
-    run_date: date | None = None,
-    rules: ReportRules = STANDARD_RULES,
-    scratch: Scratch | None = None,
+    users: DataFrame, folder: str, run_date: date | None = None, rules: ReportRules = STANDARD_RULES
 ) -> DataFrame:
-    """Write `summary_<run_date>.csv` in place of an earlier one and return its lines.
+    """Like `write_tallies`, from one scan of the users.
 
     The date defaults to that of the latest load, or to today for an empty table.
     """
     run_date = run_date or users.agg(F.max("date_insertion")).first()[0] or date.today()
-    lines = summary_lines(users, rules, scratch)
-    write_text_file(lines, "line_no", "line", folder, f"summary_{run_date}.csv")
-    return lines
+    return write_tallies(grand_tallies(row_tallies(users, rules), rules), folder, run_date, rules)
 
 
 def write_summary_report(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from rollbook.functions import variants
 from rollbook.model import REQUIRED_PATHS
 from rollbook.operators.documents import parse_documents
 from rollbook.operators.ordering import max_before
+from rollbook.plans.snapshots.landing import parse_responses
 from rollbook.plans.snapshots.quarantine import screen_records
 from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import read_responses, read_users
@@ -37,9 +38,9 @@ def count_rejections(responses: DataFrame) -> DataFrame:
     """Per feed and date, how many documents and records a load rejects for each reason.
 
     Incomplete records are told apart by the paths they lack. `example_response_id` is the first
-    response in which to look.
+    response in which to look. A response with a fetch `error` counts as 'fetch_failed'.
     """
-    rejects = screen_records(parse_documents(responses), keep=["feed_id"]).where("reason IS NOT NULL")
+    rejects = screen_records(parse_responses(responses), keep=["feed_id"]).where("reason IS NOT NULL")
     return rejects.groupBy(*_SNAPSHOT, "reason", F.array_join("missing", ",").alias("missing")).agg(
         F.count("*").alias("rejected"), F.min("response_id").alias("example_response_id")
     )
@@ -67,8 +68,19 @@ def find_missed_days(responses: DataFrame) -> DataFrame:
 
 
 def find_page_gaps(responses: DataFrame) -> DataFrame:
-    """The runs of announced positions that no page of a feed and date covers, as `skip` and `records`."""
-    return _gaps(_pages(responses))
+    """The runs of announced positions that no page of a feed and date covers, as `skip` and `records`.
+
+    A day on which a feed has no usable page, fetched or not, lacks everything from 0. Its size is what
+    the feed last announced, or else first will, or null. Days run from the first to the last of any feed.
+    """
+    pages = _pages(responses)
+    first, last = pages.agg(F.min("load_date"), F.max("load_date")).first()
+    every_day = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("load_date")
+    days = pages.select("feed_id").distinct().select("feed_id", every_day).join(_announcements(pages), _SNAPSHOT, "left")
+    feed = Window.partitionBy("feed_id")
+    nearest = (F.last("announced", True).over(feed.orderBy(order)) for order in ("load_date", F.desc("load_date")))
+    lost = days.withColumn("records", F.coalesce(*nearest)).where("announced IS NULL")
+    return _gaps(pages).union(lost.selectExpr(*_SNAPSHOT, "0L AS skip", "records"))
 
 
 def measure_coverage(responses: DataFrame) -> DataFrame:

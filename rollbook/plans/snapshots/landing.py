@@ -5,31 +5,45 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from rollbook.model import LONG, RESPONSES, schema
-from rollbook.operators.groups import latest_per_key
+from rollbook.model import LONG, RESPONSES, TEXT, schema
+from rollbook.operators.documents import parse_documents
+from rollbook.operators.groups import distinct_dates, latest_per_key
 from rollbook.sources import http
 from rollbook.sources.scratch import Scratch
-from rollbook.sources.tables import read_input, read_table, replace_partitions, write_table
+from rollbook.sources.tables import conform, read_input, read_table, replace_partitions, rewrite_dates, write_table
 
-RAW_STORE = schema(RESPONSES, replaced=LONG)
+PAGE = ["load_date", "source_url"]
+FETCH_FAILED = "fetch_failed"
+# `error` says why a fetch gave no body.
+FETCHED = schema(RESPONSES, error=TEXT)
+# `deliveries` has an entry for each landing that brought the page: its best response and a hash of all of them.
+RAW_STORE = schema(FETCHED, replaced=LONG, deliveries=ArrayType(schema(response_id=LONG, digest=LONG)))
+
+_LATEST = ["fetched_at", "response_id"]
+_IDS_PER_DATE = 10**12
 
 
 def fetch_responses(
-    urls: DataFrame, load_date: date, schemes: Collection[str] = http.WEB_SCHEMES, tasks: int | None = None
+    urls: DataFrame,
+    load_date: date,
+    schemes: Collection[str] = http.WEB_SCHEMES,
+    tasks: int | None = None,
+    after_id: int | None = None,
 ) -> DataFrame:
-    """One date's responses for a column of URLs. They are fetched by the action that lands them.
+    """One date's responses for a list of (position, source_url). They are fetched by the action that lands them.
 
-    The ids are hashes, so they need no coordination. URLs that differ only after the '?' are one feed.
+    A response's id is `after_id` plus its URL's first position, so users are numbered in the order of
+    the list. By default each date has a range of its own. URLs that differ only after the '?' are one feed.
     """
-    url = F.trim(urls.columns[0])
-    requests = urls.where(url != "").select(
-        F.xxhash64(url, F.lit(load_date)).alias("response_id"),
-        F.xxhash64(F.substring_index(url, "?", 1)).alias("feed_id"),
-        url.alias("source_url"),
+    base = load_date.toordinal() * _IDS_PER_DATE if after_id is None else after_id
+    requests = urls.groupBy("source_url").agg(
+        (F.min("position").cast(LONG) + base).alias("response_id"),
+        F.xxhash64(F.substring_index("source_url", "?", 1)).alias("feed_id"),
         F.lit(load_date).alias("load_date"),
     )
-    return http.fetch(requests.distinct(), schemes, tasks)
+    return http.fetch(requests, schemes, tasks)
 
 
 def download(requests: DataFrame, path: str, schemes: Collection[str] = http.WEB_SCHEMES) -> DataFrame:
@@ -40,15 +54,44 @@ def download(requests: DataFrame, path: str, schemes: Collection[str] = http.WEB
 def land(responses: DataFrame, path: str) -> None:
     """Store the latest response per load date and URL, even a broken one, in place of those dates.
 
-    `replaced` counts the responses that it won over. Other dates in the store are left alone.
+    `replaced` counts the responses that it won over. Other dates in the store are left alone. To add
+    pages to a date, use `land_late`.
     """
-    latest = latest_per_key(
-        responses.select(*RESPONSES.names),
-        keys=["load_date", "source_url"],
-        order=["fetched_at", "response_id"],
-        replaced=F.count("*") - 1,
-    )
-    replace_partitions(latest, path, "load_date")
+    replace_partitions(_latest_per_page(responses), path, "load_date")
+
+
+def land_late(responses: DataFrame, path: str) -> None:
+    """Merge further responses into the store. Each page keeps its latest, and other pages stay as they are.
+
+    Landing the same responses of a page again changes nothing, not even `replaced`.
+    """
+    spark = responses.sparkSession
+    with Scratch(spark, "late-pages") as scratch:
+        late = scratch.hold(_latest_per_page(responses))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            seen = stored.select(*PAGE, F.explode("deliveries.digest").alias("digest"))
+            unseen = late.withColumn("digest", F.col("deliveries")[0].digest).join(seen, seen.columns, "left_anti")
+            rivals = stored.join(late.select(PAGE), PAGE, "left_semi").unionByName(unseen.drop("digest"))
+            history = F.sort_array(F.flatten(F.collect_list("deliveries")))
+            merged = latest_per_key(rivals, PAGE, _LATEST, others=F.sum(F.col("replaced") + 1) - 1, history=history)
+            changed = merged.select(*FETCHED.names, "others", "history").toDF(*RAW_STORE.names)
+            return stored.join(late.select(PAGE), PAGE, "left_anti").unionByName(changed)
+
+        rewrite_dates(spark, path, RAW_STORE, "load_date", distinct_dates(late, "load_date"), merge)
+
+
+def _latest_per_page(responses: DataFrame) -> DataFrame:
+    totals = {"replaced": F.count("*") - 1, "digest": F.bit_xor(F.xxhash64("response_id"))}
+    latest = latest_per_key(conform(responses, FETCHED), PAGE, _LATEST, **totals)
+    delivery = "struct(response_id, xxhash64(response_id, digest) AS digest)"
+    return latest.selectExpr("* EXCEPT (digest)", f"array({delivery}) AS deliveries")
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Like `parse_documents`, with the status 'fetch_failed' for responses that have an `error`."""
+    parsed = parse_documents(conform(responses, FETCHED))
+    return parsed.withColumn("status", F.when(F.isnull("error"), F.col("status")).otherwise(FETCH_FAILED))
 
 
 def body_fingerprint() -> list[Column]:

@@ -13,9 +13,18 @@ from rollbook.model import DATE, INT, LONG, PASSWORD, REQUIRED_PATHS, TEXT, sche
 from rollbook.operators.documents import unnest_or_reject
 from rollbook.sources.tables import conform, read_table
 
-# `pos` is null where a whole document is unusable. `load` names the run that rejected the row.
+# `pos` is null where a whole document is unusable, and only failed fetches have `source_url` and `error`.
+# `load` names the run that rejected the row.
 QUARANTINE = schema(
-    response_id=LONG, load_date=DATE, pos=INT, reason=TEXT, missing=ArrayType(TEXT), payload=TEXT, load=TEXT
+    response_id=LONG,
+    load_date=DATE,
+    pos=INT,
+    reason=TEXT,
+    missing=ArrayType(TEXT),
+    payload=TEXT,
+    source_url=TEXT,
+    error=TEXT,
+    load=TEXT,
 )
 
 

@@ -20,8 +20,11 @@ def write_without_copies(users: DataFrame, path: str) -> DataFrame:
     digest = F.expr(f"unhex(sha2(to_json({as_texts(columns_of(PUBLIC_FIELDS))}), 256))")
     sets = users.groupBy("users_id", "date_insertion", digest)
     firsts = sets.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    kept = Scratch(users.sparkSession, "copies").hold(firsts.select("id", "users_id", "date_insertion", "copies"))
-    users.join(kept, "id", "left_semi").write.parquet(path, partitionBy="date_insertion")
+    scratch = Scratch(users.sparkSession, "copies")
+    kept = scratch.hold(firsts.select("id", "users_id", "date_insertion", "copies"))
+    # Copies are usually few. Stored, their size is known, so Spark broadcasts them if they are and no row moves.
+    copies = scratch.hold(users.select("id").join(kept, "id", "left_anti"))
+    users.join(copies, "id", "left_anti").write.parquet(path, partitionBy="date_insertion")
     return kept
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from rollbook.functions import variants
 from rollbook.functions.passwords import DEFAULT_COST, TRIAL_COST, bcrypt_hash
 from rollbook.model import INT, LONG, PASSWORD, REQUIRED_PATHS, USER_FIELDS, USERS, schema
 from rollbook.operators.documents import parse_documents, project_fields
-from rollbook.operators.ordering import number_rows
+from rollbook.operators.groups import distinct_dates
+from rollbook.operators.ordering import close_gaps
 from rollbook.plans.snapshots.quarantine import read_quarantine, rejected_payload, screen_records, write_quarantine
 from rollbook.session import side_by_side, task_count
 from rollbook.sources.numbered_table import Load, NumberedTable
@@ -39,6 +41,12 @@ def users_table(spark: SparkSession, path: str, traced: bool = False) -> Numbere
     return NumberedTable(spark, path, TRACED_USERS if traced else USERS, "date_insertion")
 
 
+def users_by_response(users: DataFrame) -> DataFrame:
+    """(load_date, response_id, users, first_id, last_id) for each response that a traced table has rows from."""
+    responses = users.groupBy(F.col("date_insertion").alias("load_date"), "response_id")
+    return responses.agg(F.count("*").alias("users"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+
+
 @dataclass(frozen=True)
 class UserLoader:
     """Loads responses (response_id, load_date, body). Ids follow load date, response and position.
@@ -60,16 +68,27 @@ class UserLoader:
         """Let the loadable records take the place of the stored rows of their dates."""
         return self._load(responses, name, self.table.replace_dates)
 
+    def replace_responses(self, responses: DataFrame, name: str, replaced: DataFrame) -> Load:
+        """Add the loadable records to a traced table, and drop the users of the `replaced` (load_date, response_id)."""
+        origins = replaced.selectExpr("load_date AS date_insertion", "response_id")
+
+        def survivors(stored: DataFrame) -> DataFrame:
+            return stored.join(origins, origins.columns, "left_anti")
+
+        if dates := distinct_dates(replaced, "load_date"):
+            return self._load(responses, name, partial(self.table.replace_rows, dates=dates, survivors=survivors))
+        return self.append(responses, name)
+
     def _load(self, responses: DataFrame, name: str, write: Callable[[DataFrame, str], Load]) -> Load:
         if load := self.table.finished(name):
             return load
         with Scratch(self.table.spark, "load") as scratch:
-            # Parsing and hashing run once, and no clear password is written, even to scratch.
+            # Hashing runs once, and no clear password is written, even to scratch.
             rows = scratch.hold(self._typed_and_hashed(responses))
             users = rows.where("reason IS NULL").drop("reason", "missing", "payload")
             numbered, _ = side_by_side(
                 self.table.spark,
-                lambda: number_rows(users, ["load_date", "response_id", "pos"], "id", scratch=scratch),
+                lambda: close_gaps(users, "id"),
                 lambda: write_quarantine(rows, self.quarantine, name),
             )
             if self.on_reject is OnReject.FAIL and not rows.where("reason IS NOT NULL").isEmpty():
@@ -77,14 +96,21 @@ class UserLoader:
             return write(numbered.withColumnRenamed("load_date", "date_insertion"), name)
 
     def _typed_and_hashed(self, responses: DataFrame) -> DataFrame:
+        """One shuffle both deals the records out evenly for hashing and puts them in the order of their ids.
+
+        Rejects come last in each partition, so that they leave no gaps in the numbers of the others.
+        """
         screen = _screen_documents if self.on_reject is OnReject.SKIP_DOCUMENT else screen_records
-        screened = screen(parse_documents(responses))
-        # Hashing outweighs everything else and documents differ in size, so records are dealt out evenly.
-        records = screened.repartition(task_count(self.table.spark), "response_id", "pos").withColumns(
-            {"payload": rejected_payload(), "record": F.expr("IF(reason IS NULL, record, NULL)")}
+        order = ["load_date", "response_id", "pos"]
+        records = (
+            screen(parse_documents(responses, for_text=True))
+            .repartitionByRange(task_count(self.table.spark), *order)
+            .sortWithinPartitions(F.isnotnull("reason"), *order)
+            .withColumns({"payload": rejected_payload(), "record": F.expr("IF(reason IS NULL, record, NULL)")})
         )
         users = project_fields(records.drop("body"), USER_FIELDS, stand_ins=True)
-        return users.withColumn(PASSWORD.column, bcrypt_hash(F.col(PASSWORD.column), self.cost))
+        hashed = users.withColumn(PASSWORD.column, bcrypt_hash(F.col(PASSWORD.column), self.cost))
+        return hashed.withColumn("id", F.monotonically_increasing_id())
 
 
 def _screen_documents(parsed: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.errors import PySparkException
 from rollbook import cli
 from rollbook.functions.passwords import TRIAL_COST
 from rollbook.model import ARCHIVE, RESPONSES, USERS
-from rollbook.plans.daily import STEPS, LandingError, Warehouse, daily_run, run_daily
+from rollbook.plans.daily import STEPS, LandingError, Warehouse, daily_run, describe_pages, run_daily
+from rollbook.plans.exchange.flat_export import UnknownColumnError
+from rollbook.plans.snapshots.landing import fetch_responses
 from rollbook.plans.snapshots.quarantine import read_quarantine
 from rollbook.plans.users.loading import OnReject, RejectedInputError
 from rollbook.rules import ReportRules
@@ -46,8 +48,8 @@ def test_a_run_that_dies_before_each_of_its_markers_ends_as_if_undisturbed(spark
         write_marker(marker, value)
 
     monkeypatch.setattr(Location, "write_json", die_once)
-    # Five steps leave a marker each, and the two appends leave two more each.
-    while len(attempted) < 9:
+    # Five steps and the tallies leave a marker each, and the two appends leave two more each.
+    while len(attempted) < 10:
         with pytest.raises(InterruptedError):
             run_daily(responses, str(tmp_path), day(0), TRIAL_COST)
     assert run_daily(responses, str(tmp_path), day(0), TRIAL_COST) == ["archive"]
@@ -79,6 +81,40 @@ def test_a_run_that_came_too_early_or_was_refused_can_be_made_good(spark, tmp_pa
         run_on(good, reland=True)
 
 
+def test_a_day_lost_to_an_outage_is_redone_with_one_report_and_in_list_order(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/out")
+    warehouse.adopt(frame(spark, [user(40)], USERS), frame(spark, [(9, "older", day(0))], ARCHIVE))
+    z, a, gone = (tmp_path / name for name in ("z.json", "a.json", "gone.json"))
+    urls = frame(spark, [(n, page.as_uri()) for n, page in enumerate([z, a, gone, z])], "position int, source_url string")
+    responses = fetch_responses(urls, day(0), schemes=["file"])
+    assert run_daily(responses, warehouse.folder, day(0), TRIAL_COST) == list(STEPS)
+    z.write_text(document(record(), record(readings=[0] * 10_001)))
+    a.write_text(document(record()))
+    assert run_daily(responses, warehouse.folder, day(0), TRIAL_COST, reland=True) == list(STEPS)
+
+    outcomes = [(z, "ok", 1, 2, 41, 42), (a, "ok", 1, 1, 43, 43), (gone, "fetch_failed", 2, 0, None, None)]
+    assert_rows(describe_pages(warehouse, [day(0)]), [(day(0), page.as_uri(), *rest, 1, 4) for page, *rest in outcomes])
+    assert warehouse.table("quarantine").where("error LIKE '%No such file%'").count() == 4
+    report = (tmp_path / f"out/reports/summary_{day(0)}.csv").read_text().splitlines()
+    assert [row.registers for row in sorted(warehouse.archive.read().collect())] == ["older", *report]
+
+
+def test_a_day_is_reported_without_reading_earlier_days(spark, tmp_path):
+    responses = frame(spark, [response(n, document(record()), on=n) for n in (0, 1)], RESPONSES)
+    run_daily(responses, str(tmp_path), day(0), TRIAL_COST)
+    # Deliberately corrupted, so that any attempt to read the first day would fail.
+    for file in tmp_path.glob(f"users/date_insertion={day(0)}/*.parquet"):
+        file.write_text("made-up damage")
+    run_daily(responses, str(tmp_path), day(1), TRIAL_COST)
+    assert (tmp_path / f"reports/summary_{day(1)}.csv").read_text().startswith("registers\n2\n")
+
+
+def test_the_daily_export_can_insist_on_the_first_header(spark, tmp_path):
+    responses = frame(spark, [response(1, document({"a": 1}, {"b": 2}))], RESPONSES)
+    with pytest.raises(UnknownColumnError):
+        run_daily(responses, str(tmp_path), day(0), until="export", strict_header=True)
+
+
 def test_adopting_can_be_retried_but_not_repeated(spark, tmp_path):
     warehouse, users = Warehouse(spark, str(tmp_path)), frame(spark, [user(1)], USERS)
     with pytest.raises((Py4JJavaError, PySparkException)):
@@ -113,19 +149,34 @@ def test_command_line(spark, tmp_path, run):
     assert_rows(warehouse.users.read().select("id", "users_firstname"), [(3, "Zoë"), (4, None)])
     run(f"analyse archived-reports --output {tmp_path}/checked")
     assert_rows(spark.read.parquet(f"{tmp_path}/checked").select("report_id", "consistent"), [(1, True), (18, True)])
-    assert "malformed" in run("analyse rejections")
+    assert "fetch_failed" in run("analyse rejections")
     assert "Zoë" in run("sql 'SELECT users_firstName FROM users WHERE id IN (SELECT id FROM summary)'")
 
     url = embedded_database(spark)
     for _ in range(2):
         run(f"mirror {url}")
-    assert_rows(DatabaseTable(url, "users").read(spark), warehouse.users.read().collect())
+    assert_rows(DatabaseTable(url, "users").read(spark), warehouse.users.read().select(*USERS.names).collect())
     assert DatabaseTable(url, "summary").read(spark).count() == 34
     run(f"load {page.parent} --name once-more --replace-dates --cost 4")
     with pytest.raises(SystemExit, match="users has rows"):
         run(f"mirror {url}")
 
 
+def test_backfilling_and_erasing_from_the_command_line(spark, tmp_path, run):
+    first, second = tmp_path / "first.json", tmp_path / "second.json"
+    first.write_text(document(record(id=1)))
+    (tmp_path / "all.txt").write_text(f"{first.as_uri()}\n{second.as_uri()}")
+    (tmp_path / "late.txt").write_text(f"{second.as_uri()}\n{first.as_uri()}")
+    (tmp_path / "ids.txt").write_text("1\n")
+    fetching = "--schemes file --date 2025-02-27 --cost 4"
+    run(f"daily --urls {tmp_path}/all.txt {fetching} --until load")
+    second.write_text(document(record(id=2)))
+    first.unlink()
+    assert run(f"backfill --urls {tmp_path}/late.txt {fetching} --name late") == "load late holds 1 users"
+    assert "lack 3 records" in run(f"erase {tmp_path}/ids.txt --output {tmp_path}/clean")
+    assert_rows(spark.read.parquet(f"{tmp_path}/clean/stored_users").select("id", "users_id"), [(2, 2)])
+
+
 def test_a_warehouse_starts_from_a_database_and_continues_its_ids(spark, tmp_path, run):
     url = embedded_database(spark)
     users = "ID int, users_firstName string, users_height decimal(5, 2), date_insertion string"

@@ -4,14 +4,17 @@ import re
 
 import pytest
 
+from rollbook.model import DELIVERIES
 from rollbook.operators.documents import parse_documents
 from rollbook.plans.archive import parsing
 from rollbook.plans.reports import breakdowns, tallies
 from rollbook.plans.reports.demographics import REPORT_COLUMNS
 from rollbook.plans.snapshots import completeness, records, shapes
-from rollbook.plans.users import history, profile
+from rollbook.plans.users import history, loading, profile
 from rollbook.sources.tables import read_input, read_users
+from rollbook.streaming.users import first_deliveries
 from tests.support.compare import as_if_large
+from tests.support.made_up import delivery, frame
 
 
 @pytest.fixture
@@ -41,7 +44,20 @@ def test_flattening_needs_no_shuffle(spark, sample_dir, plan_of):
 
 def test_a_filter_on_the_status_does_not_parse_again(spark, sample_dir, plan_of):
     usable = parse_documents(read_input(spark, sample_dir, "api_responses")).where("status = 'ok'")
-    assert plan_of(usable.selectExpr("explode(records)")).count("parseJson") == 1
+    assert plan_of(usable.selectExpr("explode(records)")).count("from_json") == 1
+
+
+def test_a_load_shuffles_its_records_once(spark, sample_dir, plan_of, tmp_path):
+    loader = loading.UserLoader(loading.users_table(spark, str(tmp_path)), str(tmp_path))
+    plan = plan_of(loader._typed_and_hashed(read_input(spark, sample_dir, "api_responses")))
+    assert operators(plan).count("Exchange") == 1
+
+
+def test_checking_for_redeliveries_shuffles_only_the_batch(spark, plan_of, tmp_path):
+    batch = frame(spark, [delivery(1), delivery(2)], DELIVERIES)
+    batch.write.parquet(f"{tmp_path}/stored", partitionBy="load_date")
+    plan = plan_of(first_deliveries(batch, f"{tmp_path}/stored"))
+    assert operators(plan).count("Exchange") == 1 and "GreaterThanOrEqual(record_id,1)" in plan
 
 
 def test_top_cities_are_trimmed_before_the_shuffle(spark, sample_dir, plan_of):
@@ -71,4 +87,4 @@ def test_top_cities_are_trimmed_before_the_shuffle(spark, sample_dir, plan_of):
 def test_plans_stay_parallel_inside_the_jvm_and_parse_once(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
     assert not re.search("SinglePartition|Cartesian|Broadcast|Python|Arrow", plan)
-    assert plan.count("parseJson") <= 1
+    assert plan.count("from_json") <= 1

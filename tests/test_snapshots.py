@@ -2,9 +2,10 @@
 
 import json
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 from rollbook.model import INT, PUBLIC_FIELDS, RESPONSES, Field, user_fields
-from rollbook.operators.documents import parse_documents
+from rollbook.operators.documents import parse_documents, project_fields, unnest
 from rollbook.plans.snapshots import completeness, landing, records, shapes
 from rollbook.sources.tables import read_responses, read_table
 from rollbook.sources.text_files import read_snapshot_files
@@ -54,6 +55,16 @@ def test_landing_a_date_replaces_only_that_date(spark, tmp_path):
     assert_rows(stored.select("response_id", "body"), [(1, "a"), (3, None)])
 
 
+def test_a_late_page_joins_its_day_once(spark, tmp_path):
+    on_time = [response(1, "a"), response(2, "b", url="again"), response(3, "c", url="again", hours=10)]
+    late = [response(4, "d"), response(5, "stale", url="again", hours=9), response(6, "e", on=1)]
+    landing.land(frame(spark, on_time, RESPONSES), f"{tmp_path}/raw")
+    for delivery in (late, late, on_time):
+        landing.land_late(frame(spark, delivery, RESPONSES), f"{tmp_path}/raw")
+    stored = read_table(spark, f"{tmp_path}/raw", landing.RAW_STORE)
+    assert_rows(stored.select("body", "replaced"), [("a", 0), ("c", 2), ("d", 0), ("e", 0)])
+
+
 def test_unnested_records_parse_to_their_elements(spark, data_dir):
     rows = records.unnest_records(spark, data_dir).collect()
     assert not any("\n" in row.record or "\r" in row.record for row in rows)
@@ -131,11 +142,23 @@ def test_flatten_json(spark, data_dir):
     assert_rows(shapes.flatten_json(spark, data_dir), expected)
 
 
-def test_flattening_reaches_any_depth_that_parses(spark):
-    depth = 400
-    body = '{"users":[' + '{"k":[' * depth + '"end"' + "]}" * depth + "]}"
-    leaves = shapes.leaf_rows(frame(spark, [response(1, body)], RESPONSES))
-    assert_rows(leaves, [(1, 0, ".".join(["k.0"] * depth), "end")])
+def test_a_very_deep_or_very_long_record_does_not_cost_its_page(spark):
+    nested = '{"k":[' * 1500 + '"]é\\"",1.50' + "]}" * 1500
+    deep, long = f'{{"users":[{{"id":1,"phone":{nested}}},{nested}]}}', document({"id": 2}, {"note": "x" * 21_000_000})
+    responses = frame(spark, [response(1, deep), response(2, long), response(3, deep.replace("1.50", "1."))], RESPONSES)
+    assert_rows(parse_documents(responses).select("response_id", "status"), [(1, "ok"), (2, "ok"), (3, "malformed")])
+    bottom = [(1, f"{top}{'k.0.' * 1499}k.{n}", 3) for top in ("phone.", "") for n in (0, 1)]
+    leaves = shapes.leaf_rows(responses).selectExpr("response_id", "path", "length(value)")
+    assert_rows(leaves, [(1, "id", 1), *bottom, (2, "id", 1), (2, "note", 21_000_000)])
+    users = project_fields(unnest(parse_documents(responses)), user_fields("id", "phone"), stand_ins=True)
+    assert_rows(users, [(0, 1, ""), (1, None, None), (0, 2, None), (1, None, None)])
+
+
+def test_numbers_are_spelled_as_integers_or_as_doubles(spark):
+    spellings = {"1.50": "1.5", "1e2": "100.0", "0.00001": "1.0E-5", "10000000.0": "1.0E7", "1e999": "Infinity"}
+    spellings |= {digits: digits for digits in ("10000000", "9" * 38, "-" + "9" * 1200)}
+    responses = frame(spark, [response(1, f'{{"users":[{{"n":[{", ".join(spellings)}]}}]}}')], RESPONSES)
+    assert [row.value for row in shapes.leaf_rows(responses).collect()] == list(spellings.values())
 
 
 def test_discover_columns(spark, data_dir):
@@ -198,6 +221,12 @@ def test_page_coverage_and_gaps(spark, data_dir):
         coverage.append((*key, len(pages), announced, announced - len(missing), len(missing), first_missing))
         starts, ends = (sorted(n for n in missing if n + step not in missing) for step in (-1, 1))
         gaps += [(*key, start, end - start + 1) for start, end in zip(starts, ends)]
+    dates = sorted(loaded for _, loaded in snapshots)
+    for feed in {feed for feed, _ in snapshots}:
+        sizes = {row[1]: row[3] for row in sorted(coverage) if row[0] == feed and row[2]}
+        for lost in {dates[0] + timedelta(n) for n in range((dates[-1] - dates[0]).days + 1)} - sizes.keys():
+            nearest = max((d for d in sizes if d < lost), default=min(sizes, default=None))
+            gaps.append((feed, lost, 0, sizes.get(nearest)))
     assert_rows(completeness.page_coverage(spark, data_dir), coverage)
     assert_rows(completeness.missing_page_ranges(spark, data_dir), gaps)
 
