@@ -31,7 +31,8 @@ def labels_held_out() -> Column:
 
 def read_training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """One column of a data folder's labels as (doc_id, label), without those that are held out."""
-    return read_input(spark, data_dir, "labels").where(~labels_held_out()).select("doc_id", F.col(column).alias("label"))
+    labels = read_input(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+    return labels.where(~labels_held_out())
 
 
 def usable_labels(labels: DataFrame, documents: DataFrame) -> DataFrame:
@@ -65,10 +66,14 @@ def look_up(rows: DataFrame, values: DataFrame, key: str, scratch: Scratch) -> D
     return join_groups(rows, groups, [key], "group_size", rows.count())
 
 
-def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose `doc_id` is not in the stored table `ids`. Null equals null."""
-    listed = broadcast_if_few(ids.select(F.col("doc_id").alias("listed")))
-    return documents.join(listed, documents["doc_id"].eqNullSafe(listed["listed"]), "left_anti")
+def without_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows, with all their columns, whose `key` is not in the stored table `ids`. Null equals null."""
+    return _matching(rows, ids, key, "left_anti")
+
+
+def _matching(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
+    listed = broadcast_if_few(ids.select(F.col(key).alias("listed")))
+    return rows.join(listed, rows[key].eqNullSafe(listed["listed"]), how)
 
 
 def keep_winners(documents: DataFrame, decisions: DataFrame, signature: Callable[[Column], Column]) -> DataFrame:
@@ -77,15 +82,14 @@ def keep_winners(documents: DataFrame, decisions: DataFrame, signature: Callable
     `decisions` has a row for each row of the documents. Only rows that share their id have the
     `signature` of their text computed again, to tell them apart.
     """
-    by_text = decisions.groupBy("doc_id", "signature").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
-    by_id = by_text.groupBy("doc_id").agg(
-        F.sum("rows").alias("rows"), F.collect_list(F.when(F.col("kept"), F.col("signature"))).alias("winners")
-    )
-    doubtful = Scratch(documents.sparkSession, "dropped").hold(by_id.where("rows > 1 OR size(winners) = 0"))
-    clear = without_ids(documents, doubtful)
-    shared = doubtful.select("doc_id", F.explode("winners").alias("signature")).select(F.struct("*").alias("key"))
+    by_id = decisions.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+    doubtful = Scratch(documents.sparkSession, "dropped").hold(by_id.where("rows > 1 OR NOT kept"))
+    clear, shared = without_ids(documents, doubtful), doubtful.where("kept")
     if shared.isEmpty():
         return clear
-    key = F.struct("doc_id", signature(F.col("text")).alias("signature"))
-    keyed = documents.select(key.alias("key"), F.struct(*map(identifier, documents.columns)).alias("row"))
-    return clear.union(keyed.join(shared, "key", "left_semi").dropDuplicates(["key"]).select("row.*"))
+    keyed = _matching(documents, shared, "doc_id", "left_semi").select(
+        F.struct("doc_id", signature(F.col("text")).alias("signature")).alias("key"),
+        F.struct(*map(identifier, documents.columns)).alias("row"),
+    )
+    winners = decisions.where("kept").select(F.struct("doc_id", "signature").alias("key")).distinct()
+    return clear.union(keyed.dropDuplicates(["key"]).join(winners, "key").select("row.*"))

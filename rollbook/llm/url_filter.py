@@ -11,6 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.corpus import without_ids
 from rollbook.llm.prefix_join import prefix_join
 from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import read_input
@@ -56,6 +57,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     )
 
 
+def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+    """The whole rows whose `page_id` has no URL with the verdict 'block'."""
+    blocked = judge_urls(pages, rules, default).where("verdict = 'block'").select("page_id").distinct()
+    return without_ids(pages, Scratch(pages.sparkSession, "blocked").hold(blocked), "page_id")
+
+
 def _distinct_rules(rules: DataFrame) -> DataFrame:
     """One (site, path, choice) per rule that can fit a URL. Choices sort by their precedence."""
     spelled = rules.select(_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")

@@ -4,7 +4,7 @@ import random
 import re
 
 from rollbook.llm.prefix_join import prefix_join
-from rollbook.llm.url_filter import EXAMPLE_RULES, filter_urls, judge_urls
+from rollbook.llm.url_filter import EXAMPLE_RULES, drop_blocked, filter_urls, judge_urls
 from tests.llm.corpora import largest_share, plan_of, with_clashing_columns
 from tests.support.compare import as_if_large, assert_matches_sql, assert_rows, settings
 from tests.support.made_up import frame
@@ -62,6 +62,12 @@ def test_odd_rules_and_empty_tables(spark):
     assert judge(spark, [], rules).isEmpty()
 
 
+def test_blocked_pages_are_dropped_and_others_stay_whole(spark):
+    rows = [(1, "http://a.net/", "x"), (None, "http://b.net/", "y"), (2, None, "z"), (2, None, "z")]
+    rules = frame(spark, EXAMPLE_RULES, "host string, path string, verdict string")
+    assert_rows(drop_blocked(frame(spark, rows, "page_id long, url string, verdict string"), rules), rows[2:])
+
+
 def test_a_hot_prefix_is_swept_by_many_tasks(spark):
     points = spark.range(6000).selectExpr("concat(IF(id % 3 = 0, 'cold', 'hot'), '/', id) AS key")
     with as_if_large(spark), settings(spark, shuffle_partitions=16):
