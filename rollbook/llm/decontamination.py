@@ -27,6 +27,8 @@ from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import read_input
 
 _KEPT_CLASSES = 3
+# A seed is crowded if more test windows than this share it.
+_CROWD = 16
 _FILTER_BITS_PER_SEED = 64
 _MIN_FILTER_POWER, _MAX_FILTER_POWER = 16, 29
 _WINDOWS_AT_ONCE = 10_000
@@ -57,6 +59,11 @@ class Overlap:
         ignored = combinations(range(classes), self.substitutions)
         return [[n for n in range(size) if n % classes not in some] for some in ignored]
 
+    def exact_masks(self) -> list[list[int]]:
+        """A mask for every allowed set of substitutions. Windows that share one of these seeds do match."""
+        ignored = (some for count in range(self.substitutions + 1) for some in combinations(range(self.words), count))
+        return [[n for n in range(self.words) if n not in some] for some in ignored]
+
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """(doc_id, position, words, item_id, substitutions) for each window of a document that matches an item.
@@ -68,22 +75,20 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """
     scratch = Scratch(documents.sparkSession, "decontamination")
     hasher = _SeedHasher(overlap)
-    items = scratch.hold(_windows(benchmark, "item_id", hasher.test_windows).groupBy("words").agg(F.min("id").alias("id")))
-    sizes = dict(items.groupBy(F.size("words")).count().collect())
-    seeds = sum(count * len(overlap.masks(size)) for size, count in sizes.items())
-    known = _SeedFilter.of(benchmark, hasher, seeds)
+    test = _windows(benchmark, "item_id", hasher.test_windows).groupBy("words").agg(F.min("id").alias("item_id"))
+    test = scratch.hold(test)
+    sizes = dict(test.groupBy(F.size("words")).count().collect())
+    known = _SeedFilter.of(benchmark, hasher, sum(count * len(overlap.masks(size)) for size, count in sizes.items()))
 
     suspects = _windows(documents, "doc_id", lambda text: hasher.suspect_windows(text, sorted(sizes), known))
     suspects = scratch.hold(suspects.withColumn("window", F.unhex(F.md5(F.col("words").cast("string")))))
-    training = suspects.select("window", "words").distinct().withColumn("seed", _each_seed(overlap))
-    test = items.select(F.col("id").alias("item_id"), F.col("words").alias("expected"), _each_seed(overlap).alias("seed"))
-    differing = F.expr("size(filter(zip_with(words, expected, (a, b) -> a <=> b), same -> NOT same))")
+    differing = F.expr("size(filter(zip_with(words, item.words, (a, b) -> a <=> b), same -> NOT same))")
     matches = (
-        training.join(test, "seed")
+        _hits(suspects.select("window", "words").distinct(), test, overlap, scratch)
         .withColumn("substitutions", differing)
-        .where(F.col("substitutions") <= F.when(F.size("expected") == overlap.words, overlap.substitutions).otherwise(0))
+        .where(f"substitutions <= IF(size(item.words) = {overlap.words}, {overlap.substitutions}, 0)")
         .groupBy("window", F.size("words").alias("words"))
-        .agg(F.min(F.struct("substitutions", "item_id")).alias("best"))
+        .agg(F.min(F.struct("substitutions", "item.item_id")).alias("best"))
     )
     found = corpus.look_up(suspects.select("id", "position", "window"), matches, "window", scratch)
     return found.selectExpr("id AS doc_id", "position", "words", "best.item_id", "best.substitutions")
@@ -130,13 +135,13 @@ def _windows(texts: DataFrame, key: str, choose: Callable[[str], Iterator[_Windo
     """(id, position, words) for the windows that `choose` takes from each text."""
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
+        names, held, count = ["id", "position", "words"], [], 0
         for batch in batches:
             for owner, text in zip(*batch.columns):
                 for positions, words in choose(text.as_py()):
                     offsets = np.arange(0, words.size + 1, words.shape[1], dtype=np.int32)
                     lists = pa.ListArray.from_arrays(offsets, words.ravel().view(np.int64))
-                    held.append(pa.record_batch({"id": pa.repeat(owner, len(words)), "position": positions, "words": lists}))
+                    held.append(pa.record_batch([pa.repeat(owner, len(words)), positions, lists], names))
                     count += len(words)
                     if count >= _WINDOWS_AT_ONCE:
                         yield pa.concat_batches(held)
@@ -148,11 +153,29 @@ def _windows(texts: DataFrame, key: str, choose: Callable[[str], Iterator[_Windo
     return texts.select(key, readable("text").alias("text")).mapInArrow(chosen, columns)
 
 
-def _each_seed(overlap: Overlap) -> Column:
-    """One row per mask of the window in `words`."""
-    masks = overlap.masks(overlap.words)
-    spaced = ", ".join(f"xxhash64({n}, {', '.join(f'words[{kept}]' for kept in mask)})" for n, mask in enumerate(masks))
-    return F.explode(F.expr(f"IF(size(words) = {overlap.words}, array({spaced}), array(xxhash64(words)))"))
+def _hits(training: DataFrame, test: DataFrame, overlap: Overlap, scratch: Scratch) -> DataFrame:
+    """Each training window with every `item` window that it has to be compared with, of which there are few.
+
+    Next to a template that many items share, many different windows have one seed, and joining on it
+    would pair them all. There the exact masks take over, under which one item can stand for all others.
+    """
+
+    def seeded(windows: DataFrame, masks: list[list[int]]) -> DataFrame:
+        kept = (", ".join(f"words[{position}]" for position in mask) for mask in masks)
+        spaced = ", ".join(f"xxhash64({n}, {words})" for n, words in enumerate(kept))
+        seeds = f"IF(size(words) = {overlap.words}, array({spaced}), array(xxhash64(words)))"
+        return windows.selectExpr("*", f"explode({seeds}) AS seed")
+
+    def refined(windows: DataFrame) -> DataFrame:
+        return seeded(windows.join(crowded, "seed", "left_semi").drop("seed").distinct(), overlap.exact_masks())
+
+    training, test = (seeded(windows, overlap.masks(overlap.words)) for windows in (training, test))
+    crowded = scratch.hold(test.groupBy("seed").count().where(F.col("count") > _CROWD))
+    item = F.struct("item_id", "words")
+    hits = training.join(test.join(crowded, "seed", "left_anti").select("seed", item.alias("item")), "seed")
+    if crowded.isEmpty():
+        return hits
+    return hits.union(refined(training).join(refined(test).groupBy("seed").agg(F.min(item).alias("item")), "seed"))
 
 
 class _Spelling(dict):

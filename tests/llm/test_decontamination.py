@@ -54,6 +54,16 @@ def test_all_overlaps_are_found_whatever_the_filter_lets_through(spark, monkeypa
     assert_rows(find_overlaps(documents(spark, rows), benchmark(spark, items), overlap), expected)
 
 
+def test_a_template_that_many_items_and_documents_share_pairs_few_of_them(spark, monkeypatch):
+    template, compared, hits = prose("template", 11), [], decontamination._hits
+    items = [(n, f"{template} item{n // 2} end{n}") for n in range(200)]
+    rows = [(n, f"{template} item{n} end{3 * n}") for n in range(200)]
+    monkeypatch.setattr(decontamination, "_hits", lambda *given: compared.append(hits(*given)) or compared[0])
+    found = find_overlaps(documents(spark, rows), benchmark(spark, items))
+    assert_rows(found, overlaps_by_hand(rows, items, Overlap()))
+    assert compared[0].count() < 10 * len(rows)
+
+
 def test_passages_are_found_through_edits_case_and_punctuation(spark):
     item, chinese = words("item", 30), "天地玄黄宇宙洪荒日月盈昃辰宿列张"
 
