@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.llm.corpus import read_documents, read_training_labels
 from rollbook.llm.decontamination import drop_contaminated
 from rollbook.llm.exact_dedup import DigestIndex
-from rollbook.llm.packing import describe_pieces, pack_for_pretraining
+from rollbook.llm.packing import list_pieces, pack_for_pretraining
 from rollbook.llm.quality import QualityModel
 from rollbook.llm.simhash import drop_near_copies
 from rollbook.sources.scratch import Scratch
@@ -39,8 +39,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 1,024 tokens and give the place of each piece. An empty text is one id."""
-    return describe_pieces(pack_for_pretraining(docs))
+    """Pack every row into sequences of 1,024 tokens and give each piece's place and ids. Empty text is one id."""
+    return list_pieces(pack_for_pretraining(docs))
 
 
 STAGES = [

@@ -195,19 +195,15 @@ def pack_for_pretraining(documents: DataFrame, tokenizer_dir: str | None = None)
     return pack_examples(documents, tokenizer, max_gap=16)
 
 
-def describe_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per segment of the sequences, with the CRC-32 of its ids in place of the ids."""
-    return sequences.selectExpr("sequence_id", "token_ids", "inline(segments)").selectExpr(
-        "doc_id",
-        "start",
-        "length",
-        "crc32(substring(token_ids, int(4 * offset + 1), int(4 * length))) AS ids_crc32",
-        "doc_tokens",
-        "sequence_id",
-        "offset",
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per segment of the sequences, with its own `token_ids` and their CRC-32."""
+    own_ids = F.expr("substring(token_ids, int(4 * offset + 1), int(4 * length))")
+    pieces = sequences.selectExpr("sequence_id", "token_ids", "inline(segments)").withColumn("token_ids", own_ids)
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids"
     )
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents, and tell where each of their pieces lies."""
-    return describe_pieces(pack_for_pretraining(corpus.read_documents(spark, data_dir)))
+    return list_pieces(pack_for_pretraining(corpus.read_documents(spark, data_dir))).drop("token_ids")

@@ -21,6 +21,7 @@ from rollbook.sources.scratch import Scratch
 SPLIT_BYTES = 32 << 20
 DAMAGED = "damaged"
 
+_TASK_BYTES = 128 << 20
 _BYTES_AT_ONCE = 4 << 20
 _CANDIDATES = pa.schema(
     {
@@ -52,7 +53,7 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES,
     listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     files = scratch.hold(listing.select("path", "length").where("length > 0"))
     total, longest = files.selectExpr("coalesce(sum(length), 0)", "coalesce(max(length), 1)").first()
-    tasks = max(spark.sparkContext.defaultParallelism, total // split_bytes)
+    tasks = max(spark.sparkContext.defaultParallelism, total // max(split_bytes, _TASK_BYTES))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
