@@ -61,7 +61,7 @@ def test_a_template_that_many_items_and_documents_share_pairs_few_of_them(spark,
     monkeypatch.setattr(decontamination, "_hits", lambda *given: compared.append(hits(*given)) or compared[0])
     found = find_overlaps(documents(spark, rows), benchmark(spark, items))
     assert_rows(found, overlaps_by_hand(rows, items, Overlap()))
-    assert compared[0].count() < 10 * len(rows)
+    assert compared[0].count() < len(rows) * len(items) / 10
 
 
 def test_passages_are_found_through_edits_case_and_punctuation(spark):
