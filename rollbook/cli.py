@@ -180,7 +180,7 @@ def _parser() -> ArgumentParser:
         source = fetching.add_mutually_exclusive_group(required=True)
         source.add_argument("--urls", help="a text file with one URL to fetch per line, in the order to load them")
         source.add_argument("--responses", help="a Parquet table of responses that were fetched already")
-        fetching.add_argument("--date", type=date.fromisoformat, default=today, help="the load date (default: UTC today)")
+        fetching.add_argument("--date", type=date.fromisoformat, default=today, help="the load date, or today in UTC")
         fetching.add_argument("--schemes", nargs="+", default=WEB_SCHEMES, help="the URL schemes to allow")
         fetching.add_argument("--tasks", type=int, help="how many tasks fetch (default: one per shuffle partition)")
 

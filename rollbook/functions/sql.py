@@ -32,6 +32,11 @@ def as_texts(columns: Mapping[str, DataType]) -> str:
     return f"array({', '.join(texts)})"
 
 
+def row_digest(columns: Mapping[str, DataType]) -> str:
+    """32 bytes that are equal for rows whose text and number columns are, and that cost little to shuffle."""
+    return f"unhex(sha2(to_json({as_texts(columns)}), 256))"
+
+
 def parse_number(text: str, target: DataType) -> str:
     """The decimal number that a text holds, or null for any other text and on overflow.
 

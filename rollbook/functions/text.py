@@ -14,9 +14,15 @@ def split_lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"), 1)
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A to Z, and only those, in lower case. `lower` is much faster where it does the same."""
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
+
+
 def fold(text: Column) -> Column:
     """The text without outer spaces and with its ASCII letters, and only those, in lower case."""
-    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
+    return lower_ascii(F.trim(text))
 
 
 def mask(text: Column, visible: int = 4) -> Column:

@@ -11,8 +11,8 @@ from rollbook.functions.sql import identifier
 
 def spread_structs(rows: DataFrame, separator: str = ".") -> DataFrame:
     """One column per struct leaf, at any depth and in schema order, named by its path."""
-    paths = _leaf_paths(rows.schema)
-    return rows.selectExpr(*(f"{'.'.join(map(identifier, path))} AS {identifier(separator.join(path))}" for path in paths))
+    leaves = {".".join(map(identifier, path)): separator.join(path) for path in _leaf_paths(rows.schema)}
+    return rows.selectExpr(*(f"{leaf} AS {identifier(name)}" for leaf, name in leaves.items()))
 
 
 def spread_arrays(rows: DataFrame, separator: str = ".") -> DataFrame:

@@ -218,7 +218,7 @@ def describe_runs(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
             F.max("id").alias("last_id"),
         )
         .join(_archived_reports(warehouse, dates), "load_date", "left")
-        .fillna({"reports_archived": 0})
+        .selectExpr("* EXCEPT (reports_archived)", "coalesce(reports_archived, 0) AS reports_archived")
     )
 
 
@@ -232,7 +232,7 @@ def describe_pages(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
         .join(users.withColumnRenamed("users", "users_added"), ["load_date", "response_id"], "left")
         .join(_archived_reports(warehouse, dates), "load_date", "left")
         .fillna(0, ["failed_fetches", "users_added", "reports_archived"])
-        .select(*PAGE, "status", "failed_fetches", "users_added", "first_id", "last_id", "reports_archived", "registers")
+        .drop("response_id")
     )
 
 
@@ -240,8 +240,8 @@ def _archived_reports(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
     """One row per date, which makes it small enough to broadcast."""
     lines = _rows_of_runs(warehouse, warehouse.archive, dates)
     reports = lines.groupBy(F.col("date_insert").alias("load_date")).agg(
-        F.expr("max(IF(line_no = 2, bigint(registers), NULL))").alias("registers"),
         F.count_if(F.col("registers") == section_headers()["total"]).alias("reports_archived"),
+        F.expr("max(IF(line_no = 2, bigint(registers), NULL))").alias("registers"),
     )
     return F.broadcast(reports)
 

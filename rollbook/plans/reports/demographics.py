@@ -63,7 +63,9 @@ def count_by_city(users: DataFrame, rules: ReportRules = STANDARD_RULES) -> Data
 
 def count_by_system(users: DataFrame, rules: ReportRules = STANDARD_RULES) -> DataFrame:
     """One row per operating system that occurs, numbered from the most common."""
-    counts = users.groupBy(operating_system(rules).alias("SO")).count()
+    # Few agents are distinct, and counting one costs less than searching it for every term.
+    agents = users.groupBy("users_useragent").count()
+    counts = agents.groupBy(operating_system(rules).alias("SO")).agg(F.sum("count").alias("count"))
     # There is at most one count per rule, so they are ranked inside a single row.
     ranked = counts.selectExpr("posexplode(sort_array(collect_list(struct(-count AS fewer, SO, count))))")
     return ranked.selectExpr("col.SO", "col.count AS Total", "pos + 1L AS position")

@@ -76,7 +76,8 @@ def find_page_gaps(responses: DataFrame) -> DataFrame:
     pages = _pages(responses)
     first, last = pages.agg(F.min("load_date"), F.max("load_date")).first()
     every_day = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("load_date")
-    days = pages.select("feed_id").distinct().select("feed_id", every_day).join(_announcements(pages), _SNAPSHOT, "left")
+    calendar = pages.select("feed_id").distinct().select("feed_id", every_day)
+    days = calendar.join(_announcements(pages), _SNAPSHOT, "left")
     feed = Window.partitionBy("feed_id")
     nearest = (F.last("announced", True).over(feed.orderBy(order)) for order in ("load_date", F.desc("load_date")))
     lost = days.withColumn("records", F.coalesce(*nearest)).where("announced IS NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import as_texts
+from rollbook.functions.sql import row_digest
 from rollbook.functions.text import has_widened_bytes, repair_widened_bytes
 from rollbook.model import PUBLIC_FIELDS, TEXT, columns_of
 from rollbook.sources.scratch import Scratch
@@ -17,7 +17,7 @@ def write_without_copies(users: DataFrame, path: str) -> DataFrame:
     stays. They are found by a SHA-256 digest, which is a small fraction of a row to shuffle.
     Returns (id, users_id, date_insertion, copies) for the rows that stay.
     """
-    digest = F.expr(f"unhex(sha2(to_json({as_texts(columns_of(PUBLIC_FIELDS))}), 256))")
+    digest = F.expr(row_digest(columns_of(PUBLIC_FIELDS)))
     sets = users.groupBy("users_id", "date_insertion", digest)
     firsts = sets.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     scratch = Scratch(users.sparkSession, "copies")

@@ -72,7 +72,7 @@ def _newest(layers: Sequence[DataFrame]) -> DataFrame:
         oldest=F.max("age"),
     )
     action = F.expr("IF(age < oldest, 'updated', action)")
-    return winners.withColumns({"action": action, "first_fetched_at": F.col("earliest")}).drop("age", "earliest", "oldest")
+    return winners.withColumns({"action": action, "first_fetched_at": F.col("earliest")}).select(CURRENT_USERS.names)
 
 
 def upsert_current_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import literal, text_array
+from rollbook.functions.sql import literal, row_digest, text_array
 from rollbook.model import PUBLIC_FIELDS
 from rollbook.operators.groups import distinct_dates, latest_per_key
 from rollbook.sources.scratch import Scratch
@@ -58,30 +58,37 @@ def user_versions(users: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) ->
 
 
 def compare_days(users: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
-    """Who was 'added', 'removed' or 'changed' on each load date since the one before, and in which columns."""
+    """Who was 'added', 'removed' or 'changed' on each load date since the one before, and in which columns.
+
+    Days are compared by digests. Whole rows are fetched only for the users who changed.
+    """
     dates = F.lit(distinct_dates(users, "date_insertion")).cast("array<date>")
-    load_no = F.array_position(dates, F.col("date_insertion")).cast("int")
-    snapshots = daily_user_rows(users, columns).select("users_id", load_no.alias("n"), F.struct(*columns).alias("now"))
+    digest = F.expr(row_digest({name: users.schema[name].dataType for name in columns}))
+    snapshots = daily_user_rows(users.withColumn("digest", digest), ["digest"])
     loads = Window.partitionBy("users_id").orderBy("n")
-    neighbours = snapshots.withColumns(
+    neighbours = snapshots.withColumn("n", F.array_position(dates, F.col("date_insertion")).cast("int")).withColumns(
         {
-            "before": F.lag("now").over(loads),
+            "id_before": F.lag("id").over(loads),
+            "differs": F.lag("digest").over(loads) != F.col("digest"),
             "came": F.lag("n", default=0).over(loads) < F.col("n") - 1,
             "goes": ~F.lead("n").over(loads).eqNullSafe(F.col("n") + 1),
         }
     )
-    differences = ", ".join(f"IF(before.{name} <=> now.{name}, NULL, {literal(name)})" for name in sorted(columns))
-    no_columns = text_array([])
-    events = f"""stack(3,
-        came, n, 'added', {no_columns},
-        goes, n + 1, 'removed', {no_columns},
-        changed, n, 'changed', IF(changed, array_compact(array({differences})), {no_columns}))"""
-    return (
-        neighbours.selectExpr("*", "NOT came AND before <> now AS changed")
-        .selectExpr("users_id", f"{events} AS (happened, n, change, changed_columns)")
+    kinds = "stack(3, came, n, 'added', goes, n + 1, 'removed', differs AND NOT came, n, 'changed')"
+    events = Scratch(users.sparkSession, "changes").hold(
+        neighbours.selectExpr("users_id", "id_before", "id", f"{kinds} AS (happened, n, change)")
         .withColumn("date_insertion", F.try_element_at(dates, "n"))
         .where("happened AND date_insertion IS NOT NULL")
-        .select("date_insertion", "users_id", "change", "changed_columns")
+    )
+    event = ["date_insertion", "users_id", "change"]
+    sides = events.where("change = 'changed'").selectExpr(*event, "explode(array(id_before, id)) AS id")
+    pairs = sides.join(users.select("id", F.struct(*columns).alias("row")), "id")
+    differences = ", ".join(f"IF(two[0].{name} <=> two[1].{name}, NULL, {literal(name)})" for name in sorted(columns))
+    return (
+        pairs.groupBy(*event)
+        .agg(F.collect_list("row").alias("two"))
+        .selectExpr(*event, f"array_compact(array({differences})) AS changed_columns")
+        .union(events.where("change <> 'changed'").selectExpr(*event, text_array([])))
     )
 
 

@@ -47,7 +47,10 @@ def read_url_list(spark: SparkSession, path: str) -> DataFrame:
 def _numbered_lines(lines: DataFrame) -> DataFrame:
     """Each line that is not blank with its `path` and its `position`, from 1, however its file is split."""
     placed = lines.where("trim(value) <> ''").selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS n", "value"
+        "value",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS n",
     )
     return number_rows(placed, ["path", "split", "n"], "position")
 

@@ -85,7 +85,7 @@ def test_a_day_lost_to_an_outage_is_redone_with_one_report_and_in_list_order(spa
     warehouse = Warehouse(spark, f"{tmp_path}/out")
     warehouse.adopt(frame(spark, [user(40)], USERS), frame(spark, [(9, "older", day(0))], ARCHIVE))
     z, a, gone = (tmp_path / name for name in ("z.json", "a.json", "gone.json"))
-    urls = frame(spark, [(n, page.as_uri()) for n, page in enumerate([z, a, gone, z])], "position int, source_url string")
+    urls = frame(spark, enumerate(page.as_uri() for page in (z, a, gone, z)), "position int, source_url string")
     responses = fetch_responses(urls, day(0), schemes=["file"])
     assert run_daily(responses, warehouse.folder, day(0), TRIAL_COST) == list(STEPS)
     z.write_text(document(record(), record(readings=[0] * 10_001)))

@@ -49,7 +49,8 @@ def test_another_csv_reader_gets_every_cell_back(spark, odd_dir, tmp_path):
 
 def test_a_very_wide_record_is_exported_and_imported_again_beside_others(spark, tmp_path):
     body = document(record(id=1, email='a,"b"\n'), record(id=2, readings=list(range(25_000))))
-    flat_export.export_flat(frame(spark, [response(1, body)], RESPONSES), f"{tmp_path}/flat", f"{tmp_path}/rejects", "export")
+    responses = frame(spark, [response(1, body)], RESPONSES)
+    flat_export.export_flat(responses, f"{tmp_path}/flat", f"{tmp_path}/rejects", "export")
     readings = flat_export.describe_exports(spark, f"{tmp_path}/flat").where("path LIKE 'readings.%'")
     assert_rows(readings.groupBy("csv_rows", "filled").count(), [(2, 1, 25_000)])
     users = flat_import.import_flat(read_flat_files(spark, f"{tmp_path}/flat"), f"{tmp_path}/imported")

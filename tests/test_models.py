@@ -92,7 +92,8 @@ def test_the_error_bound_holds_for_users_unlike_any_in_training(spark, seed, noi
     body[0], body[5] = (1, 4, 100), (1, 119, 240)
     weights = body @ (-50, 0.1, 0.7) + random.uniform(-noise, noise, 500)
     rows = [user(n, n, age=int(age), height=height, weight=weights[n]) for n, (_, age, height) in enumerate(body)]
-    predicted = np.array([row.predicted_weight for row in sorted(models.predict_weights(frame(spark, rows, USERS)).collect())])
+    estimates = sorted(models.predict_weights(frame(spark, rows, USERS)).collect())
+    predicted = np.array([row.predicted_weight for row in estimates])
     test = np.arange(500) % 5 == 0
     plain_fit = body @ np.linalg.lstsq(body[~test], weights[~test])[0]
     assert np.linalg.norm((predicted - weights)[test]) <= 1.1 * np.linalg.norm((plain_fit - weights)[test])
@@ -130,8 +131,8 @@ def test_segments_are_fitted_on_all_of_many_points(spark):
 
 
 def test_a_centre_that_loses_all_its_points_is_replaced(spark, monkeypatch):
-    draw, bad_starts = clustering._with_next_centre, [dict.fromkeys(range(10), np.array([[0.0], [500.0], [600.0]]))]
-    monkeypatch.setattr(clustering, "_with_next_centre", lambda *given: bad_starts.pop() if bad_starts else draw(*given))
+    draw, bad = clustering._with_next_centre, [dict.fromkeys(range(10), np.array([[0.0], [500.0], [600.0]]))]
+    monkeypatch.setattr(clustering, "_with_next_centre", lambda *given: bad.pop() if bad else draw(*given))
     points = frame(spark, [(x,) for x in (0.0, 1.0, 10.0, 11.0, 30.0, 31.0)], "x double")
     segments = cluster(points, ["x"], 3).groupBy("segment", "distance").count()
     assert_rows(segments, [(segment, 0.5, 2) for segment in range(3)])
