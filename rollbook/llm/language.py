@@ -83,8 +83,9 @@ class LanguageModel:
         size = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values())))[F.col("lang")]
         sample = known.where(F.pmod(F.xxhash64("doc_id", "text"), size) < examples_per_language)
         vector = per_text(lambda text: _unit_vector(text, idf), SPARSE_VECTOR, "text")
-        vectors = sample.select("lang", "text").distinct().select("lang", F.xxhash64("text"), vector)
-        profiles = vectors.toDF("lang", "draw", "vector").groupBy("lang").applyInArrow(profile, from_arrow_schema(_PROFILE))
+        distinct = sample.select("lang", "text").distinct()
+        vectors = distinct.select("lang", F.xxhash64("text").alias("draw"), vector.alias("vector"))
+        profiles = vectors.groupBy("lang").applyInArrow(profile, from_arrow_schema(_PROFILE))
         return cls._from_profiles(idf, profiles.toArrow().sort_by("lang"))
 
     @classmethod

@@ -35,7 +35,7 @@ def prefix_join(points: DataFrame, prefixes: DataFrame, longest_only: bool = Fal
     cuts = _even_cuts(points.select(key.alias("at")).union(prefixes.select(start)))
     borders = F.array(*(F.struct(at.alias("at"), F.lit(step).alias("step")) for at, step in [(start, 1), (end, -1)]))
     blocks = F.sequence(_block_of(start, cuts), _block_of(end, cuts))
-    intervals = prefixes.select(F.struct("*").alias("interval"), borders.alias("borders"), F.explode(blocks).alias("block"))
+    intervals = prefixes.select(F.struct("*"), borders, F.explode(blocks)).toDF("interval", "borders", "block")
     keys = points.select(F.struct("*"), _block_of(key, cuts), key, F.lit(0)).toDF("point", "block", "at", "step")
     events = keys.unionByName(intervals.select("interval", "block", F.inline("borders")), allowMissingColumns=True)
 

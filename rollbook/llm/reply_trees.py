@@ -57,7 +57,8 @@ def best_branches(messages: DataFrame, branches: int = 1, small: int = SMALL_GRO
         steps = paths.where(hot).select("*", F.posexplode("path").alias("before", "message_id")).drop("path")
         by_message = texts.where(hot).join(steps, ["tree_id", "message_id"]).withColumn("position", F.col("before") + 1)
         placed = placed.where(~hot).union(by_message.select(columns))
-    before = F.lag("position", default=0).over(Window.partitionBy("tree_id", "rank").orderBy("position", "role", "text"))
+    in_order = Window.partitionBy("tree_id", "rank").orderBy("position", "role", "text")
+    before = F.lag("position", default=0).over(in_order)
     return placed.withColumn("before", before).where("position > before").select(columns)
 
 

@@ -6,11 +6,10 @@ followed by the path, finds that host's longest fitting rule. The lists may be o
 host with most of the URLs or most of the rules is spread over many tasks.
 """
 
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import lower_ascii
 from rollbook.llm.corpus import without_ids
 from rollbook.llm.prefix_join import prefix_join
 from rollbook.sources.scratch import Scratch
@@ -39,7 +38,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     scratch = Scratch(pages.sparkSession, "url-filter")
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    addresses = pages.select("page_id", _lower(host).alias("host"), path.alias("path"))
+    addresses = pages.select("page_id", lower_ascii(host).alias("host"), path.alias("path"))
     rules = scratch.hold(_distinct_rules(rules))
 
     listed_hosts = rules.select(F.col("site").alias("prefix")).distinct()
@@ -65,7 +64,7 @@ def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = "allow") ->
 
 def _distinct_rules(rules: DataFrame) -> DataFrame:
     """One (site, path, choice) per rule that can fit a URL. Choices sort by their precedence."""
-    spelled = rules.select(_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
+    spelled = rules.select(lower_ascii(F.col("host")).alias("host"), "path", "verdict").fillna({"path": ""})
     return (
         spelled.where("NOT host RLIKE '[/?#]' AND NOT path RLIKE '[?#]' AND verdict IS NOT NULL")
         .groupBy("host", "path")
@@ -88,10 +87,6 @@ def _reversed(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
-def _lower(host: Column) -> Column:
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the URL of every page by the example rules, allowing those that no rule fits."""
     rules = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in EXAMPLE_RULES))))

@@ -30,7 +30,7 @@ def list_captures(records: DataFrame) -> DataFrame:
     )
     responses = captures.where("record_type = 'response'")
     revisits = captures.where("record_type = 'revisit'").select("page_id", "record_type", "response")
-    stored = responses.selectExpr("response", "page_id AS refers_to", "payload_bytes", "sha1").dropDuplicates(["response"])
+    stored = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").dropDuplicates(["response"])
     originals = revisits.select("response").distinct().join(stored, "response", "left")
     return (
         look_up(revisits, originals, "response", scratch)

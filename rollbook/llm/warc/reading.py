@@ -67,10 +67,12 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES,
                 yield from _in_batches(_records(path.as_py(), chain, split_bytes), strict)
 
     splits = files.selectExpr("path", f"explode(sequence(0L, (length - 1) DIV {split_bytes})) AS split")
-    candidates = scratch.hold(splits.repartitionByRange(tasks, "path", "split").mapInArrow(scan, from_arrow_schema(_CANDIDATES)))
+    splits = splits.repartitionByRange(tasks, "path", "split")
+    candidates = scratch.hold(splits.mapInArrow(scan, from_arrow_schema(_CANDIDATES)))
     entries = _entries(files, candidates, -(-longest // split_bytes), scratch)
     # A chain that breaks inside a split also ends there, but it entered at the lesser offset.
-    entered = entries.groupBy("path", F.expr(f"offset DIV {split_bytes}").alias("split")).agg(F.min("offset").alias("entry"))
+    split = F.expr(f"offset DIV {split_bytes}").alias("split")
+    entered = entries.groupBy("path", split).agg(F.min("offset").alias("entry"))
     work = scratch.hold(entered.join(candidates, ["path", "split"]).select("path", "entry", "offsets", "successors"))
     return work.repartitionByRange(tasks, "path", "entry").mapInArrow(read, from_arrow_schema(_RECORDS))
 

@@ -1,12 +1,16 @@
 """Small corpora. Every text here is made up for the tests."""
 
+import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm.features import PART_CHARS
 from tests.support.made_up import frame
 
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = "id key row rows label score digest signature fingerprint kept listed found words task window a.b".split()
 

@@ -76,7 +76,8 @@ def test_escaping_removes_control_strings_and_can_be_undone(spark):
     pieces = [*template.controls, *(control[1:] for control in template.controls), *"<[\\\\]>$1\né"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 6))) for _ in range(5000)] + ["a\\b <p> [1]"]
     escaped = template.escape(F.col("text"))
-    rows = frame(spark, [(text,) for text in texts], "text string").select(escaped, template.unescape(escaped)).collect()
+    given = frame(spark, [(text,) for text in texts], "text string")
+    rows = given.select(escaped, template.unescape(escaped)).collect()
     assert [back for _, back in rows] == texts and rows[-1][0] == texts[-1]
     assert not any(control in safe for safe, _ in rows for control in template.controls)
 

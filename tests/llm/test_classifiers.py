@@ -27,7 +27,9 @@ def remainder(doc_id, folds):
     "query, column, threshold, least_recall",
     [(score_quality, "quality", 0.5, {0: 0.9, 1: 0.97}), (score_toxicity, "toxic", 0.7, {0: 0.97, 1: 0.7})],
 )
-def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_path, query, column, threshold, least_recall):
+def test_held_out_labels_are_predicted_and_never_read(
+    spark, sample_dir, tmp_path, query, column, threshold, least_recall
+):
     scored = {row.doc_id: row for row in query(spark, sample_dir).collect()}
     assert scored.keys() == {row["doc_id"] for row in table(sample_dir, "documents")}
     assert all(row.held_out == (remainder(row.doc_id, 3) == 1) for row in scored.values())
@@ -46,7 +48,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_pat
 @pytest.mark.parametrize("model", [QualityModel, ToxicityModel])
 def test_odd_rows_and_odd_labels(spark, model):
     docs = documents(spark, ODD_ROWS)
-    odd_labels = [(1, 0), (2, 1), (4, 1), (4, 0), (5, None), (6, 7), (None, 1), (-10, 1), (12, 1), (12, 1), (13, 0), (99, 0)]
+    odd_labels = [(1, 0), (2, 1), (-10, 1), (12, 1), (12, 1), (13, 0)]
+    odd_labels += [(4, 1), (4, 0), (5, None), (6, 7), (None, 1), (99, 0)]
     scored = docs.select("doc_id", model.train(docs, labels(spark, odd_labels)).score()).collect()
     assert Counter(doc_id for doc_id, _ in scored) == Counter(doc_id for doc_id, _ in ODD_ROWS)
     assert all(0 <= score <= 1 for _, score in scored) and dict(scored)[1] == dict(scored)[2]
@@ -66,7 +69,8 @@ def test_junk_is_dropped_however_well_it_begins(spark):
         return " ".join(word.upper() + "$$!" for word in words(seed, count))
 
     rows = [(n, prose(n, 3 + 40 * n) if n % 2 else f"{prose(n, 3)} {junk(n, 20 + 40 * n)}") for n in range(120)]
-    model = QualityModel.train(documents(spark, rows), labels(spark, ((n, n % 2) for n in range(120))), max_examples=100)
+    odd_ids_are_good = labels(spark, ((n, n % 2) for n in range(120)))
+    model = QualityModel.train(documents(spark, rows), odd_ids_are_good, max_examples=100)
     unseen = documents(spark, [(1, LONG_TEXT), (1, LONG_TEXT), (2, f"{prose('start', 3000)} {junk('rest', 60_000)}")])
     assert model.keep_good(unseen).columns == unseen.columns
     assert_rows(model.keep_good(unseen).select("doc_id"), [(1,), (1,)])
@@ -82,7 +86,8 @@ def test_insults_are_found_in_new_forms_and_at_the_end_of_a_long_text(spark):
 
 
 def test_words_with_the_same_neighbours_get_the_same_context(spark):
-    vectors = WordVectors.learn(documents(spark, enumerate(["a small cat sat down", "a small dog sat down", "go to bed"])))
+    texts = ["a small cat sat down", "a small dog sat down", "go to bed"]
+    vectors = WordVectors.learn(documents(spark, enumerate(texts)))
     cat, dog, bed = (vectors.pool(word)[: vectors.contexts.shape[1]] for word in ("cat", "dog", "bed"))
     assert cat @ dog == pytest.approx(1) and abs(cat @ bed) < 0.5
 

@@ -78,7 +78,7 @@ def test_passages_are_found_through_edits_case_and_punctuation(spark):
     ]
     clean = [*ODD_ROWS, (34, with_every(3)), (35, f"{prose(3)} {' '.join(item[5:15])} {prose(4)}")]
     docs = documents(spark, [*leaks, leaks[0], *clean])
-    items = benchmark(spark, [(7, " ".join(item)), (7, " ".join(item)), (None, chinese), (8, None), (9, ""), (10, "one")])
+    items = benchmark(spark, [*[(7, " ".join(item))] * 2, (None, chinese), (8, None), (9, ""), (10, "one")])
     flags = flag_contaminated(docs, items)
     first = (30, 7, 60, 89)
     assert_rows(
@@ -106,5 +106,6 @@ def test_query_flags_the_documents_that_quote_the_benchmark(spark, sample_dir):
         wanted = set().union(*(runs(item["text"], size) for item in table(sample_dir, "benchmark")))
         return {row["doc_id"] for row in table(sample_dir, "documents") if runs(row["text"], size) & wanted}
 
-    flagged = {row.doc_id for row in decontamination.find_benchmark_leaks(spark, sample_dir).collect() if row.contaminated}
+    flags = decontamination.find_benchmark_leaks(spark, sample_dir).collect()
+    flagged = {row.doc_id for row in flags if row.contaminated}
     assert set() < quoting(13) <= flagged <= quoting(6)

@@ -28,7 +28,8 @@ def test_odd_rows(spark, tmp_path):
 
 def test_later_batches_meet_the_texts_of_earlier_ones(spark, tmp_path, monkeypatch):
     def keep(*rows):
-        return DigestIndex(spark, str(tmp_path), buckets=3 + len(rows)).keep_new(documents(spark, rows)).select("doc_id")
+        index = DigestIndex(spark, str(tmp_path), buckets=3 + len(rows))
+        return index.keep_new(documents(spark, rows)).select("doc_id")
 
     monkeypatch.setattr(corpus, "BROADCAST_IDS", 0)
     assert_rows(keep(), [])

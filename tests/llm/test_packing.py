@@ -13,17 +13,20 @@ from tokenizers import Tokenizer
 
 from rollbook.llm.packing import Limits, Piece, fill_sequences, pack_documents, pack_examples
 from rollbook.llm.tokens import Encoder
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, needs_tokenizers, prose
 from tests.support.compare import assert_rows, table
 from tests.support.made_up import frame
 
+pytestmark = needs_tokenizers
+
 
 def tokenizer_file(name="byte_bpe_50k.json"):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def ids_of(texts, name="byte_bpe_50k.json"):
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
 
 
@@ -33,7 +36,8 @@ def example(doc_id, tokens, prompt=0):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_distinct_words_changes_no_id(name):
-    pieces = [*" \n\t\r.,!?'<|>a1é東🏠\0\x1c\x85\xa0\u2003\u3000", " ", "  ", "\n\n", "the", "'s", "'ll", "...", "<|endoftext|>"]
+    pieces = [*" \n\t\r.,!?'<|>a1é東🏠\0\x1c\x85\xa0\u2003\u3000"]
+    pieces += [" ", "  ", "\n\n", "the", "'s", "'ll", "...", "<|endoftext|>"]
     chance = random.Random(6)
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 12))) for _ in range(30_000)]
     encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
@@ -65,7 +69,8 @@ def test_odd_rows_are_all_packed(spark):
         assert ids[sequence.tokens :] == [7] * (0 if sequence.tokens.bit_count() == 1 else 1024 - sequence.tokens)
         packed += [(str(s.doc_id), s.start + n, ids[s.offset + n]) for s in sequence.segments for n in range(s.length)]
     expected = zip(ODD_ROWS, ids_of(text for _, text in ODD_ROWS))
-    assert sorted(packed) == sorted((str(row[0]), *token) for row, ids in expected for token in enumerate([*ids, 50256]))
+    tokens = [(str(row[0]), *token) for row, ids in expected for token in enumerate([*ids, 50256])]
+    assert sorted(packed) == sorted(tokens)
     assert pack_examples(documents(spark, []), tokenizer_file()).isEmpty()
 
 
