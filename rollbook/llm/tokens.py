@@ -1,4 +1,4 @@
-"""Token ids of many texts from a `tokenizers` file, encoding each distinct word of a batch only once.
+"""Token ids of many texts from a `tokenizers` file, remembering the ids of the words seen so far.
 
 A byte-level BPE tokenizer first splits text by a fixed pattern and never merges across the splits.
 Two kinds of places are splits whatever surrounds them: before a space that a visible character
@@ -7,6 +7,7 @@ same ids as encoding the whole text, in a fraction of the time. Other tokenizers
 """
 
 import json
+import os
 import string
 from collections.abc import Iterator
 from itertools import chain, pairwise
@@ -19,6 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 _WORD_ENDS = ".,:;!?\n"
 # In UTF-8, all white space beyond ASCII starts with one of these bytes.
 _MAYBE_SPACE = b"\xc2\xe1\xe2\xe3"
+_REMEMBERED_WORDS = 250_000
 _BYTES_AT_ONCE = 1 << 18
 _WORDS_PER_CALL = 128
 _CALLS_AT_ONCE = 256
@@ -32,6 +34,8 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded."""
 
     def __init__(self, definition: str):
+        # A task has one core. The library's threads would also each keep a cache for as long as the worker lives.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -46,6 +50,9 @@ class Encoder:
             doubtful = _MAYBE_SPACE + bytes(content[0] for content in added.values())
             self._visible = _byte_set(range(ord("!"), 256)) & ~_byte_set(doubtful)
             self._letters, self._ends = _byte_set(string.ascii_letters.encode()), _byte_set(_WORD_ENDS.encode())
+            self._words = pa.array([], pa.large_string())
+            # The ids of all known words one after another, and where those of each word begin.
+            self._word_ids, self._firsts = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers. The texts must not be null."""
@@ -55,9 +62,8 @@ class Encoder:
             return
         cuts = np.concatenate([offsets, *self._cuts(offsets, data)])
         cuts.sort(kind="stable")
-        words = _strings(cuts, data).dictionary_encode()
-        ids, firsts = self._encode_distinct(words.dictionary)
-        entries, counts = words.indices.to_numpy(), np.diff(firsts)
+        entries = self._look_up(_strings(cuts, data))
+        ids, firsts, counts = self._word_ids, self._firsts, np.diff(self._firsts)
         for begin, end in pairwise(np.searchsorted(cuts, offsets)):
             own = entries[begin:end].astype(np.intp)
             sizes = counts[own]
@@ -73,6 +79,20 @@ class Encoder:
             opening[offsets[(offsets > start) & (offsets <= start + len(here))] - start - 1] = False
             yield start + np.flatnonzero(opening | self._letters.take(before) & self._ends.take(here))
 
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """Each word's number among the known ones, learning those that are new.
+
+        Only the words that came first are remembered beyond this batch. The frequent ones are among them.
+        """
+        known = min(len(self._words), _REMEMBERED_WORDS)
+        entries = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
+        self._words, end = entries.dictionary, self._firsts[known]
+        if len(self._words) > known:
+            ids, firsts = self._encode_distinct(self._words[known:])
+            self._word_ids = np.concatenate([self._word_ids[:end], ids])
+            self._firsts = np.concatenate([self._firsts[:known], end + firsts])
+        return entries.indices.to_numpy()[known:]
+
     def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after another, and where each word's ids begin.
 
