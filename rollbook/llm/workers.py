@@ -6,18 +6,32 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from rollbook.session import task_count
+
 # Partial tables are added up in this many slices, so that no task and no driver receives them whole.
 _SLICES = 256
 # Their number follows the size of the cluster rather than that of the input.
-_PARTIALS_PER_CORE = 8
+_PARTIALS_PER_TASK_SLOT = 4
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches() -> None:
+    """Send texts to Python 4 MB at a time, unless the session has chosen a size.
+
+    Spark's default is 64 MB, of which the JVM and the worker each hold several copies outside the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "4m")
 
 
 def readable(text: Column | str) -> Column:
-    """The text as Python can take it: empty for null, and with invalid UTF-8 replaced."""
+    """The text as Python can take it: in small batches, empty for null, and with invalid UTF-8 replaced."""
+    use_small_batches()
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
@@ -62,7 +76,7 @@ def accumulate(rows: DataFrame, size: int, add: Callable[..., None], combine: np
         yield from pack(merged)
 
     packed = "slice long, cells binary"
-    tasks = _PARTIALS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    tasks = _PARTIALS_PER_TASK_SLOT * task_count(rows.sparkSession)
     partials = rows.withColumn("text", readable("text")).coalesce(tasks).mapInArrow(fill, packed)
     total = np.zeros(size, np.int64)
     slices = np.array_split(total, _SLICES)
