@@ -5,7 +5,7 @@ short texts, its lists and its prose each have a centroid. A text that lies much
 nearest centroid than that language's own texts of its length do is marked as rejected.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,12 @@ UNDETERMINED = "und"
 _GRAMS = CharGrams(sizes=(1, 2, 3, 4), bits=16)
 # ASCII digits, punctuation and white space look alike in all languages and become word breaks.
 _WORD_BREAKS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
+_SIZE_CLASSES = _GRAMS.bits + 2
+_COSINE_STEPS = 10**6
 _CLUSTERING_STEPS = 8
 _MIN_CLUSTER_EXAMPLES = 10
 _PREDICTION = pa.struct({"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
-_PROFILE = pa.schema(
-    {"lang": pa.string(), **dict.fromkeys(["mean", "centroids", "usual_cosines"], pa.list_(pa.float32()))}
-)
+_PROFILE = pa.schema({"lang": pa.string(), "mean": pa.list_(pa.float32()), "centroids": pa.list_(pa.float32())})
 
 Vector = tuple[np.ndarray, np.ndarray]
 
@@ -43,18 +43,14 @@ def _unit_vector(text: str, idf: np.ndarray) -> Vector:
     return buckets.astype(np.int32), values / np.linalg.norm(values)
 
 
-def _size_class(buckets: np.ndarray) -> int:
-    return len(buckets).bit_length()
-
-
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids as columns, each with its language and that language's usual cosine per size of text."""
+    """Centroids as columns, with the language of each, and every language's usual cosine per size of text."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    usual_cosines: list[np.ndarray]
+    usual_cosines: dict[str, np.ndarray]
 
     @classmethod
     def train(
@@ -62,9 +58,9 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from (doc_id, text, lang) rows. Those without a language or without a letter are ignored.
 
-        Document frequencies come from all rows. Each language's centroids are fitted, in a task of its
-        own, on about `examples_per_language` rows drawn by hash, of which copies count once. A centroid
-        takes 256 kB, and more than `max_languages` languages are an error.
+        Document frequencies and the distances for rejection come from all rows. Each language's centroids
+        are fitted, in a task of its own, on about `examples_per_language` rows drawn by hash, of which
+        copies count once. A centroid takes 256 kB, and more than `max_languages` languages are an error.
         """
         known = examples.select("doc_id", "text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
         sizes = dict(known.groupBy("lang").count().take(max_languages + 1))
@@ -86,18 +82,41 @@ class LanguageModel:
         distinct = sample.select("lang", "text").distinct()
         vectors = distinct.select("lang", F.xxhash64("text").alias("draw"), vector.alias("vector"))
         profiles = vectors.groupBy("lang").applyInArrow(profile, from_arrow_schema(_PROFILE))
-        return cls._from_profiles(idf, profiles.toArrow().sort_by("lang"))
+        return cls._from_profiles(idf, profiles.toArrow().sort_by("lang"))._with_usual_cosines(known)
 
     @classmethod
     def _from_profiles(cls, idf: np.ndarray, profiles: pa.Table) -> "LanguageModel":
         """A cluster that is nearer to another language than to its own holds mislabelled texts and is left out."""
-        means, clusters, usual = ([cell.values.to_numpy() for cell in column] for column in profiles.columns[1:])
+        means, clusters = ([cell.values.to_numpy() for cell in column] for column in profiles.columns[1:])
         kept = []
         for n, found in enumerate(clusters):
             own = [one for one in found.reshape(-1, _GRAMS.buckets) if np.argmax([one @ mean for mean in means]) == n]
             kept += [(n, centroid) for centroid in own or [means[n]]]
         columns = np.array([centroid for _, centroid in kept], np.float32).T.copy()
-        return cls(idf, columns, [profiles["lang"][n].as_py() for n, _ in kept], [usual[n] for n, _ in kept])
+        return cls(idf, columns, [profiles["lang"][n].as_py() for n, _ in kept], {})
+
+    def _with_usual_cosines(self, examples: DataFrame) -> "LanguageModel":
+        """Average the cosines of the examples that are identified rightly. Unseen sizes are interpolated."""
+        names = sorted(set(self.languages))
+
+        def add(table: np.ndarray, text: str, lang: str) -> None:
+            found, cosine, size = self._nearest(text)
+            if found == lang:
+                table.reshape(-1, 2, _SIZE_CLASSES)[names.index(lang), :, size] += (1, round(cosine * _COSINE_STEPS))
+
+        def means(counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+            seen = np.flatnonzero(counts)
+            return np.interp(np.arange(_SIZE_CLASSES), [0, *seen], [0, *sums[seen] / counts[seen] / _COSINE_STEPS])
+
+        totals = accumulate(examples.select("text", "lang"), len(names) * 2 * _SIZE_CLASSES, add)
+        usual = {name: means(*own) for name, own in zip(names, totals.reshape(-1, 2, _SIZE_CLASSES))}
+        return replace(self, usual_cosines=usual)
+
+    def _nearest(self, text: str) -> tuple[str, float, int]:
+        """The nearest centroid's language, the cosine to it, and the text's size as a power of two."""
+        buckets, values = _unit_vector(text, self.idf)
+        cosines = values @ self.centroids.take(buckets, 0)
+        return self.languages[cosines.argmax()], min(float(cosines.max()), 1.0), len(buckets).bit_length()
 
     def identify(self, text: Column | str = "text", reject_below: float = 0.6) -> Column:
         """A struct of the nearest `lang`, the cosine to it as `score`, and whether the text is `rejected`.
@@ -110,11 +129,8 @@ class LanguageModel:
         def nearest(one: str) -> tuple[str, float, bool]:
             if not self.languages or not any(map(str.isalpha, one)):
                 return UNDETERMINED, 0.0, True
-            buckets, values = _unit_vector(one, self.idf)
-            cosines = values @ self.centroids.take(buckets, 0)
-            best = cosines.argmax()
-            far = cosines[best] < reject_below * self.usual_cosines[best][_size_class(buckets)]
-            return self.languages[best], min(float(cosines[best]), 1.0), bool(far)
+            lang, cosine, size = self._nearest(one)
+            return lang, cosine, bool(cosine < reject_below * self.usual_cosines[lang][size])
 
         return per_text(nearest, _PREDICTION, text)
 
@@ -130,11 +146,8 @@ def _profile(examples: pa.Table, clusters: int) -> pa.Table:
         centroids = _mean_directions(vectors, members)
         cosines = np.array([centroids.take(buckets, 1) @ values for buckets, values in vectors])
         members = np.unique(cosines.argmax(1), return_inverse=True)[1]
-    sizes, nearest = np.array([_size_class(buckets) for buckets, _ in vectors]), cosines.max(1)
-    seen = np.unique(sizes)
-    usual = np.interp(np.arange(_GRAMS.bits + 2), [0, *seen], [0, *(np.median(nearest[sizes == n]) for n in seen)])
     mean = _mean_directions(vectors, np.zeros_like(members))
-    row = [examples["lang"][0].as_py(), mean.ravel(), centroids.ravel(), usual.astype(np.float32)]
+    row = [examples["lang"][0].as_py(), mean.ravel(), centroids.ravel()]
     return pa.table([[cell] for cell in row], schema=_PROFILE)
 
 
