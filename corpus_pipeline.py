@@ -5,6 +5,8 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with the `d
 call say what happens to null and empty texts, ties and repeated rows; no rows in give no rows out.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.corpus import read_documents, read_training_labels
@@ -13,7 +15,8 @@ from rollbook.llm.exact_dedup import DigestIndex
 from rollbook.llm.packing import list_pieces, pack_for_pretraining
 from rollbook.llm.quality import QualityModel
 from rollbook.llm.simhash import drop_near_copies
-from rollbook.sources.scratch import Scratch
+from rollbook.session import build_session
+from rollbook.sources.scratch import Scratch, scratch_scope
 from rollbook.sources.tables import read_input
 
 
@@ -59,3 +62,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.hold(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, leaving nothing behind but its output."""
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("corpus", help="the folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    with scratch_scope(spark):
+        run(spark, options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
