@@ -6,7 +6,6 @@ any text is shuffled, so a batch costs one pass over its texts and a scan of 40
 """
 
 import secrets
-import string
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import literal
+from rollbook.functions.text import lower_ascii
 from rollbook.llm import corpus
+from rollbook.operators.groups import join_groups
 from rollbook.session import task_count
 from rollbook.sources.scratch import Scratch
 from rollbook.sources.storage import Location
@@ -23,10 +24,7 @@ from rollbook.sources.storage import Location
 
 def text_digest(text: Column) -> Column:
     """The SHA-256, as bytes, of the text with A to Z in lower case. Null counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    ascii_only = F.octet_length(text) == F.length(text)
-    folded = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.unhex(F.sha2(folded, 256))
+    return F.unhex(F.sha2(lower_ascii(F.coalesce(text, F.lit(""))), 256))
 
 
 class DigestIndex:
@@ -53,10 +51,14 @@ class DigestIndex:
         """
         scratch = Scratch(self.spark, "digests")
         rows = scratch.hold(documents.select("doc_id", text_digest(F.col("text")).alias("digest")))
+        # Stored, because Spark would otherwise do the anti-join first and send all copies of a text to one task.
+        groups = rows.groupBy("digest").agg(F.max("doc_id").alias("top"), F.count("*").alias("group_size"))
+        groups = scratch.hold(groups)
         with self.table() as name:
-            fresh = self.unknown(rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id")), name)
+            fresh = self.unknown(groups.select("digest", "top"), name)
             fresh.repartition(self.buckets, "digest").write.insertInto(name)
-            owned = corpus.look_up(rows, self.spark.table(name).hint("merge"), "digest", scratch)
+            owners = scratch.hold(groups.drop("top").join(self.spark.table(name).hint("merge"), "digest"))
+        owned = join_groups(rows, owners, ["digest"], "group_size", rows.count())
         return owned.selectExpr("doc_id", "digest", "keep_id", "group_size", "doc_id <=> keep_id AS kept")
 
     def keep_new(self, documents: DataFrame) -> DataFrame:
