@@ -18,6 +18,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 
 _HASH_SEED = 42
+# Spanning pairs make a hub of each group's least fingerprint. Beyond this many, its links stay spread out.
+_HUB_LINKS = 100
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -56,7 +58,8 @@ def group_near_copies(
     scratch = Scratch(documents.sparkSession, "simhash")
     rows = scratch.hold(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     distinct = scratch.hold(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    roots = connected_components(close_pairs(distinct, max_distance, shard_size, spanning=True), scratch)
+    links = close_pairs(distinct, max_distance, shard_size, spanning=True)
+    roots = connected_components(links, scratch, small=_HUB_LINKS)
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = scratch.hold(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     leaders = members.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "fingerprint")).alias("leader"))
