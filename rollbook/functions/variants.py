@@ -17,8 +17,8 @@ _UNROLLED_LEVELS = 5
 # So whatever lies deeper than this is folded into an object whose only key holds it as JSON text.
 _PARSED_LEVELS = 300
 FOLDED = "(nested too deeply)"
-# The schemas of numbers written with a point. Integers are decimals only from 19 digits on.
-_WITH_FRACTION = r"\ADECIMAL\((?!(19|[23][0-9]),0)"
+# The schemas of containers and of numbers written with a point. Integers are decimals only from 19 digits on.
+_CONTAINER_OR_FRACTION = r"\A(OBJECT|ARRAY|DECIMAL\((?!(19|[23][0-9]),0))"
 _IN_STRING = r'(?:[^"\\]++|\\.)*+'
 _NO_LIMIT = 2**31 - 1
 
@@ -107,20 +107,15 @@ def kind(value: str) -> str:
 
 def scalar_text(value: str) -> str:
     """The text of a scalar that is present; 'null' for a JSON null."""
-    return f"coalesce({_spelled(value)}, 'null')"
-
-
-def _spelled(value: str) -> str:
-    as_double, as_is = f"string(variant_get({value}, '$', 'double'))", f"variant_get({value}, '$', 'string')"
-    return f"IF(schema_of_variant({value}) RLIKE {literal(_WITH_FRACTION)}, {as_double}, {as_is})"
+    return f"coalesce({text(value, stand_ins=False)}, 'null')"
 
 
 def text(value: str, stand_ins: bool) -> str:
     """The text of a leaf. JSON nulls and containers give null, or 'null' and '' with `stand_ins`."""
-    container = f"endswith(schema_of_variant({value}), '>')"
+    as_double, as_is = f"string(try_variant_get({value}, '$', 'double'))", f"variant_get({value}, '$', 'string')"
     if stand_ins:
-        return f"CASE WHEN {container} THEN '' WHEN {value} IS NOT NULL THEN {scalar_text(value)} END"
-    return f"IF({container}, NULL, {_spelled(value)})"
+        as_double, as_is = f"coalesce({as_double}, '')", f"IF({value} IS NULL, NULL, coalesce({as_is}, 'null'))"
+    return f"IF(schema_of_variant({value}) RLIKE {literal(_CONTAINER_OR_FRACTION)}, {as_double}, {as_is})"
 
 
 def number(value: str, target: DataType, booleans: bool = False) -> str:

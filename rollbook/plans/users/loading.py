@@ -79,21 +79,21 @@ class UserLoader:
             return self._load(responses, name, partial(self.table.replace_rows, dates=dates, survivors=survivors))
         return self.append(responses, name)
 
+    def prepare(self, responses: DataFrame, name: str, scratch: Scratch) -> DataFrame:
+        """Quarantine the rejects and return the rows to store, numbered from 1. The table is not touched yet."""
+        # Hashing runs once, and no clear password is written, even to scratch.
+        rows = scratch.hold(self._typed_and_hashed(responses))
+        users = rows.where("reason IS NULL").drop("reason", "missing", "payload")
+        numbered, _ = side_by_side(
+            self.table.spark, lambda: close_gaps(users, "id"), lambda: write_quarantine(rows, self.quarantine, name)
+        )
+        if self.on_reject is OnReject.FAIL and not rows.where("reason IS NOT NULL").isEmpty():
+            raise RejectedInputError(f"load {name!r} has rejects; see {self.quarantine}")
+        return numbered.withColumnRenamed("load_date", "date_insertion")
+
     def _load(self, responses: DataFrame, name: str, write: Callable[[DataFrame, str], Load]) -> Load:
-        if load := self.table.finished(name):
-            return load
         with Scratch(self.table.spark, "load") as scratch:
-            # Hashing runs once, and no clear password is written, even to scratch.
-            rows = scratch.hold(self._typed_and_hashed(responses))
-            users = rows.where("reason IS NULL").drop("reason", "missing", "payload")
-            numbered, _ = side_by_side(
-                self.table.spark,
-                lambda: close_gaps(users, "id"),
-                lambda: write_quarantine(rows, self.quarantine, name),
-            )
-            if self.on_reject is OnReject.FAIL and not rows.where("reason IS NOT NULL").isEmpty():
-                raise RejectedInputError(f"load {name!r} has rejects; see {self.quarantine}")
-            return write(numbered.withColumnRenamed("load_date", "date_insertion"), name)
+            return self.table.finished(name) or write(self.prepare(responses, name, scratch), name)
 
     def _typed_and_hashed(self, responses: DataFrame) -> DataFrame:
         """One shuffle both deals the records out evenly for hashing and puts them in the order of their ids.
@@ -122,17 +122,20 @@ def _screen_documents(parsed: DataFrame) -> DataFrame:
     return rows.withColumn("pos", F.expr("IF(first_bad >= 0, first_bad, pos)")).drop("first_bad")
 
 
-def _loader_on_copy(spark: SparkSession, data_dir: str, cost: int) -> UserLoader:
-    folder = Scratch(spark, "users").path
-    table = users_table(spark, f"{folder}/users")
-    table.create_from(read_users(spark, data_dir))
-    return UserLoader(table, f"{folder}/quarantine", cost)
+def _copy_and_prepare(spark: SparkSession, data_dir: str, name: str, cost: int) -> tuple[NumberedTable, DataFrame]:
+    """A copy of a data folder's users table, and the rows of its snapshots, made side by side."""
+    scratch = Scratch(spark, "users")
+    table = users_table(spark, f"{scratch.path}/users")
+    loader = UserLoader(table, f"{scratch.path}/quarantine", cost)
+    copy = partial(table.create_from, read_users(spark, data_dir))
+    _, rows = side_by_side(spark, copy, partial(loader.prepare, read_responses(spark, data_dir), name, scratch))
+    return table, rows
 
 
 def load_users(spark: SparkSession, data_dir: str, cost: int = TRIAL_COST) -> DataFrame:
     """Append all snapshots to a copy of the users table and return the new rows."""
-    loader = _loader_on_copy(spark, data_dir, cost)
-    return loader.table.rows_of(loader.append(read_responses(spark, data_dir), "snapshots"))
+    table, rows = _copy_and_prepare(spark, data_dir, "snapshots", cost)
+    return table.rows_of(table.append(rows, "snapshots"))
 
 
 def load_users_strict(spark: SparkSession, data_dir: str, cost: int = TRIAL_COST) -> DataFrame:
@@ -155,10 +158,10 @@ def load_users_strict(spark: SparkSession, data_dir: str, cost: int = TRIAL_COST
 
 def reload_dates(spark: SparkSession, data_dir: str, cost: int = TRIAL_COST) -> DataFrame:
     """Replace the snapshots' dates in a copy of the users table, and compare each date before and after."""
-    loader = _loader_on_copy(spark, data_dir, cost)
-    load = loader.replace_dates(read_responses(spark, data_dir), "reload")
+    table, rows = _copy_and_prepare(spark, data_dir, "reload", cost)
+    load = table.replace_dates(rows, "reload")
     before = read_users(spark, data_dir).select("date_insertion")
-    both = loader.table.read().select("date_insertion", "id").unionByName(before, allowMissingColumns=True)
+    both = table.read().select("date_insertion", "id").unionByName(before, allowMissingColumns=True)
     return both.groupBy("date_insertion").agg(
         F.count_if(F.isnull("id")).alias("rows_before"),
         F.count("id").alias("rows_after"),
