@@ -19,10 +19,12 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     """Rows of (conv_id, turn, role, text) as trees in which each message replies to the one before.
 
     Every row is a message, repeated ones too. A null turn comes last, and rows with the same turn are
-    ordered by role and text, in which null counts as empty.
+    ordered by role, by how their texts begin and by a hash of the whole. Null roles and texts are empty.
     """
     filled = turns.selectExpr("conv_id AS tree_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-    place = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
+    # Sorting by the text itself would drag it along where only the shape of the trees is wanted.
+    order = F.asc_nulls_last("turn"), "role", F.substring("text", 1, 32), F.xxhash64("text")
+    place = F.row_number().over(Window.partitionBy("tree_id").orderBy(*order))
     numbered = filled.select("tree_id", place.alias("message_id"), "role", "text")
     return numbered.withColumns({"parent_id": F.expr("nullif(message_id - 1, 0)"), "score": F.lit(0.0)})
 
