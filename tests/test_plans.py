@@ -31,6 +31,11 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def body_parses(plan):
+    """How often every body is parsed. The second try that follows each parse sees only refused bodies."""
+    return len(re.findall(r"coalesce\(from_json\((?:(?!from_json).)*?body#", plan))
+
+
 def test_the_five_reports_take_one_scan_of_four_columns_and_one_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(tallies.all_reports(read_users(spark, sample_dir)))
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
@@ -44,7 +49,7 @@ def test_flattening_needs_no_shuffle(spark, sample_dir, plan_of):
 
 def test_a_filter_on_the_status_does_not_parse_again(spark, sample_dir, plan_of):
     usable = parse_documents(read_input(spark, sample_dir, "api_responses")).where("status = 'ok'")
-    assert plan_of(usable.selectExpr("explode(records)")).count("from_json") == 1
+    assert body_parses(plan_of(usable.selectExpr("explode(records)"))) == 1
 
 
 def test_a_load_shuffles_its_records_once(spark, sample_dir, plan_of, tmp_path):
@@ -87,4 +92,4 @@ def test_top_cities_are_trimmed_before_the_shuffle(spark, sample_dir, plan_of):
 def test_plans_stay_parallel_inside_the_jvm_and_parse_once(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
     assert not re.search("SinglePartition|Cartesian|Broadcast|Python|Arrow", plan)
-    assert plan.count("from_json") <= 1
+    assert body_parses(plan) <= 1
