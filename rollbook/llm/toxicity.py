@@ -20,7 +20,7 @@ from rollbook.sources.scratch import Scratch
 THRESHOLD = 0.7
 
 _GRAMS = CharGrams(sizes=(3, 4, 5), bits=21)
-# Chance exceeds this G statistic for about one n-gram in ten thousand.
+# An n-gram becomes a feature from this G statistic on, which chance seldom reaches.
 _MIN_EVIDENCE = 15.0
 # Longer texts hold more n-grams by chance. Their features shrink slowly beyond this many distinct ones.
 _SHORT_TEXT_GRAMS = 500
@@ -36,10 +36,11 @@ class LogCountRatios:
 
     @classmethod
     def learn(cls, examples: DataFrame, max_features: int) -> "LogCountRatios":
-        """Count, over all (text, label) rows, the texts of each label that hold each n-gram."""
+        """Count each n-gram per label over all (text, label) rows. Each doubling within a text counts once more."""
 
         def add(table: np.ndarray, text: str, label: int) -> None:
-            table.reshape(2, -1)[label][_GRAMS.count(text)[0]] += 1
+            buckets, repeats = _GRAMS.count(text)
+            table.reshape(2, -1)[label][buckets] += 1 + np.log2(repeats).astype(np.int64)
 
         counts = accumulate(examples.select("text", "label"), 2 * _GRAMS.buckets, add).reshape(2, -1)
         seen = np.flatnonzero(counts.any(0))

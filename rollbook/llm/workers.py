@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from rollbook.session import task_count
 
-# Partial tables are added up in this many slices, so that no task and no driver receives them whole.
+# Partial tables are added up in this many slices, so that no process receives all of them.
 _SLICES = 256
 # Their number follows the size of the cluster rather than that of the input.
 _PARTIALS_PER_TASK_SLOT = 4
