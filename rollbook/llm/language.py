@@ -63,21 +63,24 @@ class LanguageModel:
         copies count once. A centroid takes 256 kB, and more than `max_languages` languages are an error.
         """
         known = examples.select("doc_id", "text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-        sizes = dict(known.groupBy("lang").count().take(max_languages + 1))
-        if len(sizes) > max_languages:
+        draw = F.xxhash64("doc_id", "text")
+        found = known.groupBy("lang").agg(F.count("*"), F.min(draw)).take(max_languages + 1)
+        if len(found) > max_languages:
             raise ValueError(f"the examples have more than {max_languages} languages")
+        names, sizes, first_draws = ([row[n] for row in found] for n in range(3))
 
         def add(table: np.ndarray, text: str) -> None:
             table[_count_grams(text)[0]] += 1
 
         frequencies = accumulate(known.select("text"), _GRAMS.buckets, add)
-        idf = (1 + np.log((1 + sum(sizes.values())) / (1 + frequencies))).astype(np.float32)
+        idf = (1 + np.log((1 + sum(sizes)) / (1 + frequencies))).astype(np.float32)
 
         def profile(group: pa.Table) -> pa.Table:
             return _profile(group, centroids)
 
-        size = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values())))[F.col("lang")]
-        sample = known.where(F.pmod(F.xxhash64("doc_id", "text"), size) < examples_per_language)
+        size = F.map_from_arrays(F.lit(names).cast("array<string>"), F.lit(sizes))[F.col("lang")]
+        # Repeated rows share a draw, so chance alone could leave a language without any example.
+        sample = known.where((F.pmod(draw, size) < examples_per_language) | draw.isin(first_draws))
         vector = per_text(lambda text: _unit_vector(text, idf), SPARSE_VECTOR, "text")
         distinct = sample.select("lang", "text").distinct()
         vectors = distinct.select("lang", F.xxhash64("text").alias("draw"), vector.alias("vector"))

@@ -151,6 +151,6 @@ def test_language_examples_that_are_odd_tied_or_absent(spark):
 
     tied = [(1, "same", "b"), (1, "same", "b"), (None, "same", "a"), (2, None, "c"), (3, "same", None), (4, "1", "d")]
     assert nearest() == "und"
-    assert nearest(*tied) == "a"
+    assert nearest(*tied) == nearest(*tied * 500, examples_per_language=1) == "a"
     with pytest.raises(ValueError, match="more than 1 languages"):
         nearest(*tied, max_languages=1)
