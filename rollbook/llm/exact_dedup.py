@@ -2,7 +2,7 @@
 
 The index is a Parquet table, bucketed and sorted by digest. A new batch is reduced to its distinct
 digests, which are sort-merge anti-joined with the index and appended to it. Neither the index nor
-any text is shuffled, so a batch costs one pass over its texts and a scan of 40 bytes per known text.
+any text is shuffled, so a batch costs one pass over its texts and two scans of the index.
 """
 
 import secrets

@@ -50,9 +50,9 @@ class Encoder:
             doubtful = _MAYBE_SPACE + bytes(content[0] for content in added.values())
             self._visible = _byte_set(range(ord("!"), 256)) & ~_byte_set(doubtful)
             self._letters, self._ends = _byte_set(string.ascii_letters.encode()), _byte_set(_WORD_ENDS.encode())
-            self._words = pa.array([], pa.large_string())
+            self._words = pa.array([""], pa.large_string())
             # The ids of all known words one after another, and where those of each word begin.
-            self._word_ids, self._firsts = np.empty(0, "<u4"), np.zeros(1, np.int64)
+            self._word_ids, self._firsts = np.empty(0, "<u4"), np.zeros(2, np.int64)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers. The texts must not be null."""

@@ -1,5 +1,7 @@
 """The digest index over several batches, and its plan."""
 
+import shutil
+
 import pyarrow.parquet as pq
 
 from rollbook.llm import corpus
@@ -43,6 +45,13 @@ def test_later_batches_meet_the_texts_of_earlier_ones(spark, tmp_path, monkeypat
     assert not spark.catalog.listTables(pattern="digest_index*")
 
 
+def test_files_that_a_killed_append_left_behind_are_not_taken_in(spark, tmp_path):
+    docs = documents(spark, [(1, "a")])
+    DigestIndex(spark, f"{tmp_path}/killed", 1).add(docs)
+    shutil.copytree(tmp_path / "killed", tmp_path / "index/_temporary/0/task_202502270800_0001_m_000000")
+    assert_rows(DigestIndex(spark, f"{tmp_path}/index", 1).add(docs).select("doc_id", "kept"), [(1, True)])
+
+
 def test_the_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path))
     with index.table() as name:

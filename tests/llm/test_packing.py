@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from rollbook.llm import tokens
 from rollbook.llm.packing import Limits, Piece, fill_sequences, pack_documents, pack_examples
 from rollbook.llm.tokens import Encoder
 from tests.llm.corpora import ODD_ROWS, documents, needs_tokenizers, prose
@@ -45,6 +46,14 @@ def test_encoding_by_distinct_words_changes_no_id(name):
         assert [ids.tolist() for ids in encoder.encode(pa.array(["before", *some]).slice(1))] == ids_of(some, name)
 
 
+def test_words_are_remembered_and_forgotten_between_batches(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "_BYTES_AT_ONCE", 7)
+    encoder = Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    for batch in [["a"], ["a", ""], *([prose(n % 4, 30) + "  ", prose(n % 3, n)] for n in range(20)), ["a"]]:
+        assert [ids.tolist() for ids in encoder.encode(pa.array(batch))] == ids_of(batch)
+
+
 def test_query_places_every_id_once_with_little_padding(spark, sample_dir):
     rows = table(sample_dir, "documents")
     ids = {row["doc_id"]: np.array([*found, 0], "<u4") for row, found in zip(rows, ids_of(row["text"] for row in rows))}
@@ -69,8 +78,8 @@ def test_odd_rows_are_all_packed(spark):
         assert ids[sequence.tokens :] == [7] * (0 if sequence.tokens.bit_count() == 1 else 1024 - sequence.tokens)
         packed += [(str(s.doc_id), s.start + n, ids[s.offset + n]) for s in sequence.segments for n in range(s.length)]
     expected = zip(ODD_ROWS, ids_of(text for _, text in ODD_ROWS))
-    tokens = [(str(row[0]), *token) for row, ids in expected for token in enumerate([*ids, 50256])]
-    assert sorted(packed) == sorted(tokens)
+    wanted = [(str(row[0]), *token) for row, ids in expected for token in enumerate([*ids, 50256])]
+    assert sorted(packed) == sorted(wanted)
     assert pack_examples(documents(spark, []), tokenizer_file()).isEmpty()
 
 
