@@ -150,16 +150,16 @@ class _Run:
         return Location(self.spark, f"{self.warehouse.folder}/_runs/{self.attempt}/{step}")
 
     def start_over(self) -> None:
-        name = _load_name(self.attempt)
-        if (load := self.warehouse.users.started(name)) and load.rows or self._has_late_users():
-            raise LandingError(f"the run of {self.day} has stored users already; backfill its missing pages instead")
+        self._require_no_users()
         # An append that was cut off would block its table for the next attempt, so it is finished first.
         for table, step in ((self.warehouse.users, self.load), (self.warehouse.archive, self.archive)):
-            if table.started(name):
+            if table.started(_load_name(self.attempt)):
                 step()
         self.warehouse.add_attempt(self.day)
 
     def land(self) -> None:
+        if Location(self.spark, self._raw_folder).exists():
+            self._require_no_users()
         land(self.responses.where(F.col("load_date") == self.day), self.warehouse.raw)
         if not Location(self.spark, self._raw_folder).exists():
             raise LandingError(f"there are no responses for {self.day} yet")
@@ -194,9 +194,13 @@ class _Run:
     def _received(self) -> DataFrame:
         return spread(self.warehouse.landed([self.day]).where("error IS NULL"), self._raw_folder, "response_id")
 
-    def _has_late_users(self) -> bool:
-        loaded = users_by_response(self.warehouse.users.read().where(F.col("date_insertion") == self.day))
-        return not loaded.join(self.warehouse.landed([self.day]), ["load_date", "response_id"], "left_semi").isEmpty()
+    def _require_no_users(self) -> None:
+        """Landing anew would double the users that this run or a backfill has loaded from the day's pages."""
+        load = self.warehouse.users.started(_load_name(self.attempt))
+        stored = users_by_response(self.warehouse.users.read().where(F.col("date_insertion") == self.day))
+        traced = stored.join(self.warehouse.landed([self.day]), ["load_date", "response_id"], "left_semi")
+        if (load and load.rows) or not traced.isEmpty():
+            raise LandingError(f"{self.day} has stored users already; backfill its missing pages instead")
 
     @property
     def _raw_folder(self) -> str:

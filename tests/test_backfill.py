@@ -2,9 +2,15 @@
 
 from collections import defaultdict
 
-from rollbook.plans.backfill import backfill_late_pages
+import pytest
+
+from rollbook.functions.passwords import TRIAL_COST
+from rollbook.model import RESPONSES
+from rollbook.plans.backfill import backfill, backfill_late_pages
+from rollbook.plans.daily import LandingError, Warehouse, run_daily
 from tests.support import by_hand
 from tests.support.compare import assert_rows, table
+from tests.support.made_up import day, document, frame, record, response
 
 
 def test_late_pages_replace_only_their_own_users(spark, data_dir):
@@ -24,3 +30,18 @@ def test_late_pages_replace_only_their_own_users(spark, data_dir):
         span = min(after, default=None), max(after, default=None)
         expected.append((*page, winner, len(rows) - 1, action, len(before), len(after), *span))
     assert_rows(backfill_late_pages(spark, data_dir), expected)
+
+
+def test_the_daily_job_sees_what_a_backfill_removed_and_added(spark, tmp_path):
+    def pages(*rows):
+        return frame(spark, rows, RESPONSES)
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    run_daily(pages(response(1, document(record(), record()), url="page")), warehouse.folder, day(0), TRIAL_COST)
+    broken, early = response(2, "<html>", url="page", hours=9), response(3, document(record()), on=2)
+    backfill(pages(broken, early), warehouse, "late", TRIAL_COST)
+    run_daily(pages(response(4, document(record()), on=1)), warehouse.folder, day(1), TRIAL_COST)
+    assert_rows(warehouse.users.read().select("id", "response_id"), [(3, 3), (4, 4)])
+    assert (tmp_path / f"reports/summary_{day(1)}.csv").read_text().startswith("registers\n2\n")
+    with pytest.raises(LandingError, match="stored users already"):
+        run_daily(pages(early), warehouse.folder, day(2), TRIAL_COST)
