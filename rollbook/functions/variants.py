@@ -57,6 +57,16 @@ def _fold_deep_values(text: str) -> str:
             transform(seen.cuts, (cut, n) -> IF(n % 2 = 0, {piece}, to_json(map('{FOLDED}', {piece})))), ''))"""
 
 
+def unfold(text: str) -> str:
+    """The JSON text of a variant with its folded values put back, still on one line."""
+    opening = f'{{"{FOLDED}":"'
+    piece = literal(rf'(?s)\Q{opening}\E[\[{{]{_IN_STRING}"}}|.[^{{]*+')
+    inner = f"translate({_from_json('piece', 'map<string, string>', 1)}['{FOLDED}'], '\\r\\n', '  ')"
+    restored = f"IF(startswith(piece, {literal(opening)}), coalesce({inner}, piece), piece)"
+    pieces = f"transform(regexp_extract_all({text}, {piece}, 0), piece -> {restored})"
+    return f"IF(contains({text}, {literal(opening)}), array_join({pieces}, ''), {text})"
+
+
 def quote_long_integers(text: str) -> str:
     """JSON text with its integers of more than 38 digits, which a variant would round, as strings."""
     return _quote_numbers(text, "-?[1-9][0-9]{38,}+(?![.eE])", "[0-9]{39}", "")

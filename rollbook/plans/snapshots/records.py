@@ -38,8 +38,8 @@ def write_json_lines(responses: DataFrame, path: str) -> None:
     # Numbers that do not fit a variant pass through it as marked strings.
     mark = uuid.uuid4().hex
     marked = responses.withColumn("body", F.expr(variants.mark_extreme_numbers("body", mark)))
-    records = unnest(parse_documents(marked), "response_id", "load_date")
-    record = F.regexp_replace(F.to_json("record"), f'"{mark}([^"]+)"', "$1")
+    records = unnest(parse_documents(marked), "response_id", "load_date").withColumn("text", F.to_json("record"))
+    record = F.regexp_replace(F.expr(variants.unfold("text")), f'"{mark}([^"]+)"', "$1")
     template = '{"response_id":%s,"pos":%s,"load_date":"%s","record":%s}'
     line = F.format_string(template, "response_id", "pos", F.col("load_date").cast(TEXT), record)
     records.select(line, "load_date").write.partitionBy("load_date").text(path)
@@ -47,7 +47,8 @@ def write_json_lines(responses: DataFrame, path: str) -> None:
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of `write_json_lines`, with each record as JSON text, its `kind` and its `key_count`."""
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr("value", "parse_json(value) AS line")
+    parsed = variants.parse_values("concat('[', value, ']')")
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr("value", f"{parsed}[0] AS line")
     return lines.selectExpr("*", f"{variants.at('line', 'record')} AS element").selectExpr(
         "variant_get(line, '$.response_id', 'bigint') AS response_id",
         "variant_get(line, '$.pos', 'int') AS pos",

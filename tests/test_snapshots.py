@@ -154,6 +154,13 @@ def test_a_very_deep_or_very_long_record_does_not_cost_its_page(spark):
     assert_rows(users, [(0, 1, ""), (1, None, None), (0, 2, None), (1, None, None)])
 
 
+def test_a_very_deep_record_is_written_whole_and_on_one_line(spark, tmp_path):
+    nested = '{"k":[\n' * 1500 + '"a\\n\\"",1e999' + "]}" * 1500
+    records.write_json_lines(frame(spark, [response(1, f'{{"users":[{nested}]}}')], RESPONSES), f"{tmp_path}/lines")
+    (line,) = records.read_json_lines(spark, f"{tmp_path}/lines").collect()
+    assert (line.kind, line.key_count, line.record.replace(" ", "")) == ("object", 1, nested.replace("\n", ""))
+
+
 def test_numbers_are_spelled_as_integers_or_as_doubles(spark):
     spellings = {"1.50": "1.5", "1e2": "100.0", "0.00001": "1.0E-5", "10000000.0": "1.0E7", "1e999": "Infinity"}
     spellings |= {digits: digits for digits in ("10000000", "9" * 38, "-" + "9" * 1200)}
