@@ -16,8 +16,8 @@ from rollbook.sources.scratch import Scratch
 
 _STARTS = 10
 _MAX_STEPS = 300
-# A start has converged when no more than this share of all rows would still change segment.
-_TOLERANCE = 0.001
+# The share of all rows that may still change segment when the starts are compared, and when the best one ends.
+_COMPARABLE, _CONVERGED = 0.01, 0.001
 
 
 def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -55,26 +55,29 @@ def cluster(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame:
         k = min(k, points.count())
         if not k:
             return rows.selectExpr("*", "0 AS segment", "0D AS distance")
-        best = max(_converge(points, features, k), key=lambda division: division.explained)
+        unseeded = {start: np.empty((0, len(features))) for start in range(_STARTS)}
+        best = max(_converge(points, features, k, unseeded, _COMPARABLE), key=lambda division: division.explained)
+        (best,) = _converge(points, features, k, {0: best.means}, _CONVERGED)
     return (
         rows.selectExpr("*", f"{_flat(best.centres)} AS _centres", f"{_flat(best.means)} AS _means")
-        .selectExpr("*", f"{_nearest(features, '_centres', k)} AS segment")
+        .transform(_with_nearest, "segment", features, "_centres", k)
         .selectExpr("*", f"sqrt({_squared_distances(features, '_means', k)}[segment]) AS distance")
         .drop("_centres", "_means")
     )
 
 
-def _converge(points: DataFrame, features: Sequence[str], k: int) -> list[_Division]:
-    centres = {start: np.empty((0, len(features))) for start in range(_STARTS)}
+def _converge(
+    points: DataFrame, features: Sequence[str], k: int, centres: dict[int, np.ndarray], tolerance: float
+) -> list[_Division]:
     before, converged = {}, []
     for _ in range(_MAX_STEPS):
         # This seeds the starts, and later replaces any centre that has lost all its points.
         while lacking := {start: some for start, some in centres.items() if len(some) < k}:
-            centres |= _with_next_centre(points, features, lacking, k)
+            centres = centres | _with_next_centre(points, features, lacking, k)
             before = {start: division for start, division in before.items() if start not in lacking}
         now = _step(points, features, centres, before)
-        converged += [before[start] for start in before if now[start].moved <= _TOLERANCE]
-        before = {start: one for start, one in now.items() if start not in before or one.moved > _TOLERANCE}
+        converged += [before[start] for start in before if now[start].moved <= tolerance]
+        before = {start: one for start, one in now.items() if start not in before or one.moved > tolerance}
         if not before:
             return converged
         centres = {start: division.means for start, division in before.items()}
@@ -99,11 +102,12 @@ def _step(
 ) -> dict[int, _Division]:
     k = max(map(len, centres.values()))
     starts = (f"struct({n}, {_flat(c)}, {_flat(before[n].centres if n in before else c)})" for n, c in centres.items())
-    moved = f"sum(IF(segment = {_nearest(features, 'earlier', k)}, 0, count))"
+    moved = "sum(IF(segment = earlier_segment, 0, count))"
     totals = ["sum(count)", moved, *(f"double(sum(mass{n}))" for n in range(len(features)))]
     segments = (
         points.selectExpr("*", f"inline(array({', '.join(starts)})) AS (start, centres, earlier)")
-        .selectExpr("*", f"{_nearest(features, 'centres', k)} AS segment")
+        .transform(_with_nearest, "segment", features, "centres", k)
+        .transform(_with_nearest, "earlier_segment", features, "earlier", k)
         .groupBy("start", "segment")
         .agg(*map(F.expr, totals))
     )
@@ -131,6 +135,6 @@ def _squared_distances(features: Sequence[str], centres: str, k: int) -> str:
     return f"array({', '.join(map(to, range(k)))})"
 
 
-def _nearest(features: Sequence[str], centres: str, k: int) -> str:
-    distances = _squared_distances(features, centres, k)
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+def _with_nearest(rows: DataFrame, name: str, features: Sequence[str], centres: str, k: int) -> DataFrame:
+    measured = rows.selectExpr("*", f"{_squared_distances(features, centres, k)} AS _gaps")
+    return measured.selectExpr("* EXCEPT (_gaps)", f"int(array_position(_gaps, array_min(_gaps)) - 1) AS {name}")
