@@ -46,22 +46,23 @@ def best_branches(messages: DataFrame, branches: int = 1, small: int = SMALL_GRO
         F.lit(1).cast("long").alias("depth"),
     )
     rounds = _climb(scratch.hold(links), scratch)
-    paths = scratch.hold(_spell_out(_best_leaves(rounds, branches), rounds))
+    steps = scratch.hold(_spell_out(_best_leaves(rounds, branches), rounds))
     hot = find_hot_keys(rounds[0].groupBy("tree_id").count(), ["tree_id"], "count", rounds[0].count(), small)
 
-    # Texts meet their paths by tree, which is how they are formatted next, so they are shuffled once.
+    # Texts meet their steps by tree, which is how they are formatted next, so they are shuffled once.
     # Those of a huge tree meet them by message instead, so that only the chosen ones come together.
-    texts = messages.select("tree_id", "message_id", "role", "text")
-    columns = ["tree_id", "rank", "score", "position", "role", "text"]
-    by_tree = texts.join(paths, "tree_id").withColumn("position", F.expr("array_position(path, message_id)"))
-    placed = by_tree.where("position > 0").select(columns)
-    if hot is not None:
-        steps = paths.where(hot).select("*", F.posexplode("path").alias("before", "message_id")).drop("path")
-        by_message = texts.where(hot).join(steps, ["tree_id", "message_id"]).withColumn("position", F.col("before") + 1)
-        placed = placed.where(~hot).union(by_message.select(columns))
-    in_order = Window.partitionBy("tree_id", "rank").orderBy("position", "role", "text")
-    before = F.lag("position", default=0).over(in_order)
-    return placed.withColumn("before", before).where("position > before").select(columns)
+    texts = messages.select("tree_id", "message_id", F.struct("role", "text").alias("said"))
+    by_tree = _with_texts(steps.repartition("tree_id"), texts.repartition("tree_id"))
+    if hot is None:
+        return by_tree
+    return by_tree.where(~hot).union(_with_texts(steps.where(hot), texts.where(hot)).repartition("tree_id"))
+
+
+def _with_texts(steps: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each step what its message `said`. A join would shuffle both sides again if they lie by tree."""
+    said = F.min("said").over(Window.partitionBy("tree_id", "message_id"))
+    both = texts.unionByName(steps, allowMissingColumns=True).withColumn("said", said)
+    return both.where("position IS NOT NULL").select("tree_id", "rank", "score", "position", "said.*")
 
 
 def _climb(links: DataFrame, scratch: Scratch) -> list[DataFrame]:
@@ -91,12 +92,11 @@ def _best_leaves(rounds: list[DataFrame], branches: int) -> DataFrame:
 
 
 def _spell_out(leaves: DataFrame, rounds: list[DataFrame]) -> DataFrame:
-    """Each leaf's `path` from the root. Going from long jumps to short ones doubles the known messages each time."""
+    """The steps from the root to each leaf. Going from long jumps to short ones doubles the known ones each time."""
     members = leaves
     for number in reversed(range(len(rounds) - 1)):
         jumps = rounds[number].where("up IS NOT NULL").select("tree_id", "node", "up")
         both = f"stack(2, node, depth, up, depth - {1 << number}) AS (node, depth)"
         joined = members.join(jumps, ["tree_id", "node"], "left")
         members = joined.selectExpr("tree_id", "rank", "score", both).where("depth > 0")
-    path = F.sort_array(F.collect_list(F.struct("depth", "node")))["node"]
-    return members.groupBy("tree_id", "rank", "score").agg(path.alias("path"))
+    return members.selectExpr("tree_id", "node AS message_id", "rank", "score", "depth AS position")

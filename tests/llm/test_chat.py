@@ -51,6 +51,15 @@ def test_the_best_branches_of_deep_bushy_and_wide_trees(spark, small):
         assert_rows(best_branches(messages(spark, rows), 3, small), branches_by_hand(rows, 3))
 
 
+def test_a_huge_tree_does_not_make_the_others_move_again(spark):
+    rows = [(0, n, 0 if n else None, float(n), "user", f"m{n}") for n in range(200)]
+    rows += [(tree, n, n - 1, 0.0, "user", f"m{n}") for tree in range(1, 30) for n in range(2)]
+    with as_if_large(spark):
+        last = best_branches(messages(spark, rows), small=50).groupBy("tree_id").agg(F.max_by("text", "position"))
+        assert "Exchange" not in plan_of(last).partition("Union")[0]
+        assert_rows(last, [(0, "m199"), *((tree, "m1") for tree in range(1, 30))])
+
+
 def test_orphans_cycles_nulls_and_repeated_messages(spark):
     orphans = [(1, 1, 99, None, "user", "a"), (1, 2, 1, float("nan"), None, None)]
     cycles = [(2, 1, 2, 9.0, "user", "b"), (2, 2, 1, 9.0, "user", "c"), (2, 3, 2, 9.0, "user", "d")]
