@@ -29,7 +29,10 @@ _WEIGHT_DECAY, _STEPS = 2.0, 100
 
 @dataclass(frozen=True)
 class LogCountRatios:
-    """The n-gram buckets that tell toxic texts from others, each with its column and its log-count ratio."""
+    """The n-gram buckets that are typical of toxic texts, each with its column and its log-count ratio.
+
+    Those typical of harmless texts are left out, or a text could make up for an insult by holding them too.
+    """
 
     column_of: np.ndarray
     ratios: np.ndarray
@@ -43,14 +46,14 @@ class LogCountRatios:
             table.reshape(2, -1)[label][buckets] += 1 + np.log2(repeats).astype(np.int64)
 
         counts = accumulate(examples.select("text", "label"), 2 * _GRAMS.buckets, add).reshape(2, -1)
-        seen = np.flatnonzero(counts.any(0))
-        counts = counts[:, seen]
         shares = (counts.sum(1, keepdims=True) + 1) / (counts.sum() + 2)
+        suspect = np.flatnonzero(counts[1] / shares[1] > counts[0] / shares[0])
+        counts = counts[:, suspect]
         evidence = 2 * np.sum(counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(0))), axis=0)
         chosen = np.argsort(-evidence, kind="stable")[: min(max_features, np.sum(evidence >= _MIN_EVIDENCE))]
         harmless, toxic = counts[:, chosen] / shares + 1
         column_of = np.full(_GRAMS.buckets, -1, np.int32)
-        column_of[seen[chosen]] = np.arange(len(chosen))
+        column_of[suspect[chosen]] = np.arange(len(chosen))
         return cls(column_of, np.log(toxic / harmless))
 
     def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -85,6 +85,15 @@ def test_insults_are_found_in_new_forms_and_at_the_end_of_a_long_text(spark):
     assert_rows(unseen.select("doc_id", model.score() >= 0.7), [(0, False), (1, True)])
 
 
+def test_a_passage_that_only_harmless_texts_had_does_not_excuse_an_insult(spark):
+    # "grobnik" is an insult made up for the test.
+    greeting = prose("greeting", 12)
+    rows = [(n, f"{prose(n, 10 + n)} {'grobnik' if n % 2 else greeting}") for n in range(120)]
+    model = ToxicityModel.train(documents(spark, rows), labels(spark, ((n, n % 2) for n in range(120))))
+    unseen = documents(spark, [(0, prose("plain")), (1, f"{greeting} grobnik")])
+    assert_rows(unseen.select("doc_id", model.score() >= 0.7), [(0, False), (1, True)])
+
+
 def test_words_with_the_same_neighbours_get_the_same_context(spark):
     texts = ["a small cat sat down", "a small dog sat down", "go to bed"]
     vectors = WordVectors.learn(documents(spark, enumerate(texts)))
