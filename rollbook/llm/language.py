@@ -23,7 +23,8 @@ _GRAMS = CharGrams(sizes=(1, 2, 3, 4), bits=16)
 # ASCII digits, punctuation and white space look alike in all languages and become word breaks.
 _WORD_BREAKS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 _SIZE_CLASSES = _GRAMS.bits + 2
-_COSINE_STEPS = 10**6
+# Fractions are summed as whole numbers of these steps.
+_COSINE_STEPS, _SHARE_STEPS = 10**6, 2**62
 _CLUSTERING_STEPS = 8
 _MIN_CLUSTER_EXAMPLES = 10
 _PREDICTION = pa.struct({"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
@@ -37,6 +38,20 @@ def _count_grams(text: str) -> Vector:
     return _GRAMS.count(b" ".join(filter(None, words)).decode())
 
 
+def _balanced_idf(examples: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """Inverse document frequencies as they would be if all languages had equally many of the rows.
+
+    Otherwise the n-grams of the commonest language would weigh least, and a foreign passage would outvote them.
+    """
+
+    def add(table: np.ndarray, text: str, lang: str) -> None:
+        table[_count_grams(text)[0]] += _SHARE_STEPS // (len(sizes) * sizes[lang])
+
+    shares = accumulate(examples.select("text", "lang"), _GRAMS.buckets, add) / _SHARE_STEPS
+    total = sum(sizes.values())
+    return (1 + np.log((1 + total) / (1 + total * shares))).astype(np.float32)
+
+
 def _unit_vector(text: str, idf: np.ndarray) -> Vector:
     buckets, counts = _count_grams(text)
     values = (1 + np.log(counts, dtype=np.float32)) * idf.take(buckets)
@@ -68,12 +83,7 @@ class LanguageModel:
         if len(found) > max_languages:
             raise ValueError(f"the examples have more than {max_languages} languages")
         names, sizes, first_draws = ([row[n] for row in found] for n in range(3))
-
-        def add(table: np.ndarray, text: str) -> None:
-            table[_count_grams(text)[0]] += 1
-
-        frequencies = accumulate(known.select("text"), _GRAMS.buckets, add)
-        idf = (1 + np.log((1 + sum(sizes)) / (1 + frequencies))).astype(np.float32)
+        idf = _balanced_idf(known, dict(zip(names, sizes)))
 
         def profile(group: pa.Table) -> pa.Table:
             return _profile(group, centroids)

@@ -18,6 +18,8 @@ from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, labels, prose, wor
 from tests.support.compare import assert_rows, table
 from tests.support.made_up import frame
 
+GREEK = str.maketrans("abcdefghilmnoprstu", "αβγδεζηθικλμνξοπρσ")
+
 
 def remainder(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds
@@ -147,12 +149,25 @@ def test_languages_of_held_out_documents_are_found_and_never_read(spark, sample_
 def test_unknown_languages_are_rejected_and_texts_without_letters_undetermined(spark, sample_dir):
     model = LanguageModel.train(read_input(spark, sample_dir, "documents"), examples_per_language=100)
     assert min(Counter(model.languages).values()) > 1
-    greek = prose(1, 300).translate(str.maketrans("abcdefghilmnoprstu", "αβγδεζηθικλμνξοπρσ"))
+    greek = prose(1, 300).translate(GREEK)
     found = dict(documents(spark, [*ODD_ROWS, (20, greek)]).select("doc_id", model.identify()).collect())
     assert [tuple(found[n]) for n in (1, 2, 3, 7)] == [("und", 0.0, True)] * 4
     assert found[20].rejected and all(found[n].lang in model.languages for n in found.keys() - {1, 2, 3, 7})
 
 
+def test_a_mixed_text_gets_its_main_language_however_rare_the_other_is(spark):
+    vocabularies = {"common": words("common", 100), "rare": [word.translate(GREEK) for word in words("rare", 100)]}
+    chance = np.random.default_rng(2)
+
+    def text(**counts):
+        return " ".join(word for lang, count in counts.items() for word in chance.choice(vocabularies[lang], count))
+
+    rows = [(n, text(**{lang: 100}), lang) for n, lang in enumerate(["common"] * 300 + ["rare"] * 15)]
+    model = LanguageModel.train(frame(spark, rows, "doc_id long, text string, lang string"))
+    mixed = documents(spark, [(1, text(common=70, rare=30)), (2, text(common=30, rare=70))])
+    assert_rows(mixed.select("doc_id", model.identify()["lang"]), [(1, "common"), (2, "rare")])
+
+
 def test_language_examples_that_are_odd_tied_or_absent(spark):
     def nearest(*rows, **choices):
         model = LanguageModel.train(frame(spark, rows, "doc_id long, text string, lang string"), **choices)
