@@ -228,12 +228,16 @@ def describe_runs(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
 
 def describe_pages(warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
     """What became of each page of the given dates: its status, failed fetches and users, and its day's report."""
-    pages = parse_responses(warehouse.landed(dates)).select(*PAGE, "response_id", "status")
     failures = warehouse.table("quarantine").where(F.col("reason") == FETCH_FAILED)
     users = users_by_response(warehouse.users.read().where(F.col("date_insertion").isin(dates)))
+    landed, response = warehouse.landed(dates), ["load_date", "response_id"]
+    # A page that gave users is 'ok', so only the others are parsed again.
+    loaded = landed.join(users, response, "left_semi").selectExpr(*PAGE, "response_id", "'ok' AS status")
+    others = parse_responses(landed.join(users, response, "left_anti")).select(loaded.columns)
     return (
-        pages.join(failures.groupBy(PAGE).agg(F.count("*").alias("failed_fetches")), PAGE, "left")
-        .join(users.withColumnRenamed("users", "users_added"), ["load_date", "response_id"], "left")
+        loaded.union(others)
+        .join(failures.groupBy(PAGE).agg(F.count("*").alias("failed_fetches")), PAGE, "left")
+        .join(users.withColumnRenamed("users", "users_added"), response, "left")
         .join(_archived_reports(warehouse, dates), "load_date", "left")
         .fillna(0, ["failed_fetches", "users_added", "reports_archived"])
         .drop("response_id")

@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rollbook import model
-from rollbook.session import task_count
+from rollbook.session import python_task_count
 
 WEB_SCHEMES = ("http", "https")
 
 # Responses are handed on in groups of this many per connection, which bounds a task's memory.
 _RESPONSES_PER_CONNECTION = 8
+_URLS_PER_TASK = 1000
 
 
 def fetch(
@@ -45,7 +46,8 @@ def fetch(
                     yield pa.record_batch(group.columns + columns, group.schema.names + added.names)
 
     schema = model.schema(requests.schema, fetched_at=model.TIME, body=model.TEXT, error=model.TEXT)
-    return requests.repartition(tasks or task_count(requests.sparkSession)).mapInArrow(fetch_batches, schema)
+    tasks = tasks or python_task_count(requests.sparkSession, requests.count(), _URLS_PER_TASK)
+    return requests.repartition(tasks).mapInArrow(fetch_batches, schema)
 
 
 def get(url: str | None, timeout: float, schemes: Collection[str]) -> dict:

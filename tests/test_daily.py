@@ -12,7 +12,7 @@ from rollbook.functions.passwords import TRIAL_COST
 from rollbook.model import ARCHIVE, RESPONSES, USERS
 from rollbook.plans.daily import STEPS, LandingError, Warehouse, daily_run, describe_pages, run_daily
 from rollbook.plans.exchange.flat_export import UnknownColumnError
-from rollbook.plans.snapshots.landing import fetch_responses
+from rollbook.plans.snapshots.landing import fetch_responses, parse_responses
 from rollbook.plans.snapshots.quarantine import read_quarantine
 from rollbook.plans.users.loading import OnReject, RejectedInputError
 from rollbook.rules import ReportRules
@@ -99,6 +99,17 @@ def test_a_day_lost_to_an_outage_is_redone_with_one_report_and_in_list_order(spa
     assert [row.registers for row in sorted(warehouse.archive.read().collect())] == ["older", *report]
 
 
+def test_describing_pages_parses_only_those_that_gave_no_users(spark, tmp_path, monkeypatch):
+    bodies = {"good": document(record()), "incomplete": document({}), None: "<html>"}
+    pages = [{**response(n, body), "source_url": url} for n, (url, body) in enumerate(bodies.items())]
+    run_daily(frame(spark, pages, RESPONSES), str(tmp_path), day(0), TRIAL_COST, until="load")
+    seen = []
+    monkeypatch.setattr("rollbook.plans.daily.parse_responses", lambda rows: seen.append(rows) or parse_responses(rows))
+    described = describe_pages(Warehouse(spark, str(tmp_path)), [day(0)]).select("source_url", "status", "users_added")
+    assert_rows(described, [("good", "ok", 1), ("incomplete", "ok", 0), (None, "malformed", 0)])
+    assert_rows(seen[0].select("source_url"), [("incomplete",), (None,)])
+
+
 def test_a_day_is_reported_without_reading_earlier_days(spark, tmp_path):
     responses = frame(spark, [response(n, document(record()), on=n) for n in (0, 1)], RESPONSES)
     run_daily(responses, str(tmp_path), day(0), TRIAL_COST)
