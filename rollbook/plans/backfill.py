@@ -37,9 +37,13 @@ def backfill(responses: DataFrame, warehouse: Warehouse, name: str, cost: int =
         users = warehouse.users.read().where(F.col("date_insertion").isin(dates))
         loaded = scratch.hold(users_by_response(users).select(_RESPONSE))
         others = "explode(array_remove(deliveries.response_id, response_id)) AS response_id"
-        beaten = scratch.hold(winners.selectExpr("load_date", others))
+        beaten = winners.selectExpr("load_date", others)
+        # Only users who are still stored call for a rewrite. One that was cut off must be finished all the same.
+        if not warehouse.users.started(name):
+            beaten = beaten.join(loaded, _RESPONSE, "left_semi")
+        missing = scratch.hold(winners.join(loaded, _RESPONSE, "left_anti").select(*_RESPONSE, "body"))
         loader = UserLoader(warehouse.users, warehouse.quarantine, cost)
-        return loader.replace_responses(winners.join(loaded, _RESPONSE, "left_anti"), name, beaten)
+        return loader.replace_responses(missing, name, scratch.hold(beaten))
 
 
 def backfill_late_pages(spark: SparkSession, data_dir: str, cost: int = TRIAL_COST) -> DataFrame:

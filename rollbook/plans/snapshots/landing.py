@@ -12,7 +12,15 @@ from rollbook.operators.documents import parse_documents
 from rollbook.operators.groups import distinct_dates, latest_per_key
 from rollbook.sources import http
 from rollbook.sources.scratch import Scratch
-from rollbook.sources.tables import conform, read_input, read_table, replace_partitions, rewrite_dates, write_table
+from rollbook.sources.tables import (
+    conform,
+    read_input,
+    read_partitions,
+    read_table,
+    replace_partitions,
+    rewrite_dates,
+    write_table,
+)
 
 PAGE = ["load_date", "source_url"]
 FETCH_FAILED = "fetch_failed"
@@ -63,22 +71,27 @@ def land(responses: DataFrame, path: str) -> None:
 def land_late(responses: DataFrame, path: str) -> None:
     """Merge further responses into the store. Each page keeps its latest, and other pages stay as they are.
 
-    Landing the same responses of a page again changes nothing, not even `replaced`.
+    Landing the same responses of a page again changes nothing, not even `replaced`. Only the dates that
+    get something new are rewritten.
     """
     spark = responses.sparkSession
     with Scratch(spark, "late-pages") as scratch:
         late = scratch.hold(_latest_per_page(responses))
 
-        def merge(stored: DataFrame) -> DataFrame:
+        def new_to(stored: DataFrame) -> DataFrame:
             seen = stored.select(*PAGE, F.explode("deliveries.digest").alias("digest"))
             unseen = late.withColumn("digest", F.col("deliveries")[0].digest).join(seen, seen.columns, "left_anti")
-            rivals = stored.join(late.select(PAGE), PAGE, "left_semi").unionByName(unseen.drop("digest"))
+            return unseen.drop("digest")
+
+        def merge(stored: DataFrame) -> DataFrame:
+            rivals = stored.join(late.select(PAGE), PAGE, "left_semi").unionByName(new_to(stored))
             history = F.sort_array(F.flatten(F.collect_list("deliveries")))
             merged = latest_per_key(rivals, PAGE, _LATEST, others=F.sum(F.col("replaced") + 1) - 1, history=history)
             changed = merged.select(*FETCHED.names, "others", "history").toDF(*RAW_STORE.names)
             return stored.join(late.select(PAGE), PAGE, "left_anti").unionByName(changed)
 
-        rewrite_dates(spark, path, RAW_STORE, "load_date", distinct_dates(late, "load_date"), merge)
+        landed = read_partitions(spark, path, RAW_STORE, "load_date", distinct_dates(late, "load_date"))
+        rewrite_dates(spark, path, RAW_STORE, "load_date", distinct_dates(new_to(landed), "load_date"), merge)
 
 
 def _latest_per_page(responses: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Late pages merged into loaded days, against doing the two deliveries by hand."""
 
+import shutil
 from collections import defaultdict
 
 import pytest
@@ -8,6 +9,7 @@ from rollbook.functions.passwords import TRIAL_COST
 from rollbook.model import RESPONSES
 from rollbook.plans.backfill import backfill, backfill_late_pages
 from rollbook.plans.daily import LandingError, Warehouse, run_daily
+from rollbook.sources.tables import replace_partitions
 from tests.support import by_hand
 from tests.support.compare import assert_rows, table
 from tests.support.made_up import day, document, frame, record, response
@@ -45,3 +47,38 @@ def test_the_daily_job_sees_what_a_backfill_removed_and_added(spark, tmp_path):
     assert (tmp_path / f"reports/summary_{day(1)}.csv").read_text().startswith("registers\n2\n")
     with pytest.raises(LandingError, match="stored users already"):
         run_daily(pages(early), warehouse.folder, day(2), TRIAL_COST)
+
+
+@pytest.fixture
+def refetched(spark, tmp_path):
+    """A later response for one of the two pages that the warehouse in `tmp_path` has loaded."""
+    on_time = [response(1, document(record()), url="page"), response(2, document(record()))]
+    backfill(frame(spark, on_time, RESPONSES), Warehouse(spark, str(tmp_path)), "on-time", TRIAL_COST)
+    return frame(spark, [response(3, document(record()), url="page", hours=9)], RESPONSES)
+
+
+def test_merging_again_rewrites_no_file(spark, tmp_path, refetched):
+    def files():
+        return {file for store in ("raw", "users") for file in (tmp_path / store).rglob("*.parquet")}
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    backfill(refetched, warehouse, "late", TRIAL_COST)
+    before = files()
+    assert backfill(refetched, warehouse, "again", TRIAL_COST).rows == 0
+    assert files() == before
+    assert_rows(warehouse.users.read().select("id", "response_id"), [(2, 2), (3, 3)])
+
+
+def test_a_backfill_that_died_after_deleting_a_date_restores_it(spark, tmp_path, refetched, monkeypatch):
+    def die_after_deleting_users(rows, path, partition):
+        if partition == "date_insertion":
+            shutil.rmtree(tmp_path / f"users/date_insertion={day(0)}")
+            raise InterruptedError
+        replace_partitions(rows, path, partition)
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("rollbook.sources.tables.replace_partitions", die_after_deleting_users)
+        backfill(refetched, warehouse, "late", TRIAL_COST)
+    backfill(refetched, warehouse, "late", TRIAL_COST)
+    assert_rows(warehouse.users.read().select("id", "response_id"), [(2, 2), (3, 3)])
