@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from rollbook.model import DELIVERIES
-from rollbook.operators.documents import parse_documents
+from rollbook.model import DELIVERIES, TEXT, USER_FIELDS, Field
+from rollbook.operators.documents import parse_documents, project_fields, unnest
 from rollbook.plans.archive import parsing
 from rollbook.plans.reports import breakdowns, tallies
 from rollbook.plans.reports.demographics import REPORT_COLUMNS
@@ -13,8 +13,8 @@ from rollbook.plans.snapshots import completeness, records, shapes
 from rollbook.plans.users import history, loading, profile
 from rollbook.sources.tables import read_input, read_users
 from rollbook.streaming.users import first_deliveries
-from tests.support.compare import as_if_large
-from tests.support.made_up import delivery, frame
+from tests.support.compare import as_if_large, assert_rows
+from tests.support.made_up import delivery, document, frame
 
 
 @pytest.fixture
@@ -58,6 +58,16 @@ def test_a_load_shuffles_its_records_once(spark, sample_dir, plan_of, tmp_path):
     assert operators(plan).count("Exchange") == 1
 
 
+def test_projecting_searches_each_object_once(spark, plan_of):
+    body = document({"a": {"b": 1.5, "B": None}, "A": "x"}, {"a": '{"b": 1}'}, {"a": None}, [1])
+    elements = unnest(parse_documents(frame(spark, [(body,)], "body string"))).drop("pos")
+    objects = {field.path.rpartition(".")[0] for field in USER_FIELDS}
+    assert plan_of(project_fields(elements, USER_FIELDS)).count("variant_get(record#") == len(objects)
+    fields = [Field(path, f"column{n}", TEXT) for n, path in enumerate(["a", "A", "a.b", "a.B", "a.b"])]
+    expected = [("", "x", "1.5", "null", "1.5"), *((a, None, None, None, None) for a in ('{"b": 1}', "null", None))]
+    assert_rows(project_fields(elements, fields, stand_ins=True), expected)
+
+
 def test_checking_for_redeliveries_shuffles_only_the_batch(spark, plan_of, tmp_path):
     batch = frame(spark, [delivery(1), delivery(2)], DELIVERIES)
     batch.write.parquet(f"{tmp_path}/stored", partitionBy="load_date")
