@@ -6,27 +6,16 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rollbook.session import task_count
+from rollbook.session import task_count, use_small_batches
 
 # Partial tables are added up in this many slices, so that no process receives all of them.
 _SLICES = 256
 # Their number follows the size of the cluster rather than that of the input.
 _PARTIALS_PER_TASK_SLOT = 4
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches() -> None:
-    """Send texts to Python 4 MB at a time, unless the session has chosen a size.
-
-    Spark's default is 64 MB, of which the JVM and the worker each hold several copies outside the heap.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, "4m")
 
 
 def readable(text: Column | str) -> Column:
