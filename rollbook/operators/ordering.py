@@ -14,6 +14,8 @@ from rollbook.sources.scratch import Scratch
 
 # monotonically_increasing_id holds the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
+# Enough sampled keys to make the ranges equal to within a few percent.
+_KEYS_PER_RANGE, _LEAST_KEYS = 300, 50_000
 
 
 def number_rows(
@@ -30,6 +32,24 @@ def number_rows(
     return close_gaps(scratch.hold(ordered.withColumn(name, F.monotonically_increasing_id())), name, start)
 
 
+def deal_into_ranges(rows: DataFrame, likely_keys: DataFrame, total: int, ranges: int) -> DataFrame:
+    """Like `repartitionByRange` on the columns of `likely_keys`, without computing the rows twice to sample them.
+
+    The bounds come from a bounded sample of the `total` likely keys. A wrong guess only makes the ranges uneven.
+    """
+    key = F.struct(*likely_keys.columns)
+    share = min(1.0, max(_LEAST_KEYS, _KEYS_PER_RANGE * ranges) / max(total, 1))
+    sample = likely_keys.sample(share, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    starts = sample.selectExpr(f"transform(sequence(0L, {ranges - 1}), n -> get(keys, int(n * size(keys) / {ranges})))")
+    bounds = F.from_json(F.lit(starts.select(F.to_json(starts[0])).first()[0]), starts.schema[0].dataType)
+
+    def narrow(low: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, low + step) <= key, low + step).otherwise(low)
+
+    halves = [1 << bit for bit in reversed(range(ranges.bit_length()))]
+    return rows.repartitionById(ranges, F.aggregate(F.lit(halves), F.lit(0), narrow))
+
+
 def place_in_partition() -> Column:
     """Counts the rows of each partition from 0."""
     return F.monotonically_increasing_id() % (1 << _PLACE_BITS)

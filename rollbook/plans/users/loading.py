@@ -13,15 +13,19 @@ from rollbook.functions.passwords import DEFAULT_COST, TRIAL_COST, bcrypt_hash
 from rollbook.model import INT, LONG, PASSWORD, REQUIRED_PATHS, USER_FIELDS, USERS, schema
 from rollbook.operators.documents import parse_documents, project_fields
 from rollbook.operators.groups import distinct_dates
-from rollbook.operators.ordering import close_gaps
+from rollbook.operators.ordering import close_gaps, deal_into_ranges
 from rollbook.plans.snapshots.quarantine import read_quarantine, rejected_payload, screen_records, write_quarantine
-from rollbook.session import side_by_side, task_count
+from rollbook.session import python_task_count, side_by_side
 from rollbook.sources.numbered_table import Load, NumberedTable
 from rollbook.sources.scratch import Scratch
 from rollbook.sources.tables import read_responses, read_users
 
 # The users table with the place in the snapshots that each row came from.
 TRACED_USERS = schema(USERS, response_id=LONG, pos=INT)
+# Every loadable record has this key, so a search for it tells about how many a body holds.
+_SIGN_OF_A_RECORD = '"crypto"'
+# A hash takes 2 ** cost of these, and this many keep a core busy for some fifteen seconds.
+_KEY_SETUPS_PER_TASK = 160_000
 
 
 class OnReject(Enum):
@@ -101,17 +105,26 @@ class UserLoader:
         Rejects come last in each partition, so that they leave no gaps in the numbers of the others.
         """
         screen = _screen_documents if self.on_reject is OnReject.SKIP_DOCUMENT else screen_records
-        order = ["load_date", "response_id", "pos"]
         records = (
-            screen(parse_documents(responses, for_text=True))
-            .repartitionByRange(task_count(self.table.spark), *order)
-            .sortWithinPartitions(F.isnotnull("reason"), *order)
+            self._deal_out(screen(parse_documents(responses, for_text=True)), responses)
+            .sortWithinPartitions(F.isnotnull("reason"), "load_date", "response_id", "pos")
             .withColumns({"payload": rejected_payload(), "record": F.expr("IF(reason IS NULL, record, NULL)")})
         )
         users = project_fields(records.drop("body"), USER_FIELDS, stand_ins=True)
         hashed = users.withColumn(PASSWORD.column, bcrypt_hash(F.col(PASSWORD.column), self.cost))
         return hashed.withColumn("id", F.monotonically_increasing_id())
 
+    def _deal_out(self, records: DataFrame, responses: DataFrame) -> DataFrame:
+        """Cut the responses' records into even ranges without parsing them. A long page may span several."""
+        spark = self.table.spark
+        likely = F.greatest(F.regexp_count("body", F.lit(_SIGN_OF_A_RECORD)), F.lit(1))
+        with Scratch(spark, "page-sizes") as scratch:
+            sizes = scratch.hold(responses.select("load_date", "response_id", likely.alias("records")))
+            total = sizes.agg(F.sum("records")).first()[0] or 0
+            keys = sizes.selectExpr("load_date", "response_id", "explode(sequence(0, records - 1)) AS pos")
+            tasks = python_task_count(spark, total, _KEY_SETUPS_PER_TASK / 2**self.cost)
+            return deal_into_ranges(records, keys, total, tasks)
+
 
 def _screen_documents(parsed: DataFrame) -> DataFrame:
     """Like `screen_records`, but one incomplete record rejects its document, as 'bad_record' at its `pos`."""

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.passwords import TRIAL_COST, bcrypt_hash
 from rollbook.model import RESPONSES, USERS
+from rollbook.operators.documents import parse_documents
 from rollbook.plans.snapshots.quarantine import read_quarantine
 from rollbook.plans.users import deliveries
 from rollbook.plans.users.loading import OnReject, RejectedInputError, UserLoader, load_users, users_table
 from rollbook.sources.tables import read_input
 from tests.support import by_hand
-from tests.support.compare import assert_rows, parquet_text, table
+from tests.support.compare import assert_rows, parquet_text, settings, table
 from tests.support.made_up import PASSWORD, document, frame, record, response
 
 
@@ -64,6 +65,28 @@ def test_a_new_name_appends_again_and_a_known_name_does_not(spark, tmp_path):
     assert_rows(loader(spark, tmp_path).table.read().select("id", "users_id"), [(1, 7), (2, 7)])
 
 
+def test_a_load_parses_each_body_once(spark, tmp_path, monkeypatch):
+    parses = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda status: parses.add(1) or status).asNondeterministic()
+
+    def parse_and_count(documents, **choices):
+        return parse_documents(documents, **choices).withColumn("status", counted("status"))
+
+    monkeypatch.setattr("rollbook.plans.users.loading.parse_documents", parse_and_count)
+    responses = frame(spark, [response(n, document(record(), record())) for n in range(5)], RESPONSES)
+    assert loader(spark, tmp_path).append(responses, "first").rows == 10
+    assert parses.value == 5
+
+
+def test_one_long_page_is_hashed_in_one_even_task_per_core(spark, tmp_path):
+    responses = frame(spark, [response(1, document(*(record(id=n) for n in range(1, 101))))], RESPONSES)
+    with settings(spark, shuffle_partitions=50):
+        loader(spark, tmp_path).append(responses, "first")
+        hashed = loader(spark, tmp_path)._typed_and_hashed(responses)
+        assert_rows(hashed.groupBy(F.shiftright("id", 33)).count(), [(task, 25) for task in range(4)])
+    assert_rows(loader(spark, tmp_path).table.read().select("id", "users_id"), [(n, n) for n in range(1, 101)])
+
+
 def test_a_load_that_tolerates_nothing_fails_before_it_writes(spark, tmp_path):
     strict = loader(spark, tmp_path, OnReject.FAIL)
     with pytest.raises(RejectedInputError):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.components import connected_components
 from rollbook.operators.flatten import spread_arrays, spread_structs
 from rollbook.operators.groups import over_groups
-from rollbook.operators.ordering import max_before, number_rows
+from rollbook.operators.ordering import deal_into_ranges, max_before, number_rows
 from rollbook.sources.scratch import Scratch
 from tests.support.compare import as_if_large, assert_rows, settings
 from tests.support.made_up import frame
@@ -83,3 +83,13 @@ def test_the_width_follows_the_longest_array(spark):
     wide = spread_arrays(spark.sql("SELECT sequence(0, col1) AS readings FROM VALUES 10000, 0"))
     assert wide.columns[-1] == "readings.10000"
     assert_rows(wide, [list(range(10_001)), [0, *[None] * 10_000]])
+
+
+@pytest.mark.parametrize("guessed, filled", [(0, 1), (20, 5), (100, 5), (100_000, 1)])
+def test_ranges_keep_every_row_in_order_however_wrong_the_guess(spark, guessed, filled):
+    def keys(count):
+        return spark.range(count).selectExpr("id", "nullif(id div 10, 0) AS page", "id % 10 AS pos")
+
+    dealt = deal_into_ranges(keys(100), keys(guessed).drop("id"), guessed, 5)
+    ids, ranges = zip(*sorted(dealt.select("id", F.spark_partition_id()).collect()))
+    assert list(ids) == list(range(100)) and list(ranges) == sorted(ranges) and len(set(ranges)) == filled
